@@ -4,63 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordlean.jobs.saved_counts import saved_index
+from wordlean.jobs import streams
 from wordlean.session import scratch_folder
-from wordlean.sources.tables import SCHEMAS, table_path
-from wordlean.streaming import (
-    cleaned_lines,
-    hourly_sentiment,
-    lookup_answers,
-    weekly_top_words,
-    word_counts,
-    word_index,
-)
-from wordlean.streaming.runner import read_stream
-
-
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_stream(spark, table_path(folder, name), SCHEMAS[name])
+from wordlean.sources.tables import table_path
 
 
 def stream_clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned lines of the exports, appended as they arrive."""
     output = scratch_folder(spark, "cleaned-stream")
-    cleaned_lines.start(_stream(spark, folder, "export_lines"), output).awaitTermination()
-    return cleaned_lines.read(spark, output)
+    return streams.clean_corpus(spark, table_path(folder, "export_lines"), output)
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The running word counts per sentiment of the cleaned lines."""
     output = scratch_folder(spark, "counts-stream")
-    word_counts.start(_stream(spark, folder, "corpus_lines"), output).awaitTermination()
-    return word_counts.read(spark, output)
+    return streams.count_words(spark, table_path(folder, "corpus_lines"), output)
 
 
 def stream_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The word index of the live feed, with redelivered tweets ignored."""
     output = scratch_folder(spark, "index-stream")
-    word_index.start(_stream(spark, folder, "tweet_feed"), output).awaitTermination()
-    return word_index.read(spark, output)
+    return streams.update_index(spark, table_path(folder, "tweet_feed"), output)
 
 
 def stream_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One answer from the saved counts to each arriving request."""
-    output = scratch_folder(spark, "answers-stream")
-    index = saved_index(spark, table_path(folder, "count_lines"))
-    requests = _stream(spark, folder, "lookup_requests")
-    lookup_answers.start(requests, output, index=index).awaitTermination()
-    return lookup_answers.read(spark, output)
+    requests, counts = table_path(folder, "lookup_requests"), table_path(folder, "count_lines")
+    return streams.answer_lookups(spark, requests, counts, scratch_folder(spark, "answers-stream"))
 
 
 def stream_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative tweets per topic and hour, without those that came too late."""
     output = scratch_folder(spark, "hourly-stream")
-    hourly_sentiment.start(_stream(spark, folder, "tweet_feed"), output).awaitTermination()
-    return hourly_sentiment.read(spark, output)
+    return streams.count_hourly(spark, table_path(folder, "tweet_feed"), output)
 
 
 def stream_weekly_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent words of either label in every sliding seven-day window."""
     output = scratch_folder(spark, "weekly-stream")
-    weekly_top_words.start(_stream(spark, folder, "tweet_feed"), output).awaitTermination()
-    return weekly_top_words.read(spark, output)
+    return streams.rank_weekly(spark, table_path(folder, "tweet_feed"), output)

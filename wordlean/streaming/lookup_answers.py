@@ -25,7 +25,7 @@ def _table(spark: SparkSession, output: str) -> BatchTable:
 
 
 def start(
-    requests: DataFrame, output: str, interval: str | None = None, *, index: DataFrame
+    requests: DataFrame, index: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the answers to a stream of requests to the table under ``output``."""
     shares = LookupTable.of(label_shares(index))
