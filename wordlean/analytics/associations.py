@@ -91,9 +91,7 @@ def word_associations(tweets: DataFrame, min_rows: int = 5) -> DataFrame:
     named = commoner.join(rarer.join(pairs, ["id_a"]), ["id_b"])
 
     [sizes] = used.agg(*sum_by_label(F.col("copies"))).collect()
-    label_rows = F.coalesce(
-        *[F.when(F.col("label") == label, float(sizes[label] or 0)) for label in POLAR_LABELS]
-    )
+    label_rows = by_label({label: float(sizes[label] or 0) for label in POLAR_LABELS})
     in_order = F.col("word_a") < F.col("word_b")
     return named.select(
         "label",

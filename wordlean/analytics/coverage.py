@@ -8,22 +8,21 @@ can only have fallen. The result is exactly that of picking one word at a time.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from itertools import islice
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordlean.functions.shares import percent
-from wordlean.functions.text import words
+from wordlean.functions.labels import by_label
+from wordlean.functions.text import only_listed, words
 from wordlean.operators.counts import LIST_LENGTH, top_words
 from wordlean.operators.tweets import labelled
-from wordlean.session import pin
+from wordlean.session import pin, small_table
 
 # At most 2 ** _SHORTLIST counts per label are collected in a pass.
-_SHORTLIST = 18
+_SHORTLIST = 16
 
 Gain = tuple[str, int]
 
@@ -38,57 +37,53 @@ def _leaders(rows: DataFrame) -> dict[str, list[Gain]]:
     return leaders
 
 
-def _held(lists: dict[str, list[Gain]]) -> Column:
-    """A bit mask of the words that a row holds, out of the list for its label."""
-    cases = ""
-    for label, gains in lists.items():
-        bits = [
-            f"if(array_contains(words, '{word}'), {1 << place}, 0)"
-            for place, (word, _) in enumerate(gains[:_SHORTLIST])
-        ]
-        cases += f" WHEN '{label}' THEN {' + '.join(bits)}"
-    return F.expr(f"CASE label{cases} END")
-
-
-def _certain_picks(leaders: list[Gain], masks: np.ndarray, counts: np.ndarray) -> Iterator[Gain]:
-    """Pick greedily from the shortlist until the runner-up might do better."""
-    shortlist, rivals = leaders[:_SHORTLIST], leaders[_SHORTLIST:]
-    bit = {word: 1 << place for place, (word, _) in enumerate(shortlist)}
-    while True:
-        gains = [(word, int(counts[masks & bit[word] != 0].sum())) for word in bit]
-        word, gain = min(gains + rivals, key=lambda entry: (-entry[1], entry[0]))
-        if gain == 0 or word not in bit:
+def _held(lists: Mapping[str, list[Gain]]) -> Column:
+    """Those of a row's words that are on the shortlist for its label; null if there is none."""
+    return by_label(
+        {label: only_listed("words", dict(gains[:_SHORTLIST])) for label, gains in lists.items()}
+    )
+
+
+def _certain_picks(overlaps: list[tuple[list[str], int]], rivals: list[Gain]) -> Iterator[Gain]:
+    """Pick greedily from the rows counted per set of words, until a rival might do better."""
+    while overlaps:
+        gains = Counter()
+        for held, n_rows in overlaps:
+            gains.update(dict.fromkeys(held, n_rows))
+        word, gain = min([*gains.items(), *rivals], key=lambda entry: (-entry[1], entry[0]))
+        if word not in gains:
             return
         yield word, gain
-        unreached = masks & bit[word] == 0
-        masks, counts = masks[unreached], counts[unreached]
+        overlaps = [(held, n_rows) for held, n_rows in overlaps if word not in held]
 
 
-def covering_words(tweets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Per label, up to ``k`` words, each reaching the most rows that no earlier one reaches."""
-    rows = pin(labelled(tweets).select("label", F.array_distinct(words("text")).alias("words")))
-    sizes = dict(rows.groupBy("label").count().collect())
-    picks: dict[str, list[Gain]] = {label: [] for label in sizes}
+def _pick(rows: DataFrame, k: int) -> dict[str, list[Gain]]:
+    picks = defaultdict(list)
     while leaders := _leaders(rows):
-        table = rows.groupBy("label", _held(leaders).alias("mask")).count().dropna().toArrow()
+        overlaps = rows.groupBy("label", _held(leaders).alias("held")).count().collect()
         unfinished = {}
-        for label, part in table.to_pandas().groupby("label"):
-            certain = _certain_picks(leaders[label], part["mask"].values, part["count"].values)
-            latest = list(islice(certain, k - len(picks[label])))
+        for label, gains in leaders.items():
+            own = [(held, n_rows) for owner, held, n_rows in overlaps if owner == label and held]
+            latest = list(islice(_certain_picks(own, gains[_SHORTLIST:]), k - len(picks[label])))
             picks[label] += latest
             if len(picks[label]) < k:
                 unfinished[label] = latest
         if not unfinished:
             break
-        rows = pin(rows.where(_held(unfinished) == 0))
-
-    chosen = tweets.sparkSession.createDataFrame(
-        [
-            (label, pick_no, word, n_added, sizes[label])
-            for label, gains in picks.items()
-            for pick_no, (word, n_added) in enumerate(gains, start=1)
-        ],
-        "label string, pick_no int, word string, n_added bigint, n_rows bigint",
-    )
-    reached = F.sum("n_added").over(Window.partitionBy("label").orderBy("pick_no"))
-    return chosen.withColumn("reached_pct", percent(reached, "n_rows")).drop("n_rows")
+        rows = pin(rows.where(F.array_size(_held(unfinished)) == 0))
+    return picks
+
+
+def covering_words(tweets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per label, up to ``k`` words, each reaching the most rows that no earlier one reaches."""
+    different = F.sort_array(F.array_distinct(words("text")))
+    rows = pin(labelled(tweets).select("label", different.alias("words")))
+    sizes = dict(rows.groupBy("label").count().collect())
+    report = []
+    for label, gains in _pick(rows, k).items():
+        n_reached = 0
+        for pick_no, (word, n_added) in enumerate(gains, start=1):
+            n_reached += n_added
+            report.append((label, pick_no, word, n_added, n_reached / sizes[label] * 100))
+    schema = "label string, pick_no int, word string, n_added bigint, reached_pct double"
+    return small_table(tweets.sparkSession, report, schema)

@@ -180,7 +180,7 @@ def lookup_as_of(tweets: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(*sum_by_label())
     )
     timeline = arrivals.unionByName(asked, allowMissingColumns=True).fillna(0, POLAR_LABELS)
-    timeline = pin(slices.transform(timeline))
+    timeline = pin(timeline.withColumn("slice", slices))
 
     earlier = Window.partitionBy("word").orderBy("slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,41 +1,41 @@
 """Scores that flow through networks of words: centrality and propagated polarity.
 
-Words become ids, the links are laid out once and cached, and each iteration moves only the scores.
+The links are laid out once and cached. Each iteration moves only the scores, and checkpoints them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordlean.functions.labels import POLAR_LABELS, sum_by_label
+from wordlean.functions.labels import NEGATIVE, POLAR_LABELS, POSITIVE, by_label, sum_by_label
 from wordlean.functions.text import words
+from wordlean.operators.bags import frequent_words, per_tweet, per_word, route_words, word_bags
 from wordlean.operators.joins import LookupTable
-from wordlean.operators.tokens import explode_words, nearby_words
-from wordlean.operators.tweets import each_once, labelled, with_label
+from wordlean.operators.tweets import labelled, with_label
 from wordlean.session import cached, parallelism, pin
 
-_BROADCAST_STEPS_PER_CHECKPOINT = 5
-
 
-def _iterate(
-    step: Callable[[DataFrame], DataFrame], scores: DataFrame, times: int, is_small: bool
-) -> DataFrame:
-    """Apply ``step`` repeatedly. Large scores are checkpointed after every step, small ones less."""
-    interval = _BROADCAST_STEPS_PER_CHECKPOINT if is_small else 1
-    for done in range(1, times + 1):
-        scores = step(scores)
-        if done % interval == 0 or done == times:
-            scores = pin(scores)
-    return scores
+def _neighbour_links(tweets: DataFrame) -> DataFrame:
+    """Per label, how often (``weight``) ``word`` stands next to ``neighbour``, listed both ways."""
+    neighbour = F.get("words", F.col("position") + 1)
+    pair = [F.least("word", neighbour).alias("a"), F.greatest("word", neighbour).alias("b")]
+    adjacent = (
+        labelled(tweets)
+        .select("label", words("text").alias("words"))
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        .where(F.col("word") != neighbour)
+        .groupBy("label", *pair)
+        .agg(F.count("*").alias("weight"))
+    )
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour")
+    return pin(adjacent).select("label", both_ways, "weight")
 
 
 def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank of each word in its label's network of neighbouring words."""
     keys = ["label", "word"]
-    links = nearby_words(labelled(tweets).select("label", words("text").alias("words")), ["label"])
+    links = _neighbour_links(tweets)
     nodes = LookupTable.of(
         links.groupBy(*keys)
         .agg(F.sum("weight").alias("strength"))
@@ -47,24 +47,19 @@ def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.
         "id", "target", (F.col("weight") / F.col("strength")).alias("share")
     )
     # While the nodes fit a broadcast, so do the edges into any one of them, and grouping edges by
-    # target saves every step its shuffle. In a larger network a hub's edges have to stay spread out.
+    # target saves each step its shuffle. In a larger network a hub's edges must stay spread out.
     layout = ["target"] if nodes.fits_broadcast else ["id", "target"]
 
     # Scores are kept at N times their size, so that a step need not know the label's N.
+    scores = nodes.entries.select("id", F.lit(1.0).alias("score"))
+    renewed = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     with cached(edges.repartition(parallelism(tweets.sparkSession), *layout)) as edges:
         route = nodes.route(edges, ["id"])
+        for _ in range(iterations):
+            scores = pin(route.join(edges, scores).groupBy("target").agg(renewed))
+            scores = scores.toDF("id", "score")
 
-        def step(scores: DataFrame) -> DataFrame:
-            inflow = F.sum(F.col("score") * F.col("share"))
-            reached = route.join(edges, scores).groupBy("target")
-            return reached.agg(1 - damping + damping * inflow).toDF("id", "score")
-
-        start = nodes.entries.select("id", F.lit(1.0).alias("score"))
-        scores = _iterate(step, start, iterations, nodes.fits_broadcast)
-
-    n_nodes = F.coalesce(
-        *[F.when(F.col("label") == label, nodes.totals[label] or 1) for label in POLAR_LABELS]
-    )
+    n_nodes = by_label({label: nodes.totals[label] or 1 for label in POLAR_LABELS})
     return nodes.entries.join(scores, "id").select(
         *keys, "strength", (F.col("score") / n_nodes).alias("score")
     )
@@ -77,41 +72,24 @@ def polarity_propagation(tweets: DataFrame, iterations: int = 10) -> DataFrame:
     sets each word to the mean of its tweets, then each free tweet to the mean of its words. Fixed
     tweets reduce to two counts per word, so only the free ones take part.
     """
-    used = pin(each_once(with_label(tweets).select("tweet_id", "label", "text")))
-    vocabulary = LookupTable.of(
-        explode_words(used, distinct=True)
-        .groupBy("word")
-        .agg(F.count("*").alias("n_tweets"), *sum_by_label())
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    n_labelled = F.col("positive") + F.col("negative")
-    first_score = (F.col("positive") + 0.5 * (F.col("n_tweets") - n_labelled)) / F.col("n_tweets")
-
-    free = used.where(F.col("label").isNull() | ~F.col("label").isin(*POLAR_LABELS))
-    mentions = (
-        vocabulary.join(explode_words(free, distinct=True), ["word"])
-        .select("tweet_id", "id", "positive", "n_tweets")
-        .repartition(parallelism(tweets.sparkSession), "tweet_id")
-        .sortWithinPartitions("tweet_id")
-    )
-    with cached(mentions) as mentions:
-        route = vocabulary.route(mentions, ["id"])
-
-        def step(scores: DataFrame) -> DataFrame:
-            values = route.join(mentions, scores).groupBy("tweet_id").agg(F.avg("score").alias("value"))
-            return (
-                mentions.join(values.hint("merge"), "tweet_id")
-                .groupBy("id", "positive", "n_tweets")
-                .agg(((F.col("positive") + F.sum("value")) / F.col("n_tweets")).alias("score"))
-                .select("id", "score")
-            )
-
-        start = vocabulary.entries.select("id", first_score.alias("score"))
-        scores = _iterate(step, start, iterations - 1, vocabulary.fits_broadcast)
-
-    return vocabulary.entries.join(scores, "id", "left").select(
-        "word",
-        "n_tweets",
-        n_labelled.alias("n_labelled"),
-        F.coalesce("score", first_score).alias("score"),
+    fixed = by_label({POSITIVE: 1.0, NEGATIVE: 0.0}).alias("fixed")
+    of_fixed = [F.count("fixed").alias("n_labelled"), F.sum(F.zeroifnull("fixed")).alias("value")]
+    n_free = F.col("n_tweets") - F.col("n_labelled")
+    first_score = (F.col("value") + 0.5 * n_free) / F.col("n_tweets")
+    with word_bags(with_label(tweets), fixed) as bags:
+        vocabulary = frequent_words(bags, 1, *of_fixed)
+        free, movable = bags.where(F.col("fixed").isNull()), vocabulary.where(n_free > 0)
+        route = route_words(free, movable)
+        # The fixed tweets of a word act as one bag that holds just that word, and weighs as all.
+        anchors = movable.entries.select(
+            F.array("word").alias("words"), "value", F.col("n_labelled").alias("weight")
+        )
+        scores = movable.entries.select("word", first_score.alias("score"))
+        for _ in range(iterations - 1):
+            valued = per_tweet(free, route, scores, F.avg("score").alias("value"))
+            weighted = anchors.union(valued.select("words", "value", F.lit(1)))
+            means = per_word(weighted, (F.sum("value") / F.sum("weight")).alias("score"))
+            scores = pin(means.select("word", "score"))
+    return vocabulary.entries.join(scores, "word", "left").select(
+        "word", "n_tweets", "n_labelled", F.coalesce("score", first_score).alias("score")
     )

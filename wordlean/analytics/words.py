@@ -94,17 +94,24 @@ def word_spread(tweets: DataFrame) -> DataFrame:
     """Per label and word, the exact number of tweets, groups and topics that its count is from."""
     columns = ["tweet_id", "group_id", "topic_name", "label", "text"]
     per_tweet = explode_token_counts(count_copies(labelled(tweets).select(columns)))
-    return (
+    # Two grouping sets give both distinct counts and the sums; count_distinct would need three.
+    keys = ["label", "word"]
+    parts = (
         remove_stop_words(per_tweet)
-        .groupBy("label", "word")
+        .groupingSets([[*keys, "group_id"], [*keys, "topic_name"]], *keys, "group_id", "topic_name")
         .agg(
+            F.grouping("group_id").alias("by_topic"),
             F.sum(F.col("times") * F.col("copies")).alias("n"),
             F.count("*").alias("n_tweets"),
-            F.count_distinct("group_id").alias("n_groups"),
-            F.count_distinct("topic_name").alias("n_topics"),
             F.max("times").alias("max_in_tweet"),
         )
     )
+    return parts.groupBy(*keys).agg(
+        *[F.sum(F.col(name) * F.col("by_topic")).alias(name) for name in ("n", "n_tweets")],
+        F.count("group_id").alias("n_groups"),
+        F.count("topic_name").alias("n_topics"),
+        F.max("max_in_tweet").alias("max_in_tweet"),
+    )
 
 
 def vocabulary_coverage(tweets: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def label_order(sentiment: Column | str) -> Column:
     return F.when(label == POSITIVE, 0).when(label == NEGATIVE, 1).otherwise(2)
 
 
+def by_label(values: Mapping[str, Column | float]) -> Column:
+    """The value that goes with a row's ``label``, or null if there is none."""
+    return F.coalesce(*[F.when(F.col("label") == label, value) for label, value in values.items()])
+
+
 def sum_by_label(
     amount: Column | int = 1, labels: Sequence[str] = POLAR_LABELS, prefix: str = ""
 ) -> list[Column]:

@@ -58,7 +58,17 @@ def tokens(column: str) -> Column:
 
 def words(column: str, stop_words: Iterable[str] = STOP_WORDS) -> Column:
     """The words of a text column in order, repeats kept."""
-    return F.expr(f"filter({_tokens_sql(column)}, t -> NOT {_listed_sql('t', stop_words)})")
+    return without_stop_words(_tokens_sql(column), stop_words)
+
+
+def without_stop_words(array: str, stop_words: Iterable[str] = STOP_WORDS) -> Column:
+    """The words in an array of tokens, which is given as a column name or as SQL."""
+    return F.expr(f"filter({array}, t -> NOT {_listed_sql('t', stop_words)})")
+
+
+def only_listed(array: str, entries: Iterable[str]) -> Column:
+    """Those tokens of an array that are among ``entries``."""
+    return F.expr(f"filter({array}, t -> {_listed_sql('t', entries)})")
 
 
 def is_stop_word(column: str, stop_words: Iterable[str] = STOP_WORDS) -> Column:

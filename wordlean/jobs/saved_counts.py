@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordlean.analytics import words
 from wordlean.operators import counts, polarity
 from wordlean.operators.joins import LookupTable
-from wordlean.session import pin
+from wordlean.session import pin, small_table
 from wordlean.sources.corpora import read_counts, read_labelled, write_counts
 from wordlean.sources.lines import read_numbered_lines
 from wordlean.sources.paths import require_apart
@@ -21,7 +21,7 @@ def as_requests(spark: SparkSession, terms: DataFrame | Sequence[str]) -> DataFr
     """A table of ``request_id, term`` as it is, or a list of terms numbered from 1."""
     if isinstance(terms, DataFrame):
         return terms
-    return spark.createDataFrame(list(enumerate(terms, start=1)), "request_id bigint, term string")
+    return small_table(spark, enumerate(terms, start=1), "request_id bigint, term string")
 
 
 def saved_index(spark: SparkSession, source: str) -> DataFrame:

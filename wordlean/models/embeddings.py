@@ -1,14 +1,13 @@
 """Word vectors, and the nearest words in meaning to the words that users ask for.
 
-The vectors span the leading subspace of the positive pointwise mutual information of nearby words
-(Levy and Goldberg, 2014), found by power iteration from a random start. Each product is a join and
-a sum, so unlike with Spark ML's Word2Vec no machine ever holds the whole vocabulary.
+The vectors come from power iteration on the words' co-occurrence matrix, which is never built:
+starting from random vectors, each word repeatedly takes the mean of the words that it shares tweets
+with. Unlike with Spark ML's Word2Vec, no machine ever holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,81 +16,49 @@ from pyspark.sql import functions as F
 
 from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
-from wordlean.functions.text import words
+from wordlean.functions.vectors import constant_vector, vector_of
+from wordlean.operators.bags import frequent_words, per_tweet, per_word, route_words, word_bags
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import wanted_words
 from wordlean.operators.ranking import top_k
-from wordlean.operators.tokens import nearby_words
-from wordlean.operators.tweets import each_once, with_label
+from wordlean.operators.tweets import with_label
 from wordlean.session import parallelism, pin
 
+# Every word's mean is taken as if it had this many more tweets that say nothing. That keeps the
+# chance company of rare words from drowning out what frequent ones have in common.
+_PRIOR_TWEETS = 20
 _QUERIES_PER_PRODUCT = 256
 
 
-def _mutual_information(nearby: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The positive entries ``word, neighbour, pmi`` among the words of ``vocabulary``."""
-    margins = nearby.groupBy("word").agg(F.sum("weight").cast("double").alias("margin"))
-    margins = LookupTable.of(margins.join(vocabulary, "word", "left_semi"), total=F.sum("margin"))
-    others = margins.select(F.col("word").alias("neighbour"), F.col("margin").alias("other_margin"))
-    expected = F.col("margin") * F.col("other_margin") / (margins.totals.total or 1)
-    # Adding one to both counts keeps a single chance meeting of two rare words from looking strong.
-    pmi = F.log((F.col("weight") + 1) / (expected + 1))
-    return (
-        others.join(margins.join(nearby, ["word"]), ["neighbour"])
-        .select("word", "neighbour", pmi.alias("pmi"))
-        .where(F.col("pmi") > 0)
-    )
-
-
-def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Make the dimensions orthonormal, then scale each ``vector`` to length 1."""
-
-    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((dimensions, dimensions))
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-            gram += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(gram.size), "amount": gram.ravel()})
-
-    partial = vectors.mapInArrow(partial_grams, "cell bigint, amount double")
-    cells, amounts = partial.groupBy("cell").agg(F.sum("amount")).toArrow().columns
-    gram = np.bincount(cells.to_numpy(), amounts.to_numpy(), dimensions**2)
-    variances, axes = np.linalg.eigh(gram.reshape(dimensions, dimensions))
-    # A small vocabulary spans fewer dimensions; the rest hold only rounding noise.
-    variances = np.where(variances > 1e-12 * variances.max(), variances, np.inf)
-    transform = axes / np.sqrt(variances)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions) @ transform
-            matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * dimensions
-            vector = pa.ListArray.from_arrays(offsets, matrix.ravel())
-            yield pa.record_batch({"word": batch["word"], "vector": vector})
-
-    return vectors.mapInArrow(apply, "word string, vector array<double>")
+def _centred(vectors: DataFrame, size: int) -> LookupTable:
+    """Store ``word, n_tweets, vector`` rows, less their mean, to which all would otherwise tend."""
+    mean = vector_of(size, "coalesce(sum(vector[{i}] * n_tweets) / sum(n_tweets), 0)")
+    table = LookupTable.of(vectors, mean=mean)
+    centred = F.zip_with("vector", constant_vector(table.totals.mean), lambda a, b: a - b)
+    return table.select("word", centred.alias("vector"))
 
 
 def word_vectors(
-    documents: DataFrame,
-    vocabulary: DataFrame,
-    dimensions: int = 48,
-    reach: int = 3,
-    iterations: int = 3,
+    bags: DataFrame, vocabulary: DataFrame, dimensions: int = 32, iterations: int = 3
 ) -> DataFrame:
-    """A unit ``vector`` for each ``word`` of ``vocabulary`` that stands near another in ``words``."""
-    matrix = pin(_mutual_information(nearby_words(documents, [], reach), vocabulary))
-    signs = ", ".join(f"signum(xxhash64(word, {axis}))" for axis in range(dimensions))
-    start = LookupTable.of(
-        vocabulary.select(F.col("word").alias("neighbour"), F.expr(f"array({signs}) AS vector"))
-    )
-    route = start.route(matrix, ["neighbour"])
-    sums = ", ".join(f"sum(pmi * vector[{axis}])" for axis in range(dimensions))
-    vectors = start.entries
+    """A ``vector`` for each word of ``vocabulary``. The more telling its company, the longer."""
+    signs = vector_of(dimensions, "signum(xxhash64(word, {i}))").alias("vector")
+    vectors = _centred(vocabulary.select("word", "n_tweets", signs), dimensions)
+    route = route_words(bags, vectors)
+    of_tweet = [
+        vector_of(dimensions, "sum(vector[{i}]) / count(*)").alias("mean"),
+        (1 / F.count("*")).alias("share"),
+    ]
+    of_word = [vector_of(dimensions, "sum(mean[{i}])").alias("total"), F.sum("share").alias("own")]
+    # What a word contributes to the means of its own tweets is taken out again.
+    company = f"(total[{{i}}] - own * vector[{{i}}]) / (n_tweets + {_PRIOR_TWEETS})"
     for _ in range(iterations):
-        products = route.join(matrix, vectors.toDF("neighbour", "vector"))
-        vectors = pin(products.groupBy("word").agg(F.expr(f"array({sums}) AS vector")))
-    return pin(_whiten(vectors, dimensions))
+        sums = per_word(per_tweet(bags, route, vectors.entries, *of_tweet), *of_word)
+        renewed = sums.join(vectors.entries, "word").select(
+            "word", "n_tweets", vector_of(dimensions, company).alias("vector")
+        )
+        vectors = _centred(renewed, dimensions)
+    return vectors.entries
 
 
 def _in_tiles(vectors: DataFrame, own: str, other: str, sizes: dict[str, int]) -> DataFrame:
@@ -112,16 +79,18 @@ def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 2
     """
     step = _QUERIES_PER_PRODUCT
 
+    def unit_rows(table: pa.Table) -> np.ndarray:
+        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix / np.where(lengths > 0, lengths, 1)
+
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("word")
         keep = min(k + 1, len(offered))
         chosen = np.zeros((len(asked), keep), np.int64)
         cosines = np.zeros(chosen.shape)
         if chosen.size:
-            left, right = (
-                table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-                for table in (asked, offered)
-            )
+            left, right = unit_rows(asked), unit_rows(offered)
             for start in range(0, len(left), step):
                 products = (left[start : start + step] @ right.T).round(9)
                 rows = np.arange(len(products))
@@ -150,20 +119,15 @@ def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 2
 
 
 def word_embedding_neighbours(
-    tweets: DataFrame, requests: DataFrame, k: int = 5, min_count: int = 5, dimensions: int = 48
+    tweets: DataFrame, requests: DataFrame, k: int = 5, min_tweets: int = 5, dimensions: int = 32
 ) -> DataFrame:
-    """The ``k`` nearest words to each word asked for, with the counts and share of each.
+    """The ``k`` nearest words to each word asked for, with the tweets of either label that have each.
 
-    Words that occur fewer than ``min_count`` times have too little context to get a vector.
+    Words in fewer than ``min_tweets`` tweets have too little company to get a vector.
     """
-    documents = pin(each_once(with_label(tweets)).select("label", words("text").alias("words")))
-    vocabulary = LookupTable.of(
-        documents.select("label", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), *sum_by_label())
-        .where(F.col("n") >= min_count)
-    )
-    vectors = word_vectors(documents, vocabulary.entries, dimensions)
+    with word_bags(with_label(tweets), "label") as bags:
+        vocabulary = frequent_words(bags, min_tweets, *sum_by_label())
+        vectors = word_vectors(bags, vocabulary.entries, dimensions)
     queries = pin(vectors.join(wanted_words(requests), "word", "left_semi").toDF("word", "vector"))
     polarity = vocabulary.select(F.col("word").alias("neighbour"), "positive", "negative")
     return (

@@ -1,83 +1,157 @@
 """Each word's own pull towards positive, by L2-regularized logistic regression.
 
-Spark ML keeps a model's coefficients on one machine, so it fits only a bounded number of the most
-frequent words. Any further word is in so small a share of the tweets that the penalty, not the
-other words, decides its weight, and one distributed step on the fitted residuals finds it.
+Spark ML keeps all coefficients on one machine, which a vocabulary outgrows, so here the weights are
+a table and each gradient is a join and two sums. Centring the features and scaling each by its
+curvature makes the problem so well conditioned that gradient descent with Barzilai-Borwein steps
+needs only a handful of passes.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POSITIVE
-from wordlean.functions.text import words
-from wordlean.operators.tweets import each_once, labelled
-from wordlean.session import pin
+from wordlean.operators.bags import EVERY_TWEET, per_tweet, per_word, route_words, word_bags
+from wordlean.operators.joins import LookupTable
+from wordlean.operators.tweets import labelled
+from wordlean.session import pin, small_table
+
+log = logging.getLogger(__name__)
 
 INTERCEPT = "(intercept)"
 
+_SCHEMA = "word string, n_tweets bigint, weight double"
 
-def _steps_from_zero(fitted: DataFrame, n_tweets: int, penalty: float) -> DataFrame:
-    """Per word: its ``n_tweets``, and the ``step`` that its weight would take on top of a fit.
 
-    The step divides the gradient by an upper bound on the curvature, so even when all words take
-    theirs at once the objective can only fall.
-    """
-    curvature = F.sum("n_words") / 4 + 2 * penalty * n_tweets
-    return (
-        fitted.select("residual", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_tweets"), (F.sum("residual") / curvature).alias("step"))
-    )
+@dataclass(frozen=True)
+class _Point:
+    """A table of ``word, n_tweets, weight, slope``, and what the descent must know about it."""
+
+    table: DataFrame
+    objective: float
+    excess: float
+    next_step: float
+    mean_margin: float
+    mean_descent: float
+
+
+def _of_words(value: Column, otherwise: Column | float = 0.0) -> Column:
+    return F.when(F.col("word") != EVERY_TWEET, value).otherwise(otherwise)
+
+
+class _Descent:
+    """The objective over some bags, whose entry for ``EVERY_TWEET`` is the centred intercept."""
+
+    def __init__(self, bags: DataFrame, counts: LookupTable, penalty: float):
+        self._bags, self._counts, self._penalty = bags, counts.entries, penalty
+        self._route = route_words(bags, counts)
+        self._n_tweets = counts.totals.n_tweets
+        self._base_rate = counts.totals.n_positive / self._n_tweets
+        self._variance = self._base_rate * (1 - self._base_rate)
+        self._share = _of_words(F.col("n_tweets") / self._n_tweets)
+        of_word = self._variance * self._share * (1 - self._share) + 2 * penalty
+        self._curvature = _of_words(of_word, otherwise=self._variance)
+
+    def start(self) -> _Point:
+        """The best point without words. Its gradient follows from the counts alone."""
+        rate = self._base_rate
+        table = self._counts.withColumns(
+            {
+                "weight": _of_words(F.lit(0.0), otherwise=math.log(rate / (1 - rate))),
+                "error": rate * F.col("n_tweets") - F.col("n_positive"),
+                "last_slope": F.lit(None).cast("double"),
+            }
+        )
+        loss = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
+        return self._measure(table, loss, total_error=0.0, step=1.0)
+
+    def step_from(self, point: _Point, step: float) -> _Point:
+        """The point one ``step`` down the gradient. This is one pass over the tweets."""
+        moved = point.table.select(
+            "word",
+            (F.col("weight") - step * F.col("slope") / self._curvature).alias("weight"),
+            F.col("slope").alias("last_slope"),
+        )
+        weights = _uncentred(moved, point.mean_margin - step * point.mean_descent)
+        margin, target = F.col("margin"), F.col("target")
+        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
+        fitted = per_tweet(self._bags, self._route, weights, F.sum("weight").alias("margin"))
+        fitted = fitted.withColumns({"error": 1 / (1 + F.exp(-margin)) - target, "loss": loss})
+        sums = per_word(fitted, F.sum("error").alias("error"), F.sum("loss").alias("loss"))
+        table = pin(sums.join(moved, "word"))
+        [overall] = table.where(F.col("word") == EVERY_TWEET).collect()
+        return self._measure(table, overall.loss / self._n_tweets, overall.error, step)
+
+    def _measure(self, table: DataFrame, loss: float, total_error: float, step: float) -> _Point:
+        weight, slope, last_slope = _of_words(F.col("weight")), F.col("slope"), F.col("last_slope")
+        pull = (F.col("error") - self._share * total_error) / self._n_tweets
+        table = table.withColumn("slope", pull + 2 * self._penalty * weight)
+        # The penalty puts a floor under the curvature, so the gradient bounds what is left to gain.
+        floor = _of_words(F.lit(2 * self._penalty), min(2 * self._penalty, self._variance / 10))
+        turn = (last_slope - slope) / self._curvature
+        step_ratio = F.try_divide(F.sum(last_slope * turn), F.sum((last_slope - slope) * turn))
+        [totals] = table.agg(
+            (loss + self._penalty * F.sum(weight * weight)).alias("objective"),
+            F.sum(slope * slope / (2 * floor)).alias("excess"),
+            (step * F.when(step_ratio > 0, step_ratio).otherwise(1.0)).alias("next_step"),
+            F.sum(self._share * weight).alias("mean_margin"),
+            F.sum(self._share * slope / self._curvature).alias("mean_descent"),
+        ).collect()
+        return _Point(table, **totals.asDict())
+
+
+def _uncentred(table: DataFrame, mean_margin: float) -> DataFrame:
+    """Turn the centred intercept into the one that goes with plain present-or-absent features."""
+    return table.withColumn("weight", _of_words(F.col("weight"), F.col("weight") - mean_margin))
+
+
+def _minimize(descent: _Descent, tolerance: float, max_passes: int) -> DataFrame:
+    point = descent.start()
+    step = point.next_step
+    for _ in range(max_passes):
+        if point.excess <= tolerance * (point.objective - point.excess):
+            break
+        trial = descent.step_from(point, step)
+        if trial.objective < point.objective:
+            point, step = trial, trial.next_step
+        else:
+            step = min(step / 2, trial.next_step)
+    else:
+        log.warning("the word weights had not converged after %d passes", max_passes)
+    return _uncentred(point.table, point.mean_margin)
 
 
 def logistic_word_weights(
-    tweets: DataFrame, min_tweets: int = 5, penalty: float = 0.0005, joint_words: int = 2**18
+    tweets: DataFrame,
+    min_tweets: int = 5,
+    penalty: float = 0.0005,
+    tolerance: float = 0.004,
+    max_passes: int = 100,
 ) -> DataFrame:
     """A ``weight`` for each word in ``min_tweets`` tweets or more, and one for the intercept.
 
-    The weights minimize the mean log loss plus ``penalty`` times the sum of squared word weights.
+    The objective is the mean log loss plus ``penalty`` times the sum of squared word weights. The
+    result exceeds its minimum by at most the fraction ``tolerance``. Unless both labels occur there
+    is nothing to learn, and all weights are 0.
     """
-    used = pin(
-        each_once(labelled(tweets)).select(
-            (F.col("label") == POSITIVE).cast("double").alias("label"),
-            F.array_distinct(words("text")).alias("words"),
+    target = (F.col("label") == POSITIVE).cast("int").alias("target")
+    with word_bags(labelled(tweets), target) as bags:
+        is_listed = (F.col("n_tweets") >= min_tweets) | (F.col("word") == EVERY_TWEET)
+        counts = LookupTable.of(
+            per_word(bags, F.sum("target").alias("n_positive")).where(is_listed),
+            n_tweets=F.max("n_tweets"),
+            n_positive=F.max("n_positive"),
         )
-    )
-    [(n_tweets, n_positive)] = used.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min_tweets, vocabSize=joint_words
-    ).fit(used)
-    vocabulary = vectorizer.vocabulary
-
-    if vocabulary and 0 < n_positive < n_tweets:
-        examples = vectorizer.transform(used)
-        model = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-5, maxIter=500
-        ).fit(examples)
-        intercept, weights = model.intercept, model.coefficients.toArray()
-        residual = F.col("label") - vector_to_array(F.col("probability"))[1]
-        needs_steps = len(vocabulary) == joint_words
-        fitted = model.transform(examples).withColumn("residual", residual if needs_steps else F.lit(0.0))
-    else:
-        intercept = math.log(max(n_positive, 0.5) / max(n_tweets - n_positive, 0.5))
-        weights = [0.0] * len(vocabulary)
-        fitted = used.withColumn("residual", F.lit(0.0))
-
-    spark = tweets.sparkSession
-    joint = pa.table({"word": pa.array(vocabulary, pa.string()), "weight": pa.array(weights, pa.float64())})
-    constant = pa.table({"word": [INTERCEPT], "n_tweets": [n_tweets], "weight": [intercept]})
-    return (
-        _steps_from_zero(fitted, n_tweets, penalty)
-        .where(F.col("n_tweets") >= min_tweets)
-        .join(spark.createDataFrame(joint), "word", "left")
-        .select("word", "n_tweets", F.coalesce("weight", "step").alias("weight"))
-        .union(spark.createDataFrame(constant))
-    )
+        if counts.totals.n_tweets is None:
+            weights = small_table(tweets.sparkSession, [(EVERY_TWEET, 0, 0.0)], _SCHEMA)
+        elif 0 < counts.totals.n_positive < counts.totals.n_tweets:
+            weights = _minimize(_Descent(bags, counts, penalty), tolerance, max_passes)
+        else:
+            weights = counts.entries.withColumn("weight", F.lit(0.0))
+    name = _of_words(F.col("word"), otherwise=F.lit(INTERCEPT))
+    return weights.select(name.alias("word"), "n_tweets", "weight")

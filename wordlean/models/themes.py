@@ -1,59 +1,77 @@
-"""Latent themes of the tweets, by online latent Dirichlet allocation.
+"""Latent themes of the tweets, as a mixture of word distributions fitted by EM.
 
-The model is fitted on hashed words, so that every word takes part and its size stays fixed. Themes
-are then described in real words, from the mixture that the model gives each tweet.
+A tweet is too short to mix many themes, so the model gives it one: half of its words are drawn from
+that theme and half from the language at large, which keeps everyday words out of the themes. The
+start is a set of words whose vectors point far apart. The model is a table with a row per word.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
-from wordlean.functions.text import words
+from wordlean.functions.vectors import constant_vector, vector_length, vector_of
+from wordlean.models.embeddings import word_vectors
+from wordlean.operators.bags import EVERY_TWEET, frequent_words, per_tweet, route_words, word_bags
+from wordlean.operators.joins import LookupTable, Route
 from wordlean.operators.ranking import top_k
-from wordlean.operators.tweets import each_once, with_label
+from wordlean.operators.tweets import with_label
 from wordlean.session import pin
 
-_SLOTS = 2**14
-_SMALLEST_BATCH = 2_000
-
-
-def theme_mixtures(tweets: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """Each tweet that has ``words``, with its ``label`` and its ``mixture`` of ``k`` themes."""
-    documents = each_once(with_label(tweets)).select("tweet_id", "label", words("text").alias("words"))
-    documents = pin(documents).where(F.size("words") > 0)
-    n_documents = documents.count()
-    if n_documents == 0:
-        return documents.withColumn("mixture", F.array(F.lit(0.0)))
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=_SLOTS).transform(documents)
-    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
-    batch_share = min(1.0, max(1 / iterations, _SMALLEST_BATCH / n_documents))
-    model = LDA(
-        k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(vectors)
-    mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-    return pin(model.transform(vectors).select(*documents.columns, mixture))
-
-
-def _leading_words(mixtures: DataFrame, k: int, n_words: int) -> DataFrame:
-    """Per theme, the ``top_words`` that add most to its divergence from the corpus as a whole."""
-    sums = [F.sum(F.get("mixture", theme)) for theme in range(k)]
-    [sizes] = mixtures.agg(
-        *[F.sum(F.get("mixture", theme) * F.size("words")) / F.sum(F.size("words")) for theme in range(k)]
-    ).collect()
-    expected = F.col("total") * F.lit([size or 1.0 for size in sizes])[F.col("theme_id")]
-    scored = (
-        mixtures.select("mixture", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("total"), F.array(*sums).alias("by_theme"))
-        .select("word", "total", F.posexplode("by_theme").alias("theme_id", "n"))
-        .withColumn("score", F.col("n") * F.log(F.col("n") / expected))
+_SEED_DIMENSIONS = 16
+_SEED_CANDIDATES = 2_000
+
+
+def _seed_evidence(bags: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
+    """Each word's first ``evidence`` for the themes: its cosines to ``k`` well separated words."""
+    vectors = word_vectors(bags, vocabulary, _SEED_DIMENSIONS, iterations=2)
+    vectors = vectors.withColumn("length", vector_length("vector")).where(F.col("length") > 0)
+    longest = vectors.orderBy(F.desc("length"), "word").take(_SEED_CANDIDATES)
+    seeds = np.zeros((k, _SEED_DIMENSIONS))
+    if longest:
+        lengths = np.array([row.length for row in longest])
+        units = np.array([row.vector for row in longest]) / lengths[:, None]
+        for theme in range(k):
+            seeds[theme] = units[np.argmax(lengths * (1 - (units @ seeds.T).max(axis=1)))]
+    dots = [" + ".join(f"vector[{i}] * {x:.9e}" for i, x in enumerate(seed)) for seed in seeds]
+    cosines = [F.expr(dot) / F.col("length") for dot in dots]
+    return vectors.select("word", F.array(*cosines).alias("evidence"))
+
+
+def _mixtures(bags: DataFrame, route: Route, model: DataFrame, k: int) -> DataFrame:
+    """Add ``mixture`` to the bags that have words: the probability of each theme."""
+    unknown = bags.sparkSession.range(1).select(F.lit(EVERY_TWEET), constant_vector([0] * k))
+    evidence = model.select("word", "evidence").union(unknown)
+    scores = vector_of(k, "sum(evidence[{i}])").alias("scores")
+    return (
+        per_tweet(bags.where(F.size("words") > 1), route, evidence, scores)
+        .withColumn("best", F.array_max("scores"))
+        .withColumn("odds", vector_of(k, "exp(scores[{i}] - best)"))
+        .withColumn("total", F.expr(" + ".join(f"odds[{theme}]" for theme in range(k))))
+        .withColumn("mixture", vector_of(k, "odds[{i}] / total"))
     )
+
+
+def _refit(mixtures: DataFrame, k: int, min_tweets: int) -> DataFrame:
+    """Per word and theme: its expected ``counts``, their ``lifts`` over chance, and ``evidence``."""
+    counts = vector_of(k, "sum(mixture[{i}])").alias("counts")
+    shares = vector_of(k, "greatest(sum(counts[{i}]) / sum(n_tweets), 1e-12)")
+    table = frequent_words(mixtures, min_tweets, counts, shares=shares)
+    return (
+        table.entries.withColumn("shares", constant_vector(table.totals.shares))
+        .withColumn("lifts", vector_of(k, "counts[{i}] / n_tweets / shares[{i}]"))
+        .withColumn("evidence", vector_of(k, "ln((1 + lifts[{i}]) / 2)"))
+    )
+
+
+def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
+    """Per theme, the ``top_words`` that add most to its divergence from the language at large."""
+    score = F.col("n") * F.log(F.get("lifts", "theme_id"))
+    scored = model.select("*", F.posexplode("counts").alias("theme_id", "n"))
+    scored = scored.select("theme_id", "word", score.alias("score"))
     return (
         top_k(scored, ["theme_id"], [F.desc("score"), "word"], n_words, "place")
         .groupBy("theme_id")
@@ -62,17 +80,24 @@ def _leading_words(mixtures: DataFrame, k: int, n_words: int) -> DataFrame:
 
 
 def sentiment_themes(
-    tweets: DataFrame, k: int = 12, n_words: int = 10, iterations: int = 20, seed: int = 0
+    tweets: DataFrame, k: int = 12, n_words: int = 10, iterations: int = 5, min_tweets: int = 5
 ) -> DataFrame:
     """One row per theme: its leading words, and its tweets in all and under either label.
 
-    A tweet counts towards each theme with its share in the tweet's mixture.
+    A tweet counts towards each theme with the probability that it belongs to it. Words in fewer
+    than ``min_tweets`` tweets are taken to come from the language at large.
     """
-    mixtures = theme_mixtures(tweets, k, iterations, seed)
-    sizes = (
-        mixtures.select("label", F.posexplode("mixture").alias("theme_id", "share"))
-        .groupBy("theme_id")
-        .agg(F.sum("share").alias("n_tweets"), *sum_by_label(F.col("share")))
-        .withColumn("positive_pct", positive_percent())
-    )
-    return _leading_words(mixtures, k, n_words).join(sizes, "theme_id")
+    with word_bags(with_label(tweets), "label") as bags:
+        vocabulary = frequent_words(bags, min_tweets)
+        start = LookupTable.of(_seed_evidence(bags, vocabulary.entries, k))
+        route, model = route_words(bags, start), start.entries
+        for _ in range(iterations):
+            model = _refit(_mixtures(bags, route, model, k), k, min_tweets)
+        sizes = pin(
+            _mixtures(bags, route, model, k)
+            .select("label", F.posexplode_outer("mixture").alias("theme_id", "share"))
+            .groupBy("theme_id")
+            .agg(F.sum("share").alias("n_tweets"), *sum_by_label(F.col("share")))
+        )
+    described = _leading_words(model, n_words).join(sizes, "theme_id")
+    return described.withColumn("positive_pct", positive_percent())

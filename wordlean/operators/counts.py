@@ -11,6 +11,7 @@ from wordlean.functions.csv_fields import parse_integer, quote, split_fields, un
 from wordlean.functions.labels import label_order
 from wordlean.functions.stop_words import STOP_WORDS
 from wordlean.functions.text import fold_key
+from wordlean.operators.evaluation import evaluate_once
 from wordlean.operators.ranking import sort_and_number, top_k
 from wordlean.operators.tokens import explode_words
 
@@ -63,12 +64,11 @@ def validate_counts(lines: DataFrame) -> DataFrame:
     The outcome is ``field_count`` unless the line is three well-formed CSV fields, and
     ``bad_count`` unless the third is a 64-bit integer.
     """
-    # Exploding a single element keeps later filters from splitting the line all over again.
-    parsed = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line"), 3))))
     sentiment, word, count = (unquote(F.get("fields", index)) for index in range(3))
+    split = evaluate_once(lines, fields=split_fields(F.col("line"), 3))
     is_ok = F.col("n").isNotNull()
     problem = F.when(F.col("fields").isNull(), "field_count").otherwise("bad_count")
-    return parsed.withColumn("n", parse_integer(count)).select(
+    return evaluate_once(split, n=parse_integer(count)).select(
         *lines.columns,
         F.when(is_ok, "ok").otherwise(problem).alias("outcome"),
         F.when(is_ok, sentiment).alias("sentiment"),
@@ -87,13 +87,8 @@ def fold_counts(counts: DataFrame) -> DataFrame:
 
     Saved counts may be huge and of either sign, so ``n`` is widened to keep partial sums exact.
     """
-    return counts.withColumns(
-        {
-            "label": fold_key("sentiment"),
-            "word": fold_key("word"),
-            "n": F.col("n").cast("decimal(28,0)"),
-        }
-    )
+    folded = evaluate_once(counts, label=fold_key("sentiment"), word=fold_key("word"))
+    return folded.withColumn("n", F.col("n").cast("decimal(28,0)"))
 
 
 def merge_counts(counts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.csv_fields import flatten_quotes
@@ -10,21 +10,18 @@ from wordlean.functions.labels import ALL_LABELS, POLAR_LABELS, fold_label
 from wordlean.functions.shares import percent
 from wordlean.functions.text import trim_padding
 from wordlean.operators.cleaning import LABEL_AND_TEXT, is_blocked
+from wordlean.operators.evaluation import evaluate_once
 from wordlean.operators.records import dialect, is_header
 
 EXPORT_COLUMNS = ("group_id", "topic_name", "sentiment", "text")
 COUNTED = "counted"
 
 
-def _leading_fields() -> Column:
-    """A generator of one array per line: its first three fields as cleaning sees them, then the rest."""
-    return F.explode(F.array(F.split(flatten_quotes(F.col("line")), ",", len(EXPORT_COLUMNS))))
-
-
 def _with_label(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` and ``label``, which is the folded third field of a line that has four."""
-    label = F.when(F.size("fields") == len(EXPORT_COLUMNS), fold_label(F.get("fields", 2)))
-    return lines.withColumn("fields", _leading_fields()).withColumn("label", label)
+    """Add the ``fields`` that cleaning sees, and ``label``: the third, folded, if there are four."""
+    width = len(EXPORT_COLUMNS)
+    split = evaluate_once(lines, fields=F.split(flatten_quotes(F.col("line")), ",", width))
+    return evaluate_once(split, label=F.when(F.size("fields") == width, fold_label(F.get("fields", 2))))
 
 
 def validate_layout(lines: DataFrame) -> DataFrame:
@@ -69,11 +66,7 @@ def with_outcome(lines: DataFrame) -> DataFrame:
     )
     line = F.col("line")
     rest = F.when(~is_blocked(line), F.regexp_extract(flatten_quotes(line), LABEL_AND_TEXT, 1))
-    return (
-        lines.withColumn("cleaned", F.explode(F.array(rest)))
-        .withColumn("outcome", outcome)
-        .drop("cleaned")
-    )
+    return evaluate_once(evaluate_once(lines, cleaned=rest), outcome=outcome).drop("cleaned")
 
 
 def summarize_outcomes(lines: DataFrame) -> DataFrame:

@@ -28,9 +28,8 @@ def _in_slices(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     content = lines.where((line != "") & ~line.rlike(_HEADER))
-    sliced = even_slices(lines, "line_id").transform(
-        content.withColumn("opening", F.when(line.rlike(_OPENING), F.col("line_id")))
-    )
+    opening = F.when(line.rlike(_OPENING), F.col("line_id"))
+    sliced = content.withColumns({"opening": opening, "slice": even_slices(lines, "line_id")})
     before = Window.partitionBy("file_name").orderBy("slice")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     opened = F.when(F.col("first_opening").isNotNull(), F.col("slice"))
@@ -65,15 +64,15 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 def accepted_tweets(records: DataFrame) -> DataFrame:
     """The accepted records as typed columns. Quoted fields are unquoted; empty ones are null."""
-    record = F.array_join("parts.line", "\n")
-    patterns = [_RECORD_START] * 3 + [f"(?s){_RECORD_START}(.*)"]
-    fields = [
-        F.regexp_extract(record, pattern, group).alias(name)
-        for group, (name, pattern) in enumerate(zip(EXPORT_COLUMNS, patterns), start=1)
+    leading = [
+        F.regexp_extract("record", _RECORD_START, group).alias(name)
+        for group, name in enumerate(EXPORT_COLUMNS[:-1], start=1)
     ]
+    text = F.regexp_replace("record", _RECORD_START, "").alias("text")
     return (
         records.where("is_accepted")
-        .select("line_id", "file_name", *fields)
+        .withColumn("record", F.array_join("parts.line", "\n"))
+        .select("line_id", "file_name", *leading, text)
         .withColumns({name: unquote(F.col(name)) for name in EXPORT_COLUMNS})
         .withColumns({name: F.nullif(name, F.lit("")) for name in EXPORT_COLUMNS})
         .withColumn("group_id", F.col("group_id").cast("bigint"))

@@ -1,12 +1,17 @@
 """Connected components of a graph whose nodes are ``bigint`` ids.
 
-This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). The number of steps grows with the logarithm of a component's size
-rather than with the length of its chains, and the number of edges never grows.
+The edges are cut into chunks of bounded size, and each task reduces its chunk to stars. Stars of
+different chunks are then merged by the large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (2014). The number of steps grows with the logarithm
+of a component's size rather than with the length of its chains, and the edges never multiply.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,23 @@ from wordlean.operators.joins import join_lookup
 from wordlean.session import store
 
 
+def _contract(edges: DataFrame, n_chunks: int) -> DataFrame:
+    """Within each chunk, link every ``node`` straight to the lowest ``other`` that it can reach."""
+
+    def to_stars(chunk: pa.Table) -> pa.Table:
+        ids, ends = np.unique([chunk["node"], chunk["other"]], return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(ids))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        is_leaf = ids[root] != ids
+        return pa.table({"node": ids[is_leaf], "other": ids[root][is_leaf]})
+
+    chunks = edges.withColumn("chunk", F.pmod(F.xxhash64("node", "other"), n_chunks))
+    return chunks.groupBy("chunk").applyInArrow(to_stars, "node bigint, other bigint")
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Add ``least`` to each edge: the lowest id among its ``node`` and that node's neighbours."""
     least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
@@ -34,19 +56,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points to another has no further edge."""
+    """Whether every node that points to a lower one has no further edge."""
     ends = edges.select(F.posexplode(F.array("node", "other")).alias("side", "id"))
     degrees = ends.groupBy("id").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
     return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_chunk: int = 2_000_000) -> DataFrame:
     """For a two-column table of links between different ids: each ``id`` and its ``component``.
 
     A component is named after its lowest id.
     """
-    # Edges always point from the higher id to the lower one.
-    edges = store(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "other"))
+    edges = store(links.toDF("node", "other"))
+    edges = store(_contract(edges, max(1, math.ceil(edges.count() / edges_per_chunk))))
     while not _is_star_forest(edges):
         edges = store(_small_star(_large_star(edges)))
     centres = edges.select("other", F.col("other").alias("component")).distinct()

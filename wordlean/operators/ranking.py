@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordlean.functions.vectors import constant_vector
 from wordlean.operators.joins import join_lookup
 from wordlean.session import parallelism, pin
 
@@ -31,7 +31,7 @@ def sort_and_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     ordered = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     sizes = dict(ordered.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part]
+    start = constant_vector(starts, "bigint")[part]
     return ordered.withColumn(name, start + serial.bitwiseAND((1 << _POSITION_BITS) - 1))
 
 
@@ -60,14 +60,20 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str)
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
-def even_slices(rows: DataFrame, column: str) -> Bucketizer:
-    """A transformer that adds ``slice``: consecutive ranges of ``column``, equally full of rows.
+def even_slices(rows: DataFrame, column: str) -> Column:
+    """The number of the slice that a ``bigint`` column falls in. Slices hold equally many ``rows``.
 
     A window over one key and slice is small even if the key holds most of the table, and a second
     window over the few slices of a key carries totals from each slice to the next.
     """
     n_slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
-    fractions = [index / n_slices for index in range(1, n_slices)]
-    bounds = sorted(set(rows.approxQuantile(column, fractions, 0.25 / n_slices))) or [0.0]
-    splits = [-float("inf"), *bounds, float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol="slice")
+    fractions = constant_vector(index / n_slices for index in range(1, n_slices))
+    [(found,)] = rows.agg(F.percentile_approx(column, fractions, 4 * n_slices)).collect()
+    bounds = constant_vector(found or [], "bigint")
+    halvings = constant_vector((1 << bit for bit in reversed(range(n_slices.bit_length()))), "int")
+
+    def narrow(passed: Column, jump: Column) -> Column:
+        is_beyond = F.get(bounds, passed + jump - 1) <= F.col(column)
+        return F.when(is_beyond, passed + jump).otherwise(passed)
+
+    return F.aggregate(halvings, F.lit(0), narrow)

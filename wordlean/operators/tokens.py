@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.stop_words import STOP_WORDS
-from wordlean.functions.text import fold_key, is_stop_word, normalize, tokens, words
+from wordlean.functions.text import fold_key, is_stop_word, normalize, tokens, without_stop_words
 from wordlean.operators.joins import LookupTable
-from wordlean.session import pin
 
 
 def normalize_text(records: DataFrame) -> DataFrame:
@@ -75,24 +74,6 @@ def explode_token_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def nearby_words(documents: DataFrame, keys: Sequence[str], reach: int = 1) -> DataFrame:
-    """How often (``weight``) each ``word`` stands within ``reach`` of a different ``neighbour``.
-
-    ``documents`` has an array ``words``. Each pair is counted once, and listed in both directions.
-    """
-    word, neighbour = F.col("word"), F.col("neighbour")
-    following = [F.get("words", F.col("position") + gap) for gap in range(1, reach + 1)]
-    pairs = (
-        documents.select("*", F.posexplode_outer("words").alias("position", "word"))
-        .withColumn("neighbour", F.explode(F.array(*following)))
-        .where(word != neighbour)
-        .groupBy(*keys, F.least(word, neighbour).alias("a"), F.greatest(word, neighbour).alias("b"))
-        .agg(F.count("*").alias("weight"))
-    )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour")
-    return pin(pairs).select(*keys, both_ways, "weight")
-
-
 def remove_custom_stop_words(occurrences: DataFrame, entries: DataFrame) -> DataFrame:
     """Drop the ``topic_name, word`` rows that a table of stop entries names.
 
@@ -106,9 +87,9 @@ def remove_custom_stop_words(occurrences: DataFrame, entries: DataFrame) -> Data
 
 def tokenize(records: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``normalized`` form, its ``words`` and the count ``n_stopped``."""
-    n_tokens = F.size(tokens("text"))
     return (
-        records.withColumns({"normalized": normalize("text"), "words": words("text")})
-        .withColumn("n_stopped", n_tokens - F.size("words"))
-        .drop("text")
+        records.withColumns({"normalized": normalize("text"), "tokens": tokens("text")})
+        .withColumn("words", without_stop_words("tokens"))
+        .withColumn("n_stopped", F.size("tokens") - F.size("words"))
+        .drop("text", "tokens")
     )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordlean.session import small_table
 from wordlean.sources.paths import exists, touch
 
 _FAN_IN = 8
@@ -71,7 +72,7 @@ class BatchTable:
         """The table after all committed batches, or as it was ``before`` a batch."""
         folders = self.folders(self.next_id() if before is None else before)
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         rows = self._scan(folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 

@@ -50,7 +50,9 @@ def _revised_lists(days: DataFrame, batch: DataFrame, k: int) -> DataFrame:
         first_day=F.min("window_start"),
         last_day=F.date_add(F.max("window_start"), DAYS_PER_WEEK - 1),
     )
-    needed = days.where(F.col("posted_day").between(windows.totals.first_day, windows.totals.last_day))
+    span = F.col("posted_day").between(windows.totals.first_day, windows.totals.last_day)
+    # Bringing a word's days together first spares shuffling each of them seven times.
+    needed = days.where(span).repartition("label", "word")
     keys = ["window_start", "label"]
     counts = windows.join(_in_windows(needed), ["window_start"], "left_semi").groupBy(*keys, "word")
     return top_words(counts.agg(F.sum("n").alias("n")), keys, k)
