@@ -5,16 +5,88 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import re
+from collections import namedtuple
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from wordlean.functions.stop_words import STOP_WORDS
 from wordlean.plans.catalog import QUERIES
-from wordlean.sources.tables import SCHEMAS
+from wordlean.sources.tables import LINES, SCHEMAS, TWEETS
+
+START = datetime(2024, 3, 4, tzinfo=UTC)
+
+Tweet = namedtuple(
+    "Tweet",
+    "tweet_id sentiment text topic_name group_id posted_at received_at",
+    defaults=["Game", 1, START, START],
+)
+
+_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """A table of plain tuples in the order of ``schema``, or of ``Tweet`` rows."""
+    fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    named = [row._asdict() if isinstance(row, Tweet) else dict(zip(fields, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(fields))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = TWEETS) -> DataFrame:
+    """A DataFrame of a few rows."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def numbered(**files: Iterable[str]) -> list[tuple]:
+    """The rows of a line table. An underscore in a keyword stands for the dot of a file name."""
+    lines = [(name.replace("_", "."), line) for name, body in files.items() for line in body]
+    return [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
+
+
+def line_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
+    """A line table of one file."""
+    return frame(spark, numbered(only_csv=lines), LINES)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Make a folder of tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    """Make a text file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def read_text(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in name order."""
+    content = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+    return content.decode().split("\n")[:-1]
+
+
+def load_tweets(folder: str) -> list[Tweet]:
+    """The rows of a folder's tweet feed."""
+    return [Tweet(**row) for row in pq.read_table(f"{folder}/tweet_feed.parquet").to_pylist()]
+
+
+def plain_label(tweet: Tweet) -> str:
+    """A tweet's label, worked out without Spark."""
+    return (tweet.sentiment or "").strip("".join(map(chr, range(33)))).lower()
+
+
+def plain_words(text: str | None) -> list[str]:
+    """A text's words, worked out without Spark."""
+    return [word for word in re.findall("[a-z]+", (text or "").lower()) if word not in STOP_WORDS]
 
 
 def statement_of(name: str) -> str | None:
