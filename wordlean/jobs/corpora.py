@@ -18,8 +18,8 @@ from wordlean.operators.counts import (
     table_order,
 )
 from wordlean.operators.ranking import restart_numbers, sort_and_number
-from wordlean.operators.records import parse_mixed_records
-from wordlean.sources.corpora import read_labelled, write_counts
+from wordlean.operators.records import parse_mixed_records, split_off_labels
+from wordlean.sources.corpora import write_counts
 from wordlean.sources.lines import (
     read_lines,
     read_numbered_lines,
@@ -61,13 +61,18 @@ def resolve_count_paths(source: str | None, output: str | None) -> tuple[str, st
     return source, _first_given(output, os.environ.get(OUTPUT_VARIABLE), default_output)
 
 
+def count_corpus(spark: SparkSession, source: str) -> DataFrame:
+    """The ``sentiment, word, n`` rows of cleaned datasets, in no order."""
+    return count_words(split_off_labels(read_lines(spark, source)))
+
+
 def word_counts(
     spark: SparkSession, source: str | None = None, output: str | None = None
 ) -> CountReport:
     """Count words per sentiment, and write the sorted ``sentiment,word,count`` lines."""
     source, output = resolve_count_paths(source, output)
     require_apart(spark, source, output)
-    counts = sort_counts(count_words(read_labelled(spark, source)))
+    counts = sort_counts(count_corpus(spark, source))
     write_counts(counts, output)
     preview = preview_counts(counts).collect()
     report = CountReport(qualified(spark, source), qualified(spark, output), counts, preview)
@@ -79,7 +84,7 @@ def word_counts_per_file(spark: SparkSession, source: str, output: str) -> DataF
     """Write a sorted frequency table for each input file, leaving those of other files in place."""
     require_apart(spark, source, output)
     lines = read_lines(spark, source)
-    counts = count_words(parse_mixed_records(lines), ["file_name", "sentiment"])
+    counts = count_words(split_off_labels(lines), ["file_name", "sentiment"])
     ordered = sort_and_number(counts, ["file_name", *table_order()], "row_no")
     if exists(spark, output):
         # A file that has no words any more must not keep the table of an earlier run.

@@ -9,7 +9,7 @@ from wordlean.operators import export_audits, export_records
 from wordlean.operators.cleaning import clean_lines
 from wordlean.operators.counts import LIST_LENGTH, count_words, top_words
 from wordlean.operators.polarity import index_words, label_shares
-from wordlean.operators.records import parse_mixed_records
+from wordlean.operators.records import split_off_labels
 from wordlean.session import cached
 from wordlean.sources.lines import read_lines, read_numbered_lines, write_lines
 from wordlean.sources.paths import require_apart
@@ -23,8 +23,7 @@ def clean_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, source: str) -> DataFrame:
-    records = parse_mixed_records(clean_lines(read_lines(spark, source)))
-    return records.select(F.lower("sentiment").alias("label"), "text")
+    return split_off_labels(clean_lines(read_lines(spark, source)))
 
 
 def raw_to_polarity(spark: SparkSession, source: str) -> DataFrame:

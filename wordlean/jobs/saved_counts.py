@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wordlean.analytics import words
 from wordlean.operators import counts, polarity
 from wordlean.operators.joins import LookupTable
+from wordlean.operators.records import split_off_labels
 from wordlean.session import pin, small_table
-from wordlean.sources.corpora import read_counts, read_labelled, write_counts
-from wordlean.sources.lines import read_numbered_lines
+from wordlean.sources.corpora import read_counts, write_counts
+from wordlean.sources.lines import read_lines, read_numbered_lines
 from wordlean.sources.paths import require_apart
 from wordlean.sources.tables import write_table
 
@@ -60,5 +61,5 @@ def validate_counts(spark: SparkSession, source: str, output: str, quarantine: s
 
 def polarity_drift(spark: SparkSession, source: str, corpus: str) -> DataFrame:
     """Compare saved counts with a fresh count of cleaned datasets."""
-    records = read_labelled(spark, corpus).withColumn("label", F.lower("sentiment"))
+    records = split_off_labels(read_lines(spark, corpus))
     return words.polarity_drift(saved_index(spark, source), polarity.index_words(records))

@@ -13,12 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordlean.jobs.corpora import count_corpus
 from wordlean.jobs.exports import clean_corpus
 from wordlean.jobs.saved_counts import as_requests, word_polarity
-from wordlean.operators.counts import count_words, table_order
+from wordlean.operators.counts import table_order
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import lookup_words
-from wordlean.sources.corpora import read_labelled, write_counts
+from wordlean.sources.corpora import write_counts
 from wordlean.sources.paths import exists, require_apart, require_input, touch
 from wordlean.sources.tables import read_parquet, write_table
 
@@ -61,7 +62,7 @@ def staged_run(
     cleaned, counts, answers = (f"{output}/{stage}" for stage in ("cleaned", "counts", "answers"))
 
     def count() -> None:
-        write_counts(count_words(read_labelled(spark, cleaned)).orderBy(*table_order()), counts)
+        write_counts(count_corpus(spark, cleaned).orderBy(*table_order()), counts)
 
     def answer() -> None:
         found = lookup_words(requests, LookupTable.of(word_polarity(spark, counts))).where("is_found")

@@ -14,7 +14,7 @@ from wordlean.functions.labels import POLAR_LABELS
 from wordlean.jobs.saved_counts import saved_index
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import index_words
-from wordlean.operators.records import parse_mixed_records
+from wordlean.operators.records import split_off_labels
 from wordlean.sources.batch_table import BatchTable
 from wordlean.sources.lines import read_lines
 from wordlean.sources.paths import require_apart
@@ -50,9 +50,8 @@ class WordIndex:
             n_files=F.count("*"),
         )
         if new_files.totals.n_files:
-            records = parse_mixed_records(new_files.join(lines, ["file_name"], "left_semi"))
-            counts = index_words(records.withColumn("label", F.lower("sentiment")))
-            self._commit(batch_id, new_files.entries, counts)
+            records = split_off_labels(new_files.join(lines, ["file_name"], "left_semi"))
+            self._commit(batch_id, new_files.entries, index_words(records))
         return new_files.totals.n_files
 
     def read(self) -> DataFrame:

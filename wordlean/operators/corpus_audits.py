@@ -13,6 +13,7 @@ from wordlean.operators.records import (
     is_header,
     parse_mixed_records,
     record_text,
+    split_off_labels,
 )
 from wordlean.operators.tokens import explode_words
 
@@ -72,7 +73,7 @@ def check_parity(lines: DataFrame) -> DataFrame:
     """For each dataset that exists in both forms, whether the two give the same word counts."""
     twins = LookupTable.of(_dataset_files(lines).where("has_twin"))
     counts = (
-        explode_words(parse_mixed_records(twins.join(lines, ["file_name"])))
+        explode_words(split_off_labels(twins.join(lines, ["file_name"])))
         .groupBy("stem", "sentiment", "word")
         .agg(*[F.count_if(F.col("form") == form).alias(form) for form in ("csv", "txt")])
         .select("stem", "csv", "txt")

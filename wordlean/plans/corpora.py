@@ -50,7 +50,7 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_words(spark: SparkSession, folder: str) -> DataFrame:
     """The word counts per sentiment, in no order."""
-    return counts.count_words(files.read_labelled(spark, table_path(folder, TABLE)))
+    return corpora.count_corpus(spark, table_path(folder, TABLE))
 
 
 def sort_counts(spark: SparkSession, folder: str) -> DataFrame:

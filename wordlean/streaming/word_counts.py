@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordlean.operators.counts import count_words
-from wordlean.operators.records import parse_mixed_records
+from wordlean.operators.records import split_off_labels
 from wordlean.sources.batch_table import BatchTable
 from wordlean.streaming.runner import start_query
 
@@ -46,7 +46,7 @@ def _table(spark: SparkSession, output: str) -> BatchTable:
 def start(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count the words in a stream of cleaned lines, and publish them under ``output``."""
     table = _table(lines.sparkSession, output)
-    counts = count_words(parse_mixed_records(lines))
+    counts = count_words(split_off_labels(lines))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.commit(batch_id, changed)
     )
