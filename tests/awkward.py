@@ -64,7 +64,8 @@ def _tweets(chance: random.Random) -> list[Tweet]:
 
 
 def _export_line(chance: random.Random) -> str:
-    fields = [str(chance.randrange(99)), chance.choice(TOPICS), chance.choice(LABELS), _text(chance)]
+    group_id = str(chance.randrange(99))
+    fields = [group_id, chance.choice(TOPICS), chance.choice(LABELS), _text(chance)]
     quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
     return chance.choice(
         [",".join(fields), ",".join(fields[:1] + quoted[1:]), ",".join(fields[:3] + quoted[3:])] * 5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from wordlean.operators.graphs import connected_components
 from wordlean.operators.joins import BROADCAST_LIMIT_SETTING, LookupTable, join_lookup
-from wordlean.operators.ranking import even_slices, restart_numbers, sort_and_number, top_k
+from wordlean.operators.ranking import even_slices, number_rows, restart_numbers, top_k
 
 LIMIT = 2_000
 
@@ -61,9 +61,8 @@ def test_rows_of_a_hot_key_stay_spread_out(skewed, configure):
 def test_numbering_spans_partitions(spark):
     chance = random.Random(0)
     rows = [(chance.choice("aaaabc"), value) for value in chance.sample(range(10**6), 900)]
-    ordered = sort_and_number(
-        frame(spark, rows, "key string, value bigint"), ["key", F.desc("value")], "place"
-    )
+    table = frame(spark, rows, "key string, value bigint")
+    ordered = number_rows(table.orderBy("key", F.desc("value")), "place")
     expected = sorted(rows, key=lambda row: (row[0], -row[1]))
     assert ordered.select(F.spark_partition_id()).distinct().count() == 8
     assert ordered.collect() == [(*row, place) for place, row in enumerate(expected, start=1)]
@@ -92,7 +91,8 @@ def test_top_k_refuses_an_empty_list(spark):
 
 def test_slices_are_ordered_and_even_for_uneven_values(spark):
     rows = spark.range(6400).select((F.col("id") ** 4).cast("bigint").alias("value"))
-    sliced = rows.withColumn("slice", even_slices(rows, "value")).orderBy("value").collect()
+    slice_of = even_slices(rows, "value")
+    sliced = rows.withColumn("slice", slice_of(F.col("value"))).orderBy("value").collect()
     assert all(first.slice <= second.slice for first, second in pairwise(sliced))
     assert max(Counter(row.slice for row in sliced).values()) <= 400
 

@@ -244,7 +244,8 @@ def test_neighbours_come_from_the_same_family(spark, planted, request, size):
     terms = [" JOYA", "joya", "woeb", "solo", "unknown", "", None]
     requests = frame(spark, [(index, term, START) for index, term in enumerate(terms)], REQUESTS)
     rows = embeddings.word_embedding_neighbours(planted, requests, dimensions=3).collect()
-    assert sorted(row[:2] for row in rows) == [(w, k) for w in ("joya", "woeb") for k in range(1, 6)]
+    places = [(word, rank) for word in ("joya", "woeb") for rank in range(1, 6)]
+    assert sorted(row[:2] for row in rows) == places
     for row in rows:
         assert row.neighbour != row.word and row.neighbour[:3] == row.word[:3]
         assert row.positive_pct == (100 if row.word == "joya" else 0)
@@ -265,7 +266,8 @@ def test_the_neighbour_search_is_exact_for_any_block_size(spark, block):
     assert_rows(found, expected)
 
 
-def test_topic_similarity_does_not_depend_on_the_tiling(spark, awkward_folder):
-    tweets = read_tweets(spark, awkward_folder)
-    found = topic_similarity(tweets, topics_per_block=4, cells_per_tile=40)
-    assert_matches_sql(found, awkward_folder, statement_of("topic_similarity"))
+@pytest.mark.parametrize("cells_per_tile", [1_000, 1_000_000])
+def test_topic_similarity_does_not_depend_on_the_tiling(spark, sample_folder, cells_per_tile):
+    tweets = read_tweets(spark, sample_folder)
+    found = topic_similarity(tweets, topics_per_block=20, cells_per_tile=cells_per_tile)
+    assert_matches_sql(found, sample_folder, statement_of("topic_similarity"))

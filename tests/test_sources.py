@@ -29,6 +29,14 @@ def test_folders_globs_and_compressed_files_are_read(spark, tmp_path):
     assert_rows(read_lines(spark, f"{tmp_path}/*.csv"), [("a.csv", "one")])
 
 
+def test_a_folder_of_parts_that_is_named_like_a_file_is_one_file(spark, tmp_path):
+    parts = ["a b.csv/part-0", "a b.csv/part-1", "x/file_name=0%2F7/part-0", "x/part-2", "y.txt/z"]
+    for part in parts:
+        write_text(tmp_path / part, ["line"])
+    names = [row.file_name for row in read_lines(spark, str(tmp_path)).collect()]
+    assert sorted(names) == ["0/7", "a b.csv", "a b.csv", "part-2", "z"]
+
+
 @pytest.mark.parametrize("name", ["missing.csv", "missing.parquet", "*.csv"])
 def test_a_missing_input_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="input not found"):
@@ -68,6 +76,8 @@ def test_outputs_may_share_a_prefix_but_not_a_folder(spark, tmp_path):
     require_apart(spark, source, f"{tmp_path}/dat", f"{tmp_path}/data/in")
     with pytest.raises(ValueError, match="equals or contains"):
         require_apart(spark, source, f"{tmp_path}/out", f"{tmp_path}/out/bad")
+    with pytest.raises(ValueError, match="equals or contains"):
+        require_apart(spark, f"{tmp_path}/data", f"{tmp_path}/data/out")
 
 
 def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):

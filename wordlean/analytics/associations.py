@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordlean.functions.labels import POLAR_LABELS, sum_by_label
+from wordlean.functions.labels import POLAR_LABELS, by_label, sum_by_label
 from wordlean.functions.shares import positive_percent
 from wordlean.operators.graphs import connected_components
 from wordlean.operators.joins import LookupTable, join_lookup
@@ -43,8 +43,9 @@ def _count_pairs(
 
     Word a is the rarer one. With ``max_ratio``, word b is at most that many times as frequent.
     """
+    weighted = count_copies(tweets.select("tweet_id", "label", "text"))
     baskets = (
-        vocabulary.join(explode_words(tweets, distinct=True), keys)
+        vocabulary.join(explode_words(weighted, distinct=True), keys)
         .groupBy("tweet_id", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("n_rows", "id"))).alias("items"))
         .where(F.size("items") >= 2)
@@ -72,25 +73,21 @@ def _count_pairs(
     )
 
 
-def _weighted_tweets(tweets: DataFrame) -> DataFrame:
-    return pin(count_copies(labelled(tweets).select("tweet_id", "label", "text")))
-
-
 def word_associations(tweets: DataFrame, min_rows: int = 5) -> DataFrame:
     """Per label, the pairs of words found together in ``min_rows`` rows or more.
 
     ``lift`` says how many times more often that is than if the two were independent.
     """
-    used = _weighted_tweets(tweets)
+    used = labelled(tweets)
     keys = ["label", "word"]
     presence = explode_words(used, distinct=True).groupBy(*keys)
-    vocabulary = _frequent_words(presence.agg(F.sum("copies").alias("n_rows")), min_rows)
+    vocabulary = _frequent_words(presence.agg(F.count("*").alias("n_rows")), min_rows)
     pairs = pin(_count_pairs(used, vocabulary, keys, min_rows))
     rarer = vocabulary.select("label", F.col("id").alias("id_a"), F.col("word").alias("word_a"))
     commoner = vocabulary.select(F.col("id").alias("id_b"), F.col("word").alias("word_b"))
     named = commoner.join(rarer.join(pairs, ["id_a"]), ["id_b"])
 
-    [sizes] = used.agg(*sum_by_label(F.col("copies"))).collect()
+    [sizes] = used.agg(*sum_by_label()).collect()
     label_rows = by_label({label: float(sizes[label] or 0) for label in POLAR_LABELS})
     in_order = F.col("word_a") < F.col("word_b")
     return named.select(
@@ -110,11 +107,11 @@ def word_communities(tweets: DataFrame, min_rows: int = 3, one_in: int = 10) ->
     Two words are linked if ``min_rows`` rows or more contain both, and those are at least one in
     ``one_in`` of the rows that contain either. A family is named after its first word.
     """
-    used = _weighted_tweets(tweets)
+    used = labelled(tweets)
     word_rows = (
         remove_stop_words(explode_token_counts(used))
         .groupBy("word")
-        .agg(F.sum("copies").alias("n_rows"), *sum_by_label(F.col("times") * F.col("copies")))
+        .agg(F.count("*").alias("n_rows"), *sum_by_label(F.col("times")))
     )
     vocabulary = _frequent_words(word_rows, min_rows)
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")

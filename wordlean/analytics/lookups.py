@@ -24,15 +24,16 @@ def lookup_examples(tweets: DataFrame, requests: DataFrame, k: int = 3) -> DataF
 
     Matches are ranked without their text, which is fetched for the winners alone.
     """
-    used = pin(each_once(labelled(tweets).select("tweet_id", "label", "posted_at", "text")))
-    contained = explode_words(used, distinct=True)
+    contained = explode_words(each_once(labelled(tweets)), distinct=True)
     matches = join_lookup(contained, wanted_words(requests), ["word"], "left_semi")
     latest_first = [F.desc_nulls_last("posted_at"), F.desc("tweet_id")]
-    return (
-        top_k(matches, ["word", "label"], latest_first, k, "example_rank")
-        .join(used.select("tweet_id", "text"), "tweet_id")
-        .select("word", "label", "example_rank", "tweet_id", "text")
-    )
+    ranked = top_k(matches, ["word", "label"], latest_first, k, "example_rank")
+    winners = LookupTable.of(ranked.select("word", "label", "example_rank", "tweet_id"))
+    texts = tweets.select("tweet_id", "text")
+    if winners.fits_broadcast:
+        texts = winners.join(texts, ["tweet_id"], "left_semi")
+    examples = winners.entries.join(each_once(texts), "tweet_id")
+    return examples.select(*winners.entries.columns, "text")
 
 
 def _phrase_candidates(tweets: DataFrame, phrases: LookupTable) -> DataFrame:
@@ -66,7 +67,7 @@ def _phrase_candidates(tweets: DataFrame, phrases: LookupTable) -> DataFrame:
 
 
 def lookup_phrases(tweets: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each term of two or more tokens: its demand, and the rows of either label that hold it."""
+    """For each term of several tokens: its demand, and the rows of either label that hold it."""
     asked = (
         requests.select("request_id", tokens("term").alias("tokens"))
         .where(F.size("tokens") >= 2)
@@ -167,20 +168,25 @@ def lookup_as_of(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     that the timeline of a frequent word is summed by many tasks: a request gets the running total
     within its slice, plus the totals of the word's earlier slices.
     """
-    asked = pin(
-        asked_words(requests.select("request_id", "term", F.unix_micros("requested_at").alias("at")))
-    )
+    at = F.col("at")
+    requests = requests.select("request_id", "term", F.unix_micros("requested_at").alias("at"))
     tweets = tweets.withColumn("at", F.unix_micros("received_at"))
-    slices = even_slices(tweets.select("at").union(asked.select("at")), "at")
-    occurrences = explode_words(labelled(tweets).select("label", "at", "text"))
-    wanted = asked.select("word").distinct()
+    asked = pin(asked_words(requests))
+    occurrences = explode_words(labelled(tweets).select("label", at, "text"))
     arrivals = (
-        join_lookup(occurrences, wanted, ["word"], "left_semi")
-        .groupBy("word", "at")
+        join_lookup(occurrences, asked.select("word").distinct(), ["word"], "left_semi")
+        .groupBy("word", at)
         .agg(*sum_by_label())
     )
-    timeline = arrivals.unionByName(asked, allowMissingColumns=True).fillna(0, POLAR_LABELS)
-    timeline = pin(timeline.withColumn("slice", slices))
+    # A crowded instant spans many slices. Its arrivals take the first, and its requests any.
+    slice_of = even_slices(tweets.select(at).union(asked.select(at)), "at")
+    first_slice = slice_of(at - 1)
+    spread = F.pmod(F.hash("request_id"), slice_of(at) - first_slice + 1)
+    timeline = pin(
+        arrivals.withColumn("slice", first_slice)
+        .unionByName(asked.withColumn("slice", first_slice + spread), allowMissingColumns=True)
+        .fillna(0, POLAR_LABELS)
+    )
 
     earlier = Window.partitionBy("word").orderBy("slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -24,22 +24,34 @@ _TILE = ["label", "low_block", "high_block", "shard"]
 _WORDS_PER_PRODUCT = 4_096
 
 
-def _tile_products(cells: DataFrame) -> DataFrame:
-    """For each tile, the non-zero dot products of its topics over its words, in both directions."""
+def _tile_products(cells: DataFrame, k: int | None) -> DataFrame:
+    """For each tile, the non-zero dot products of its topics over its words, in both directions.
+
+    Where tiles hold whole topics, ``k`` leaves out the pairs that cannot be among either's best.
+    """
 
     def multiply(tile: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         label, low_block, high_block, _ = tile
-        cells = cells[cells["word"].duplicated(keep=False)]
         row, names = pd.factorize(cells["topic_name"])
-        chunk, column = np.divmod(pd.factorize(cells["word"])[0], _WORDS_PER_PRODUCT)
-        counts = cells["n"].to_numpy()
         left = np.unique(row[cells["block"] == low_block])
         right = np.unique(row[cells["block"] == high_block])
+        counts = cells["n"].to_numpy(float)
+        norms = np.sqrt(np.bincount(row, counts**2))
+
+        is_shared = cells["word"].duplicated(keep=False)
+        row, counts = row[is_shared], counts[is_shared]
+        chunk, column = np.divmod(pd.factorize(cells["word"][is_shared])[0], _WORDS_PER_PRODUCT)
         dots = np.zeros((len(left), len(right)))
         for part in pd.Series(chunk).groupby(chunk).indices.values():
             matrix = np.zeros((len(names), _WORDS_PER_PRODUCT))
             matrix[row[part], column[part]] = counts[part]
             dots += matrix[left] @ matrix[right].T
+
+        if k and min(dots.shape) > k:
+            # One place is spared for the topic itself, and a margin for ties after rounding.
+            cosines = dots / np.outer(norms[left], norms[right])
+            floors = [np.sort(cosines, axis).take([-k - 1], axis) for axis in (0, 1)]
+            dots[cosines < np.minimum(*floors) - 2e-9] = 0
         first, second = np.nonzero(np.triu(dots, 1) if low_block == high_block else dots)
         return pd.DataFrame(
             {
@@ -81,7 +93,8 @@ def topic_similarity(
     ).withColumns(
         {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     )
-    dots = _tile_products(cells).groupBy(*keys, "other_topic").agg(F.sum("dot").alias("dot"))
+    partial = _tile_products(cells, k if n_shards == 1 else None)
+    dots = partial.groupBy(*keys, "other_topic").agg(F.sum("dot").alias("dot"))
     other_norms = topics.entries.select(
         "label", F.col("topic_name").alias("other_topic"), F.col("norm").alias("other_norm")
     )

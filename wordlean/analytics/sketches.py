@@ -75,8 +75,8 @@ def approx_length_quantiles(tweets: DataFrame, accuracy: int = 2_000) -> DataFra
 def sampled_word_polarity(tweets: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Estimate from a sample how many of the tweets that contain each word are positive.
 
-    A tweet is drawn by a hash of its id, so reruns and copies agree, and the rest are dropped before
-    they are shuffled or tokenized.
+    A tweet is drawn by a hash of its id, so reruns and copies agree, and the rest are dropped
+    before they are shuffled or tokenized.
     """
     draw = F.xxhash64(F.lit(seed), "tweet_id") / 2.0**64 + 0.5
     sample = each_once(labelled(tweets.where(draw < fraction)))

@@ -50,7 +50,7 @@ def topic_top_words(tweets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def topic_word_polarity(tweets: DataFrame) -> DataFrame:
-    """Each word's positive share within a topic and in all other topics, and whether they differ."""
+    """Each word's positive share within a topic and in all others, and whether it flips."""
     index = index_words(labelled(having(tweets, "topic_name")), ["topic_name"])
     # After counting, even the commonest word has only one row per topic.
     across_topics = Window.partitionBy("word")
@@ -87,4 +87,5 @@ def group_sentiment(tweets: DataFrame) -> DataFrame:
         .withColumn("leaning", leaning)
     )
     commonest = top_words(count_words(grouped, ["group_id"]), ["group_id"], k=1)
-    return mix.join(commonest.select("group_id", F.col("word").alias("top_word")), "group_id", "left")
+    commonest = commonest.select("group_id", F.col("word").alias("top_word"))
+    return mix.join(commonest, "group_id", "left")

@@ -17,7 +17,7 @@ from wordlean.functions.text import is_stop_word
 from wordlean.operators.counts import LIST_LENGTH, count_words
 from wordlean.operators.joins import join_lookup
 from wordlean.operators.polarity import index_words
-from wordlean.operators.ranking import sort_and_number, top_k
+from wordlean.operators.ranking import number_rows, top_k
 from wordlean.operators.tokens import (
     explode_token_counts,
     explode_words,
@@ -121,7 +121,7 @@ def vocabulary_coverage(tweets: DataFrame) -> DataFrame:
     words: a text of T words has fewer than sqrt(2T) of them.
     """
     counts = count_words(labelled(tweets), ["label"])
-    ordered = sort_and_number(counts, ["label", F.desc("n"), "word"], "row_no")
+    ordered = number_rows(counts.orderBy("label", F.desc("n"), "word"), "row_no")
     label = Window.partitionBy("label")
     levels = (
         ordered.groupBy("label", "n")

@@ -79,7 +79,7 @@ def _add_command(commands, name: str, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         if parameter.name == "terms":
             command.add_argument("terms", nargs="*", help="the words to look up")
-            command.add_argument("--requests", help="a Parquet table of requests, in place of words")
+            command.add_argument("--requests", help="a Parquet table to take the words from")
         elif parameter.name in _PATHS:
             optional = {} if parameter.default is parameter.empty else {"nargs": "?"}
             command.add_argument(parameter.name, **_PARAMETERS[parameter.name], **optional)
@@ -93,7 +93,7 @@ def _add_command(commands, name: str, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser("wordlean", description="Word statistics over labelled tweets.")
+    parser = argparse.ArgumentParser("wordlean", description="Word statistics of labelled tweets.")
     parser.add_argument("--verbose", action="store_true", help="log the progress of jobs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():

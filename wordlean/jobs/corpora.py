@@ -1,4 +1,4 @@
-"""Jobs that start from cleaned CSV or TXT datasets. ``source`` is a path that ``read_lines`` accepts."""
+"""Jobs that start from cleaned datasets. ``source`` is a path that ``read_lines`` accepts."""
 
 from __future__ import annotations
 
@@ -10,14 +10,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wordlean.operators import corpus_audits
-from wordlean.operators.counts import (
-    count_line,
-    count_words,
-    preview_counts,
-    sort_counts,
-    table_order,
-)
-from wordlean.operators.ranking import restart_numbers, sort_and_number
+from wordlean.operators.counts import count_line, count_words, preview_counts, sort_counts
+from wordlean.operators.ranking import restart_numbers
 from wordlean.operators.records import parse_mixed_records, split_off_labels
 from wordlean.sources.corpora import write_counts
 from wordlean.sources.lines import (
@@ -85,7 +79,7 @@ def word_counts_per_file(spark: SparkSession, source: str, output: str) -> DataF
     require_apart(spark, source, output)
     lines = read_lines(spark, source)
     counts = count_words(split_off_labels(lines), ["file_name", "sentiment"])
-    ordered = sort_and_number(counts, ["file_name", *table_order()], "row_no")
+    ordered = sort_counts(counts, ["file_name"])
     if exists(spark, output):
         # A file that has no words any more must not keep the table of an earlier run.
         names = lines.select("file_name").distinct()

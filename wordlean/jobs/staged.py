@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wordlean.jobs.corpora import count_corpus
 from wordlean.jobs.exports import clean_corpus
 from wordlean.jobs.saved_counts import as_requests, word_polarity
-from wordlean.operators.counts import table_order
+from wordlean.operators.counts import in_table_order
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import lookup_words
 from wordlean.sources.corpora import write_counts
@@ -34,7 +34,7 @@ def _row_hashes(rows: DataFrame) -> DataFrame:
 
 def _file_hashes(spark: SparkSession, path: str) -> DataFrame:
     """A hash of the name, size and age of every file under ``path``. No content is read."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     return _row_hashes(files.select("path", "length", "modificationTime"))
 
 
@@ -62,10 +62,11 @@ def staged_run(
     cleaned, counts, answers = (f"{output}/{stage}" for stage in ("cleaned", "counts", "answers"))
 
     def count() -> None:
-        write_counts(count_corpus(spark, cleaned).orderBy(*table_order()), counts)
+        write_counts(in_table_order(count_corpus(spark, cleaned)), counts)
 
     def answer() -> None:
-        found = lookup_words(requests, LookupTable.of(word_polarity(spark, counts))).where("is_found")
+        shares = LookupTable.of(word_polarity(spark, counts))
+        found = lookup_words(requests, shares).where("is_found")
         write_table(found.drop("is_found", "negative_pct"), answers)
 
     _run_stage(cleaned, _file_hashes(spark, source), lambda: clean_corpus(spark, source, cleaned))

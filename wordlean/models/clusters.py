@@ -90,7 +90,8 @@ def _cluster_sums(vectors: DataFrame, k: int, assign: Assign, previous: Assign)
             amounts = np.rint(batch["weights"].flatten().to_numpy() * unit).astype(np.int64)
             cells = batch["slots"].flatten().to_numpy() * k + cluster[owner]
             np.add.at(sums, cells, amounts * copies[owner])
-            for row, amount in enumerate([copies, 1, copies * (cluster != previous(batch))], n_slots):
+            moved = copies * (cluster != previous(batch))
+            for row, amount in enumerate([copies, 1, moved], start=n_slots):
                 np.add.at(sums, row * k + cluster, amount)
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "amount": sums[cells]})
@@ -130,7 +131,8 @@ def _fit(vectors: DataFrame, k: int, tolerance: float, max_iterations: int) -> A
 def _distances_to_means(members: DataFrame, k: int) -> DataFrame:
     """The exact squared distance from each member's vector to the mean of its cluster."""
     keys = ["tweet_id", "n_words", "cluster_id"]
-    terms = members.select(*keys, F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
+    weighted_words = F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
+    terms = members.select(*keys, weighted_words)
     sums = LookupTable.of(terms.groupBy("cluster_id", "word").agg(F.sum("weight").alias("sum")))
     sizes = dict(members.groupBy("cluster_id").count().collect())
     squares = dict(sums.entries.groupBy("cluster_id").agg(F.sum(F.col("sum") ** 2)).collect())

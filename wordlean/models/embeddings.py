@@ -113,7 +113,8 @@ def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 2
     }
     asked = _in_tiles(queries, "query_block", "word_block", sizes).groupBy(*sizes)
     offered = _in_tiles(vectors, "word_block", "query_block", sizes).groupBy(*sizes)
-    found = asked.cogroup(offered).applyInArrow(search, "word string, neighbour string, cosine double")
+    schema = "word string, neighbour string, cosine double"
+    found = asked.cogroup(offered).applyInArrow(search, schema)
     others = found.where(F.col("word") != F.col("neighbour"))
     return top_k(others, ["word"], [F.desc("cosine"), "neighbour"], k, "neighbour_rank")
 
@@ -121,7 +122,7 @@ def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 2
 def word_embedding_neighbours(
     tweets: DataFrame, requests: DataFrame, k: int = 5, min_tweets: int = 5, dimensions: int = 32
 ) -> DataFrame:
-    """The ``k`` nearest words to each word asked for, with the tweets of either label that have each.
+    """The ``k`` nearest words to each word asked for, each with its tweets under either label.
 
     Words in fewer than ``min_tweets`` tweets have too little company to get a vector.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POSITIVE
-from wordlean.operators.bags import EVERY_TWEET, per_tweet, per_word, route_words, word_bags
+from wordlean.operators.bags import per_tweet, per_word, route_words, word_bags
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled
 from wordlean.session import pin, small_table
@@ -41,11 +41,11 @@ class _Point:
 
 
 def _of_words(value: Column, otherwise: Column | float = 0.0) -> Column:
-    return F.when(F.col("word") != EVERY_TWEET, value).otherwise(otherwise)
+    return F.when(F.col("word") != INTERCEPT, value).otherwise(otherwise)
 
 
 class _Descent:
-    """The objective over some bags, whose entry for ``EVERY_TWEET`` is the centred intercept."""
+    """The objective over bags that all hold ``INTERCEPT``, whose weight is kept centred."""
 
     def __init__(self, bags: DataFrame, counts: LookupTable, penalty: float):
         self._bags, self._counts, self._penalty = bags, counts.entries, penalty
@@ -84,7 +84,7 @@ class _Descent:
         fitted = fitted.withColumns({"error": 1 / (1 + F.exp(-margin)) - target, "loss": loss})
         sums = per_word(fitted, F.sum("error").alias("error"), F.sum("loss").alias("loss"))
         table = pin(sums.join(moved, "word"))
-        [overall] = table.where(F.col("word") == EVERY_TWEET).collect()
+        [overall] = table.where(F.col("word") == INTERCEPT).collect()
         return self._measure(table, overall.loss / self._n_tweets, overall.error, step)
 
     def _measure(self, table: DataFrame, loss: float, total_error: float, step: float) -> _Point:
@@ -140,18 +140,18 @@ def logistic_word_weights(
     is nothing to learn, and all weights are 0.
     """
     target = (F.col("label") == POSITIVE).cast("int").alias("target")
-    with word_bags(labelled(tweets), target) as bags:
-        is_listed = (F.col("n_tweets") >= min_tweets) | (F.col("word") == EVERY_TWEET)
+    with word_bags(labelled(tweets), target) as plain:
+        bags = plain.withColumn("words", F.concat("words", F.array(F.lit(INTERCEPT))))
+        is_listed = (F.col("n_tweets") >= min_tweets) | (F.col("word") == INTERCEPT)
         counts = LookupTable.of(
             per_word(bags, F.sum("target").alias("n_positive")).where(is_listed),
             n_tweets=F.max("n_tweets"),
             n_positive=F.max("n_positive"),
         )
         if counts.totals.n_tweets is None:
-            weights = small_table(tweets.sparkSession, [(EVERY_TWEET, 0, 0.0)], _SCHEMA)
+            weights = small_table(tweets.sparkSession, [(INTERCEPT, 0, 0.0)], _SCHEMA)
         elif 0 < counts.totals.n_positive < counts.totals.n_tweets:
             weights = _minimize(_Descent(bags, counts, penalty), tolerance, max_passes)
         else:
             weights = counts.entries.withColumn("weight", F.lit(0.0))
-    name = _of_words(F.col("word"), otherwise=F.lit(INTERCEPT))
-    return weights.select(name.alias("word"), "n_tweets", "weight")
+    return weights.select("word", "n_tweets", "weight")

@@ -121,8 +121,8 @@ def predict_four_labels(tweets: DataFrame, model: NaiveBayes) -> DataFrame:
     keys = ["tweet_id", "label"]
     tweets = with_label(tweets)
     if not model.labels:
-        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return each_once(tweets.select(keys)).withColumns(nothing)
+        unknown = [F.expr("string(NULL) AS predicted"), F.expr("double(NULL) AS confidence")]
+        return each_once(tweets).select(*keys, *unknown)
     # Rounding keeps the order of floating-point sums from deciding a tie.
     scores = F.array(*[F.round(label, 9) for label in model.labels])
     best = F.array_max("scores")
@@ -141,34 +141,43 @@ def confusion_table(predictions: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("n_tweets"))
 
 
-def cross_topic_evaluation(tweets: DataFrame) -> DataFrame:
-    """For each topic, the accuracy on its tweets of a classifier trained on all other topics.
-
-    Counts add up, so each such model is the overall counts less the topic's own, and all of them
-    come from one training pass.
-    """
-    used = labelled(having(tweets, "topic_name")).select("tweet_id", "topic_name", "label", "text")
-    features = explode_words_with_marker(pin(each_once(used)))
+def _counts_elsewhere(features: DataFrame) -> LookupTable:
+    """Per topic and word: its own counts, those in all other topics, and whether there are any."""
     # After counting, even the commonest word has only one row per topic.
     across_topics = Window.partitionBy("word")
     elsewhere = {
         f"other_{label}": F.sum(label).over(across_topics) - F.col(label) for label in POLAR_LABELS
     }
-    counts = LookupTable.of(
-        features.groupBy("topic_name", "word").agg(*sum_by_label()).withColumns(elsewhere),
+    counts = features.groupBy("topic_name", "word").agg(*sum_by_label()).withColumns(elsewhere)
+    return LookupTable.of(
+        counts.withColumn("is_seen", F.col("other_positive") + F.col("other_negative") > 0),
         vocabulary=F.count_distinct("word"),
         **{label: _of_words(label) for label in POLAR_LABELS},
     )
 
-    is_seen = F.col("other_positive") + F.col("other_negative") > 0
-    vocabulary = counts.totals.vocabulary - F.count_if(F.col("word").isNotNull() & ~is_seen)
-    mass = {label: F.lit(counts.totals[label]) - _of_words(label) + vocabulary for label in POLAR_LABELS}
-    models = counts.entries.groupBy("topic_name").agg(
-        F.log(F.try_divide(_of_marker("other_positive"), _of_marker("other_negative"))).alias("prior"),
+
+def _models_without_each_topic(counts: LookupTable) -> DataFrame:
+    """Per topic, the ``prior`` log odds, and the ``per_word`` term that normalizes likelihoods."""
+    totals = counts.totals
+    vocabulary = totals.vocabulary - F.count_if(F.col("word").isNotNull() & ~F.col("is_seen"))
+    mass = {label: F.lit(totals[label]) - _of_words(label) + vocabulary for label in POLAR_LABELS}
+    prior_odds = F.try_divide(_of_marker("other_positive"), _of_marker("other_negative"))
+    return counts.entries.groupBy("topic_name").agg(
+        F.log(prior_odds).alias("prior"),
         F.log(F.try_divide(mass[NEGATIVE], mass[POSITIVE])).alias("per_word"),
     )
+
+
+def cross_topic_evaluation(tweets: DataFrame) -> DataFrame:
+    """For each topic, the accuracy on its tweets of a classifier trained on all other topics.
+
+    Counts add up, so each such model is the overall counts less the topic's own, and all of them
+    come from one training pass. The accuracy is null if the other topics lack a label.
+    """
+    features = explode_words_with_marker(each_once(labelled(having(tweets, "topic_name"))))
+    counts = _counts_elsewhere(features)
     evidence = F.log((F.col("other_positive") + 1) / (F.col("other_negative") + 1))
-    weights = counts.where(is_seen).select("topic_name", "word", evidence.alias("evidence"))
+    weights = counts.where("is_seen").select("topic_name", "word", evidence.alias("evidence"))
     weighed = (
         weights.join(features, ["topic_name", "word"], "left")
         .groupBy("tweet_id", "topic_name", "label")
@@ -177,7 +186,7 @@ def cross_topic_evaluation(tweets: DataFrame) -> DataFrame:
     from_words = F.zeroifnull(F.col("evidence") + F.col("n_seen") * F.col("per_word"))
     is_correct = _polar_prediction(F.col("prior") + from_words) == F.col("label")
     return (
-        join_lookup(weighed, models, ["topic_name"])
+        join_lookup(weighed, _models_without_each_topic(counts), ["topic_name"])
         .groupBy("topic_name")
         .agg(F.count("*").alias("n_tweets"), F.sum(is_correct.cast("bigint")).alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n_tweets"))

@@ -15,7 +15,7 @@ from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
 from wordlean.functions.vectors import constant_vector, vector_length, vector_of
 from wordlean.models.embeddings import word_vectors
-from wordlean.operators.bags import EVERY_TWEET, frequent_words, per_tweet, route_words, word_bags
+from wordlean.operators.bags import frequent_words, per_tweet, route_words, word_bags
 from wordlean.operators.joins import LookupTable, Route
 from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import with_label
@@ -43,11 +43,10 @@ def _seed_evidence(bags: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
 
 def _mixtures(bags: DataFrame, route: Route, model: DataFrame, k: int) -> DataFrame:
     """Add ``mixture`` to the bags that have words: the probability of each theme."""
-    unknown = bags.sparkSession.range(1).select(F.lit(EVERY_TWEET), constant_vector([0] * k))
-    evidence = model.select("word", "evidence").union(unknown)
     scores = vector_of(k, "sum(evidence[{i}])").alias("scores")
     return (
-        per_tweet(bags.where(F.size("words") > 1), route, evidence, scores)
+        per_tweet(bags.where(F.size("words") > 0), route, model.select("word", "evidence"), scores)
+        .withColumn("scores", F.coalesce("scores", constant_vector([0] * k)))
         .withColumn("best", F.array_max("scores"))
         .withColumn("odds", vector_of(k, "exp(scores[{i}] - best)"))
         .withColumn("total", F.expr(" + ".join(f"odds[{theme}]" for theme in range(k))))
@@ -56,7 +55,7 @@ def _mixtures(bags: DataFrame, route: Route, model: DataFrame, k: int) -> DataFr
 
 
 def _refit(mixtures: DataFrame, k: int, min_tweets: int) -> DataFrame:
-    """Per word and theme: its expected ``counts``, their ``lifts`` over chance, and ``evidence``."""
+    """Per word and theme: expected ``counts``, their ``lifts`` over chance, and ``evidence``."""
     counts = vector_of(k, "sum(mixture[{i}])").alias("counts")
     shares = vector_of(k, "greatest(sum(counts[{i}]) / sum(n_tweets), 1e-12)")
     table = frequent_words(mixtures, min_tweets, counts, shares=shares)

@@ -17,15 +17,11 @@ from wordlean.operators.joins import LookupTable, Route
 from wordlean.operators.tweets import each_once
 from wordlean.session import cached
 
-# Every bag holds this besides its words, so that sums over all tweets come with those per word.
-EVERY_TWEET = ""
-
 
 def word_bags(tweets: DataFrame, *columns: Column | str) -> AbstractContextManager[DataFrame]:
     """Cache each tweet once, as its ``tweet_id``, the ``columns`` and its different ``words``."""
-    bag = F.concat(F.array(F.lit(EVERY_TWEET)), F.array_distinct(words("text")))
     once = each_once(tweets.select("tweet_id", *columns, "text"))
-    return cached(once.withColumn("words", bag).drop("text"))
+    return cached(once.withColumn("words", F.array_distinct(words("text"))).drop("text"))
 
 
 def _mentions(bags: DataFrame) -> DataFrame:
@@ -38,9 +34,9 @@ def route_words(bags: DataFrame, table: LookupTable) -> Route:
 
 
 def per_tweet(bags: DataFrame, route: Route, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add to each bag the aggregates over those of its words that ``table`` has, if it has any."""
+    """Add to each bag the aggregates over those of its words that ``table`` has; null if none."""
     totals = route.join(_mentions(bags), table).groupBy("tweet_id").agg(*aggregates)
-    return bags.join(totals.hint("merge"), "tweet_id")
+    return bags.join(totals.hint("merge"), "tweet_id", "left")
 
 
 def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:
@@ -51,6 +47,6 @@ def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:
 def frequent_words(
     bags: DataFrame, min_tweets: int, *aggregates: Column, **totals: Column
 ) -> LookupTable:
-    """Like ``per_word``, stored, for the real words that are in ``min_tweets`` bags or more."""
-    is_frequent = (F.col("n_tweets") >= min_tweets) & (F.col("word") != EVERY_TWEET)
-    return LookupTable.of(per_word(bags, *aggregates).where(is_frequent), **totals)
+    """Like ``per_word``, stored, for the words that are in ``min_tweets`` bags or more."""
+    frequent = per_word(bags, *aggregates).where(F.col("n_tweets") >= min_tweets)
+    return LookupTable.of(frequent, **totals)

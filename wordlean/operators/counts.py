@@ -12,7 +12,7 @@ from wordlean.functions.labels import label_order
 from wordlean.functions.stop_words import STOP_WORDS
 from wordlean.functions.text import fold_key
 from wordlean.operators.evaluation import evaluate_once
-from wordlean.operators.ranking import sort_and_number, top_k
+from wordlean.operators.ranking import number_rows, top_k
 from wordlean.operators.tokens import explode_words
 
 LIST_LENGTH = 20
@@ -31,19 +31,21 @@ def count_words(
     return occurrences.groupBy(*keys, "word").agg(F.count("*").alias("n"))
 
 
-def table_order() -> list[Column]:
-    """The order of a frequency table: positive first, by spelling, by falling count, by word."""
-    return [label_order("sentiment"), F.asc("sentiment"), F.desc("n"), F.asc("word")]
+def in_table_order(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sort by ``keys``, then positive first, by spelling, by falling count and by word."""
+    # As a column, the label's place is worked out once per row rather than once per comparison.
+    placed = counts.withColumn("place", label_order("sentiment"))
+    return placed.orderBy(*keys, "place", "sentiment", F.desc("n"), "word").drop("place")
 
 
-def sort_counts(counts: DataFrame) -> DataFrame:
-    """Put counts in table order, and number them from 1 in ``row_no``."""
-    return sort_and_number(counts, table_order(), "row_no")
+def sort_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Put counts in table order, and number them all from 1 in ``row_no``."""
+    return number_rows(in_table_order(counts, keys), "row_no")
 
 
 def preview_counts(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The first ``k`` rows of the whole frequency table, found without sorting it."""
-    return counts.orderBy(*table_order()).limit(k)
+    return in_table_order(counts).limit(k)
 
 
 def top_words(

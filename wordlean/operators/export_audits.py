@@ -18,10 +18,11 @@ COUNTED = "counted"
 
 
 def _with_label(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` that cleaning sees, and ``label``: the third, folded, if there are four."""
+    """Add the ``fields`` that cleaning sees, and ``label``: the third of four, folded."""
     width = len(EXPORT_COLUMNS)
-    split = evaluate_once(lines, fields=F.split(flatten_quotes(F.col("line")), ",", width))
-    return evaluate_once(split, label=F.when(F.size("fields") == width, fold_label(F.get("fields", 2))))
+    fields = F.split(flatten_quotes(F.col("line")), ",", width)
+    label = F.when(F.size("fields") == width, fold_label(F.get("fields", 2)))
+    return evaluate_once(evaluate_once(lines, fields=fields), label=label)
 
 
 def validate_layout(lines: DataFrame) -> DataFrame:

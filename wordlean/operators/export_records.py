@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordlean.functions.csv_fields import QUOTED_FIELD, unquote
+from wordlean.operators.evaluation import evaluate_once
 from wordlean.operators.export_audits import EXPORT_COLUMNS
 from wordlean.operators.joins import join_lookup
 from wordlean.operators.ranking import even_slices
@@ -29,7 +30,8 @@ def _in_slices(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     content = lines.where((line != "") & ~line.rlike(_HEADER))
     opening = F.when(line.rlike(_OPENING), F.col("line_id"))
-    sliced = content.withColumns({"opening": opening, "slice": even_slices(lines, "line_id")})
+    slice_of = even_slices(lines, "line_id")
+    sliced = evaluate_once(content, opening=opening, slice=slice_of(F.col("line_id")))
     before = Window.partitionBy("file_name").orderBy("slice")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     opened = F.when(F.col("first_opening").isNotNull(), F.col("slice"))

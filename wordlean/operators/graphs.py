@@ -19,7 +19,7 @@ from wordlean.operators.joins import join_lookup
 from wordlean.session import store
 
 
-def _contract(edges: DataFrame, n_chunks: int) -> DataFrame:
+def _reduce_chunks(edges: DataFrame, n_chunks: int) -> DataFrame:
     """Within each chunk, link every ``node`` straight to the lowest ``other`` that it can reach."""
 
     def to_stars(chunk: pa.Table) -> pa.Table:
@@ -68,7 +68,7 @@ def connected_components(links: DataFrame, edges_per_chunk: int = 2_000_000) ->
     A component is named after its lowest id.
     """
     edges = store(links.toDF("node", "other"))
-    edges = store(_contract(edges, max(1, math.ceil(edges.count() / edges_per_chunk))))
+    edges = store(_reduce_chunks(edges, max(1, math.ceil(edges.count() / edges_per_chunk))))
     while not _is_star_forest(edges):
         edges = store(_small_star(_large_star(edges)))
     centres = edges.select("other", F.col("other").alias("component")).distinct()

@@ -90,7 +90,7 @@ class LookupTable:
         """The same entries with columns renamed, dropped or replaced by others of their width."""
         return replace(self, entries=self.entries.select(*columns))
 
-    def where(self, condition: Column) -> LookupTable:
+    def where(self, condition: Column | str) -> LookupTable:
         """Some of the entries."""
         return replace(self, entries=self.entries.where(condition))
 

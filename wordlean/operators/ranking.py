@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +20,15 @@ _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 
 
-def sort_and_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Sort by a total order and number the rows from 1 in the column ``name``.
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that ``orderBy`` has put in a total order, from 1, in the column ``name``.
 
     The sort is range partitioned and only one count per partition is collected. The result stays
     in order, so writing it needs no second sort.
     """
     serial = F.col(name)
     part = F.shiftright(serial, _POSITION_BITS).cast("int")
-    ordered = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = pin(rows.withColumn(name, F.monotonically_increasing_id()))
     sizes = dict(ordered.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = constant_vector(starts, "bigint")[part]
@@ -36,7 +36,7 @@ def sort_and_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def restart_numbers(numbered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Make numbers from ``sort_and_number`` start at 1 for each value of the leading sort keys."""
+    """Make numbers from ``number_rows`` start at 1 for each value of the leading sort keys."""
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("group_start"))
     return (
         join_lookup(numbered, starts, keys)
@@ -56,12 +56,12 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str)
     if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, position).where(F.col(name) <= k)
-    numbered = restart_numbers(sort_and_number(rows, [*keys, *order], name), keys, name)
+    numbered = restart_numbers(number_rows(rows.orderBy(*keys, *order), name), keys, name)
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
-def even_slices(rows: DataFrame, column: str) -> Column:
-    """The number of the slice that a ``bigint`` column falls in. Slices hold equally many ``rows``.
+def even_slices(rows: DataFrame, column: str) -> Callable[[Column], Column]:
+    """Cut a ``bigint`` column's range into equally full slices, and return a value's slice number.
 
     A window over one key and slice is small even if the key holds most of the table, and a second
     window over the few slices of a key carries totals from each slice to the next.
@@ -72,8 +72,10 @@ def even_slices(rows: DataFrame, column: str) -> Column:
     bounds = constant_vector(found or [], "bigint")
     halvings = constant_vector((1 << bit for bit in reversed(range(n_slices.bit_length()))), "int")
 
-    def narrow(passed: Column, jump: Column) -> Column:
-        is_beyond = F.get(bounds, passed + jump - 1) <= F.col(column)
-        return F.when(is_beyond, passed + jump).otherwise(passed)
+    def binary_search(value: Column) -> Column:
+        def narrow(passed: Column, jump: Column) -> Column:
+            return passed + F.when(F.get(bounds, passed + jump - 1) <= value, jump).otherwise(0)
 
-    return F.aggregate(halvings, F.lit(0), narrow)
+        return F.aggregate(halvings, F.lit(0), narrow)
+
+    return binary_search

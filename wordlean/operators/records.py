@@ -60,7 +60,8 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_sentiment(lines: DataFrame, labels: Sequence[str], separator: str) -> DataFrame:
-    return lines.withColumn("sentiment", capture_or_drop("line", f"{_label(labels)}(?:{separator})"))
+    pattern = f"{_label(labels)}(?:{separator})"
+    return lines.withColumn("sentiment", capture_or_drop("line", pattern))
 
 
 def _parse(lines: DataFrame, labels: Sequence[str], separator: str) -> DataFrame:

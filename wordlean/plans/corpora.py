@@ -65,7 +65,7 @@ def preview_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the frequency table, written as a count file and read back."""
-    ordered = count_words(spark, folder).orderBy(*counts.table_order())
+    ordered = counts.in_table_order(count_words(spark, folder))
     return files.write_counts(ordered, scratch_folder(spark, "counts"))
 
 

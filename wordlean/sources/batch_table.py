@@ -3,7 +3,7 @@
 Every batch goes to a folder of its own, which counts only once it holds a commit marker. Readers
 merge the folders, so an update costs as much as its batch and not as much as the table. To keep
 reads short, every 8th folder takes in the 8 batches that it completes, every 64th the last 64, and
-so on. A committed folder is never changed or removed.
+so on. Folders that have been taken in stay, so the table can be read as of any batch.
 """
 
 from __future__ import annotations

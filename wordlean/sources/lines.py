@@ -1,8 +1,11 @@
 """Physical lines of UTF-8 text, from text files or from a line table.
 
 A path that ends in ``.parquet`` is a line table (``line_id, file_name, line``). Any other path is a
-text file, a folder of them or a glob. Spark's CSV reader is avoided on purpose: every line stands
-alone, and one with broken quoting must not swallow its neighbours.
+text file, a folder of them at any depth, or a glob. Spark writes a large file as a folder of parts,
+so a folder that is named like a file (``a.csv``, ``a.txt`` or ``file_name=a``) counts as one file.
+
+Spark's CSV reader is avoided on purpose: every line stands alone, and one with broken quoting must
+not swallow its neighbours.
 """
 
 from __future__ import annotations
@@ -14,23 +17,35 @@ from wordlean.operators.joins import join_lookup
 from wordlean.sources.paths import require_input
 from wordlean.sources.tables import LINES, read_parquet
 
+_PARTITION = "file_name="
+
 
 def is_line_table(path: str) -> bool:
     """Whether ``path`` names a line table rather than text files."""
     return path.rstrip("/").endswith(".parquet")
 
 
+def _unescape(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def source_file_name() -> Column:
     """The name of the text file that a scanned row comes from."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    folder = _unescape(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    name = _unescape(F.col("_metadata.file_name"))
+    partition_value = F.substr(folder, F.lit(len(_PARTITION) + 1))
+    return (
+        F.when(~name.startswith("part-"), name)
+        .when(folder.startswith(_PARTITION), _unescape(partition_value))
+        .when(folder.endswith(".csv") | folder.endswith(".txt"), folder)
+        .otherwise(name)
+    )
 
 
 def _read_text(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
     require_input(spark, path)
-    text = spark.read.text(path)
-    # Folders made by write_lines_per_file carry the dataset's name as a partition column.
-    name = F.col("file_name").cast("string") if "file_name" in text.columns else source_file_name()
-    return text.select(name.alias("file_name"), F.col("value").alias("line"), *extra)
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return text.select(source_file_name().alias("file_name"), F.col("value").alias("line"), *extra)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

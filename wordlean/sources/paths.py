@@ -50,10 +50,11 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 
 def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse outputs that would replace the input, or one another, when they are overwritten."""
+    """Refuse outputs that would overwrite the input or one another, or be read as input later."""
     targets = [qualified(spark, output) for output in outputs]
     inputs = [qualified(spark, match.getPath().toString()) for match in _matches(spark, source)]
     for index, target in enumerate(targets):
-        for other in inputs + targets[:index] + targets[index + 1 :]:
-            if f"{other}/".startswith(target.rstrip("/") + "/"):
-                raise ValueError(f"output {target} equals or contains {other}")
+        for other in inputs + targets[:index]:
+            outer, inner = sorted([target, other], key=len)
+            if f"{inner}/".startswith(outer.rstrip("/") + "/"):
+                raise ValueError(f"cannot write to {target}: {outer} equals or contains {inner}")

@@ -40,6 +40,7 @@ def start(
     """Keep hourly counts under ``output``, and set undated and overdue rows aside there."""
     hours = _hours(tweets.sparkSession, output)
     set_aside = _set_aside(tweets.sparkSession, output)
+    hour_start = utc_hour("posted_at").alias("hour_start")
     delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
     on_time = delay.isNotNull() & (delay <= max_delay_hours * SECONDS_PER_HOUR * 1_000_000)
 
@@ -47,7 +48,7 @@ def start(
         if hours.has(batch_id):
             return
         set_aside.commit(batch_id, batch.where(~on_time).drop("label"))
-        by_hour = batch.where(on_time).groupBy("topic_name", utc_hour("posted_at").alias("hour_start"))
+        by_hour = batch.where(on_time).groupBy("topic_name", hour_start)
         hours.commit(batch_id, by_hour.agg(*sum_by_label(prefix="n_")))
 
     used = with_label(tweets).where(F.col("label").isin(*POLAR_LABELS))

@@ -34,7 +34,7 @@ def read_stream(
 def read_line_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of ``line_id, file_name, line`` from a line table, or from text files without ids."""
+    """A stream of ``line_id, file_name, line`` from a line table, or from text without ids."""
     if is_line_table(path):
         return read_stream(spark, path, LINES, files_per_batch)
     return read_stream(spark, path, "line string", files_per_batch, "text").select(

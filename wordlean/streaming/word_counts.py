@@ -23,7 +23,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a store: a vocabulary outgrows the heap."""
+    """Use RocksDB unless the session names a store, since a vocabulary outgrows the heap."""
     if spark.conf.get(_PROVIDER_SETTING, None):
         yield
         return
@@ -46,10 +46,16 @@ def _table(spark: SparkSession, output: str) -> BatchTable:
 def start(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count the words in a stream of cleaned lines, and publish them under ``output``."""
     table = _table(lines.sparkSession, output)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # A replayed batch is already published, but has to run for the state to take it in.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.commit(batch_id, changed)
+
     counts = count_words(split_off_labels(lines))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.commit(batch_id, changed)
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     with _state_on_disk(lines.sparkSession):
         return start_query(writer, output, interval)
 
