@@ -177,6 +177,13 @@ def test_logistic_weights_reach_it_on_separable_tweets(spark, tmp_path, n_negati
     assert LogisticProblem(folder).excess(models.logistic_word_weights(spark, folder)) < 0.005
 
 
+def test_a_flood_of_one_text_does_not_slow_the_logistic_fit(spark, sample_folder, caplog):
+    flood = [Tweet(index, "Negative", "the game is bad, never again") for index in range(4000)]
+    tweets = read_tweets(spark, sample_folder).union(frame(spark, flood))
+    logistic.logistic_word_weights(tweets, max_passes=12)
+    assert "not converged" not in caplog.text
+
+
 def test_logistic_weights_of_a_single_label_are_finite(spark):
     tweets = frame(spark, [Tweet(index, "Positive", "good") for index in range(6)])
     rows = sorted(logistic.logistic_word_weights(tweets).collect())

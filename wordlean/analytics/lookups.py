@@ -73,19 +73,21 @@ def lookup_phrases(tweets: DataFrame, requests: DataFrame) -> DataFrame:
         .where(F.size("tokens") >= 2)
         .groupBy(F.array_join("tokens", " ").alias("phrase"), F.size("tokens").alias("n_tokens"))
         .agg(F.count_distinct("request_id").alias("n_requests"))
+        .withColumn("phrase_id", F.monotonically_increasing_id())
     )
     phrases = LookupTable.of(asked, n_lengths=F.size(F.collect_set("n_tokens")))
     candidates = _phrase_candidates(labelled(tweets), phrases)
     # Every delivery of a tweet matches at the same positions, which tells how many there were.
     deliveries = (F.count("*") / F.count_distinct("position")).cast("bigint")
     found = (
-        phrases.join(candidates, ["phrase"], "left_semi")
-        .groupBy("phrase", "tweet_id", "label")
+        phrases.join(candidates, ["phrase"])
+        .groupBy("phrase_id", "tweet_id", "label")
         .agg(deliveries.alias("copies"))
-        .groupBy("phrase")
+        .groupBy("phrase_id")
         .agg(*sum_by_label(F.col("copies")))
     )
-    return phrases.entries.drop("n_tokens").join(found, "phrase", "left").fillna(0, POLAR_LABELS)
+    answered = phrases.entries.join(found, "phrase_id", "left")
+    return answered.select("phrase", "n_requests", *POLAR_LABELS).fillna(0)
 
 
 def _edit_keys(words: DataFrame, shortened: str, whole: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Each word's own pull towards positive, by L2-regularized logistic regression.
 
 Spark ML keeps all coefficients on one machine, which a vocabulary outgrows, so here the weights are
-a table and each gradient is a join and two sums. Centring the features and scaling each by its
-curvature makes the problem so well conditioned that gradient descent with Barzilai-Borwein steps
-needs only a handful of passes.
+a table and each gradient is a join and two sums. The method is memoryless BFGS. Centring the
+features and scaling each by its current curvature lets it finish in a handful of passes.
 """
 
 from __future__ import annotations
@@ -17,113 +16,116 @@ from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POSITIVE
 from wordlean.operators.bags import per_tweet, per_word, route_words, word_bags
-from wordlean.operators.joins import LookupTable
+from wordlean.operators.joins import LookupTable, Route
 from wordlean.operators.tweets import labelled
 from wordlean.session import pin, small_table
 
 log = logging.getLogger(__name__)
 
+# The intercept is treated as a word that every tweet has, and that is not penalized.
 INTERCEPT = "(intercept)"
 
-_SCHEMA = "word string, n_tweets bigint, weight double"
-
 
 @dataclass(frozen=True)
 class _Point:
-    """A table of ``word, n_tweets, weight, slope``, and what the descent must know about it."""
+    """A table of each word's ``weight``, ``gradient`` and next ``direction``, and how good it is.
+
+    ``excess`` bounds how far the objective is above its minimum.
+    """
 
     table: DataFrame
     objective: float
     excess: float
-    next_step: float
-    mean_margin: float
-    mean_descent: float
 
 
-def _of_words(value: Column, otherwise: Column | float = 0.0) -> Column:
+def _of_words(value: Column | float, otherwise: Column | float = 0.0) -> Column:
     return F.when(F.col("word") != INTERCEPT, value).otherwise(otherwise)
 
 
-class _Descent:
-    """The objective over bags that all hold ``INTERCEPT``, whose weight is kept centred."""
-
-    def __init__(self, bags: DataFrame, counts: LookupTable, penalty: float):
-        self._bags, self._counts, self._penalty = bags, counts.entries, penalty
-        self._route = route_words(bags, counts)
-        self._n_tweets = counts.totals.n_tweets
-        self._base_rate = counts.totals.n_positive / self._n_tweets
-        self._variance = self._base_rate * (1 - self._base_rate)
-        self._share = _of_words(F.col("n_tweets") / self._n_tweets)
-        of_word = self._variance * self._share * (1 - self._share) + 2 * penalty
-        self._curvature = _of_words(of_word, otherwise=self._variance)
-
-    def start(self) -> _Point:
-        """The best point without words. Its gradient follows from the counts alone."""
-        rate = self._base_rate
-        table = self._counts.withColumns(
-            {
-                "weight": _of_words(F.lit(0.0), otherwise=math.log(rate / (1 - rate))),
-                "error": rate * F.col("n_tweets") - F.col("n_positive"),
-                "last_slope": F.lit(None).cast("double"),
-            }
-        )
-        loss = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
-        return self._measure(table, loss, total_error=0.0, step=1.0)
-
-    def step_from(self, point: _Point, step: float) -> _Point:
-        """The point one ``step`` down the gradient. This is one pass over the tweets."""
-        moved = point.table.select(
-            "word",
-            (F.col("weight") - step * F.col("slope") / self._curvature).alias("weight"),
-            F.col("slope").alias("last_slope"),
-        )
-        weights = _uncentred(moved, point.mean_margin - step * point.mean_descent)
-        margin, target = F.col("margin"), F.col("target")
-        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
-        fitted = per_tweet(self._bags, self._route, weights, F.sum("weight").alias("margin"))
-        fitted = fitted.withColumns({"error": 1 / (1 + F.exp(-margin)) - target, "loss": loss})
-        sums = per_word(fitted, F.sum("error").alias("error"), F.sum("loss").alias("loss"))
-        table = pin(sums.join(moved, "word"))
-        [overall] = table.where(F.col("word") == INTERCEPT).collect()
-        return self._measure(table, overall.loss / self._n_tweets, overall.error, step)
-
-    def _measure(self, table: DataFrame, loss: float, total_error: float, step: float) -> _Point:
-        weight, slope, last_slope = _of_words(F.col("weight")), F.col("slope"), F.col("last_slope")
-        pull = (F.col("error") - self._share * total_error) / self._n_tweets
-        table = table.withColumn("slope", pull + 2 * self._penalty * weight)
-        # The penalty puts a floor under the curvature, so the gradient bounds what is left to gain.
-        floor = _of_words(F.lit(2 * self._penalty), min(2 * self._penalty, self._variance / 10))
-        turn = (last_slope - slope) / self._curvature
-        step_ratio = F.try_divide(F.sum(last_slope * turn), F.sum((last_slope - slope) * turn))
-        [totals] = table.agg(
-            (loss + self._penalty * F.sum(weight * weight)).alias("objective"),
-            F.sum(slope * slope / (2 * floor)).alias("excess"),
-            (step * F.when(step_ratio > 0, step_ratio).otherwise(1.0)).alias("next_step"),
-            F.sum(self._share * weight).alias("mean_margin"),
-            F.sum(self._share * slope / self._curvature).alias("mean_descent"),
-        ).collect()
-        return _Point(table, **totals.asDict())
-
-
-def _uncentred(table: DataFrame, mean_margin: float) -> DataFrame:
-    """Turn the centred intercept into the one that goes with plain present-or-absent features."""
-    return table.withColumn("weight", _of_words(F.col("weight"), F.col("weight") - mean_margin))
-
-
-def _minimize(descent: _Descent, tolerance: float, max_passes: int) -> DataFrame:
-    point = descent.start()
-    step = point.next_step
+def _sums_at_start(counts: DataFrame, rate: float) -> DataFrame:
+    """Like ``_sums_after``, for the best model without words. They follow from the counts alone."""
+    n_tweets = F.col("n_tweets")
+    return counts.withColumns(
+        {
+            "weight": _of_words(0.0, otherwise=math.log(rate / (1 - rate))),
+            "move": F.lit(0.0),
+            "last_gradient": F.lit(0.0),
+            "error": n_tweets * rate - F.col("n_positive"),
+            "variance": n_tweets * rate * (1 - rate),
+            "loss": n_tweets * -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate)),
+        }
+    )
+
+
+def _sums_after(bags: DataFrame, route: Route, point: _Point, step: float) -> DataFrame:
+    """Move the weights, then sum the ``error``, ``variance`` and ``loss`` of each word's tweets."""
+    move = step * F.col("direction")
+    moved = point.table.select(
+        "word",
+        (F.col("weight") + move).alias("weight"),
+        move.alias("move"),
+        F.col("gradient").alias("last_gradient"),
+    )
+    margin, target = F.col("margin"), F.col("target")
+    probability = 1 / (1 + F.exp(-margin))
+    terms = {
+        "error": probability - target,
+        "variance": F.greatest(probability * (1 - probability), F.lit(1e-12)),
+        "loss": F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin,
+    }
+    fitted = per_tweet(bags, route, moved, F.sum("weight").alias("margin")).withColumns(terms)
+    return pin(per_word(fitted, *[F.sum(name).alias(name) for name in terms]).join(moved, "word"))
+
+
+def _assess(sums: DataFrame, penalty: float) -> _Point:
+    """Work out the objective, the gradient and the quasi-Newton direction from a table of sums."""
+    [overall] = sums.where(F.col("word") == INTERCEPT).collect()
+    size, weight, move = overall.n_tweets, _of_words(F.col("weight")), F.col("move")
+    gradient = F.col("error") / size + 2 * penalty * weight
+    change = gradient - F.col("last_gradient")
+
+    # The same two for centred features, which are nearly independent of the intercept.
+    mean = _of_words(F.col("variance") / overall.variance)
+    slope = gradient - mean * (overall.error / size)
+    turn = change - mean * (overall.error / size - overall.last_gradient)
+    curvature = F.col("variance") / size * (1 - mean) + _of_words(2 * penalty)
+    least_curvature = _of_words(2 * penalty, otherwise=F.least(curvature / 10, F.lit(2 * penalty)))
+    terms = {
+        "squares": weight * weight,
+        "excess": slope * slope / (2 * least_curvature),
+        "move_gradient": move * gradient,
+        "move_change": move * change,
+        "turn_turn": turn * turn / curvature,
+        "turn_slope": turn * slope / curvature,
+        "mean_slope": mean * slope / curvature,
+        "mean_turn": mean * turn / curvature,
+    }
+    [dot] = sums.agg(*[F.sum(term).alias(name) for name, term in terms.items()]).collect()
+
+    scale, correction, momentum = 1.0, 0.0, 0.0
+    if dot.move_change > 0:
+        scale = dot.move_change / dot.turn_turn
+        correction = dot.move_gradient / dot.move_change
+        momentum = dot.turn_slope / dot.turn_turn - 2 * correction
+    uncentring = _of_words(0.0, otherwise=dot.mean_slope - correction * dot.mean_turn)
+    direction = momentum * move - scale * ((slope - correction * turn) / curvature - uncentring)
+    table = sums.withColumns({"gradient": gradient, "direction": direction})
+    return _Point(table, overall.loss / size + penalty * dot.squares, dot.excess)
+
+
+def _minimize(
+    bags: DataFrame, counts: LookupTable, penalty: float, tolerance: float, max_passes: int
+) -> DataFrame:
+    route = route_words(bags, counts)
+    base_rate = counts.totals.n_positive / counts.totals.n_tweets
+    point, step = _assess(_sums_at_start(counts.entries, base_rate), penalty), 1.0
     for _ in range(max_passes):
         if point.excess <= tolerance * (point.objective - point.excess):
-            break
-        trial = descent.step_from(point, step)
-        if trial.objective < point.objective:
-            point, step = trial, trial.next_step
-        else:
-            step = min(step / 2, trial.next_step)
-    else:
-        log.warning("the word weights had not converged after %d passes", max_passes)
-    return _uncentred(point.table, point.mean_margin)
+            return point.table
+        trial = _assess(_sums_after(bags, route, point, step), penalty)
+        point, step = (trial, 1.0) if trial.objective < point.objective else (point, step / 3)
+    log.warning("the word weights had not converged after %d passes", max_passes)
+    return point.table
 
 
 def logistic_word_weights(
@@ -149,9 +151,10 @@ def logistic_word_weights(
             n_positive=F.max("n_positive"),
         )
         if counts.totals.n_tweets is None:
-            weights = small_table(tweets.sparkSession, [(INTERCEPT, 0, 0.0)], _SCHEMA)
+            schema = "word string, n_tweets bigint, weight double"
+            weights = small_table(tweets.sparkSession, [(INTERCEPT, 0, 0.0)], schema)
         elif 0 < counts.totals.n_positive < counts.totals.n_tweets:
-            weights = _minimize(_Descent(bags, counts, penalty), tolerance, max_passes)
+            weights = _minimize(bags, counts, penalty, tolerance, max_passes)
         else:
             weights = counts.entries.withColumn("weight", F.lit(0.0))
     return weights.select("word", "n_tweets", "weight")

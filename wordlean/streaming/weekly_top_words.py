@@ -47,12 +47,12 @@ def _revised_lists(days: DataFrame, batch: DataFrame, k: int) -> DataFrame:
     touched_days = batch.select(utc_day("posted_at").alias("posted_day")).distinct()
     windows = LookupTable.of(
         _in_windows(touched_days).select("window_start").distinct(),
-        first_day=F.min("window_start"),
-        last_day=F.date_add(F.max("window_start"), DAYS_PER_WEEK - 1),
+        first_day=F.unix_date(F.min("window_start")),
+        last_day=F.unix_date(F.max("window_start")) + DAYS_PER_WEEK - 1,
     )
-    span = F.col("posted_day").between(windows.totals.first_day, windows.totals.last_day)
+    ends = [F.date_from_unix_date(F.lit(windows.totals[end])) for end in ("first_day", "last_day")]
     # Bringing a word's days together first spares shuffling each of them seven times.
-    needed = days.where(span).repartition("label", "word")
+    needed = days.where(F.col("posted_day").between(*ends)).repartition("label", "word")
     keys = ["window_start", "label"]
     counts = windows.join(_in_windows(needed), ["window_start"], "left_semi").groupBy(*keys, "word")
     return top_words(counts.agg(F.sum("n").alias("n")), keys, k)
