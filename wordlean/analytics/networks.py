@@ -13,7 +13,7 @@ from wordlean.functions.text import words
 from wordlean.operators.bags import frequent_words, per_tweet, per_word, route_words, word_bags
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled, with_label
-from wordlean.session import cached, parallelism, pin
+from wordlean.session import cache_partitions, cached, pin
 
 
 def _neighbour_links(tweets: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.
     # Scores are kept at N times their size, so that a step need not know the label's N.
     scores = nodes.entries.select("id", F.lit(1.0).alias("score"))
     renewed = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
-    with cached(edges.repartition(parallelism(tweets.sparkSession), *layout)) as edges:
+    with cached(edges.repartition(cache_partitions(links), *layout)) as edges:
         route = nodes.route(edges, ["id"])
         for _ in range(iterations):
             scores = pin(route.join(edges, scores).groupBy("target").agg(renewed))

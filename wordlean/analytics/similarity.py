@@ -18,7 +18,7 @@ from wordlean.operators.counts import count_words
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import having, labelled
-from wordlean.session import parallelism, pin
+from wordlean.session import pin, shuffle_partitions
 
 _TILE = ["label", "low_block", "high_block", "shard"]
 _WORDS_PER_PRODUCT = 4_096
@@ -62,7 +62,7 @@ def _tile_products(cells: DataFrame, k: int | None) -> DataFrame:
             }
         )
 
-    tiles = cells.repartition(parallelism(cells.sparkSession), *_TILE).groupBy(*_TILE)
+    tiles = cells.repartition(shuffle_partitions(cells.sparkSession), *_TILE).groupBy(*_TILE)
     return tiles.applyInPandas(
         multiply, "label string, topic_name string, other_topic string, dot double"
     )

@@ -22,7 +22,7 @@ from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import wanted_words
 from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import with_label
-from wordlean.session import parallelism, pin
+from wordlean.session import pin, shuffle_partitions
 
 # Every word's mean is taken as if it had this many more tweets that say nothing. That keeps the
 # chance company of rare words from drowning out what frequent ones have in common.
@@ -68,7 +68,7 @@ def _in_tiles(vectors: DataFrame, own: str, other: str, sizes: dict[str, int]) -
         F.pmod(F.hash("word"), sizes[own]).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))).alias(other),
     )
-    return tiled.repartition(parallelism(vectors.sparkSession), *sizes)
+    return tiled.repartition(shuffle_partitions(vectors.sparkSession), *sizes)
 
 
 def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 20_000) -> DataFrame:

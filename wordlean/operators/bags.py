@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from wordlean.functions.text import words
 from wordlean.operators.joins import LookupTable, Route
 from wordlean.operators.tweets import each_once
-from wordlean.session import cached
+from wordlean.session import cache_partitions, cached
 
 
 def word_bags(tweets: DataFrame, *columns: Column | str) -> AbstractContextManager[DataFrame]:
     """Cache each tweet once, as its ``tweet_id``, the ``columns`` and its different ``words``."""
     once = each_once(tweets.select("tweet_id", *columns, "text"))
+    once = once.repartition(cache_partitions(tweets), "tweet_id").sortWithinPartitions("tweet_id")
     return cached(once.withColumn("words", F.array_distinct(words("text"))).drop("text"))
 
 

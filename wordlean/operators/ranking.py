@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordlean.functions.vectors import constant_vector
 from wordlean.operators.joins import join_lookup
-from wordlean.session import parallelism, pin
+from wordlean.session import pin, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -66,7 +66,7 @@ def even_slices(rows: DataFrame, column: str) -> Callable[[Column], Column]:
     A window over one key and slice is small even if the key holds most of the table, and a second
     window over the few slices of a key carries totals from each slice to the next.
     """
-    n_slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
+    n_slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     fractions = constant_vector(index / n_slices for index in range(1, n_slices))
     [(found,)] = rows.agg(F.percentile_approx(column, fractions, 4 * n_slices)).collect()
     bounds = constant_vector(found or [], "bigint")

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_WORTH_A_TASK = 250_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to the deployment."""
@@ -79,7 +81,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage should have when its cost is in computing rather than in bytes."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cache_partitions(rows: DataFrame) -> int:
+    """Into how many partitions to cache ``rows``, which Spark does not adapt to their number."""
+    most = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return most if most <= cores else min(most, max(cores, rows.count() // _ROWS_WORTH_A_TASK))

@@ -15,7 +15,7 @@ from wordlean.functions.labels import POLAR_LABELS, sum_by_label
 from wordlean.functions.shares import positive_percent
 from wordlean.operators.tokens import explode_words
 from wordlean.operators.tweets import each_once, labelled
-from wordlean.session import cached
+from wordlean.session import pin
 from wordlean.sources.batch_table import BatchTable
 from wordlean.streaming.runner import start_query
 
@@ -39,10 +39,10 @@ def start(tweets: DataFrame, output: str, interval: str | None = None) -> Stream
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if index.has(batch_id):
             return
-        with cached(counted.unseen(each_once(batch), "tweet_id", batch_id)) as new:
-            counted.commit(batch_id, new.select("tweet_id"))
-            latest = F.max("received_at").alias("last_received_at")
-            index.commit(batch_id, explode_words(new).groupBy("word").agg(*sum_by_label(), latest))
+        new = pin(counted.unseen(each_once(batch), "tweet_id", batch_id))
+        counted.commit(batch_id, new.select("tweet_id"))
+        latest = F.max("received_at").alias("last_received_at")
+        index.commit(batch_id, explode_words(new).groupBy("word").agg(*sum_by_label(), latest))
 
     used = labelled(tweets).select("tweet_id", "label", "text", "received_at")
     return start_query(used.writeStream.foreachBatch(upsert), output, interval)
