@@ -19,10 +19,12 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Spark keeps the plans of past queries on the heap, and these tests run thousands.
+            # These tests run thousands of tiny jobs, whose time goes into compiling and planning.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.retainedJobs": "10",
-            "spark.ui.retainedStages": "10",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

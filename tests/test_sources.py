@@ -11,6 +11,7 @@ from wordlean.session import CHECKPOINT_SETTING, pin, scratch_folder, shared_fol
 from wordlean.sources.batch_table import BatchTable
 from wordlean.sources.lines import read_lines, read_numbered_lines, write_lines
 from wordlean.sources.paths import require_apart
+from wordlean.sources.tables import write_table
 
 COUNTS = "word string, n bigint"
 
@@ -62,6 +63,17 @@ def test_written_lines_are_unquoted_and_replace_earlier_ones(spark, tmp_path):
     assert read_text(tmp_path / "out") == lines
 
 
+@pytest.mark.parametrize("write", [write_lines, write_table])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    notes = write_text(tmp_path / "home/notes.txt", ["keep"])
+    with pytest.raises(ValueError, match="other than earlier output"):
+        write(line_frame(spark, ["new"]), str(tmp_path / "home"))
+    assert_rows(read_lines(spark, notes), [("notes.txt", "keep")])
+
+    single_file = write_text(tmp_path / "counts.csv", ["old"])
+    assert_rows(write(line_frame(spark, ["new"]), single_file).select("line"), [("new",)])
+
+
 @pytest.mark.parametrize("output", ["data/in.csv", "data", "data/", "data/../data", "link", "."])
 def test_an_output_may_not_hold_the_input(spark, tmp_path, output):
     write_text(tmp_path / "data/in.csv", ["x"])

@@ -92,6 +92,11 @@ def test_a_stop_within_a_batch_loses_nothing(spark, awkward_folder, tmp_path, mo
     assert_matches_sql(feed.run(), awkward_folder, statement_of(name))
 
 
+def test_a_stream_does_not_write_into_its_source(spark, tmp_path):
+    with pytest.raises(ValueError, match="equals or contains"):
+        streams.clean_corpus(spark, str(tmp_path), str(tmp_path / "cleaned"))
+
+
 def test_undated_and_overdue_rows_are_set_aside_unchanged(spark, awkward_folder, tmp_path):
     streams.count_hourly(spark, f"{awkward_folder}/tweet_feed.parquet", str(tmp_path))
     expected = [

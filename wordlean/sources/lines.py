@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordlean.operators.joins import join_lookup
-from wordlean.sources.paths import require_input
+from wordlean.sources.paths import require_input, require_replaceable
 from wordlean.sources.tables import LINES, read_parquet
 
 _PARTITION = "file_name="
@@ -79,6 +79,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with the ``line`` column as text, and return the stored lines."""
+    require_replaceable(lines.sparkSession, path)
     lines.select("line").write.mode("overwrite").text(path)
     return lines.sparkSession.read.schema("line string").text(path)
 

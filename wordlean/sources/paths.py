@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+_LEFT_BY_A_WRITER = "{_SUCCESS,_temporary,part-*}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +51,12 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that has content, but no sign of being a job's output."""
+    if _matches(spark, f"{path}/*") and not _matches(spark, f"{path}/{_LEFT_BY_A_WRITER}"):
+        raise ValueError(f"cannot write to {path}: it holds something other than earlier output")
+
+
 def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse outputs that would overwrite the input or one another, or be read as input later."""
     targets = [qualified(spark, output) for output in outputs]
@@ -57,4 +65,4 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
         for other in inputs + targets[:index]:
             outer, inner = sorted([target, other], key=len)
             if f"{inner}/".startswith(outer.rstrip("/") + "/"):
-                raise ValueError(f"cannot write to {target}: {outer} equals or contains {inner}")
+                raise ValueError(f"paths must not overlap, but {outer} equals or contains {inner}")

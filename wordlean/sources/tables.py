@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordlean.sources.paths import require_input
+from wordlean.sources.paths import require_input, require_replaceable
 
 TWEETS = (
     "tweet_id bigint, group_id bigint, topic_name string, sentiment string, text string, "
@@ -52,5 +52,6 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return the stored table."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
