@@ -163,33 +163,36 @@ def lookup_suggestions(index: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def lookup_as_of(tweets: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request from only the tweets that had been received when it was made.
-
-    Occurrences and requests form one timeline per word. Time is cut into evenly filled slices, so
-    that the timeline of a frequent word is summed by many tasks: a request gets the running total
-    within its slice, plus the totals of the word's earlier slices.
-    """
+def _timeline(tweets: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests and the counts that arrive for their words, each ``at`` a time in a ``slice``."""
     at = F.col("at")
     requests = requests.select("request_id", "term", F.unix_micros("requested_at").alias("at"))
     tweets = tweets.withColumn("at", F.unix_micros("received_at"))
     asked = pin(asked_words(requests))
-    occurrences = explode_words(labelled(tweets).select("label", at, "text"))
-    arrivals = (
-        join_lookup(occurrences, asked.select("word").distinct(), ["word"], "left_semi")
-        .groupBy("word", at)
-        .agg(*sum_by_label())
-    )
+
     # A crowded instant spans many slices. Its arrivals take the first, and its requests any.
     slice_of = even_slices(tweets.select(at).union(asked.select(at)), "at")
     first_slice = slice_of(at - 1)
-    spread = F.pmod(F.hash("request_id"), slice_of(at) - first_slice + 1)
-    timeline = pin(
-        arrivals.withColumn("slice", first_slice)
-        .unionByName(asked.withColumn("slice", first_slice + spread), allowMissingColumns=True)
+    any_slice = first_slice + F.pmod(F.hash("request_id"), slice_of(at) - first_slice + 1)
+
+    occurrences = explode_words(labelled(tweets).withColumn("slice", first_slice))
+    return (
+        join_lookup(occurrences, asked.select("word").distinct(), ["word"], "left_semi")
+        .groupBy("word", "slice", at)
+        .agg(*sum_by_label())
+        .unionByName(asked.withColumn("slice", any_slice), allowMissingColumns=True)
         .fillna(0, POLAR_LABELS)
     )
 
+
+def lookup_as_of(tweets: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request from only the tweets that had been received when it was made.
+
+    Occurrences and requests form one timeline per word. Time is cut into evenly filled slices, so
+    that the timeline of a frequent word is summed by many tasks: a request gets the running total
+    within its slice, plus the totals of the word's earlier slices.
+    """
+    timeline = pin(_timeline(tweets, requests))
     earlier = Window.partitionBy("word").orderBy("slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (

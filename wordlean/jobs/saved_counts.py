@@ -37,8 +37,11 @@ def word_polarity(spark: SparkSession, source: str) -> DataFrame:
 
 def lookup_words(spark: SparkSession, source: str, terms: DataFrame | Sequence[str]) -> DataFrame:
     """Answer a list or table of lookups from saved counts, with percentages ready for display."""
-    shares = LookupTable.of(word_polarity(spark, source))
-    return polarity.display_shares(polarity.lookup_words(as_requests(spark, terms), shares))
+    requests, shares = as_requests(spark, terms), word_polarity(spark, source)
+    if not isinstance(terms, DataFrame):
+        # A list is short, so Spark applies this to the rows of the files, before they are summed.
+        shares = shares.join(polarity.wanted_words(requests), "word", "left_semi")
+    return polarity.display_shares(polarity.lookup_words(requests, LookupTable.of(shares)))
 
 
 def merge_counts(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -51,6 +51,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
     A row holds the ``line_id`` and ``file_name`` of the record's first line, its ``parts`` in order
     and whether it ``is_accepted``. A line before any opening is a rejected record of its own.
+    Only the lines of one record, which make up one tweet, are ever gathered.
     """
     so_far = Window.partitionBy("file_name", "slice").orderBy("line_id")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
