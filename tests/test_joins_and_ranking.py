@@ -47,6 +47,9 @@ def test_only_hot_keys_of_a_large_table_are_broadcast(skewed, configure):
     assert not lookup.fits_broadcast
     assert lookup.route(rows, ["word"]).hot_keys.count() == 3
 
+    counted = LookupTable.of(rows.groupBy("word").count())
+    assert counted.route_by(F.col("count"), ["word"]).hot_keys.count() == 3
+
 
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_of_a_hot_key_stay_spread_out(skewed, configure):

@@ -44,8 +44,9 @@ def _count_pairs(
     Word a is the rarer one. With ``max_ratio``, word b is at most that many times as frequent.
     """
     weighted = count_copies(tweets.select("tweet_id", "label", "text"))
+    route = vocabulary.route_by(F.col("n_rows"), keys)
     baskets = (
-        vocabulary.join(explode_words(weighted, distinct=True), keys)
+        route.join(explode_words(weighted, distinct=True), vocabulary.entries)
         .groupBy("tweet_id", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("n_rows", "id"))).alias("items"))
         .where(F.size("items") >= 2)

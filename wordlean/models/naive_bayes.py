@@ -177,9 +177,10 @@ def cross_topic_evaluation(tweets: DataFrame) -> DataFrame:
     features = explode_words_with_marker(each_once(labelled(having(tweets, "topic_name"))))
     counts = _counts_elsewhere(features)
     evidence = F.log((F.col("other_positive") + 1) / (F.col("other_negative") + 1))
-    weights = counts.where("is_seen").select("topic_name", "word", evidence.alias("evidence"))
+    route = counts.route_by(F.col(POSITIVE) + F.col(NEGATIVE), ["topic_name", "word"])
+    weights = counts.entries.where("is_seen").select(*route.keys, evidence.alias("evidence"))
     weighed = (
-        weights.join(features, ["topic_name", "word"], "left")
+        route.join(features, weights, "left")
         .groupBy("tweet_id", "topic_name", "label")
         .agg(F.sum("evidence").alias("evidence"), F.count("evidence").alias("n_seen"))
     )

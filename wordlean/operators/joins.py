@@ -96,20 +96,26 @@ class LookupTable:
 
     def route(self, rows: DataFrame, keys: Sequence[str]) -> Route:
         """Decide how ``rows`` reach their entries. A large table costs one pass over the rows."""
-        keys = list(keys)
         if self.fits_broadcast:
-            return Route(keys, None)
+            return Route(list(keys), None)
         demand = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+        counted = replace(self, entries=demand.join(self.entries, list(keys), "left"))
+        return counted.route_by(F.col("key_rows"), keys)
+
+    def route_by(self, key_rows: Column, keys: Sequence[str]) -> Route:
+        """Like ``route`` without that pass, for a table that knows how many rows have each key."""
+        if self.fits_broadcast:
+            return Route(list(keys), None)
         demand = pin(
-            demand.join(self.entries, keys, "left").select(
+            self.entries.select(
                 F.xxhash64(*keys).alias("hot_key_hash"),
-                "key_rows",
+                key_rows.alias("key_rows"),
                 _row_bytes(self.entries).alias("entry_bytes"),
             )
         )
         row_share = F.col("key_rows") / demand.agg(F.sum("key_rows")).scalar()
-        is_hot = row_share * broadcast_limit(rows.sparkSession) >= F.col("entry_bytes")
-        return Route(keys, pin(demand.where(is_hot).select("hot_key_hash")))
+        is_hot = row_share * broadcast_limit(demand.sparkSession) >= F.col("entry_bytes")
+        return Route(list(keys), pin(demand.where(is_hot).select("hot_key_hash")))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the entries. Key columns have the same names and types on both sides."""
