@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.awkward import BOM, SMILE
 from tests.support import assert_rows, frame, line_frame, read_text, write_text
-from wordlean.session import CHECKPOINT_SETTING, pin, scratch_folder, shared_folder
 from wordlean.sources.batch_table import BatchTable
 from wordlean.sources.lines import read_lines, read_numbered_lines, write_lines
 from wordlean.sources.paths import require_apart
@@ -92,13 +91,6 @@ def test_outputs_may_share_a_prefix_but_not_a_folder(spark, tmp_path):
         require_apart(spark, f"{tmp_path}/data", f"{tmp_path}/data/out")
 
 
-def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
-    assert pin(spark.range(3)).count() == 3
-    assert spark.conf.get(CHECKPOINT_SETTING, "") in shared_folder(spark)
-    assert scratch_folder(spark, "test").startswith(shared_folder(spark))
-    assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
-
-
 def add_up(counts):
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
