@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.awkward import BOM, SMILE
 from tests.support import assert_rows, frame, line_frame, read_text, write_text
 from wordlean.sources.batch_table import BatchTable
-from wordlean.sources.lines import read_lines, read_numbered_lines, write_lines
+from wordlean.sources.lines import (
+    read_lines,
+    read_numbered_lines,
+    write_lines,
+    write_lines_per_file,
+)
 from wordlean.sources.paths import require_apart
 from wordlean.sources.tables import write_table
 
@@ -37,6 +42,12 @@ def test_a_folder_of_parts_that_is_named_like_a_file_is_one_file(spark, tmp_path
     assert sorted(names) == ["0/7", "a b.csv", "a b.csv", "part-2", "z"]
 
 
+def test_odd_file_names_survive_being_written_as_folders(spark, tmp_path):
+    rows = [(name, "line") for name in ["", "..", "007", "a/b=c", f"{SMILE} 100%+*.csv"]]
+    write_lines_per_file(frame(spark, rows, "file_name string, line string"), str(tmp_path))
+    assert_rows(read_lines(spark, str(tmp_path)), rows)
+
+
 @pytest.mark.parametrize("name", ["missing.csv", "missing.parquet", "*.csv"])
 def test_a_missing_input_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="input not found"):

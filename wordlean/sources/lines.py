@@ -18,6 +18,7 @@ from wordlean.sources.paths import require_input, require_replaceable
 from wordlean.sources.tables import LINES, read_parquet
 
 _PARTITION = "file_name="
+_PARTITION_OF_EMPTY_NAME = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
 
 
 def is_line_table(path: str) -> bool:
@@ -36,6 +37,7 @@ def source_file_name() -> Column:
     partition_value = F.substr(folder, F.lit(len(_PARTITION) + 1))
     return (
         F.when(~name.startswith("part-"), name)
+        .when(folder == _PARTITION_OF_EMPTY_NAME, "")
         .when(folder.startswith(_PARTITION), _unescape(partition_value))
         .when(folder.endswith(".csv") | folder.endswith(".txt"), folder)
         .otherwise(name)
