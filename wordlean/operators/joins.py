@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from wordlean.session import pin
 
@@ -31,15 +31,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on the size of a value within a row, its slot of eight bytes included."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value) + 8
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value).cast("bigint") * 9 + 16
+    elif isinstance(kind, ArrayType):
+        header, element = F.lit(16).cast("bigint"), kind.elementType
+        content = F.aggregate(value, header, lambda n, item: n + _value_bytes(item, element) + 1)
+    else:
+        return F.lit(8).cast("bigint")
+    return F.coalesce(content.cast("bigint"), F.lit(0)) + 8
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the size of a row of numbers, strings and arrays of numbers."""
-    size = F.lit(8 + 8 * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * 9 + 16
-    return size
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(8))
 
 
 @dataclass(frozen=True)
