@@ -11,10 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlean.llm.chat import format_chats, loss_text, parse_chat
+from wordlean.llm.columns import in_fold, or_empty
 from wordlean.llm.decontamination import find_contamination
+from wordlean.llm.language_model import fit_language_model, score_texts
+from wordlean.llm.near_duplicates import find_near_duplicates
+from wordlean.llm.pieces import encode_texts, load_piece_model
 from wordlean.llm.pii import find_pii, fit_pii_model
+from wordlean.llm.quality import apply_quality_rules, fit_quality_rules, measure_quality
+from wordlean.llm.repeats import remove_repeats
 from wordlean.llm.tables import read_corpus_table
+from wordlean.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from wordlean.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from wordlean.session import store
+
+# Of so many folds by the checksum of the id, the one that a model does not learn from.
+TOXICITY_TEST_FOLD = (5, 0)
+LIKELIHOOD_TEST_FOLD = (7, 2)
 
 SITE_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -76,3 +88,64 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed("certain"), 256).alias("base_sha256"),
         listed("pii").alias("spans"),
     )
+
+
+def piece_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's four best segmentations into pieces, and whether the best decodes to it."""
+    encoded = encode_texts(read_corpus_table(spark, sf_dir, "documents"), load_piece_model(spark))
+    n_pieces = F.size("ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "ids", "score", "alternatives", "round_trip")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic counts, and its verdict under rules learned from the labels."""
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    measured = store(measure_quality(docs.select("doc_id", "text")).drop("text"))
+    judged = apply_quality_rules(measured, fit_quality_rules(measured, labels))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of all documents outside the test fold."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(*LIKELIHOOD_TEST_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def lexicon_from_labels(docs: DataFrame, sf_dir: str) -> Lexicon:
+    """The toxicity lexicon that the labels outside the test fold give for ``docs``."""
+    labels = read_corpus_table(docs.sparkSession, sf_dir, "labels")
+    return fit_lexicon(docs, labels.where(~in_fold(*TOXICITY_TEST_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and the label that this predicts."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return score_toxicity(docs, lexicon_from_labels(docs, sf_dir)).select(
+        "doc_id",
+        in_fold(*TOXICITY_TEST_FOLD).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "n_hits",
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    n_bytes = F.octet_length(or_empty("text")).cast("bigint")
+    return remove_repeats(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
