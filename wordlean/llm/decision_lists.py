@@ -1,8 +1,8 @@
 """Ordered lists of threshold rules, learned by sequential covering.
 
 One rule at a time is grown on two thirds of the examples, by adding the condition with the best
-information gain, and pruned on the other third. The examples that it covers are then set aside. This
-is the incremental reduced-error pruning of Fürnkranz and Widmer (1994) and Cohen (1995).
+information gain, and pruned on the other third. The examples that it covers are then set aside.
+This is the incremental reduced-error pruning of Fürnkranz and Widmer (1994) and Cohen (1995).
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ def _round_between(low: float, high: float) -> float:
     """A number with few digits near the middle of a gap."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next((value for value in rounded if abs(value - middle) < (high - low) / 4 and value < high), low)
+    return next(
+        (value for value in rounded if abs(value - middle) < (high - low) / 4 and value < high), low
+    )
 
 
 def _best_condition(examples: pd.DataFrame, is_target: np.ndarray) -> Condition | None:
@@ -93,16 +95,20 @@ def _grow(examples: pd.DataFrame, is_target: np.ndarray, max_conditions: int) ->
     return rule
 
 
-def _precision(rule: Rule, examples: pd.DataFrame, is_target: np.ndarray) -> float:
-    """Laplace's estimate, which is one half for a rule that covers nothing."""
+def _precision(
+    rule: Rule, examples: pd.DataFrame, is_target: np.ndarray, doubt: float = 0
+) -> float:
+    """Laplace's estimate, which is one half without examples, less ``doubt`` standard errors."""
     hits = is_target[covered(rule, examples)]
-    return (hits.sum() + 1) / (len(hits) + 2)
+    share = (hits.sum() + 1) / (len(hits) + 2)
+    return share - doubt * np.sqrt(share * (1 - share) / (len(hits) + 2))
 
 
 def _prune(rule: Rule, examples: pd.DataFrame, is_target: np.ndarray) -> Rule:
-    """The shortest start of the rule that is most precise on examples it was not grown on."""
+    """The shortest start of the rule that is not clearly less precise than any other start."""
     starts = [rule[: length + 1] for length in range(len(rule))]
-    return max(starts, key=lambda start: _precision(start, examples, is_target), default=())
+    bar = max([0.5, *(_precision(start, examples, is_target, doubt=2) for start in starts)])
+    return next((start for start in starts if _precision(start, examples, is_target) >= bar), ())
 
 
 def learn_rules(
@@ -110,19 +116,17 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out the target examples, in the order in which they are to be tried.
 
-    Covering ends with the first rule that is more often wrong than right on the pruning examples,
-    or that finds fewer than ``min_support`` targets.
+    Covering ends with the first rule that is more often wrong than right, on the pruning examples
+    or on all, or that finds fewer than ``min_support`` targets.
     """
     rules, chance = [], np.random.default_rng(0)
     while is_target.sum() >= min_support:
         to_prune = np.zeros(len(examples), bool)
         to_prune[np.lexsort([chance.random(len(examples)), ~is_target])[2::3]] = True
-        pruning = examples[to_prune], is_target[to_prune]
-        rule = _prune(_grow(examples[~to_prune], is_target[~to_prune], max_conditions), *pruning)
+        grown = _grow(examples[~to_prune], is_target[~to_prune], max_conditions)
+        rule = _prune(grown, examples[to_prune], is_target[to_prune])
         done = covered(rule, examples)
-        if not rule or _precision(rule, *pruning) < 0.5 or is_target[done].sum() < min_support:
-            break
-        if is_target[done].mean() <= 0.5:
+        if not rule or is_target[done].sum() < min_support or is_target[done].mean() <= 0.5:
             break
         rules.append(rule)
         examples, is_target = examples[~done], is_target[~done]
