@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 A table of documents has the columns ``doc_id`` and ``text``. Unless an operator says otherwise, it
-returns every input row with its results as further columns. Other columns pass through, and one that
-has the name of a result is replaced by it. An empty table gives an empty table.
+returns every input row with its results as further columns. Other columns pass through, and one
+that has the name of a result is replaced by it. An empty table gives an empty table.
 
 Nothing else in the library imports this package.
 """

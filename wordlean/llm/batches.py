@@ -150,7 +150,9 @@ class Words:
         ids = coded.indices.to_numpy()
         is_word = (byte_lengths(coded.dictionary) > 0)[ids]
         owners = pc.list_parent_indices(pieces).to_numpy()[is_word]
-        return cls(coded.dictionary, ids[is_word], owners, np.bincount(owners, minlength=len(texts)))
+        return cls(
+            coded.dictionary, ids[is_word], owners, np.bincount(owners, minlength=len(texts))
+        )
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value that is given for every word."""

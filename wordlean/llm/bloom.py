@@ -1,8 +1,8 @@
 """A blocked Bloom filter, built and probed with DataFrame functions alone.
 
-All bits of a key lie in one block of 512, one in each of the block's eight words. The filter is thus
-a table with a row per block, and a probe is one lookup. Its size never exceeds the broadcast limit:
-a set that is too large for that gives more false positives, and still no false negative.
+All bits of a key lie in one block of 512, one in each of the block's eight words. The filter is
+thus a table with a row per block, and a probe is one lookup. Its size never exceeds the broadcast
+limit: a set that is too large for that gives more false positives, and still no false negative.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ _BYTES_PER_ROW = 104
 
 def _bit_positions(key_hash: Column) -> list[Column]:
     remixed = F.xxhash64(key_hash)
-    return [F.shiftright(remixed, 6 * i).bitwiseAND(63).cast("int") for i in range(_WORDS_PER_BLOCK)]
+    return [
+        F.shiftright(remixed, 6 * i).bitwiseAND(63).cast("int") for i in range(_WORDS_PER_BLOCK)
+    ]
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,9 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, stored: DataFrame, key_hash: Column, bits_per_key: float = 16) -> BlockedBloomFilter:
+    def of(
+        cls, stored: DataFrame, key_hash: Column, bits_per_key: float = 16
+    ) -> BlockedBloomFilter:
         """The filter of ``key_hash`` over the rows of a stored table."""
         wanted = math.ceil(stored.count() * bits_per_key / (64 * _WORDS_PER_BLOCK))
         n_blocks = max(1, min(wanted, broadcast_limit(stored.sparkSession) // _BYTES_PER_ROW))

@@ -1,9 +1,9 @@
 """Chat formatting from a declarative template, with DataFrame functions alone.
 
-A template is a finite-state machine that reads a conversation's roles in turn order. Each role moves
-it to another state and emits three segments: the role's opening, the turn's text and the role's
-closing, each flagged as under the training loss or not. Control strings within a text are escaped,
-so a text cannot forge a turn, and ``parse_chat`` gets the turns back exactly.
+A template is a finite-state machine that reads a conversation's roles in turn order. Each role
+moves it to another state and emits three segments: the role's opening, the turn's text and the
+role's closing, each flagged as under the training loss or not. Control strings within a text are
+escaped, so a text cannot forge a turn, and ``parse_chat`` gets the turns back exactly.
 
 ``emit_segments`` and ``validate_turns`` never gather a conversation, however long it is.
 ``format_chats`` makes one training example of each, which therefore has to fit into a row.
@@ -135,8 +135,8 @@ def validate_turns(
 ) -> DataFrame:
     """Run the machine: ``conv_id, n_turns, n_accepted, valid`` for each conversation.
 
-    ``n_accepted`` counts the turns before the first that is out of order. A conversation is valid if
-    there is no such turn and the machine ends in an accepting state.
+    ``n_accepted`` counts the turns before the first that is out of order. A conversation is valid
+    if there is no such turn and the machine ends in an accepting state.
 
     Each part of ``turns_per_part`` turn numbers is run from every state at once, and the parts'
     outcomes are then chained. So a very long conversation is spread over many tasks.
@@ -176,11 +176,12 @@ def validate_turns(
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """From ``conv_id, turn, role, text`` rows: those of ``validate_turns``, ``segments`` and ``text``.
+    """Add each conversation's ``segments`` and formatted ``text`` to ``validate_turns``.
 
-    Every row is a turn, also a repeated one, and invalid conversations are formatted like the others.
-    Null turn numbers come last, and equal ones are ordered by role and escaped text. A null role or
-    text is empty. The rows with a null ``conv_id`` form one conversation. Other columns are dropped.
+    Every row of ``conv_id, turn, role, text`` is a turn, also a repeated one, and invalid
+    conversations are formatted like the others. Null turn numbers come last, and equal ones are
+    ordered by role and escaped text. A null role or text is empty. The rows with a null ``conv_id``
+    form one conversation. Other columns are dropped.
     """
     preamble = F.array(_segment(F.lit(template.preamble), False))
     emitted = _in_order("turn", or_empty("role"), "segments")["segments"]
@@ -207,8 +208,12 @@ def parse_chat(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> C
 
     def parsed(turn: Column) -> Column:
         def fields(form: RoleFormat, role: str | None = None) -> Column:
-            name, body = (unescape(F.regexp_extract(turn, f"(?s){pattern(form)}", n)) for n in (1, 2))
-            return F.struct((name if role is None else F.lit(role)).alias("role"), body.alias("text"))
+            name, body = (
+                unescape(F.regexp_extract(turn, f"(?s){pattern(form)}", n)) for n in (1, 2)
+            )
+            return F.struct(
+                (name if role is None else F.lit(role)).alias("role"), body.alias("text")
+            )
 
         known = [
             (turn.startswith(form.opening), fields(form, role))

@@ -8,8 +8,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start: int, end: int>>"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it within a loop."""
@@ -35,7 +33,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of the row's ``doc_id``, as text, leaves ``fold``. A null id is in none."""
+    """Whether the CRC-32 of ``doc_id``, as text, leaves ``fold``. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
@@ -54,7 +52,7 @@ def running_totals(numbers: Column) -> Column:
 
 
 def merged_spans(spans: Column) -> Column:
-    """The maximal runs, in order, that an array of ``start, end`` spans covers. Ends are exclusive."""
+    """The maximal runs, in order, that an array of half-open ``start, end`` spans covers."""
 
     def runs(edges: Column) -> Column:
         starts, ends = edges["starts"], edges["ends"]

@@ -57,7 +57,9 @@ class SpacedSeeds:
 
     def tolerance(self, length: int) -> int:
         """The substitutions allowed among ``length`` words: as many as cannot hide an overlap."""
-        return max((n for n in range(self.substitutions + 1) if self.finds_all(length, n)), default=0)
+        return max(
+            (n for n in range(self.substitutions + 1) if self.finds_all(length, n)), default=0
+        )
 
 
 def _seeds(texts: DataFrame, keys: list[str], design: SpacedSeeds) -> DataFrame:
@@ -141,10 +143,10 @@ def find_contamination(
     Words are runs of letters and digits, in lower case. An overlap is ``start, end, item_id``: a
     maximal run of the document's words, counted from 0, that matching windows cover.
 
-    An item shorter than a window must match as a whole, with ``design.tolerance`` substitutions. One
-    shorter than every mask (eight words) is no evidence and matches nothing; nor do null and empty
-    texts, or an empty benchmark. Each row is judged by its own whole text, so null and repeated ids
-    make no difference, and repeated items count once.
+    An item shorter than a window must match as a whole, with ``design.tolerance`` substitutions.
+    One shorter than every mask (eight words) is no evidence and matches nothing; nor do null and
+    empty texts, or an empty benchmark. Each row is judged by its own whole text, so null and
+    repeated ids make no difference, and repeated items count once.
     """
     found = attach(docs, _overlaps(docs, benchmark, design))
     overlaps = F.col("overlaps")

@@ -56,7 +56,7 @@ class Folding:
     table: np.ndarray
 
     def fold_all(self, texts: list[str]) -> str:
-        """All texts in one string, each after ``BETWEEN_TEXTS``, with one space around each word."""
+        """Like ``fold``, as one string in which each text follows ``BETWEEN_TEXTS``."""
         raw = code_points("".join(f"  {text} " for text in texts))
         codes = np.where(raw < _TABLE_SIZE, self.table.take(raw, mode="clip"), raw)
         sizes = np.array([len(text) + 3 for text in texts], np.int64)

@@ -1,7 +1,7 @@
 """The recursions of a hidden Markov model, run over many sequences at once within a task.
 
-Sequences come as one array of symbols and an array of lengths. They are rearranged by time step, the
-longest first, so that a step is one matrix product over all sequences that have not ended.
+Sequences come as one array of symbols and an array of lengths. They are rearranged by time step,
+the longest first, so that a step is one matrix product over all sequences that have not ended.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _PRIOR_TOKENS_PER_SYMBOL = 0.1
 
 
 def _by_time(starts: np.ndarray, lengths: np.ndarray, limit: int) -> Iterator[tuple]:
-    """For groups of sequences: the position and the sequence of each token, and each step's slice."""
+    """For groups of sequences: each token's position and sequence, and each step's slice."""
     by_length = np.argsort(-lengths, kind="stable")
     for run in bounded_runs(lengths[by_length], limit):
         group = by_length[run]

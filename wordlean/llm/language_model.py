@@ -1,13 +1,13 @@
 """A hidden Markov language model, trained by Baum-Welch over the whole corpus.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text.
-The vocabulary is a table of all training tokens and is never capped. Each of the most frequent ones
-is a symbol of its own. The others share a symbol by their last two bytes, and divide its probability
-in proportion to their counts. So the states' parameters have a fixed size, while every word keeps a
-probability of its own.
-
-Each pass of Baum-Welch sums expected counts within partitions and then across them. Texts are scored
-by the scaled forward recursion, which gives their exact likelihood.
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
+text. The vocabulary is a table of all training tokens and is never capped. Each of the most
+frequent ones is a symbol of its own. The others share a symbol by their last two bytes, and divide
+its probability in proportion to their counts. So the states' parameters have a fixed size, while
+every word keeps a probability of its own.
+
+Each pass of Baum-Welch sums expected counts within partitions and then across them. Texts are
+scored by the scaled forward recursion, which gives their exact likelihood.
 """
 
 from __future__ import annotations
@@ -41,15 +41,17 @@ END = ""
 
 _SHARED_SYMBOLS = 509
 _LONGEST_COMMON_WORD = 48
-_ENCODED = "symbols binary, rare array<string>, n_tokens bigint, log_counts double, log_masses double"
+_ENCODED = (
+    "symbols binary, rare array<string>, n_tokens bigint, log_counts double, log_masses double"
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Token counts: all of them in the table ``counts``, and the most frequent also in ``common``.
 
-    A word weighs its count plus one. ``masses`` adds that up by symbol, with one more in each shared
-    symbol for an unknown word.
+    A word weighs its count plus one. ``masses`` adds that up by symbol, with one more in each
+    shared symbol for an unknown word.
     """
 
     counts: DataFrame
@@ -71,7 +73,9 @@ class LanguageModel:
 def shared_symbols(words: pa.Array) -> np.ndarray:
     """The symbol that each word has unless it is one of the most frequent."""
     sizes, data = byte_lengths(words), np.append(joined_bytes(words), np.zeros(2, np.uint8))
-    last, before = (data[np.cumsum(sizes) - back].astype(np.int32) * (sizes >= back) for back in (1, 2))
+    last, before = (
+        data[np.cumsum(sizes) - back].astype(np.int32) * (sizes >= back) for back in (1, 2)
+    )
     return (before * 31 + last) % _SHARED_SYMBOLS
 
 
@@ -84,7 +88,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": words, "symbol": shared_symbols(words), "n": counts})
 
 
-def count_vocabulary(docs: DataFrame, own_symbols: int = 8000, common_words: int = 200_000) -> Vocabulary:
+def count_vocabulary(
+    docs: DataFrame, own_symbols: int = 8000, common_words: int = 200_000
+) -> Vocabulary:
     """Count the tokens of all texts.
 
     Tasks get a copy of the ``common_words`` most frequent short tokens, so that only rarer ones are
@@ -124,11 +130,15 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         words = Words.of(pc.ascii_lower(texts))
         rank = pc.index_in(words.vocabulary, common["word"]).fill_null(-1).to_numpy()
         symbols = np.where(rank < 0, shared_symbols(words.vocabulary), symbol_of[rank])[words.ids]
-        log_counts, is_rare = np.where(rank < 0, 0, log_count_of[rank])[words.ids], rank[words.ids] < 0
+        log_counts, is_rare = np.where(
+            rank < 0, 0, log_count_of[rank]
+        )[words.ids], rank[words.ids] < 0
         ended = np.insert(symbols.astype("<u2"), np.cumsum(words.counts), symbol_of[0])
         return struct_of(
             symbols=blobs_of(ended, 2 * (words.counts + 1)),
-            rare=lists_of(words.vocabulary.take(words.ids[is_rare]), words.total(is_rare).astype(int)),
+            rare=lists_of(
+                words.vocabulary.take(words.ids[is_rare]), words.total(is_rare).astype(int)
+            ),
             n_tokens=words.counts + 1,
             log_counts=words.total(log_counts) + log_count_of[0],
             log_masses=words.total(log_masses[symbols]) + log_masses[symbol_of[0]],
@@ -185,9 +195,9 @@ def fit_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row of ``doc_id, n_tokens, n_known, base_score, score`` per input row, whatever its id.
 
-    ``score`` is the model's log10-probability of the whole text. ``base_score`` is that of a unigram
-    model with add-one smoothing, and ``n_known`` counts the tokens seen in training. A null or empty
-    text is scored as an end token alone. Other columns are dropped.
+    ``score`` is the model's log10-probability of the whole text. ``base_score`` is that of a
+    unigram model with add-one smoothing, and ``n_known`` counts the tokens seen in training. A null
+    or empty text is scored as an end token alone. Other columns are dropped.
     """
     vocabulary, states = model.vocabulary, model.states
 

@@ -23,7 +23,7 @@ _BETWEEN_WORDS = (1 << _CODE_BITS) - 1
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """Arc ``i`` is a parent and a character. It leads to state ``i + 1``, which spells ``pieces[i]``."""
+    """Arc ``i``, a state and a character, leads to state ``i + 1``, which is ``pieces[i]``."""
 
     arcs: pd.Index
     pieces: np.ndarray
@@ -91,7 +91,8 @@ class Lattice:
         longest_first = self.first_nodes[np.argsort(-lengths, kind="stable")]
         n_unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         for step, n_words in enumerate(n_unfinished.tolist(), start=1):
-            nodes, width, rows = longest_first[:n_words] + step, min(step, longest), np.arange(n_words)
+            nodes, rows = longest_first[:n_words] + step, np.arange(n_words)
+            width = min(step, longest)
             totals = self._before[nodes, -width:] + self.trie.scores[self._edges[nodes, -width:]]
             choice = totals.argmax(axis=1)
             self.best[nodes] = top = totals[rows, choice]
@@ -114,7 +115,7 @@ class Lattice:
         return np.flatnonzero(on_path)
 
     def _edges_into(self, node: int) -> list[tuple[int, float]]:
-        """Each edge's length, and what the best path through it loses against the best to the node."""
+        """Each edge's length, and what a path loses by reaching the node through it."""
         if node not in self._incoming:
             losses = self.best[node] - (self._before[node] + self.trie.scores[self._edges[node]])
             by_length = enumerate(reversed(losses.tolist()), start=1)
@@ -124,10 +125,10 @@ class Lattice:
     def search(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[tuple[int, int]]]]]:
         """All paths through these words in a row, best first: the loss, and each word's edges.
 
-        Hypotheses grow from the end backwards. The forward score of the node that one has reached is
-        exactly the best that its missing start can add, so finished paths leave the agenda in order
-        and no step is wasted. Priorities are kept as losses against the best path, which are exactly
-        zero along it; of equal ones, the hypothesis nearest the start goes first.
+        Hypotheses grow from the end backwards. The forward score of the node that one has reached
+        is exactly the best that its missing start can add, so finished paths leave the agenda in
+        order and no step is wasted. Priorities are kept as losses against the best path, which are
+        exactly zero along it; of equal ones, the hypothesis nearest the start goes first.
         """
         firsts, lasts = self.first_nodes[words].tolist(), self.last_nodes[words].tolist()
         serials = count()

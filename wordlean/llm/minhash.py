@@ -92,7 +92,9 @@ class ChosenPaths:
         shingles, owners = words.window_hashes(self.shingle_words)[starts], words.owners[starts]
         is_new = ~pd.Index(shingles + owners.astype(np.uint64)).duplicated()
         shingles, sizes = shingles[is_new], np.bincount(owners[is_new], minlength=len(texts))
-        digests, signatures = np.zeros((len(texts), 2), "<u8"), np.zeros((len(texts), N_HASHES), "<u2")
+        digests, signatures = np.zeros((len(texts), 2), "<u8"), np.zeros(
+            (len(texts), N_HASHES), "<u2"
+        )
         filled = np.flatnonzero(sizes)
         for half, terms in enumerate([shingles, mix(shingles)]):
             digests[filled, half] = np.add.reduceat(terms, offsets_of(sizes)[filled])
@@ -108,8 +110,9 @@ class ChosenPaths:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Move members from their nodes one round of levels down, into all children that they join.
 
-        A node picks 100 / ``percent`` signature entries on average, and has a child for each value of
-        each. So a pair at the threshold that shares a node shares one of its children on average.
+        A node picks 100 / ``percent`` signature entries on average, and has a child for each value
+        of each. So a pair at the threshold that shares a node shares one of its children on
+        average.
         """
         for _ in range(LEVELS_PER_ROUND):
             draws = mix(nodes + 1)

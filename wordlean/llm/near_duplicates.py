@@ -1,9 +1,10 @@
 """Near-duplicate detection by a chosen-path set similarity join.
 
-The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018).
-Documents go down random trees, branching at each node by a few of their MinHash tokens, so that
-similar ones tend to stay together. Small nodes are compared exhaustively, and there are as many
-independent trees as the target recall needs. Every link is confirmed on the full sets of shingles.
+The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
+(2018). Documents go down random trees, branching at each node by a few of their MinHash tokens, so
+that similar ones tend to stay together. Small nodes are compared exhaustively, and there are as
+many independent trees as the target recall needs. Every link is confirmed on the full sets of
+shingles.
 
 Only components are wanted, which keeps groups of copies from costing their square:
 
@@ -24,7 +25,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.llm.batches import joined_bytes, map_texts, run_starts, whole_groups
@@ -63,7 +64,7 @@ def _map_groups(
 
 
 def _descend(members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """From ``tag, signature, nodes``: a row of ``node, tag`` for each node one round further down."""
+    """From ``tag, signature, nodes``: a row of ``node, tag`` for each node a round lower."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +114,9 @@ def _accompanied(sets: DataFrame, n_trees: int, paths: ChosenPaths) -> DataFrame
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Each set's ``pivot``: the one that is most often the most central set of its nodes."""
     placed = members.select(F.explode("nodes").alias("node"), "tag", "n_shingles", "centrality")
-    centres = placed.groupBy("node").agg(F.max(F.struct("centrality", "tag"))["tag"].alias("centre"))
+    centres = placed.groupBy("node").agg(
+        F.max(F.struct("centrality", "tag"))["tag"].alias("centre")
+    )
     return store(
         placed.join(join_side(store(centres)), "node")
         .groupBy("tag", "n_shingles")
@@ -134,7 +137,7 @@ def _with_components(followers: DataFrame, links: DataFrame, paths: ChosenPaths)
 
 
 def _in_mixed_nodes(placed: DataFrame) -> DataFrame:
-    """The ``node, tag, component`` rows of nodes with several components, and those nodes' sizes."""
+    """The ``node, tag, component`` rows of nodes with several components, with their sizes."""
     largest = F.max(F.struct("count", "component"))
     census = (
         placed.groupBy("node", "component")
@@ -152,7 +155,7 @@ def _in_mixed_nodes(placed: DataFrame) -> DataFrame:
 
 
 def _leaves(members: DataFrame, n_rounds: int, paths: ChosenPaths) -> DataFrame:
-    """Branch until each mixed node is small or at full depth, and return the rows of those nodes."""
+    """Branch until each mixed node is small or at full depth, and return those nodes' rows."""
     is_small, leaves = F.col("n_outside") <= paths.leaf_size, []
     frontier = _in_mixed_nodes(members.select(F.explode("nodes").alias("node"), "tag", "component"))
     for _ in range(1, n_rounds):
@@ -192,9 +195,16 @@ def _suspects(leaves: DataFrame, members: DataFrame, paths: ChosenPaths) -> Data
     block = F.when(is_inside, n_outer + F.pmod("tag", n_inner)).otherwise(F.pmod("tag", n_outer))
     n_met = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
     tiles = (
-        leaves.select("node", "tag", block.alias("own"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"))
+        leaves.select(
+            "node",
+            "tag",
+            block.alias("own"),
+            F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"),
+        )
         .where(own != other)
-        .select(F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("group"), "tag")
+        .select(
+            F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("group"), "tag"
+        )
         .join(join_side(members.select("tag", "component", "cell", "signature")), "tag")
     )
     return _map_groups(tiles, close_sets, ["group", "tag"])
@@ -218,8 +228,9 @@ def _links_between_sets(texts: DataFrame, sets: DataFrame, paths: ChosenPaths) -
 def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """One row of ``doc_id, n_shingles, component_id, kept`` per input row.
 
-    Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than
-    a shingle is one shingle. A component is named after its smallest id, and that document is kept.
+    Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words
+    than a shingle is one shingle. A component is named after its smallest id, and that document is
+    kept.
 
     A null or wordless text has no shingles and is linked with nothing. So is a row with a null id,
     which has a null component and is kept. Rows with the same id are versions of one document: each
@@ -250,6 +261,8 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """The rows, unchanged, that ``find_near_duplicates`` keeps; one of those equal in id and text."""
+    """The rows, unchanged, that ``find_near_duplicates`` keeps; repeated ones only once."""
     dropped = store(find_near_duplicates(docs, paths).where("NOT kept").select("doc_id"))
-    return without_repeats(docs.join(join_side(dropped), docs.doc_id == dropped.doc_id, "left_anti"))
+    return without_repeats(
+        docs.join(join_side(dropped), docs.doc_id == dropped.doc_id, "left_anti")
+    )

@@ -4,8 +4,8 @@ The ``sentencepiece`` package only reads the model file and normalises text. Seg
 the piece lattice: a forward Viterbi pass, whose scores are the exact heuristic of a backward A*
 search for the N best paths through the whole text.
 
-No piece reaches across the start of a word, which allows two exact savings. A word's forward pass is
-done once per slice of texts. And the N best paths can differ from the best only within the N - 1
+No piece reaches across the start of a word, which allows two exact savings. A word's forward pass
+is done once per slice of texts. And the N best paths can differ from the best only within the N - 1
 words whose second-best path loses least, so the search steps over all others.
 """
 
@@ -74,7 +74,9 @@ class PieceModel:
         """
         processor = SentencePieceProcessor(model_proto=content)
         ids = range(processor.get_piece_size())
-        special = (processor.is_unknown, processor.is_control, processor.is_byte, processor.is_unused)
+        special = (
+            processor.is_unknown, processor.is_control, processor.is_byte, processor.is_unused
+        )
         plain = [i for i in ids if not any(test(i) for test in special)]
         spellings = {i: processor.id_to_piece(i).replace(_SPACE_MARK, " ") for i in plain}
         scores = np.array([processor.get_score(i) for i in ids])
@@ -103,7 +105,7 @@ class PieceModel:
         return self.processor.normalize(text).replace(_SPACE_MARK, " ")
 
     def fallback(self, code: int) -> list[int]:
-        """The ids for a character that is no piece: its bytes, if the model has pieces for those."""
+        """The ids for a character that is no piece: its bytes, if the model has those."""
         if not self.byte_ids:
             return [self.trie.unknown]
         return [self.byte_ids[value] for value in chr(code).encode()]
@@ -113,7 +115,9 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
     """Read a model file from any file system; by default from the folder in ``TOKENIZER_DIR``."""
     if path is None:
         if FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"name a model file, or set {FOLDER_VARIABLE} to a folder of tokenizers")
+            raise ValueError(
+                f"name a model file, or set {FOLDER_VARIABLE} to a folder of tokenizers"
+            )
         path = "file://" + os.path.abspath(os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL))
     return PieceModel.from_bytes(read_bytes(spark, path))
 
@@ -196,12 +200,12 @@ def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> pa.Array:
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
-    """Add the ``n_best`` segmentations of each whole text: ``ids, score, alternatives, round_trip``.
+    """Add each whole text's ``n_best`` segmentations: ``ids, score, alternatives, round_trip``.
 
     ``ids`` and ``score`` are those of the best one. ``alternatives`` holds the next ones, as far as
     there are any, each as its ``score`` and its ``edits`` to ``ids``; ``nth_best`` spells one out.
-    ``round_trip`` tells whether decoding ``ids`` gives the text back. Of paths with equal scores, the
-    best is the one whose later pieces are longer.
+    ``round_trip`` tells whether decoding ``ids`` gives the text back. Of paths with equal scores,
+    the best is the one whose later pieces are longer.
 
     Each row is encoded alone, whatever its id. A null text is taken as empty: no ids and a score of
     zero. Strings such as ``</s>`` are ordinary text and never become control ids.

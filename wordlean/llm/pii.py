@@ -74,7 +74,9 @@ def _describe_candidates(kinds: Sequence[Kind], describe: Describe) -> Column:
         return F.flatten(F.filter(F.array(*arrays), lambda array: array.isNotNull()))
 
     by_trigger = groupby(kinds, key=lambda kind: kind.trigger)
-    return joined([F.when(text.rlike(key), joined([*map(of_kind, own)])) for key, own in by_trigger])
+    return joined(
+        [F.when(text.rlike(key), joined([*map(of_kind, own)])) for key, own in by_trigger]
+    )
 
 
 def fit_pii_model(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> PiiModel:

@@ -1,7 +1,7 @@
 """The kinds of personal data: how candidates are proposed, and how the labelers vote on them.
 
-The patterns use possessive loops and start only at the start of a run, so that they take linear time
-and constant stack on texts such as a million digits.
+The patterns use possessive loops and start only at the start of a run, so that they take linear
+time and constant stack on texts such as a million digits.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ class Kind:
     """One kind of personal data.
 
     ``pattern`` proposes candidates, in texts that hold the cheaper pattern ``trigger``. A labeler
-    maps a candidate to true, false, or null to abstain; ``context`` gets the text before it instead.
-    If the kind is ``certain``, a yes of its ``regex`` labeler stands whatever the classifier says.
+    maps a candidate to true, false, or null to abstain; ``context`` gets the text before it
+    instead. If the kind is ``certain``, a yes of its ``regex`` labeler stands whatever the
+    classifier says.
     """
 
     name: str
@@ -58,7 +59,7 @@ class Kind:
 
 
 def matching(yes: str = "(?!)", no: str = "(?!)") -> Labeler:
-    """A labeler that votes against what holds ``no``, else for what holds ``yes``, else abstains."""
+    """A labeler that votes against what holds ``no``, or else for what holds ``yes``."""
     return lambda value: F.when(value.rlike(no), False).when(value.rlike(yes), True)
 
 
@@ -133,7 +134,9 @@ KINDS = (
     Kind(
         "local_phone",
         trigger="[0-9]",
-        pattern=r"[(0-9](?<![\w+(].|[0-9][ .-].)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![ .-]?\d)",
+        pattern=(
+            r"[(0-9](?<![\w+(].|[0-9][ .-].)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![ .-]?\d)"
+        ),
         regex=matching(yes=r"^(?:\([2-9]\d\d\) |[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4}\z"),
         gazetteer=matching(no=rf"^\(?(?:{_FREE_CALL_CODES})\b"),
         context=_PHONE_CUES,

@@ -110,8 +110,9 @@ def fit_quality_rules(
 ) -> list[Rule]:
     """Learn rules that reject the measured documents whose ``quality`` label is 0.
 
-    They are fitted on a sample of up to ``max_examples`` labelled rows. Null and contradicting labels
-    are ignored, and repeated rows count once. Without examples of both classes there are no rules.
+    They are fitted on a sample of up to ``max_examples`` labelled rows. Null and contradicting
+    labels are ignored, and repeated rows count once. Without examples of both classes there are no
+    rules.
     """
     labelled = with_labels(measured.select("doc_id", *STATISTICS).distinct(), labels, "quality")
     sample = bounded_sample(store(labelled), max_examples, "doc_id")
@@ -124,8 +125,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add ``base_failed``, the first learned ``rule`` that rejects the row, and ``kept``.
 
-    A document fails the base test if it has too few words, as null and empty texts have, or too many
-    in repeated windows. It is kept if it passes that test and no rule rejects it.
+    A document fails the base test if it has too few words, as null and empty texts have, or too
+    many in repeated windows. It is kept if it passes that test and no rule rejects it.
     """
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

@@ -39,7 +39,9 @@ SITE_RULES = (
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and where."""
-    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")
+    )
     n_items = F.size(F.array_distinct("overlaps.item_id")).cast("bigint").alias("n_items")
     return find_contamination(docs, benchmark).select("doc_id", "contaminated", n_items, "overlaps")
 
@@ -116,9 +118,8 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(*LIKELIHOOD_TEST_FOLD)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    scores = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *scores)
 
 
 def lexicon_from_labels(docs: DataFrame, sf_dir: str) -> Lexicon:

@@ -8,9 +8,10 @@ text is first dealt out by content:
 2. Each run of windows gets an anchor, which equal windows share. A run whose anchor occurs once in
    the corpus can equal nothing, so its bytes are never shuffled.
 3. The other runs go to buckets by anchor. A bucket is cut into shards in corpus order. Each shard
-   gets a suffix array and its common prefixes, and is merged into the earlier shards by binary search.
-4. An anchor that is too frequent for one bucket is split over several. The windows that come first in
-   their part are then compared across the parts.
+   gets a suffix array and its common prefixes, and is merged into the earlier shards by binary
+   search.
+4. An anchor that is too frequent for one bucket is split over several. The windows that come first
+   in their part are then compared across the parts.
 
 Hashes only route the windows. They are compared byte by byte.
 """
@@ -106,7 +107,9 @@ def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
             rows = pc.list_parent_indices(batch["regions"]).to_numpy()
             firsts, stops = (field.to_numpy() for field in batch["regions"].flatten().flatten())
             sizes = stops - firsts + length - 1
-            data = np.concatenate([whole[at : at + n] for at, n in zip(offsets[rows] + firsts, sizes)])
+            data = np.concatenate(
+                [whole[at : at + n] for at, n in zip(offsets[rows] + firsts, sizes)]
+            )
             for runs in anchored_runs(data, sizes, length, _SHARD_BYTES):
                 widths, owners = runs.counts + length - 1, rows[runs.owners]
                 content = data[ranges(offsets_of(sizes)[runs.owners] + runs.starts, widths)]
@@ -122,7 +125,9 @@ def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     span = F.struct("start", (F.col("start") + F.col("count")).alias("end"))
     spans = shared.groupBy("tag").agg(F.collect_list(span).alias("spans"))
     regions = store(spans.select("tag", merged_spans(F.col("spans")).alias("regions")))
-    return texts.select("*", _tag()).join(join_side(regions), "tag").mapInArrow(cut_segments, _SEGMENTS)
+    return texts.select("*", _tag()).join(join_side(regions), "tag").mapInArrow(
+        cut_segments, _SEGMENTS
+    )
 
 
 def _in_buckets(segments: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -148,13 +153,16 @@ def _match_bucket(bucket: pa.Table, length: int) -> pa.Table:
     """The repeated spans of a bucket, and the first windows of split anchors as ``undecided``."""
     bucket = bucket.sort_by([(name, "ascending") for name in [*IDENTITY, "start"]])
     content = bucket["content"].combine_chunks().cast(pa.binary())
-    # A serial number after each segment ends all matches there, which bounds the refinement's passes.
+    # A serial number after each segment ends all matches there, which bounds the refinement's
+    # passes.
     serials = blobs_of(np.arange(len(bucket), dtype="<u4"), np.full(len(bucket), 4))
     text = joined_bytes(pc.binary_join_element_wise(content, serials, b""))
     sizes = byte_lengths(content) + 4
     offsets, is_window = offsets_of(sizes), np.zeros(len(text), bool)
     is_window[ranges(offsets[:-1], byte_lengths(content) - length + 1)] = True
-    shards = [slice(offsets[run.start], offsets[run.stop]) for run in bounded_runs(sizes, _SHARD_BYTES)]
+    shards = [
+        slice(offsets[run.start], offsets[run.stop]) for run in bounded_runs(sizes, _SHARD_BYTES)
+    ]
     firsts = first_occurrences(text, is_window, length, shards)
 
     def placed(starts: np.ndarray, ends: np.ndarray, undecided: pa.Array) -> pa.Table:
@@ -177,7 +185,9 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     texts = without_repeats(docs.select("doc_id", "text")).select(*identity(), "text")
     texts = texts.where(F.octet_length("text") >= length)
     copies = _later_copies(texts)
-    shared = _shared_runs(texts.join(join_side(copies.select(IDENTITY)), IDENTITY, "left_anti"), length)
+    shared = _shared_runs(
+        texts.join(join_side(copies.select(IDENTITY)), IDENTITY, "left_anti"), length
+    )
 
     def match(bucket: pa.Table) -> pa.Table:
         return _match_bucket(bucket, length)
@@ -201,17 +211,19 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 def _without(content: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(content))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+    pieces = F.zip_with(
+        starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string")
+    )
     return F.array_join(pieces, "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Add ``repeats``, ``kept_bytes`` and ``kept_text``: each text without what came before.
 
-    A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts earlier:
-    in a document with a smaller id, or earlier in the same one. Strings never cross documents, may
-    overlap, and are judged on the input. ``repeats`` lists the maximal removed runs as ``start, end``.
-    A cut can fall within a character, whose remains are U+FFFD in ``kept_text``.
+    A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts
+    earlier: in a document with a smaller id, or earlier in the same one. Strings never cross
+    documents, may overlap, and are judged on the input. ``repeats`` lists the maximal removed runs
+    as ``start, end``. A cut can fall within a character, whose remains are U+FFFD in ``kept_text``.
 
     A null text is taken as empty. Null ids come after all others, and different texts under one id
     are ordered by their hash. Rows equal in id and text are one document, and each gets its result.

@@ -49,8 +49,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """How many bytes each suffix in ``order`` shares with the one before it, by Kasai's algorithm.
 
-    In text order, a suffix shares at least one byte less than the last one did, so comparing resumes
-    there. The text is cut into short lanes that all take their steps together.
+    In text order, a suffix shares at least one byte less than the last one did, so comparing
+    resumes there. The text is cut into short lanes that all take their steps together.
     """
     size, padded = len(text), np.append(text, np.zeros(2 * _STRIDE, np.uint8))
     eights, strides = at_every_byte(padded, "<u8"), at_every_byte(padded, f"V{_STRIDE}")

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
-A text is folded, so that ``1d10t`` and a Cyrillic look-alike are both ``idiot``. One scan then finds
-all terms and all exception phrases; a term within an exception does not count. The weights of the
-others are added up and divided by the text's length, and a logistic function makes that a score.
+A text is folded, so that ``1d10t`` and a Cyrillic look-alike are both ``idiot``. One scan then
+finds all terms and all exception phrases; a term within an exception does not count. The weights of
+the others are added up and divided by the text's length, and a logistic function makes that a
+score.
 
 Scoring shuffles nothing. A lexicon can be written by hand, or extended and weighted from labels.
 """
@@ -47,7 +48,7 @@ _MAX_FIT_STEPS = 2000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted terms and exception phrases. A term is a word, a phrase, or a stem that ends in ``*``.
+    """Weighted terms and exception phrases. A term is a word, a phrase, or a stem and ``*``.
 
     The log-odds of a text of n words are ``bias`` plus its hits' weights times 100 / (100 + n).
     """
@@ -73,7 +74,7 @@ def _length_factor(n_words: np.ndarray) -> np.ndarray:
 
 
 class _Matcher:
-    """The automaton of a lexicon. Terms are numbered in its order, and the exceptions after them."""
+    """The automaton of a lexicon. Its terms are numbered first, and then its exceptions."""
 
     def __init__(self, lexicon: Lexicon, folding: Folding) -> None:
         entries = [*lexicon.weights, *lexicon.exceptions]
@@ -127,7 +128,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFram
     return with_fields(docs, _scores(lexicon))
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose score under ``score_toxicity`` is below ``threshold``."""
     return docs.where(_scores(lexicon)["toxicity"] < threshold)
 
@@ -217,7 +220,9 @@ def fit_lexicon(
     fitted on a sample of up to ``max_examples`` of them. Null and contradicting labels are ignored,
     and without examples of both classes the seed is returned as it is.
     """
-    examples = store(with_labels(docs.select("doc_id", or_empty("text").alias("text")), labels, "toxic"))
+    examples = store(
+        with_labels(docs.select("doc_id", or_empty("text").alias("text")), labels, "toxic")
+    )
     if examples.select("label").distinct().count() < 2:
         return seed
     new_terms = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)

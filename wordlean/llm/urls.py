@@ -1,8 +1,8 @@
 """URL filtering by a few host and path rules and a blocklist of any size.
 
 The listed URLs are put in canonical form and summed up in a blocked Bloom filter. Pages that the
-filter rules out, which is nearly all, are never shuffled. The possible hits go to an exact hash join
-with the list, which removes the false positives.
+filter rules out, which is nearly all, are never shuffled. The possible hits go to an exact hash
+join with the list, which removes the false positives.
 """
 
 from __future__ import annotations
@@ -119,14 +119,17 @@ def judge_urls(
 
     The longest rule that fits decides; of two equally long ones, a block. Where none fits, ``rule``
     is null and the page is blocked only if it is listed. A null URL, or one without ``://``, has an
-    empty host and path and is allowed. Repeated pages are each returned; repeated, null and malformed
-    entries of the list change nothing, and an empty list blocks nothing. URLs may have any length.
+    empty host and path and is allowed. Repeated pages are each returned; repeated, null and
+    malformed entries of the list change nothing, and an empty list blocks nothing. URLs may have
+    any length.
     """
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in ordered]
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     decision = {
-        "rule": first_true([(fits, rule.name) for fits, rule in fitting], F.lit(None).cast("string")),
+        "rule": first_true(
+            [(fits, rule.name) for fits, rule in fitting], F.lit(None).cast("string")
+        ),
         "verdict": first_true([(fits, rule.verdict) for fits, rule in fitting], by_list),
     }
     return (

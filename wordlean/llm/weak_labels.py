@@ -1,7 +1,8 @@
 """Learning from labelers that vote, without any true label.
 
-The input is a table of counts: how many candidates show each pattern of votes and shape flags. Spark
-gathers it from the whole corpus, and its size depends only on the number of labelers and flags.
+The input is a table of counts: how many candidates show each pattern of votes and shape flags.
+Spark gathers it from the whole corpus, and its size depends only on the number of labelers and
+flags.
 """
 
 from __future__ import annotations
@@ -93,7 +94,9 @@ def _fit_logistic(
     return weights
 
 
-def train_span_classifier(votes: np.ndarray, flags: np.ndarray, counts: np.ndarray) -> SpanClassifier:
+def train_span_classifier(
+    votes: np.ndarray, flags: np.ndarray, counts: np.ndarray
+) -> SpanClassifier:
     """Estimate the labelers' reliabilities, and train a classifier on the soft labels they give.
 
     Each candidate that got a vote is also shown with its votes hidden. That teaches the classifier
@@ -104,7 +107,9 @@ def train_span_classifier(votes: np.ndarray, flags: np.ndarray, counts: np.ndarr
     strength, n_labelers = _logit(model.accuracies), votes.shape[1]
     centre = np.concatenate([[_logit(model.prior)], strength, -strength, np.zeros(flags.shape[1])])
     shown = np.vstack([votes, np.zeros_like(votes)])
-    features = np.hstack([np.ones((len(shown), 1)), shown > 0, shown < 0, np.vstack([flags, flags])])
+    features = np.hstack(
+        [np.ones((len(shown), 1)), shown > 0, shown < 0, np.vstack([flags, flags])]
+    )
     voted = counts * votes.any(axis=1)
     targets = np.tile(model.posterior(votes), 2)
     weights = _fit_logistic(features, targets, np.append(voted, _BLIND_WEIGHT * voted), centre)
