@@ -2,8 +2,9 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` is a folder that holds ``documents``, ``labels`` and ``benchmark``. Each stage works on all
-that the one before it kept, and its result is stored, so a lost executor never repeats a whole stage.
+``TABLES`` is a folder that holds ``documents``, ``labels`` and ``benchmark``. Each stage works on
+all that the one before it kept, and its result is stored, so a lost executor never repeats a whole
+stage.
 
 In every stage, null values and extra columns pass through, null and empty texts are kept, texts of
 any length are read whole, and an empty table gives an empty table.
@@ -28,7 +29,7 @@ from wordlean.sources.paths import exists
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a lexicon learned from the labels finds toxic. Repeated rows fare alike."""
+    """Drop the rows that a lexicon learned from labels finds toxic. Repeated rows fare alike."""
     return drop_toxic(docs, lexicon_from_labels(docs, sf_dir))
 
 
@@ -63,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet in the shared folder and reread."""
+    """Apply the stages to ``documents``, each written to the shared folder and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
