@@ -40,7 +40,7 @@ def test_lookup_join_equals_a_plain_join(skewed, configure, how, limit):
     assert_rows(join_lookup(rows, table, ["word"], how), rows.join(table, "word", how).collect())
 
 
-def test_only_hot_keys_of_a_large_table_are_broadcast(skewed, configure):
+def test_only_hot_keys_of_a_large_table_are_salted(skewed, configure):
     rows, table = skewed
     configure(BROADCAST_LIMIT_SETTING, LIMIT)
     lookup = LookupTable.of(table)
@@ -55,6 +55,7 @@ def test_only_hot_keys_of_a_large_table_are_broadcast(skewed, configure):
 def test_rows_of_a_hot_key_stay_spread_out(skewed, configure):
     rows, table = skewed
     configure(BROADCAST_LIMIT_SETTING, LIMIT)
+    configure("spark.sql.shuffle.partitions", "16")
     joined = join_lookup(rows.repartition(8, "id"), table, ["word"], "left")
     sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert max(sizes.values()) < 400

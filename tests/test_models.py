@@ -24,7 +24,8 @@ from tests.support import (
 from wordlean.analytics.similarity import topic_similarity
 from wordlean.functions.labels import ALL_LABELS, POLAR_LABELS
 from wordlean.jobs.tweets import classify, train_classifier
-from wordlean.models import clusters, embeddings, logistic, naive_bayes, themes
+from wordlean.models import clusters, embeddings, logistic, naive_bayes, neighbours, themes
+from wordlean.models.convergence import NotConverged
 from wordlean.plans import models
 from wordlean.sources.tables import REQUESTS, read_tweets
 
@@ -177,11 +178,20 @@ def test_logistic_weights_reach_it_on_separable_tweets(spark, tmp_path, n_negati
     assert LogisticProblem(folder).excess(models.logistic_word_weights(spark, folder)) < 0.005
 
 
-def test_a_flood_of_one_text_does_not_slow_the_logistic_fit(spark, sample_folder, caplog):
+def test_a_flood_of_one_text_does_not_slow_the_logistic_fit(spark, sample_folder):
     flood = [Tweet(index, "Negative", "the game is bad, never again") for index in range(4000)]
     tweets = read_tweets(spark, sample_folder).union(frame(spark, flood))
-    logistic.logistic_word_weights(tweets, max_passes=12)
-    assert "not converged" not in caplog.text
+    assert not logistic.logistic_word_weights(tweets, max_passes=12).isEmpty()
+
+
+def test_no_model_returns_an_unconverged_result(spark, sample_folder, planted):
+    tweets = read_tweets(spark, sample_folder)
+    with pytest.raises(NotConverged):
+        logistic.logistic_word_weights(tweets, max_passes=1)
+    with pytest.raises(NotConverged):
+        clusters.complaint_clusters(tweets, max_iterations=1)
+    with pytest.raises(NotConverged):
+        themes.sentiment_themes(planted, k=2, max_iterations=1)
 
 
 def test_logistic_weights_of_a_single_label_are_finite(spark):
@@ -230,6 +240,22 @@ def test_a_flood_of_near_copies_does_not_fill_one_cluster(spark):
     check_clusters(clusters.complaint_clusters(frame(spark, tweets)).collect(), tweets)
 
 
+def test_clusters_are_settled_over_a_vocabulary_of_any_size(spark):
+    n_tweets, letters = 150_000, str.maketrans("0123456789", "bcdfghjkpq")
+    words = np.random.default_rng(0).integers(52_000, size=(n_tweets, 6)) * 6 + np.arange(6)
+    texts = [" ".join(f"z{word}" for word in row).translate(letters) for row in words.tolist()]
+    tweets = pa.table(
+        {"tweet_id": range(n_tweets), "sentiment": ["Negative"] * n_tweets, "text": texts}
+    )
+    found = clusters.complaint_clusters(spark.createDataFrame(tweets)).toArrow().sort_by("tweet_id")
+    members, centres = found["cluster_id"].to_numpy(), np.zeros((words.max() + 1, 20))
+    np.add.at(centres, (words, members[:, None]), 6**-0.5 / np.bincount(members)[members, None])
+    distances = 1 - 2 * 6**-0.5 * centres[words].sum(axis=1) + np.square(centres).sum(axis=0)
+    own = distances[np.arange(n_tweets), members]
+    assert len(np.unique(words)) > 290_000 and np.allclose(own, found["distance"])
+    assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.95
+
+
 def test_themes_recover_planted_families(planted):
     rows = themes.sentiment_themes(planted, k=3, n_words=8).collect()
     by_family = {
@@ -265,7 +291,7 @@ def test_the_neighbour_search_is_exact_for_any_block_size(spark, block):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     names = [f"w{index:02d}" for index in range(60)]
     vectors = spark.createDataFrame(pa.table({"word": names, "vector": matrix.tolist()}))
-    found = embeddings.nearest_words(vectors.where("word < 'w20'"), vectors, 4, block)
+    found = neighbours.nearest_words(vectors.where("word < 'w20'"), vectors, 4, block)
     expected = []
     for word, cosines in zip(names[:20], (matrix @ matrix.T).round(9).tolist()):
         best = sorted((-cosine, other) for cosine, other in zip(cosines, names) if other != word)
@@ -273,6 +299,32 @@ def test_the_neighbour_search_is_exact_for_any_block_size(spark, block):
     assert_rows(found, expected)
 
 
+def test_the_neighbour_search_visits_few_cells_and_finds_nearly_all(spark):
+    chance = np.random.default_rng(0)
+    matrix = chance.choice(chance.normal(size=(30, 12)), 8000) + 0.6 * chance.normal(
+        size=(8000, 12)
+    )
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    names = [f"{index:04d}" for index in range(8000)]
+    vectors = spark.createDataFrame(pa.table({"word": names, "vector": matrix.tolist()}))
+    queries = vectors.where("word < '2000'")
+    found = {
+        (int(a), int(b)) for a, b, *_ in neighbours.nearest_words(queries, vectors, 5, 90).collect()
+    }
+    best = np.argsort(-matrix[:2000] @ matrix.T)[:, 1:6].tolist()
+    assert np.mean([(a, b) in found for a, own in enumerate(best) for b in own]) >= 0.95
+    centroids, n_visits = neighbours.fit_cells(queries, vectors, 5, recall=0.98)
+    assert n_visits <= len(centroids) / 8
+
+
+def test_a_word_of_a_single_tweet_gets_neighbours(spark, planted):
+    tweets = planted.union(frame(spark, [Tweet(-4, "Positive", "rarity joya joyb joyc joyd")]))
+    rows = embeddings.word_embedding_neighbours(
+        tweets, frame(spark, [(1, "rarity", START)], REQUESTS)
+    )
+    assert [row.neighbour[:3] for row in rows.collect()] == ["joy"] * 5
+
+
 @pytest.mark.parametrize("cells_per_tile", [1_000, 1_000_000])
 def test_topic_similarity_does_not_depend_on_the_tiling(spark, sample_folder, cells_per_tile):
     tweets = read_tweets(spark, sample_folder)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POLAR_LABELS, sum_by_label
-from wordlean.functions.shares import positive_percent
+from wordlean.functions.shares import both_counts, positive_percent
 from wordlean.functions.text import tokens
 from wordlean.operators.joins import LookupTable, broadcast_limit, join_lookup
 from wordlean.operators.polarity import asked_words, label_shares, wanted_words
@@ -25,7 +25,10 @@ def lookup_examples(tweets: DataFrame, requests: DataFrame, k: int = 3) -> DataF
     Matches are ranked without their text, which is fetched for the winners alone.
     """
     contained = explode_words(each_once(labelled(tweets)), distinct=True)
-    matches = join_lookup(contained, wanted_words(requests), ["word"], "left_semi")
+    wanted = LookupTable.of(wanted_words(requests))
+    # The first words of the feed itself tell the hot ones, without waiting for the shuffle by id.
+    route = wanted.route(explode_words(tweets), ["word"])
+    matches = route.join(contained, wanted.entries, "left_semi")
     latest_first = [F.desc_nulls_last("posted_at"), F.desc("tweet_id")]
     ranked = top_k(matches, ["word", "label"], latest_first, k, "example_rank")
     winners = LookupTable.of(ranked.select("word", "label", "example_rank", "tweet_id"))
@@ -133,7 +136,7 @@ def lookup_suggestions(index: DataFrame, requests: DataFrame) -> DataFrame:
     has many keys.
     """
     # Ids rise with the order of preference, so the best candidate is the one with the least id.
-    preferred = label_shares(index).orderBy(F.desc("total"), "word")
+    preferred = label_shares(index).orderBy(both_counts().desc(), F.desc("total"), "word")
     known = pin(preferred.select("word", F.monotonically_increasing_id().alias("known_id")))
     missed = pin(
         asked_words(requests.select("request_id", "term"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordlean.functions.labels import NEGATIVE, POLAR_LABELS, POSITIVE, by_label, sum_by_label
 from wordlean.functions.text import words
-from wordlean.operators.bags import frequent_words, per_tweet, per_word, route_words, word_bags
+from wordlean.operators.bags import frequent_words, per_word, word_bags, word_join
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled, with_label
 from wordlean.session import cache_partitions, cached, pin
@@ -38,23 +38,29 @@ def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.
     links = _neighbour_links(tweets)
     nodes = LookupTable.of(
         links.groupBy(*keys)
-        .agg(F.sum("weight").alias("strength"))
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
         .withColumn("id", F.monotonically_increasing_id()),
         **dict(zip(POLAR_LABELS, sum_by_label())),
     )
-    targets = nodes.select("label", F.col("word").alias("neighbour"), F.col("id").alias("target"))
-    edges = targets.join(nodes.join(links, keys), ["label", "neighbour"]).select(
+    targets = nodes.select(
+        "label", F.col("word").alias("neighbour"), F.col("id").alias("target"), "degree"
+    )
+    with_sources = nodes.join(links, keys, key_rows="degree")
+    edges = targets.join(with_sources, ["label", "neighbour"], key_rows="degree").select(
         "id", "target", (F.col("weight") / F.col("strength")).alias("share")
     )
     # While the nodes fit a broadcast, so do the edges into any one of them, and grouping edges by
-    # target saves each step its shuffle. In a larger network a hub's edges must stay spread out.
-    layout = ["target"] if nodes.fits_broadcast else ["id", "target"]
+    # target saves each step its shuffle. In a larger network they wait where the scores arrive.
+    route = nodes.route_by(F.col("degree"), ["id"])
+    if nodes.fits_broadcast:
+        layout = cached(edges.repartition(cache_partitions(links), "target"))
+    else:
+        layout = route.laid_out(edges)
 
     # Scores are kept at N times their size, so that a step need not know the label's N.
     scores = nodes.entries.select("id", F.lit(1.0).alias("score"))
     renewed = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
-    with cached(edges.repartition(cache_partitions(links), *layout)) as edges:
-        route = nodes.route(edges, ["id"])
+    with layout as edges:
         for _ in range(iterations):
             scores = pin(route.join(edges, scores).groupBy("target").agg(renewed))
             scores = scores.toDF("id", "score")
@@ -79,17 +85,17 @@ def polarity_propagation(tweets: DataFrame, iterations: int = 10) -> DataFrame:
     with word_bags(with_label(tweets), fixed) as bags:
         vocabulary = frequent_words(bags, 1, *of_fixed)
         free, movable = bags.where(F.col("fixed").isNull()), vocabulary.where(n_free > 0)
-        route = route_words(free, movable)
         # The fixed tweets of a word act as one bag that holds just that word, and weighs as all.
         anchors = movable.entries.select(
             F.array("word").alias("words"), "value", F.col("n_labelled").alias("weight")
         )
         scores = movable.entries.select("word", first_score.alias("score"))
-        for _ in range(iterations - 1):
-            valued = per_tweet(free, route, scores, F.avg("score").alias("value"))
-            weighted = anchors.union(valued.select("words", "value", F.lit(1)))
-            means = per_word(weighted, (F.sum("value") / F.sum("weight")).alias("score"))
-            scores = pin(means.select("word", "score"))
+        with word_join(free, movable) as join:
+            for _ in range(iterations - 1):
+                valued = join.per_tweet(scores, F.avg("score").alias("value"))
+                weighted = anchors.union(valued.select("words", "value", F.lit(1)))
+                means = per_word(weighted, (F.sum("value") / F.sum("weight")).alias("score"))
+                scores = pin(means.select("word", "score"))
     return vocabulary.entries.join(scores, "word", "left").select(
         "word", "n_tweets", "n_labelled", F.coalesce("score", first_score).alias("score")
     )

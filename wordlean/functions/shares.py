@@ -11,11 +11,17 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def both_counts(positive: Column | str = "positive", negative: Column | str = "negative") -> Column:
+    """The sum of two counts as a double, also where it does not fit 64 bits."""
+    widened = F.try_add(F.try_multiply(positive, F.lit(1.0)), negative)
+    return F.coalesce(F.try_add(positive, negative).cast("double"), widened)
+
+
 def positive_percent(
     positive: Column | str = "positive", negative: Column | str = "negative"
 ) -> Column:
     """The positive count as a percentage of both counts."""
-    return percent(positive, F.try_add(positive, negative))
+    return percent(positive, both_counts(positive, negative))
 
 
 def on_opposite_sides(first: Column, second: Column) -> Column:

@@ -1,43 +1,63 @@
 """Clusters of negative tweets with similar wording, by k-means on unit word-count vectors.
 
-Lloyd's iterations run on hashed words, so the centres have a fixed size whatever the vocabulary;
-the reported distances are then computed on the real words by joins. Spark ML's k-means is not used
-because its start depends on the partitioning, and on short texts it tends to end with one giant
-cluster. Here the start is the most frequent words, and sums are in fixed point, so reruns agree.
+The centres are a table with a row per word, and vectors are assigned by a join with it, so the
+vocabulary is neither capped nor collected. Spark ML's k-means is not used because it holds the
+centres on one machine, its start depends on the partitioning, and on short texts it tends to end
+with one giant cluster. Here the start is the most frequent words and all sums are exact, so reruns
+agree.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
+import math
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import NEGATIVE
-from wordlean.operators.joins import LookupTable
+from wordlean.functions.vectors import constant_vector, vector_of
+from wordlean.models.convergence import NotConverged
+from wordlean.operators.joins import LookupTable, Route, join_lookup
 from wordlean.operators.tokens import explode_token_counts, remove_stop_words
 from wordlean.operators.tweets import each_once, labelled
-from wordlean.session import pin
+from wordlean.session import cache_partitions, cached, pin, store
 
-log = logging.getLogger(__name__)
-
-_SLOTS = 2**17
-_FIXED_POINT = 2**16
-# A cluster with more than this share of the different vectors is split in two.
+# Weights are whole multiples of 1 / _UNIT. A dot product of two unit vectors then just fits 64
+# bits.
+_UNIT = 2**31
 _LARGEST_SHARE = 0.55
+_USED_SHARE = 0.75
+_VECTORS_WORTH_A_CLUSTER = 50
+
 
-Assign = Callable[[pa.RecordBatch], np.ndarray]
+@dataclass(frozen=True)
+class _Census:
+    """The tweets and the different vectors of each cluster."""
 
+    n_tweets: list[int]
+    n_vectors: list[int]
 
-def _slot(word: Column | str) -> Column:
-    return F.pmod(F.hash(word), _SLOTS)
+    @classmethod
+    def of(cls, members: DataFrame, k: int) -> _Census:
+        counted = members.groupBy("cluster_id").agg(F.sum("copies"), F.count("*")).collect()
+        found = {cluster: counts for cluster, *counts in counted}
+        return cls(*map(list, zip(*(found.get(cluster, (0, 0)) for cluster in range(k)))))
+
+    def splits(self) -> dict[int, int]:
+        """Which clusters are to split which large ones; none if all is in balance."""
+        k, total = len(self.n_vectors), sum(self.n_vectors)
+        by_size = sorted(range(k), key=self.n_vectors.__getitem__)
+        n_empty = self.n_vectors.count(0)
+        too_few = k - n_empty < min(math.ceil(_USED_SHARE * k), total // _VECTORS_WORTH_A_CLUSTER)
+        most = max(_LARGEST_SHARE, 2 / k) * total + _VECTORS_WORTH_A_CLUSTER
+        if not too_few and max(self.n_vectors) <= most:
+            return {}
+        return dict(zip(by_size[: max(1, n_empty)], reversed(by_size[n_empty:])))
 
 
 def _unit_vectors(tweets: DataFrame) -> DataFrame:
-    """Per tweet with words: its different ``words``, their ``slots`` and unit ``weights``."""
+    """Per tweet with words: its different ``words``, their unit ``weights``, and a hash of both."""
     # The square root of an exact ratio gives proportional counts the very same weights.
     weights = F.transform("terms.times", lambda times: F.sqrt(times * times / F.col("squares")))
     return (
@@ -49,91 +69,89 @@ def _unit_vectors(tweets: DataFrame) -> DataFrame:
             F.sum(F.col("times") * F.col("times")).alias("squares"),
         )
         .select("tweet_id", "n_words", F.col("terms.word").alias("words"), weights.alias("weights"))
-        .withColumns({"slots": F.transform("words", _slot), "coin": F.xxhash64("words", "weights")})
+        .withColumn("vector_id", F.xxhash64("words", "weights"))
     )
 
 
-def _nearest_centre(spark: SparkSession, centres: np.ndarray) -> Assign:
-    """A function for tasks that gives each vector its nearest centre; its ``coin`` breaks ties."""
-    k = centres.shape[1]
-    # Only slots in use are shipped. All others point at a last row of zeros.
-    used = np.flatnonzero(centres.any(axis=1))
-    row_of_slot = np.full(len(centres), len(used), np.int32)
-    row_of_slot[used] = np.arange(len(used))
-    rows = np.vstack([centres[used], np.zeros(k)]).astype(np.float32)
-    shipped = spark.sparkContext.broadcast((row_of_slot, rows))
-    norms = np.square(rows, dtype=np.float64).sum(axis=0)
-    scramble = np.random.default_rng(0).integers(2**62, size=k) * 2 + 1
-
-    def assign(batch: pa.RecordBatch) -> np.ndarray:
-        row_of_slot, rows = shipped.value
-        offsets = batch["slots"].offsets.to_numpy()
-        terms = rows[row_of_slot[batch["slots"].flatten().to_numpy()]]
-        terms = terms * batch["weights"].flatten().to_numpy()[:, None]
-        distances = norms - 2 * np.add.reduceat(terms, offsets[:-1] - offsets[0])
-        draws = batch["coin"].to_numpy()[:, None] * scramble
-        is_nearest = distances == distances.min(axis=1, keepdims=True)
-        return np.where(is_nearest, draws, np.iinfo(np.int64).max).argmin(axis=1)
-
-    return assign
-
-
-def _cluster_sums(vectors: DataFrame, k: int, assign: Assign, previous: Assign) -> np.ndarray:
-    """One column per cluster: its sum in every slot, then its tweets, vectors and newcomers."""
-    n_slots, unit = _SLOTS, _FIXED_POINT
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_slots + 3) * k, np.int64)
-        for batch in batches:
-            cluster, copies = assign(batch), batch["count"].to_numpy()
-            owner = batch["slots"].value_parent_indices().to_numpy()
-            amounts = np.rint(batch["weights"].flatten().to_numpy() * unit).astype(np.int64)
-            cells = batch["slots"].flatten().to_numpy() * k + cluster[owner]
-            np.add.at(sums, cells, amounts * copies[owner])
-            moved = copies * (cluster != previous(batch))
-            for row, amount in enumerate([copies, 1, moved], start=n_slots):
-                np.add.at(sums, row * k + cluster, amount)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "amount": sums[cells]})
-
-    partial = vectors.mapInArrow(add_up, "cell bigint, amount bigint")
-    cells, amounts = partial.groupBy("cell").agg(F.sum("amount")).toArrow().columns
-    sums = np.zeros((n_slots + 3) * k)
-    sums[cells.to_numpy()] = amounts.to_numpy()
-    return sums.reshape(-1, k)
-
-
-def _fit(vectors: DataFrame, k: int, tolerance: float, max_iterations: int) -> Assign:
-    """An assignment from which at most ``tolerance`` of the tweets would move to another mean."""
-    spark = vectors.sparkSession
-    frequent = vectors.select(F.explode("slots").alias("slot")).groupBy("slot").count()
-    seeds = [row.slot for row in frequent.orderBy(F.desc("count"), "slot").take(k)]
-    centres = np.zeros((_SLOTS, k))
-    centres[seeds, range(len(seeds))] = 1
-    assign = previous = _nearest_centre(spark, centres)
-    was_balanced = False
-    for _ in range(max_iterations):
-        sums = _cluster_sums(vectors, k, assign, previous)
-        n_tweets, n_vectors, n_moved = sums[_SLOTS:]
-        if was_balanced and n_moved.sum() <= tolerance * n_tweets.sum():
-            return previous
-        centres = sums[:_SLOTS] / _FIXED_POINT / np.maximum(n_tweets, 1)
-        lopsided = n_vectors.min() == 0 or n_vectors.max() > _LARGEST_SHARE * n_vectors.sum()
-        was_balanced = not lopsided or n_vectors.sum() < 5 * k or k < 3
-        if not was_balanced:
-            # With two equal centres, the coins divide the largest cluster between them.
-            centres[:, n_vectors.argmin()] = centres[:, n_vectors.argmax()]
-        previous, assign = assign, _nearest_centre(spark, centres)
-    log.warning("k-means had not settled after %d iterations", max_iterations)
-    return assign
+def _terms(vectors: DataFrame, *keys: str) -> DataFrame:
+    return vectors.select(*keys, F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
+
+
+def _first_centres(terms: DataFrame, k: int) -> LookupTable:
+    """A row for every word. Each of the ``k`` most frequent is a centre on its own."""
+    counts = pin(terms.groupBy("word").count())
+    seeds = [row.word for row in counts.orderBy(F.desc("count"), "word").take(k)]
+    place = F.array_position(F.lit(seeds).cast("array<string>"), F.col("word"))
+    means = vector_of(k, f"if(place = {{i}} + 1, {_UNIT}L, 0L)").alias("means")
+    return LookupTable.stored(counts.withColumn("place", place).select("word", "count", means))
+
+
+def _means(vectors: DataFrame, members: DataFrame, census: _Census) -> DataFrame:
+    """Each word's mean weight in every cluster. One that splits another gets a copy."""
+    k, splits = len(census.n_tweets), census.splits()
+    sources = [splits.get(cluster, cluster) for cluster in range(k)]
+    means = [f"sums[{source}] div {max(census.n_tweets[source], 1)}" for source in sources]
+    amount = F.rint(F.col("weight") * _UNIT).cast("decimal(10,0)") * F.col("copies")
+    placed = vectors.join(members.select("vector_id", "cluster_id"), "vector_id")
+    return store(
+        _terms(placed, "cluster_id", "copies")
+        .groupBy("word", "cluster_id")
+        .agg(F.sum(amount).alias("amount"))
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", "amount"))).alias("sums"))
+        .select("word", F.array(*[F.zeroifnull(F.expr(mean)) for mean in means]).alias("means"))
+    )
+
+
+def _assign(terms: DataFrame, route: Route, centres: DataFrame, k: int, salt: int) -> DataFrame:
+    """Each vector's nearest ``cluster_id``, and its squared ``distances`` to all, less a constant.
+
+    A hash of the vector breaks ties, so two equal centres divide a cluster between them.
+    """
+    [(squares,)] = centres.agg(vector_of(k, "coalesce(sum(means[{i}] * means[{i}]), 0)")).collect()
+    ranked = vector_of(
+        k, f"struct(distances[{{i}}], xxhash64(vector_id, {salt}, {{i}}), {{i}} AS id)"
+    )
+    return (
+        route.join(terms, centres.select("word", "means"))
+        .withColumn("amount", F.rint(F.col("weight") * _UNIT).cast("bigint"))
+        .groupBy("vector_id", "copies")
+        .agg(vector_of(k, "sum(amount * means[{i}])").alias("dots"))
+        .withColumn("halves", constant_vector([square // 2 for square in squares], "bigint"))
+        .select("vector_id", "copies", vector_of(k, "halves[{i}] - dots[{i}]").alias("distances"))
+        .withColumn("cluster_id", F.array_min(ranked)["id"])
+    )
+
+
+def _fit(vectors: DataFrame, k: int, tolerance: float, max_iterations: int) -> DataFrame:
+    """A balanced assignment in which at most ``tolerance`` of the tweets have a nearer mean."""
+    start = _first_centres(_terms(vectors), k)
+    route = start.route_by(F.col("count"), ["word"])
+    has_nearer = F.array_min("distances") < F.get("distances", "last_id")
+    with route.laid_out(_terms(vectors, "vector_id", "copies")) as terms:
+        members = store(_assign(terms, route, start.entries, k, salt=0).drop("distances"))
+        for iteration in range(1, max_iterations + 1):
+            census = _Census.of(members, k)
+            moved = store(
+                _assign(terms, route, _means(vectors, members, census), k, iteration)
+                .join(
+                    members.select("vector_id", F.col("cluster_id").alias("last_id")), "vector_id"
+                )
+                .select(*members.columns[:3], has_nearer.alias("was_misplaced"))
+            )
+            [(n_misplaced,)] = moved.where("was_misplaced").agg(F.sum("copies")).collect()
+            if not census.splits() and (n_misplaced or 0) <= tolerance * sum(census.n_tweets):
+                return members.select("vector_id", "copies", "cluster_id")
+            members = moved
+    raise NotConverged(f"k-means had not settled after {max_iterations} iterations")
 
 
 def _distances_to_means(members: DataFrame, k: int) -> DataFrame:
     """The exact squared distance from each member's vector to the mean of its cluster."""
     keys = ["tweet_id", "n_words", "cluster_id"]
-    weighted_words = F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
-    terms = members.select(*keys, weighted_words)
-    sums = LookupTable.of(terms.groupBy("cluster_id", "word").agg(F.sum("weight").alias("sum")))
+    terms = _terms(members, *keys)
+    per_word = [F.sum("weight").alias("sum"), F.count("*").alias("n_tweets")]
+    sums = LookupTable.of(terms.groupBy("cluster_id", "word").agg(*per_word))
     sizes = dict(members.groupBy("cluster_id").count().collect())
     squares = dict(sums.entries.groupBy("cluster_id").agg(F.sum(F.col("sum") ** 2)).collect())
     size, square = (
@@ -142,23 +160,23 @@ def _distances_to_means(members: DataFrame, k: int) -> DataFrame:
     )
     distance = 1 - 2 * F.sum(F.col("weight") * F.col("sum")) / size + square / (size * size)
     return (
-        sums.join(terms, ["cluster_id", "word"])
+        sums.join(terms, ["cluster_id", "word"], key_rows="n_tweets")
         .groupBy(*keys)
         .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
     )
 
 
 def complaint_clusters(
-    tweets: DataFrame, k: int = 20, tolerance: float = 0.025, max_iterations: int = 50
+    tweets: DataFrame, k: int = 20, tolerance: float = 0.045, max_iterations: int = 200
 ) -> DataFrame:
-    """Each negative tweet that has words, with its ``cluster_id`` and squared ``distance``."""
-    vectors = pin(_unit_vectors(each_once(labelled(tweets, [NEGATIVE]))))
-    different = pin(vectors.groupBy("slots", "weights", "coin").count())
-    assign = _fit(different, k, tolerance, max_iterations)
-
-    def with_cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cluster_id", pa.array(assign(batch), pa.int32()))
+    """Each negative tweet that has words, with its ``cluster_id`` and squared ``distance``.
 
-    schema = vectors.withColumn("cluster_id", F.lit(None).cast("int")).schema
-    return _distances_to_means(pin(vectors.mapInArrow(with_cluster, schema)), k)
+    At most the share ``tolerance`` of the tweets is nearer to the mean of another cluster than to
+    that of its own, or ``NotConverged`` is raised.
+    """
+    vectors = pin(_unit_vectors(each_once(labelled(tweets, [NEGATIVE]))))
+    contents = [F.first(name).alias(name) for name in ("words", "weights")]
+    different = vectors.groupBy("vector_id").agg(F.count("*").alias("copies"), *contents)
+    with cached(different.repartition(cache_partitions(vectors), "vector_id")) as different:
+        members = _fit(different, k, tolerance, max_iterations)
+    return _distances_to_means(join_lookup(vectors, members, ["vector_id"], key_rows="copies"), k)

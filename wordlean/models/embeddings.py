@@ -7,27 +7,22 @@ with. Unlike with Spark ML's Word2Vec, no machine ever holds the whole vocabular
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
-from wordlean.functions.vectors import constant_vector, vector_of
-from wordlean.operators.bags import frequent_words, per_tweet, per_word, route_words, word_bags
+from wordlean.functions.vectors import constant_vector, vector_length, vector_of
+from wordlean.models.neighbours import nearest_words
+from wordlean.operators.bags import frequent_words, per_word, word_bags, word_join
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import wanted_words
-from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import with_label
-from wordlean.session import pin, shuffle_partitions
+from wordlean.session import pin
 
 # Every word's mean is taken as if it had this many more tweets that say nothing. That keeps the
 # chance company of rare words from drowning out what frequent ones have in common.
 _PRIOR_TWEETS = 20
-_QUERIES_PER_PRODUCT = 256
 
 
 def _centred(vectors: DataFrame, size: int) -> LookupTable:
@@ -35,7 +30,7 @@ def _centred(vectors: DataFrame, size: int) -> LookupTable:
     mean = vector_of(size, "coalesce(sum(vector[{i}] * n_tweets) / sum(n_tweets), 0)")
     table = LookupTable.of(vectors, mean=mean)
     centred = F.zip_with("vector", constant_vector(table.totals.mean), lambda a, b: a - b)
-    return table.select("word", centred.alias("vector"))
+    return table.select("word", "n_tweets", centred.alias("vector"))
 
 
 def word_vectors(
@@ -44,7 +39,6 @@ def word_vectors(
     """A ``vector`` for each word of ``vocabulary``. The more telling its company, the longer."""
     signs = vector_of(dimensions, "signum(xxhash64(word, {i}))").alias("vector")
     vectors = _centred(vocabulary.select("word", "n_tweets", signs), dimensions)
-    route = route_words(bags, vectors)
     of_tweet = [
         vector_of(dimensions, "sum(vector[{i}]) / count(*)").alias("mean"),
         (1 / F.count("*")).alias("share"),
@@ -52,87 +46,37 @@ def word_vectors(
     of_word = [vector_of(dimensions, "sum(mean[{i}])").alias("total"), F.sum("share").alias("own")]
     # What a word contributes to the means of its own tweets is taken out again.
     company = f"(total[{{i}}] - own * vector[{{i}}]) / (n_tweets + {_PRIOR_TWEETS})"
-    for _ in range(iterations):
-        sums = per_word(per_tweet(bags, route, vectors.entries, *of_tweet), *of_word)
-        renewed = sums.join(vectors.entries, "word").select(
-            "word", "n_tweets", vector_of(dimensions, company).alias("vector")
-        )
-        vectors = _centred(renewed, dimensions)
+    with word_join(bags, vectors) as join:
+        for _ in range(iterations):
+            sums = per_word(join.per_tweet(vectors.entries, *of_tweet), *of_word)
+            renewed = sums.join(vectors.entries.drop("n_tweets"), "word").select(
+                "word", "n_tweets", vector_of(dimensions, company).alias("vector")
+            )
+            vectors = _centred(renewed, dimensions)
     return vectors.entries
 
 
-def _in_tiles(vectors: DataFrame, own: str, other: str, sizes: dict[str, int]) -> DataFrame:
-    """Put each vector in one block along ``own``, and repeat it for all blocks along ``other``."""
-    tiled = vectors.select(
-        "*",
-        F.pmod(F.hash("word"), sizes[own]).alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))).alias(other),
-    )
-    return tiled.repartition(shuffle_partitions(vectors.sparkSession), *sizes)
-
-
-def nearest_words(queries: DataFrame, vectors: DataFrame, k: int, block: int = 20_000) -> DataFrame:
-    """For each ``word, vector`` of ``queries``, the ``k`` other words with the highest cosine.
-
-    The search is exact. A task multiplies one block of queries by one block of words and emits only
-    its best ``k`` per query, so pairs are never materialized as rows.
-    """
-    step = _QUERIES_PER_PRODUCT
-
-    def unit_rows(table: pa.Table) -> np.ndarray:
-        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-        return matrix / np.where(lengths > 0, lengths, 1)
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("word")
-        keep = min(k + 1, len(offered))
-        chosen = np.zeros((len(asked), keep), np.int64)
-        cosines = np.zeros(chosen.shape)
-        if chosen.size:
-            left, right = unit_rows(asked), unit_rows(offered)
-            for start in range(0, len(left), step):
-                products = (left[start : start + step] @ right.T).round(9)
-                rows = np.arange(len(products))
-                for place in range(keep):
-                    best = products.argmax(axis=1)
-                    chosen[start + rows, place] = best
-                    cosines[start + rows, place] = products[rows, best]
-                    products[rows, best] = -np.inf
-        return pa.table(
-            {
-                "word": asked["word"].take(np.repeat(np.arange(len(asked)), keep)),
-                "neighbour": offered["word"].take(chosen.ravel()),
-                "cosine": cosines.ravel(),
-            }
-        )
-
-    sizes = {
-        "query_block": max(1, math.ceil(queries.count() / block)),
-        "word_block": max(1, math.ceil(vectors.count() / block)),
-    }
-    asked = _in_tiles(queries, "query_block", "word_block", sizes).groupBy(*sizes)
-    offered = _in_tiles(vectors, "word_block", "query_block", sizes).groupBy(*sizes)
-    schema = "word string, neighbour string, cosine double"
-    found = asked.cogroup(offered).applyInArrow(search, schema)
-    others = found.where(F.col("word") != F.col("neighbour"))
-    return top_k(others, ["word"], [F.desc("cosine"), "neighbour"], k, "neighbour_rank")
-
-
 def word_embedding_neighbours(
-    tweets: DataFrame, requests: DataFrame, k: int = 5, min_tweets: int = 5, dimensions: int = 32
+    tweets: DataFrame, requests: DataFrame, k: int = 5, dimensions: int = 32
 ) -> DataFrame:
     """The ``k`` nearest words to each word asked for, each with its tweets under either label.
 
-    Words in fewer than ``min_tweets`` tweets have too little company to get a vector.
+    Every word that shares a tweet with another takes part. The direction of a word from n tweets is
+    uncertain, so as a neighbour its ``cosine`` is shrunk by the square root of n / (n + 1).
     """
     with word_bags(with_label(tweets), "label") as bags:
-        vocabulary = frequent_words(bags, min_tweets, *sum_by_label())
+        marked = bags.withColumn("has_company", F.size("words") > 1)
+        has_company = F.bool_or("has_company").alias("has_company")
+        vocabulary = frequent_words(marked, 1, has_company, *sum_by_label()).where("has_company")
         vectors = word_vectors(bags, vocabulary.entries, dimensions)
-    queries = pin(vectors.join(wanted_words(requests), "word", "left_semi").toDF("word", "vector"))
+    # One more coordinate, in which all queries are zero, does the shrinking.
+    doubt = vector_length("vector") / F.sqrt("n_tweets")
+    offered = pin(vectors.select("word", F.array_append("vector", doubt).alias("vector")))
+    asked = vectors.join(wanted_words(requests), "word", "left_semi")
+    queries = pin(asked.select("word", F.array_append("vector", 0.0).alias("vector")))
     polarity = vocabulary.select(F.col("word").alias("neighbour"), "positive", "negative")
     return (
-        polarity.join(pin(nearest_words(queries, vectors, k)), ["neighbour"])
+        polarity.join(pin(nearest_words(queries, offered, k)), ["neighbour"])
         .select("word", "neighbour_rank", "neighbour", "cosine", "positive", "negative")
         .withColumn("positive_pct", positive_percent())
     )

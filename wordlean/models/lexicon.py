@@ -19,7 +19,8 @@ def score_tweets(tweets: DataFrame, index: DataFrame) -> DataFrame:
 
     A word is known if the index has counts for it and neither is below zero.
     """
-    lexicon = label_shares(index).where(F.least("positive", "negative") >= 0)
+    known = label_shares(index).where(F.least("positive", "negative") >= 0)
+    lexicon = known.select("word", "positive_pct", "total")
     occurrences = explode_words_with_marker(each_once(tweets.select("tweet_id", "text")))
     lean = F.col("score") - 50
     verdict = (
@@ -28,7 +29,7 @@ def score_tweets(tweets: DataFrame, index: DataFrame) -> DataFrame:
         .otherwise("undecided")
     )
     return (
-        join_lookup(occurrences, lexicon.select("word", "positive_pct"), ["word"], "left")
+        join_lookup(occurrences, lexicon, ["word"], "left", key_rows="total")
         .groupBy("tweet_id")
         .agg(F.count("positive_pct").alias("n_known"), F.avg("positive_pct").alias("score"))
         .withColumn("verdict", verdict)

@@ -7,7 +7,6 @@ features and scaling each by its current curvature lets it finish in a handful o
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 
@@ -15,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POSITIVE
-from wordlean.operators.bags import per_tweet, per_word, route_words, word_bags
-from wordlean.operators.joins import LookupTable, Route
+from wordlean.models.convergence import NotConverged
+from wordlean.operators.bags import WordJoin, per_word, word_bags, word_join
+from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled
 from wordlean.session import pin, small_table
 
-log = logging.getLogger(__name__)
-
 # The intercept is treated as a word that every tweet has, and that is not penalized.
 INTERCEPT = "(intercept)"
 
@@ -57,7 +55,7 @@ def _sums_at_start(counts: DataFrame, rate: float) -> DataFrame:
     )
 
 
-def _sums_after(bags: DataFrame, route: Route, point: _Point, step: float) -> DataFrame:
+def _sums_after(join: WordJoin, point: _Point, step: float) -> DataFrame:
     """Move the weights, then sum the ``error``, ``variance`` and ``loss`` of each word's tweets."""
     move = step * F.col("direction")
     moved = point.table.select(
@@ -73,7 +71,7 @@ def _sums_after(bags: DataFrame, route: Route, point: _Point, step: float) -> Da
         "variance": F.greatest(probability * (1 - probability), F.lit(1e-12)),
         "loss": F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin,
     }
-    fitted = per_tweet(bags, route, moved, F.sum("weight").alias("margin")).withColumns(terms)
+    fitted = join.per_tweet(moved, F.sum("weight").alias("margin")).withColumns(terms)
     return pin(per_word(fitted, *[F.sum(name).alias(name) for name in terms]).join(moved, "word"))
 
 
@@ -116,15 +114,14 @@ def _assess(sums: DataFrame, penalty: float) -> _Point:
 def _minimize(
     bags: DataFrame, counts: LookupTable, penalty: float, tolerance: float, max_passes: int
 ) -> DataFrame:
-    route = route_words(bags, counts)
     base_rate = counts.totals.n_positive / counts.totals.n_tweets
-    point, step = _assess(_sums_at_start(counts.entries, base_rate), penalty), 1.0
-    for _ in range(max_passes):
-        if point.excess <= tolerance * (point.objective - point.excess):
-            return point.table
-        trial = _assess(_sums_after(bags, route, point, step), penalty)
-        point, step = (trial, 1.0) if trial.objective < point.objective else (point, step / 3)
-    log.warning("the word weights had not converged after %d passes", max_passes)
+    point, step, n_passes = _assess(_sums_at_start(counts.entries, base_rate), penalty), 1.0, 0
+    with word_join(bags, counts) as join:
+        while point.excess > tolerance * (point.objective - point.excess):
+            if (n_passes := n_passes + 1) > max_passes:
+                raise NotConverged(f"the word weights had not converged after {max_passes} passes")
+            trial = _assess(_sums_after(join, point, step), penalty)
+            point, step = (trial, 1.0) if trial.objective < point.objective else (point, step / 3)
     return point.table
 
 
@@ -138,8 +135,8 @@ def logistic_word_weights(
     """A ``weight`` for each word in ``min_tweets`` tweets or more, and one for the intercept.
 
     The objective is the mean log loss plus ``penalty`` times the sum of squared word weights. The
-    result exceeds its minimum by at most the fraction ``tolerance``. Unless both labels occur there
-    is nothing to learn, and all weights are 0.
+    result exceeds its minimum by at most the fraction ``tolerance``, or ``NotConverged`` is raised.
+    Unless both labels occur there is nothing to learn, and all weights are 0.
     """
     target = (F.col("label") == POSITIVE).cast("int").alias("target")
     with word_bags(labelled(tweets), target) as plain:

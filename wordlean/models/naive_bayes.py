@@ -70,8 +70,8 @@ class NaiveBayes:
             prior = math.log(totals[f"{label}_tweets"] / totals[f"{base}_tweets"])
             evidence.append(F.log(likelihood(label) / likelihood(base)).alias(label))
             sums.append((prior + F.sum(F.zeroifnull(label))).alias(label))
-        weighted = self._counts.select("word", *evidence).join(features, ["word"], "left")
-        return weighted.groupBy(*keys).agg(*sums)
+        weights = self._counts.select("word", sum(map(F.col, self.labels)).alias("seen"), *evidence)
+        return weights.join(features, ["word"], "left", key_rows="seen").groupBy(*keys).agg(*sums)
 
 
 def _polar_prediction(log_odds: Column) -> Column:
@@ -165,6 +165,7 @@ def _models_without_each_topic(counts: LookupTable) -> DataFrame:
     return counts.entries.groupBy("topic_name").agg(
         F.log(prior_odds).alias("prior"),
         F.log(F.try_divide(mass[NEGATIVE], mass[POSITIVE])).alias("per_word"),
+        (_of_marker(POSITIVE) + _of_marker(NEGATIVE)).alias("n_tweets"),
     )
 
 
@@ -187,7 +188,9 @@ def cross_topic_evaluation(tweets: DataFrame) -> DataFrame:
     from_words = F.zeroifnull(F.col("evidence") + F.col("n_seen") * F.col("per_word"))
     is_correct = _polar_prediction(F.col("prior") + from_words) == F.col("label")
     return (
-        join_lookup(weighed, _models_without_each_topic(counts), ["topic_name"])
+        join_lookup(
+            weighed, _models_without_each_topic(counts), ["topic_name"], key_rows="n_tweets"
+        )
         .groupBy("topic_name")
         .agg(F.count("*").alias("n_tweets"), F.sum(is_correct.cast("bigint")).alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n_tweets"))

@@ -7,63 +7,94 @@ start is a set of words whose vectors point far apart. The model is a table with
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
 from wordlean.functions.vectors import constant_vector, vector_length, vector_of
+from wordlean.models.convergence import NotConverged
 from wordlean.models.embeddings import word_vectors
-from wordlean.operators.bags import frequent_words, per_tweet, route_words, word_bags
-from wordlean.operators.joins import LookupTable, Route
+from wordlean.operators.bags import WordJoin, frequent_words, word_bags, word_join
+from wordlean.operators.joins import LookupTable
 from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import with_label
 from wordlean.session import pin
 
 _SEED_DIMENSIONS = 16
-_SEED_CANDIDATES = 2_000
+# A word's lift is taken as if it had this many more tweets, spread over the themes by chance.
+_PRIOR_TWEETS = 5
 
 
 def _seed_evidence(bags: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
-    """Each word's first ``evidence`` for the themes: its cosines to ``k`` well separated words."""
+    """Each word's first ``evidence`` for the themes: its cosines to ``k`` well separated words.
+
+    Each seed is the word, among all, whose vector is longest and farthest from the earlier seeds.
+    """
+
+    def cosine(unit: list[float]) -> Column:
+        return F.expr(" + ".join(f"vector[{i}] * {x:.9e}" for i, x in enumerate(unit))) / length
+
+    length, cosines = F.col("length"), []
     vectors = word_vectors(bags, vocabulary, _SEED_DIMENSIONS, iterations=2)
-    vectors = vectors.withColumn("length", vector_length("vector")).where(F.col("length") > 0)
-    longest = vectors.orderBy(F.desc("length"), "word").take(_SEED_CANDIDATES)
-    seeds = np.zeros((k, _SEED_DIMENSIONS))
-    if longest:
-        lengths = np.array([row.length for row in longest])
-        units = np.array([row.vector for row in longest]) / lengths[:, None]
-        for theme in range(k):
-            seeds[theme] = units[np.argmax(lengths * (1 - (units @ seeds.T).max(axis=1)))]
-    dots = [" + ".join(f"vector[{i}] * {x:.9e}" for i, x in enumerate(seed)) for seed in seeds]
-    cosines = [F.expr(dot) / F.col("length") for dot in dots]
-    return vectors.select("word", F.array(*cosines).alias("evidence"))
-
-
-def _mixtures(bags: DataFrame, route: Route, model: DataFrame, k: int) -> DataFrame:
-    """Add ``mixture`` to the bags that have words: the probability of each theme."""
+    vectors = pin(vectors.withColumn("length", vector_length("vector"))).where(length > 0)
+    for _ in range(k):
+        novelty = length * (1 - F.array_max(F.array(F.lit(0.0), *cosines)))
+        seed = vectors.withColumn("novelty", novelty).orderBy(F.desc("novelty"), "word").first()
+        cosines.append(cosine([x / seed.length for x in seed.vector]) if seed else F.lit(0.0))
+    trust = F.col("n_tweets") / (F.col("n_tweets") + _PRIOR_TWEETS)
+    evidence = F.array(*[trust * value for value in cosines])
+    return vectors.select("word", "n_tweets", evidence.alias("evidence"))
+
+
+def _mixtures(join: WordJoin, model: DataFrame, k: int) -> DataFrame:
+    """Add each bag's ``mixture`` of themes, and its log-likelihood ``gain`` over having none."""
     scores = vector_of(k, "sum(evidence[{i}])").alias("scores")
     return (
-        per_tweet(bags.where(F.size("words") > 0), route, model.select("word", "evidence"), scores)
+        join.per_tweet(model.select("word", "evidence"), scores)
         .withColumn("scores", F.coalesce("scores", constant_vector([0] * k)))
         .withColumn("best", F.array_max("scores"))
         .withColumn("odds", vector_of(k, "exp(scores[{i}] - best)"))
         .withColumn("total", F.expr(" + ".join(f"odds[{theme}]" for theme in range(k))))
         .withColumn("mixture", vector_of(k, "odds[{i}] / total"))
+        .withColumn("gain", F.col("best") + F.log(F.col("total") / k))
     )
 
 
-def _refit(mixtures: DataFrame, k: int, min_tweets: int) -> DataFrame:
-    """Per word and theme: expected ``counts``, their ``lifts`` over chance, and ``evidence``."""
-    counts = vector_of(k, "sum(mixture[{i}])").alias("counts")
-    shares = vector_of(k, "greatest(sum(counts[{i}]) / sum(n_tweets), 1e-12)")
-    table = frequent_words(mixtures, min_tweets, counts, shares=shares)
-    return (
+def _refit(mixtures: DataFrame, k: int) -> tuple[DataFrame, float]:
+    """The next model, and the last one's mean log-likelihood gain per word.
+
+    A model holds, per word and theme: expected ``counts``, their ``lifts`` and ``evidence``.
+    """
+    table = frequent_words(
+        mixtures.withColumn("gain", F.col("gain") / F.size("words")),
+        1,
+        vector_of(k, "sum(mixture[{i}])").alias("counts"),
+        F.sum("gain").alias("gain"),
+        shares=vector_of(k, "greatest(sum(counts[{i}]) / sum(n_tweets), 1e-12)"),
+        gain=F.sum("gain") / F.sum("n_tweets"),
+    )
+    lift = f"(counts[{{i}}] / shares[{{i}}] + {_PRIOR_TWEETS}) / (n_tweets + {_PRIOR_TWEETS})"
+    model = (
         table.entries.withColumn("shares", constant_vector(table.totals.shares))
-        .withColumn("lifts", vector_of(k, "counts[{i}] / n_tweets / shares[{i}]"))
+        .withColumn("lifts", vector_of(k, lift))
         .withColumn("evidence", vector_of(k, "ln((1 + lifts[{i}]) / 2)"))
     )
+    return model, table.totals.gain or 0.0
+
+
+def _fit(
+    join: WordJoin, start: DataFrame, k: int, tolerance: float, max_iterations: int
+) -> DataFrame:
+    model, likelihood = _refit(_mixtures(join, start, k), k)[0], -math.inf
+    for _ in range(max_iterations):
+        before = likelihood
+        model, likelihood = _refit(_mixtures(join, model, k), k)
+        if likelihood - before <= tolerance * abs(likelihood):
+            return model
+    raise NotConverged(f"the themes were still improving after {max_iterations} iterations")
 
 
 def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
@@ -79,24 +110,27 @@ def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
 
 
 def sentiment_themes(
-    tweets: DataFrame, k: int = 12, n_words: int = 10, iterations: int = 5, min_tweets: int = 5
+    tweets: DataFrame,
+    k: int = 12,
+    n_words: int = 10,
+    tolerance: float = 0.02,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """One row per theme: its leading words, and its tweets in all and under either label.
 
-    A tweet counts towards each theme with the probability that it belongs to it. Words in fewer
-    than ``min_tweets`` tweets are taken to come from the language at large.
+    A tweet counts towards each theme with the probability that it belongs to it. All words take
+    part. EM stops once a step raises the log-likelihood gain by less than the fraction
+    ``tolerance``.
     """
     with word_bags(with_label(tweets), "label") as bags:
-        vocabulary = frequent_words(bags, min_tweets)
-        start = LookupTable.of(_seed_evidence(bags, vocabulary.entries, k))
-        route, model = route_words(bags, start), start.entries
-        for _ in range(iterations):
-            model = _refit(_mixtures(bags, route, model, k), k, min_tweets)
-        sizes = pin(
-            _mixtures(bags, route, model, k)
-            .select("label", F.posexplode_outer("mixture").alias("theme_id", "share"))
-            .groupBy("theme_id")
-            .agg(F.sum("share").alias("n_tweets"), *sum_by_label(F.col("share")))
-        )
+        start = LookupTable.of(_seed_evidence(bags, frequent_words(bags, 1).entries, k))
+        with word_join(bags.where(F.size("words") > 0), start) as join:
+            model = _fit(join, start.entries, k, tolerance, max_iterations)
+            sizes = pin(
+                _mixtures(join, model, k)
+                .select("label", F.posexplode_outer("mixture").alias("theme_id", "share"))
+                .groupBy("theme_id")
+                .agg(F.sum("share").alias("n_tweets"), *sum_by_label(F.col("share")))
+            )
     described = _leading_words(model, n_words).join(sizes, "theme_id")
     return described.withColumn("positive_pct", positive_percent())

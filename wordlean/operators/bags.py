@@ -2,12 +2,16 @@
 
 Iterative models alternate two sums: over the words of each tweet, and over the tweets of each word.
 The tweets are cached as bags of words, partitioned by id, so the first sum needs no shuffle while
-the words' values are broadcast, and the second shuffles one partial sum per word and task.
+the words' values are broadcast, and the second shuffles one partial sum per word and task. If the
+values are too many to broadcast, the mentions of words are laid out by word once, for all
+iterations.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +33,26 @@ def _mentions(bags: DataFrame) -> DataFrame:
     return bags.withColumn("word", F.explode("words")).drop("words")
 
 
-def route_words(bags: DataFrame, table: LookupTable) -> Route:
-    """How the bags reach a table of words, and any later table of the same size."""
-    return table.route(_mentions(bags), ["word"])
+@dataclass(frozen=True)
+class WordJoin:
+    """Bags that are ready to be joined to one table of words after another."""
 
+    bags: DataFrame
+    mentions: DataFrame
+    route: Route
 
-def per_tweet(bags: DataFrame, route: Route, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add to each bag the aggregates over those of its words that ``table`` has; null if none."""
-    totals = route.join(_mentions(bags), table).groupBy("tweet_id").agg(*aggregates)
-    return bags.join(totals.hint("merge"), "tweet_id", "left")
+    def per_tweet(self, table: DataFrame, *aggregates: Column) -> DataFrame:
+        """Add to each bag the aggregates over those of its words that ``table`` has; else null."""
+        totals = self.route.join(self.mentions, table).groupBy("tweet_id").agg(*aggregates)
+        return self.bags.join(totals.hint("merge"), "tweet_id", "left")
+
+
+@contextmanager
+def word_join(bags: DataFrame, table: LookupTable) -> Iterator[WordJoin]:
+    """Prepare bags for a table of ``word, n_tweets`` and more, and for later tables of its size."""
+    route = table.route_by(F.col("n_tweets"), ["word"])
+    with route.laid_out(_mentions(bags.select("tweet_id", "words"))) as mentions:
+        yield WordJoin(bags, mentions, route)
 
 
 def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:

@@ -38,8 +38,8 @@ def _reduce_chunks(edges: DataFrame, n_chunks: int) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Add ``least`` to each edge: the lowest id among its ``node`` and that node's neighbours."""
-    least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    return join_lookup(edges, least, ["node"])
+    least, degree = F.least(F.min("other"), "node").alias("least"), F.count("*").alias("degree")
+    return join_lookup(edges, edges.groupBy("node").agg(least, degree), ["node"], key_rows="degree")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -4,27 +4,36 @@ Word frequencies are so uneven that a plain shuffle join by word sends a large p
 one task, while a vocabulary keeps growing and cannot simply be broadcast. So the table is measured:
 
 * within the broadcast limit, it is broadcast and the rows do not move;
-* beyond it, only the entries of frequent keys are broadcast, and only the rows of rare keys are
-  shuffled.
+* beyond it, there is one merge join in which the rows of each hot key are spread by a salt, and
+  that key's entry is repeated for every salt.
 
-A key is frequent if its share of the rows is at least its entry's share of the limit. The entries
-of frequent keys therefore always fit the limit, and no shuffled key is heavy.
+Which keys are hot is taken from counts that the table holds, or else from the first rows. That
+needs no pass over all rows, and a wrong guess costs only balance, which adaptive execution then
+restores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from wordlean.session import pin
+from wordlean.session import cached, pin, shuffle_partitions, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.wordlean.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SALT = "join_salt"
+# No key and salt is expected to have more rows than this fraction of an average partition.
+_SHARE_OF_A_PARTITION = 1 / 16
+_SAMPLE_ROWS = 20_000
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows that one join may broadcast."""
@@ -48,14 +57,18 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    return sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(8))
+    return sum(
+        (_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(8)
+    )
 
 
 @dataclass(frozen=True)
 class Route:
-    """Which keys of some rows are joined by broadcast: those in ``hot_keys``, or all if ``None``.
+    """How rows reach a table: by broadcast if ``hot_keys`` is ``None``, else by a salted join.
 
-    Iterative jobs find the route once, then join the same rows to each new version of a table.
+    ``hot_keys`` holds ``hot_key_hash, n_salts``, for 16 keys per shuffle partition at most.
+    Iterative jobs find the route once, lay their rows out, and join them to each new version of a
+    table.
     """
 
     keys: list[str]
@@ -65,14 +78,38 @@ class Route:
         """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti."""
         if self.hot_keys is None:
             return rows.join(F.broadcast(table), self.keys, how)
-        hot_entries = F.broadcast(self._by_heat(table, "left_semi"))
-        hot = self._by_heat(rows, "left_semi").join(hot_entries, self.keys, how)
-        cold = self._by_heat(rows, "left_anti").join(table.hint("merge"), self.keys, how)
-        return hot.unionByName(cold)
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1))
+        entries = self._with_salt(table, every_salt).hint("merge")
+        return self._salted(rows).join(entries, [*self.keys, _SALT], how).drop(_SALT)
 
-    def _by_heat(self, rows: DataFrame, how: str) -> DataFrame:
+    @contextmanager
+    def laid_out(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Within a block, ``rows`` in a form that ``join`` need neither shuffle nor sort."""
+        if self.hot_keys is None:
+            yield rows
+            return
+        dealt = self._salted(rows).repartition(
+            shuffle_partitions(rows.sparkSession), *self.keys, _SALT
+        )
+        with cached(dealt.sortWithinPartitions(*self.keys, _SALT)) as ready:
+            # The planner sees a cache's layout only once the cache is filled.
+            ready.count()
+            yield ready
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if _SALT in rows.columns:
+            return rows
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        draw = F.hash(F.spark_partition_id(), *[n for n in numbers if n not in self.keys][:1])
+        # A null key matches nothing, so its rows may go anywhere.
+        has_null = F.greatest(F.lit(False), *map(F.isnull, self.keys))
+        salt = F.when(has_null, draw).otherwise(F.pmod(draw, F.coalesce("n_salts", F.lit(1))))
+        return self._with_salt(rows, salt)
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.xxhash64(*self.keys) == F.col("hot_key_hash")
-        return rows.join(F.broadcast(self.hot_keys), is_hot, how)
+        joined = rows.join(F.broadcast(self.hot_keys), is_hot, "left")
+        return joined.withColumn(_SALT, salt).drop(*self.hot_keys.columns)
 
 
 @dataclass(frozen=True)
@@ -104,35 +141,47 @@ class LookupTable:
         return replace(self, entries=self.entries.where(condition))
 
     def route(self, rows: DataFrame, keys: Sequence[str]) -> Route:
-        """Decide how ``rows`` reach their entries. A large table costs one pass over the rows."""
+        """Decide how ``rows``, or rows like them, reach their entries, by the first few."""
         if self.fits_broadcast:
             return Route(list(keys), None)
-        demand = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-        counted = replace(self, entries=demand.join(self.entries, list(keys), "left"))
-        return counted.route_by(F.col("key_rows"), keys)
+        seen = Counter(key for (key,) in rows.select(F.xxhash64(*keys)).take(_SAMPLE_ROWS))
+        per_salt = max(2, seen.total() * self._share_per_salt())
+        hot = [(key, math.ceil(n / per_salt)) for key, n in seen.items() if n > per_salt]
+        schema = "hot_key_hash bigint, n_salts int"
+        return Route(list(keys), small_table(rows.sparkSession, hot, schema))
 
     def route_by(self, key_rows: Column, keys: Sequence[str]) -> Route:
-        """Like ``route`` without that pass, for a table that knows how many rows have each key."""
+        """Like ``route``, for a table that knows roughly how many rows have each key."""
         if self.fits_broadcast:
             return Route(list(keys), None)
-        demand = pin(
-            self.entries.select(
-                F.xxhash64(*keys).alias("hot_key_hash"),
-                key_rows.alias("key_rows"),
-                _row_bytes(self.entries).alias("entry_bytes"),
-            )
+        demand = self.entries.select(
+            F.xxhash64(*keys).alias("hot_key_hash"), key_rows.cast("double").alias("key_rows")
         )
-        row_share = F.col("key_rows") / demand.agg(F.sum("key_rows")).scalar()
-        is_hot = row_share * broadcast_limit(demand.sparkSession) >= F.col("entry_bytes")
-        return Route(list(keys), pin(demand.where(is_hot).select("hot_key_hash")))
+        per_salt = max(1, (demand.agg(F.sum("key_rows")).first()[0] or 0) * self._share_per_salt())
+        salts = demand.withColumn("n_salts", F.ceil(F.col("key_rows") / per_salt).cast("int"))
+        return Route(list(keys), pin(salts.where("n_salts > 1").drop("key_rows")))
+
+    def _share_per_salt(self) -> float:
+        return _SHARE_OF_A_PARTITION / shuffle_partitions(self.entries.sparkSession)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", key_rows: str | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the entries. Key columns have the same names and types on both sides.
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the entries. Key columns have the same names and types on both sides."""
-        return self.route(rows, keys).join(rows, self.entries, how)
+        ``key_rows`` names a column of the table for ``route_by``, which is left out of the result.
+        """
+        if key_rows is None:
+            return self.route(rows, keys).join(rows, self.entries, how)
+        return self.route_by(F.col(key_rows), keys).join(rows, self.entries.drop(key_rows), how)
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_rows: str | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(table, keys, how)``, safe for hot keys and a table of any size."""
-    return LookupTable.of(table).join(rows, keys, how)
+    return LookupTable.of(table).join(rows, keys, how, key_rows)

@@ -20,6 +20,11 @@ _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 
 
+def position_in_partition() -> Column:
+    """A row's position within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+
+
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """Number rows that ``orderBy`` has put in a total order, from 1, in the column ``name``.
 
@@ -37,9 +42,11 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
 
 def restart_numbers(numbered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Make numbers from ``number_rows`` start at 1 for each value of the leading sort keys."""
-    starts = numbered.groupBy(*keys).agg(F.min(name).alias("group_start"))
+    starts = numbered.groupBy(*keys).agg(
+        F.min(name).alias("group_start"), F.count("*").alias("size")
+    )
     return (
-        join_lookup(numbered, starts, keys)
+        join_lookup(numbered, starts, keys, key_rows="size")
         .withColumn(name, F.col(name) - F.col("group_start") + 1)
         .select(*numbered.columns)
     )
