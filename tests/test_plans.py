@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from wordlean.analytics import networks
+from wordlean.analytics.sketches import CountMin
 from wordlean.operators.cleaning import clean_lines
+from wordlean.operators.tweets import labelled
 from wordlean.plans.catalog import QUERIES
-from wordlean.sources.tables import read_table
+from wordlean.session import pin
+from wordlean.sources.tables import read_table, read_tweets
 
 ONE_PASS_OVER_THE_TEXT = """
     count_words raw_to_polarity raw_to_top_words top_words most_polar_words word_spread
@@ -14,6 +18,7 @@ ONE_PASS_OVER_THE_TEXT = """
     negated_word_polarity topic_sentiment_rollup topic_top_words topic_word_polarity group_sentiment
     trending_words lookup_phrases score_tweets_with_index approx_vocabulary_size
     approx_frequent_words approx_length_quantiles sampled_word_polarity format_parity_check
+    naive_bayes_sentiment cross_topic_evaluation
 """.split()
 
 
@@ -31,7 +36,10 @@ def plan_of(spark, awkward_folder, capsys, configure):
 
 
 @pytest.mark.parametrize("name", ONE_PASS_OVER_THE_TEXT)
-def test_text_is_tokenized_once_in_the_jvm_and_never_gathered(plan_of, name):
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_text_is_tokenized_once_in_the_jvm_and_never_gathered(plan_of, request, name, size):
+    if size == "large":
+        request.getfixturevalue("tables_too_large_to_broadcast")
     plan = plan_of(name, "formatted")
     assert plan.count("[a-z]+") == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
@@ -62,3 +70,22 @@ def test_scans_read_only_what_is_needed(plan_of):
     plan = plan_of("daily_topic_sentiment")
     assert "ReadSchema: struct<topic_name:string,sentiment:string,posted_at:timestamp>" in plan
     assert re.search(r"PushedFilters: \[.*IsNotNull\(posted_at\)", plan)
+
+
+@pytest.mark.parametrize("loop", [networks.word_centrality, networks.polarity_propagation])
+@pytest.mark.usefixtures("tables_too_large_to_broadcast")
+def test_a_loop_joins_its_cached_rows_where_they_lie(
+    spark, awkward_folder, plan_of, monkeypatch, loop
+):
+    plans = []
+    monkeypatch.setattr(networks, "pin", lambda step: plans.append(plan_of(step)) or pin(step))
+    loop(read_tweets(spark, awkward_folder), iterations=2)
+    between = re.search(
+        r"SortMergeJoin [^\n]*join_salt(.*?)InMemoryTableScan", plans[-1], re.DOTALL
+    )
+    assert not re.search("Exchange|Sort ", between[1])
+
+
+def test_the_lookup_summary_is_shuffled_by_cell_alone(spark, awkward_folder, plan_of):
+    plan = plan_of(CountMin().summarize_records(labelled(read_tweets(spark, awkward_folder))))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cell"]

@@ -111,6 +111,11 @@ class CountMin:
         sums = [F.sum(label).alias(label) for label in POLAR_LABELS]
         return index.withColumn("cell", self._cells()).groupBy("cell").agg(*sums)
 
+    def summarize_records(self, records: DataFrame) -> DataFrame:
+        """The summary of ``label, text`` records. Only cells are shuffled, never words."""
+        ones = {label: (F.col("label") == label).cast("bigint") for label in POLAR_LABELS}
+        return self.summarize(explode_words(records.withColumns(ones)))
+
     def estimate(self, summary: DataFrame, terms: DataFrame) -> DataFrame:
         """Estimate the counts of each different ``word`` from a stored summary of this shape."""
         probes = terms.withColumn("cell", self._cells())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wordlean.analytics.sketches import CountMin
 from wordlean.jobs.saved_counts import as_requests
 from wordlean.models import naive_bayes
-from wordlean.operators.polarity import index_words, wanted_words
+from wordlean.operators.polarity import wanted_words
 from wordlean.operators.tokens import tokenize
 from wordlean.operators.tweets import labelled
 from wordlean.sources.paths import require_apart, require_input
@@ -30,8 +30,8 @@ def tokenize_tweets(spark: SparkSession, source: str, output: str) -> DataFrame:
 def summarize_words(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save a summary of the word counts whose size does not grow with the vocabulary."""
     require_apart(spark, source, output)
-    index = index_words(labelled(read_parquet(spark, source, TWEETS)))
-    return write_table(CountMin().summarize(index), output)
+    records = labelled(read_parquet(spark, source, TWEETS))
+    return write_table(CountMin().summarize_records(records), output)
 
 
 def estimate_counts(
