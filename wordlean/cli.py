@@ -62,6 +62,7 @@ _PARAMETERS = {
     "output": {"help": "the folder to write"},
     "quarantine": {"help": "the folder for lines that are set aside"},
     "saved_counts": {"help": "count files that a new index starts from"},
+    "root": {"help": "the folder below which files are named; by default, that of the source"},
     "k": {"help": "the length of each list", "type": int},
     "interval": {"help": "keep running, with a batch this often, such as '30 seconds'"},
     "files_per_batch": {"help": "the most files that one batch takes", "type": int},

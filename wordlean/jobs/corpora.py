@@ -74,10 +74,15 @@ def word_counts(
     return report
 
 
-def word_counts_per_file(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write a sorted frequency table for each input file, leaving those of other files in place."""
+def word_counts_per_file(
+    spark: SparkSession, source: str, output: str, root: str | None = None
+) -> DataFrame:
+    """Write a sorted frequency table for each input file, leaving those of other files in place.
+
+    To rerun one file of a nested folder, name that folder as ``root``.
+    """
     require_apart(spark, source, output)
-    lines = read_lines(spark, source)
+    lines = read_lines(spark, source, root)
     counts = count_words(split_off_labels(lines), ["file_name", "sentiment"])
     ordered = sort_counts(counts, ["file_name"])
     if exists(spark, output):

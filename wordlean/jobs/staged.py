@@ -20,7 +20,7 @@ from wordlean.operators.counts import in_table_order
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import lookup_words
 from wordlean.sources.corpora import write_counts
-from wordlean.sources.paths import exists, require_apart, require_input, touch
+from wordlean.sources.paths import as_glob, exists, require_apart, require_input, touch
 from wordlean.sources.tables import read_parquet, write_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def _row_hashes(rows: DataFrame) -> DataFrame:
 
 def _file_hashes(spark: SparkSession, path: str) -> DataFrame:
     """A hash of the name, size and age of every file under ``path``. No content is read."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(as_glob(spark, path), recursiveFileLookup=True)
     return _row_hashes(files.select("path", "length", "modificationTime"))
 
 

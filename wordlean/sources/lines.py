@@ -3,6 +3,7 @@
 A path that ends in ``.parquet`` is a line table (``line_id, file_name, line``). Any other path is a
 text file, a folder of them at any depth, or a glob. Spark writes a large file as a folder of parts,
 so a folder that is named like a file (``a.csv``, ``a.txt`` or ``file_name=a``) counts as one file.
+A file is named by its path below the input's root, so ``mar/a.csv`` and ``apr/a.csv`` stay apart.
 
 Spark's CSV reader is avoided on purpose: every line stands alone, and one with broken quoting must
 not swallow its neighbours.
@@ -10,15 +11,30 @@ not swallow its neighbours.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordlean.operators.joins import join_lookup
-from wordlean.sources.paths import require_input, require_replaceable
+from wordlean.operators.ranking import position_in_partition
+from wordlean.session import store
+from wordlean.sources.paths import (
+    as_glob,
+    input_root,
+    literal,
+    require_input,
+    require_replaceable,
+    require_visible,
+)
 from wordlean.sources.tables import LINES, read_parquet
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _PARTITION = "file_name="
 _PARTITION_OF_EMPTY_NAME = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
+_NAMED_LIKE_A_FILE = rf"(^|/){_PARTITION}[^/]*$|\.(csv|txt)$"
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 
 def is_line_table(path: str) -> bool:
@@ -30,44 +46,62 @@ def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def source_file_name() -> Column:
-    """The name of the text file that a scanned row comes from."""
-    folder = _unescape(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
-    name = _unescape(F.col("_metadata.file_name"))
-    partition_value = F.substr(folder, F.lit(len(_PARTITION) + 1))
+def naming_root(spark: SparkSession, path: str) -> str:
+    """The folder below which the text files of an input are named."""
+    root = input_root(spark, path)
+    return root.rpartition("/")[0] if re.search(_NAMED_LIKE_A_FILE, root) else root.rstrip("/")
+
+
+def source_file_name(root: str) -> Column:
+    """The name, below the folder ``root``, of the text file that a scanned row comes from."""
+    depth = re.sub(_SCHEME_AND_HOST, "", root).count("/")
+    above = rf"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/"
+    name = _unescape(F.regexp_replace("_metadata.file_path", above, ""))
+    folder = F.regexp_extract(name, r"^(.*)/part-[^/]*$", 1)
+    parents, own = F.regexp_replace(folder, "[^/]*$", ""), F.substring_index(folder, "/", -1)
+    partition_value = _unescape(F.substr(own, F.lit(len(_PARTITION) + 1)))
     return (
-        F.when(~name.startswith("part-"), name)
-        .when(folder == _PARTITION_OF_EMPTY_NAME, "")
-        .when(folder.startswith(_PARTITION), _unescape(partition_value))
-        .when(folder.endswith(".csv") | folder.endswith(".txt"), folder)
+        F.when(~F.col("_metadata.file_name").startswith("part-"), name)
+        .when(own == _PARTITION_OF_EMPTY_NAME, parents)
+        .when(own.startswith(_PARTITION), F.concat(parents, partition_value))
+        .when(own.rlike(_NAMED_LIKE_A_FILE), folder)
         .otherwise(name)
     )
 
 
-def _read_text(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, root: str, *extra: Column) -> DataFrame:
     require_input(spark, path)
-    text = spark.read.text(path, recursiveFileLookup=True)
-    return text.select(source_file_name().alias("file_name"), F.col("value").alias("line"), *extra)
+    require_visible(spark, path)
+    root = naming_root(spark, root)
+    if not f"{input_root(spark, path)}/".startswith(f"{root}/"):
+        raise ValueError(f"{path} does not lie below {root}")
+    text = spark.read.text(as_glob(spark, path), recursiveFileLookup=True)
+    name = source_file_name(root).alias("file_name")
+    return text.select(name, F.col("value").alias("line"), *extra)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name, line`` per physical line. A missing path is an error."""
+def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """One row of ``file_name, line`` per physical line. A missing path is an error.
+
+    Text files are named below ``root``, which by default is the folder that holds all of the input.
+    """
     if is_line_table(path):
         return read_parquet(spark, path, LINES).drop("line_id")
-    return _read_text(spark, path)
+    return _read_text(spark, path, root or path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with a ``line_id`` that orders the lines of each file.
 
-    For text files it is the line number, from 1. A first scan counts the lines of every input
-    split, so that a large file is numbered by many tasks and no line is shuffled.
+    For text files it is the line number, from 1. The lines of every input split are counted, so
+    that a large file is numbered by many tasks and no line is shuffled. The scan is stored first,
+    because a second one might cut the files into other splits.
     """
     if is_line_table(path):
         return read_parquet(spark, path, LINES)
     split = ["file_path", "file_block_start"]
-    scanned = _read_text(spark, path, *[F.col(f"_metadata.{field}") for field in split])
-    scanned = scanned.withColumn("serial", F.monotonically_increasing_id())
+    scanned = _read_text(spark, path, path, *[F.col(f"_metadata.{field}") for field in split])
+    scanned = store(scanned.withColumn("serial", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_name").orderBy(*split)
     shifts = (
         scanned.groupBy("file_name", *split)
@@ -80,10 +114,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the folder ``path`` with the ``line`` column as text, and return the stored lines."""
+    """Replace the folder ``path`` with the ``line`` column as text, and return the stored lines.
+
+    Readers take a U+FEFF that opens a file for a byte order mark. So a part whose first line starts
+    with one gets a real mark before it, and every line reads back whole.
+    """
     require_replaceable(lines.sparkSession, path)
-    lines.select("line").write.mode("overwrite").text(path)
-    return lines.sparkSession.read.schema("line string").text(path)
+    line = F.col("line")
+    at_risk = (position_in_partition() == 0) & line.startswith(BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    return lines.sparkSession.read.schema("line string").text(literal(path))
 
 
 def _per_file_writer(lines: DataFrame) -> DataFrameWriter:

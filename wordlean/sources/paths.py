@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_LEFT_BY_A_WRITER = "{_SUCCESS,_temporary,part-*}"
+_LEFT_BY_A_WRITER = "{_SUCCESS,_temporary,_FINISHED_*,part-[0-9][0-9][0-9][0-9][0-9]*,.*.crc}"
+_HIDDEN_DATA = "{_,.[!_]}*.{csv,txt}{,.gz,.bz2}"
+_GLOB_SIGN = r"[\\{}\[\]*?]"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,27 +51,71 @@ def qualified(spark: SparkSession, path: str) -> str:
     return f"file:{os.path.realpath(rest)}" if scheme == "file" else absolute
 
 
+def literal(path: str) -> str:
+    """A glob that matches exactly ``path``."""
+    return re.sub(_GLOB_SIGN, r"\\\g<0>", path)
+
+
+def as_glob(spark: SparkSession, path: str) -> str:
+    """``path`` for Spark's readers: taken literally if something has that name, else as a glob."""
+    return literal(path) if exists(spark, path) else path
+
+
+def input_root(spark: SparkSession, path: str) -> str:
+    """The folder that holds all of an input: a folder itself, or that above a file or a glob."""
+    file_system, location = _locate(spark, path)
+    absolute = file_system.makeQualified(location).toString()
+    if file_system.isDirectory(location):
+        return absolute
+    fixed = absolute if file_system.exists(location) else re.split(_GLOB_SIGN, absolute)[0]
+    return fixed.rpartition("/")[0]
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or []
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The base names of the few paths that a glob matches."""
+    return [match.getPath().getName() for match in _matches(spark, pattern)]
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the file, folder or glob ``path`` names something."""
-    if not _matches(spark, path):
+    if not _matches(spark, as_glob(spark, path)):
         raise FileNotFoundError(f"input not found: {path}")
+    if is_file(spark, path) and os.path.basename(path).startswith(("_", ".")):
+        raise ValueError(f"Spark skips files whose name starts with _ or a dot; rename {path}")
+
+
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Refuse an input that holds CSV or TXT files which Spark would skip because of their names."""
+    level = as_glob(spark, path).rstrip("/")
+    hidden = set(names_matching(spark, os.path.join(os.path.dirname(level), _HIDDEN_DATA)))
+    hidden = hidden and hidden.intersection(names_matching(spark, level))
+    while not hidden and _matches(spark, f"{level}/*"):
+        hidden, level = names_matching(spark, f"{level}/{_HIDDEN_DATA}"), f"{level}/*"
+    if hidden:
+        raise ValueError(
+            f"Spark skips files whose name starts with _ or a dot; rename {min(hidden)}"
+        )
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a folder that has content, but no sign of being a job's output."""
-    if _matches(spark, f"{path}/*") and not _matches(spark, f"{path}/{_LEFT_BY_A_WRITER}"):
+    """Refuse to overwrite a folder unless all that it holds is the output of an earlier job."""
+    held, written = (
+        _matches(spark, f"{literal(path)}/{kind}") for kind in ("*", _LEFT_BY_A_WRITER)
+    )
+    if len(held) > len(written):
         raise ValueError(f"cannot write to {path}: it holds something other than earlier output")
 
 
 def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse outputs that would overwrite the input or one another, or be read as input later."""
     targets = [qualified(spark, output) for output in outputs]
-    inputs = [qualified(spark, match.getPath().toString()) for match in _matches(spark, source)]
+    matches = _matches(spark, as_glob(spark, source))
+    inputs = [qualified(spark, match.getPath().toString()) for match in matches]
     for index, target in enumerate(targets):
         for other in inputs + targets[:index]:
             outer, inner = sorted([target, other], key=len)

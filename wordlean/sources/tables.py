@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordlean.sources.paths import require_input, require_replaceable
+from wordlean.sources.paths import as_glob, literal, require_input, require_replaceable
 
 TWEETS = (
     "tweet_id bigint, group_id bigint, topic_name string, sentiment string, text string, "
@@ -27,7 +27,7 @@ SCHEMAS = {
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder with a declared schema. A missing path is an error."""
     require_input(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(as_glob(spark, path))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,4 +54,4 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return the stored table."""
     require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

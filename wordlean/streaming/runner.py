@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordlean.sources.lines import is_line_table, source_file_name
-from wordlean.sources.paths import is_file, require_input
+from wordlean.sources.lines import is_line_table, naming_root, source_file_name
+from wordlean.sources.paths import as_glob, is_file, require_input, require_visible
 from wordlean.sources.tables import LINES
 
 
@@ -22,13 +22,14 @@ def read_stream(
 ) -> DataFrame:
     """The rows of the files that are at ``path`` or arrive there, with a declared schema."""
     require_input(spark, path)
+    pattern = as_glob(spark, path)
     if is_file(spark, path):
         # A file source takes only folders and globs, so a lone file becomes a glob for itself.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+        pattern = re.sub(r"[^/]+$", r"{\g<0>}", pattern)
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return reader.load(pattern, recursiveFileLookup=file_format == "text")
 
 
 def read_line_stream(
@@ -37,9 +38,10 @@ def read_line_stream(
     """A stream of ``line_id, file_name, line`` from a line table, or from text without ids."""
     if is_line_table(path):
         return read_stream(spark, path, LINES, files_per_batch)
-    return read_stream(spark, path, "line string", files_per_batch, "text").select(
-        F.lit(None).cast("bigint").alias("line_id"), source_file_name().alias("file_name"), "line"
-    )
+    require_visible(spark, path)
+    name = source_file_name(naming_root(spark, path)).alias("file_name")
+    lines = read_stream(spark, path, "line string", files_per_batch, "text")
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), name, "line")
 
 
 def start_query(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
