@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import BOM, SMILE
 from tests.support import assert_rows, frame, line_frame, read_text, write_text
-from wordlean.sources.batch_table import BatchTable
+from wordlean.sources.batch_table import BatchTable, SnapshotTable
 from wordlean.sources.lines import (
     read_lines,
     read_numbered_lines,
@@ -39,7 +39,36 @@ def test_a_folder_of_parts_that_is_named_like_a_file_is_one_file(spark, tmp_path
     for part in parts:
         write_text(tmp_path / part, ["line"])
     names = [row.file_name for row in read_lines(spark, str(tmp_path)).collect()]
-    assert sorted(names) == ["0/7", "a b.csv", "a b.csv", "part-2", "z"]
+    assert sorted(names) == ["a b.csv", "a b.csv", "x/0/7", "x/part-2", "y.txt/z"]
+
+
+@pytest.mark.parametrize(
+    ("path", "names"),
+    [
+        ("my in", ["apr/a.csv", "mar/a.csv"]),
+        ("my in/*/a.csv", ["apr/a.csv", "mar/a.csv"]),
+        ("my in/mar/a.csv", ["a.csv"]),
+        ("my in/apr/a.csv/", ["a.csv"]),
+    ],
+)
+def test_files_are_named_by_their_path_below_the_input(spark, tmp_path, path, names):
+    write_text(tmp_path / "my in/mar/a.csv", ["line"])
+    write_text(tmp_path / "my in/apr/a.csv/part-0", ["line"])
+    assert_rows(read_numbered_lines(spark, f"{tmp_path}/{path}"), [(1, n, "line") for n in names])
+
+
+@pytest.mark.parametrize("path", ["in/deep/_a.csv", "in/deep/*.csv", "in/*", "in"])
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path, path):
+    write_text(tmp_path / "in/deep/_a.csv", ["line"])
+    with pytest.raises(ValueError, match="rename .*_a.csv"):
+        read_lines(spark, f"{tmp_path}/{path}")
+
+
+def test_a_name_that_looks_like_a_glob_is_taken_literally(spark, tmp_path):
+    write_text(tmp_path / "a1.csv", ["other"])
+    lines = read_lines(spark, write_text(tmp_path / "a[1].csv", ["mine"]))
+    assert_rows(lines, [("a[1].csv", "mine")])
+    assert_rows(write_lines(lines, str(tmp_path / "out[1]")), [("mine",)])
 
 
 def test_odd_file_names_survive_being_written_as_folders(spark, tmp_path):
@@ -66,6 +95,20 @@ def test_line_numbers_span_the_splits_of_a_file(spark, tmp_path, configure):
     assert_rows(numbered.where("line = '777'"), [(777, "a.csv", "777")])
 
 
+def test_line_numbers_do_not_depend_on_how_a_later_scan_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.files.minPartitionNum", "4")
+    numbered = read_numbered_lines(spark, write_text(tmp_path / "a.csv", map(str, range(1, 5001))))
+    configure("spark.sql.files.minPartitionNum", "7")
+    assert_rows(numbered, [(at, "a.csv", str(at)) for at in range(1, 5001)])
+
+
+@pytest.mark.parametrize("n_parts", [1, 4])
+def test_lines_that_start_with_a_byte_order_mark_read_back_whole(spark, tmp_path, n_parts):
+    lines = [f"{BOM}a", f"{BOM}{BOM}b", BOM, "c"]
+    assert_rows(write_lines(line_frame(spark, lines).coalesce(n_parts), str(tmp_path)), zip(lines))
+
+
 def test_written_lines_are_unquoted_and_replace_earlier_ones(spark, tmp_path):
     lines = ['a,"b"', "", " #c\\ "]
     write_lines(line_frame(spark, ["old"]), str(tmp_path / "out"))
@@ -76,6 +119,10 @@ def test_written_lines_are_unquoted_and_replace_earlier_ones(spark, tmp_path):
 @pytest.mark.parametrize("write", [write_lines, write_table])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write):
     notes = write_text(tmp_path / "home/notes.txt", ["keep"])
+    for name in ("home/part-00000", "lists/part-list.txt"):
+        write_text(tmp_path / name, ["keep"])
+    with pytest.raises(ValueError, match="other than earlier output"):
+        write(line_frame(spark, ["new"]), str(tmp_path / "lists"))
     with pytest.raises(ValueError, match="other than earlier output"):
         write(line_frame(spark, ["new"]), str(tmp_path / "home"))
     assert_rows(read_lines(spark, notes), [("notes.txt", "keep")])
@@ -114,7 +161,7 @@ def test_batches_are_merged_and_old_ones_folded_together(spark, tmp_path):
         table.commit(batch_id, frame(spark, [("all", 1), (f"w{batch_id}", 2)], COUNTS))
         assert table.next_id() == batch_id + 1
     assert_rows(table.read(), [("all", 10), *[(f"w{index}", 2) for index in range(10)]])
-    assert_rows(table.read(before=2), [("all", 2), ("w0", 2), ("w1", 2)])
+    assert_rows(table.read(before=9), [("all", 9), *[(f"w{index}", 2) for index in range(9)]])
     assert len(table.folders(before=10)) == 3
     assert len(table.folders(before=1_000_000)) < 30
 
@@ -126,3 +173,22 @@ def test_an_uncommitted_batch_is_invisible_and_replaced(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
     table.commit(table.next_id(), frame(spark, [("a", 2)], COUNTS))
     assert_rows(table.read(), [("a", 3)])
+
+
+@pytest.mark.parametrize(("kind", "n_folders"), [(BatchTable, 9), (SnapshotTable, 2)])
+def test_storage_follows_the_live_rows(spark, tmp_path, kind, n_folders):
+    table = kind(spark, str(tmp_path), COUNTS, add_up)
+    for batch_id in range(18):
+        table.commit(batch_id, frame(spark, [("all", 1)], COUNTS))
+    assert_rows(table.read(), [("all", 18)])
+    assert len(list(tmp_path.iterdir())) == n_folders
+
+
+def test_one_old_id_does_not_reread_the_history(spark, tmp_path, configure):
+    table = BatchTable(spark, str(tmp_path), "id bigint", sorted_by="id")
+    table.commit(0, spark.range(1_000_000))
+    configure("spark.sql.adaptive.enabled", "false")
+    new = table.unseen(spark.range(999_990, 1_000_005).union(spark.range(3, 4)), before=1)
+    assert sorted(row.id for row in new.collect()) == list(range(1_000_000, 1_000_005))
+    scan = new._jdf.queryExecution().executedPlan().collectLeaves().apply(1)
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() <= 50_000

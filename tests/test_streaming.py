@@ -19,6 +19,7 @@ from tests.support import (
 )
 from wordlean.jobs import streams
 from wordlean.sources import batch_table
+from wordlean.sources.lines import read_lines
 from wordlean.streaming import cleaned_lines, hourly_sentiment, word_counts
 from wordlean.streaming.runner import read_line_stream
 
@@ -80,7 +81,7 @@ def test_a_stop_within_a_batch_loses_nothing(spark, awkward_folder, tmp_path, mo
     touch = batch_table.touch
 
     def stop_before_the_last_marker(session, path):
-        if f"/{LAST_WRITES[name]}/batch-{1:010d}/" in path:
+        if f"/{LAST_WRITES[name]}/" in path and path.endswith("_COMMITTED_1"):
             raise OSError("made-up failure")
         touch(session, path)
 
@@ -117,6 +118,15 @@ def test_the_cleaning_stream_feeds_the_counting_stream(spark, tmp_path):
     assert sorted(",".join(map(str, row)) for row in counts.collect()) == sorted(examples.COUNTS)
 
 
+@pytest.mark.parametrize("source", ["in", "in/a[1].csv"])
+def test_a_stream_reads_the_files_that_a_batch_job_reads(spark, tmp_path, source):
+    for name in ("a[1].csv", "cleaned.csv/part-00000", "x/file_name=b/part-00000"):
+        write_text(tmp_path / "in" / name, ["1,A,Positive,good"])
+    cleaned = streams.clean_corpus(spark, str(tmp_path / source), str(tmp_path / "out"))
+    names = [row.file_name for row in read_lines(spark, str(tmp_path / source)).collect()]
+    assert_rows(cleaned.drop("line_id"), [(name, "Positive,good") for name in names])
+
+
 def test_a_running_count_is_published_after_each_batch(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "counts")
     inbox.mkdir()

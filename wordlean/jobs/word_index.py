@@ -1,8 +1,8 @@
 """A stored word index that takes in new cleaned files without recounting old ones.
 
-The index keeps a ledger of the file names that it has counted. A batch is written to the ledger
-first and to the words last, and only the words' commit makes it count. So after a stop at any
-point, a batch is either wholly in or simply done again.
+The index is a Parquet table with one row per word, and a ledger of the files that it has counted,
+each by its full path. A batch is written to the ledger first and to the words last, and only the
+words' commit makes it count. So after a stop at any point, a batch is wholly in or is done again.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POLAR_LABELS
-from wordlean.jobs.saved_counts import saved_index
+from wordlean.functions.text import fold_key
 from wordlean.operators.joins import LookupTable
-from wordlean.operators.polarity import index_words
+from wordlean.operators.polarity import index_words, pivot_labels
 from wordlean.operators.records import split_off_labels
-from wordlean.sources.batch_table import BatchTable
-from wordlean.sources.lines import read_lines
-from wordlean.sources.paths import require_apart
+from wordlean.sources.batch_table import BatchTable, SnapshotTable
+from wordlean.sources.corpora import read_counts
+from wordlean.sources.lines import is_line_table, naming_root, read_lines
+from wordlean.sources.paths import qualified, require_apart
 
 
 def _add_up(index: DataFrame) -> DataFrame:
@@ -29,12 +30,12 @@ class WordIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "word string, positive bigint, negative bigint"
-        self._words = BatchTable(spark, f"{path}/words", schema, _add_up)
+        self._words = SnapshotTable(spark, f"{path}/words", schema, _add_up)
         self._files = BatchTable(spark, f"{path}/files", "file_name string")
 
     def _commit(self, batch_id: int, files: DataFrame, index: DataFrame) -> None:
         self._files.commit(batch_id, files)
-        self._words.commit(batch_id, index.sortWithinPartitions("word"))
+        self._words.commit(batch_id, index)
 
     def start_from(self, index: DataFrame) -> None:
         """Store the first counts. An index that has already been started stays as it is."""
@@ -65,8 +66,12 @@ def upsert_word_index(
     """Add new cleaned files to a stored word index, which may start from saved counts."""
     require_apart(spark, source, output)
     lines = read_lines(spark, source)
+    if not is_line_table(source):
+        root = qualified(spark, f"{naming_root(spark, source)}/").rstrip("/")
+        lines = lines.withColumn("file_name", F.concat(F.lit(f"{root}/"), "file_name"))
     index = WordIndex(spark, output)
     if saved_counts:
-        index.start_from(saved_index(spark, saved_counts))
+        is_polar = fold_key("sentiment").isin(*POLAR_LABELS)
+        index.start_from(pivot_labels(read_counts(spark, saved_counts).where(is_polar)))
     index.add_files(lines)
     return index.read()

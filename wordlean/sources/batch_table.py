@@ -1,75 +1,80 @@
-"""A Parquet table that takes numbered batches of changes, each exactly once.
+"""Parquet tables that take numbered batches of changes, each exactly once.
 
-Every batch goes to a folder of its own, which counts only once it holds a commit marker. Readers
-merge the folders, so an update costs as much as its batch and not as much as the table. To keep
-reads short, every 8th folder takes in the 8 batches that it completes, every 64th the last 64, and
-so on. Folders that have been taken in stay, so the table can be read as of any batch.
+Every batch goes to a folder, which counts only once it holds the batch's commit marker. Folders
+whose rows have been taken into a later one are used again, so storage follows the live rows.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlean.session import small_table
-from wordlean.sources.paths import exists, touch
+from wordlean.sources.paths import literal, names_matching, touch
 
 _FAN_IN = 8
-_MARKER = "_COMMITTED"
-
-
-def _span(batch_id: int) -> int:
-    """How many batches the folder of ``batch_id`` holds, ending with its own."""
-    span = 1
-    while (batch_id + 1) % (span * _FAN_IN) == 0:
-        span *= _FAN_IN
-    return span
+_MOST_APPENDS_MERGED = _FAN_IN**2
+_MARKER = "_COMMITTED_"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table under ``path``. It has one writer, whose batch ids count up from 0.
+    """A table for many small batches. It has one writer, whose batch ids count up from 0.
 
-    ``merge`` combines the rows that several batches have for one key, and must be associative.
-    Without it, the table only appends.
+    Readers merge the folders, so an update costs as much as its batch and not as much as the table.
+    To keep reads short, every 8th folder takes in the 8 batches that it completes, and every 64th
+    the last 64. ``merge`` combines the rows that several batches have for one key, and must be
+    associative; with it, ever longer spans are merged. Without it, the table only appends.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches the folder of ``batch_id`` holds, ending with its own."""
+        span = 1
+        while (batch_id + 1) % (span * _FAN_IN) == 0 and not self._is_final(span):
+            span *= _FAN_IN
+        return span
+
+    def _is_final(self, span: int) -> bool:
+        return self.merge is None and span == _MOST_APPENDS_MERGED
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
+        span = self._span(batch_id)
+        slot = batch_id // span if self._is_final(span) else batch_id // span % _FAN_IN
+        return f"{self.path}/span-{span}-slot-{slot}"
+
+    def next_id(self) -> int:
+        """The id of the first batch that is not committed."""
+        markers = names_matching(self.spark, f"{literal(self.path)}/*/{_MARKER}*")
+        return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1) + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been committed."""
-        return exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
-
-    def next_id(self) -> int:
-        """The id of the first batch that is not committed, found without listing the folders."""
-        bound = 1
-        while self.has(bound - 1):
-            bound *= 2
-        return bisect_left(range(bound), True, key=lambda batch_id: not self.has(batch_id))
+        return batch_id < self.next_id()
 
     def folders(self, before: int, since: int = 0) -> list[str]:
         """The fewest folders that hold the batches from ``since`` up to ``before``."""
         found = []
         while before > since:
             found.append(self._folder(before - 1))
-            before -= _span(before - 1)
+            before -= self._span(before - 1)
         return found
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(literal, folders))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table after all committed batches, or as it was ``before`` a batch."""
+        """The table after all committed batches, or as it was ``before`` the latest or the next."""
         folders = self.folders(self.next_id() if before is None else before)
         if not folders:
             return small_table(self.spark, [], self.schema)
@@ -78,20 +83,39 @@ class BatchTable:
 
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch, replacing whatever an interrupted attempt at it has left."""
-        earlier = self.folders(batch_id, since=batch_id + 1 - _span(batch_id))
+        earlier = self.folders(batch_id, since=batch_id + 1 - self._span(batch_id))
         if earlier:
             changes = changes.unionByName(self._scan(earlier))
             changes = self.merge(changes) if self.merge else changes
+        changes = changes.orderBy(self.sorted_by) if self.sorted_by else changes
         changes.write.mode("overwrite").parquet(self._folder(batch_id))
-        touch(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
+        touch(self.spark, f"{self._folder(batch_id)}/{_MARKER}{batch_id}")
 
-    def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
-        """The ``rows`` whose ``key`` was not in the table ``before`` a batch.
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The ``rows`` whose number in the column ``sorted_by`` was not stored ``before`` a batch.
 
-        Only stored keys within the range of the new ones are read, which Parquet statistics make
-        cheap where keys mostly rise.
+        The new numbers are covered by a few tight ranges, one for each fourfold distance from the
+        highest. Parquet statistics skip the stored pages that no range touches, so one very old
+        number costs a page and not the whole history.
         """
-        if before == 0:
+        key = F.col(self.sorted_by)
+        highest = rows.agg(F.max(key)).first()[0] if before else None
+        if highest is None:
             return rows
-        [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
-        return rows.join(self.read(before).where(F.col(key).between(low, high)), key, "left_anti")
+        distance = F.floor(F.log(4.0, F.lit(float(highest)) - key + 1))
+        ranges = rows.groupBy(distance).agg(F.min(key), F.max(key)).collect()
+        is_touched = reduce(operator.or_, [key.between(low, high) for _, low, high in ranges])
+        return rows.join(self.read(before).where(is_touched), self.sorted_by, "left_anti")
+
+
+class SnapshotTable(BatchTable):
+    """A table for few large batches. Each writes all rows anew, to one of two folders in turn.
+
+    The folder with the higher marker is thus a plain Parquet table that any tool can read.
+    """
+
+    def _span(self, batch_id: int) -> int:
+        return batch_id + 1
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/snapshot-{batch_id % 2}"

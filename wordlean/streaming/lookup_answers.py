@@ -21,7 +21,7 @@ _SCHEMA = (
 
 
 def _table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/answers", _SCHEMA)
+    return BatchTable(spark, f"{output}/answers", _SCHEMA, sorted_by="request_id")
 
 
 def start(
@@ -33,7 +33,7 @@ def start(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if not answers.has(batch_id):
-            new = answers.unseen(batch.distinct(), "request_id", batch_id)
+            new = answers.unseen(batch.distinct(), batch_id)
             answers.commit(batch_id, lookup_words(new, shares).drop("negative_pct"))
 
     writer = requests.select("request_id", "term").writeStream.foreachBatch(answer)

@@ -34,12 +34,14 @@ def _table(spark: SparkSession, output: str) -> BatchTable:
 def start(tweets: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Add the words of a stream of tweets to the index under ``output``."""
     index = _table(tweets.sparkSession, output)
-    counted = BatchTable(tweets.sparkSession, f"{output}/tweet_ids", "tweet_id bigint")
+    counted = BatchTable(
+        index.spark, f"{output}/tweet_ids", "tweet_id bigint", sorted_by="tweet_id"
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if index.has(batch_id):
             return
-        new = pin(counted.unseen(each_once(batch), "tweet_id", batch_id))
+        new = pin(counted.unseen(each_once(batch), batch_id))
         counted.commit(batch_id, new.select("tweet_id"))
         latest = F.max("received_at").alias("last_received_at")
         index.commit(batch_id, explode_words(new).groupBy("word").agg(*sum_by_label(), latest))
