@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POLAR_LABELS, sum_by_label
-from wordlean.functions.shares import percent, two_decimals
+from wordlean.functions.shares import both_counts, percent, two_decimals
 from wordlean.functions.text import fold_key
 from wordlean.operators.counts import fold_counts
 from wordlean.operators.joins import LookupTable
@@ -23,11 +23,11 @@ def index_words(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def pivot_labels(counts: DataFrame) -> DataFrame:
     """The index of saved counts: each non-empty word's sum under either label, however spelt.
 
-    Other labels add nothing. A sum that does not fit 64 bits is null.
+    Other labels add nothing, but their words are listed. A sum that does not fit 64 bits is null.
     """
     return (
         fold_counts(counts)
-        .where(F.col("label").isin(*POLAR_LABELS) & (F.col("word") != ""))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(*sum_by_label(F.col("n")))
         .withColumns({label: F.col(label).try_cast("bigint") for label in POLAR_LABELS})
@@ -35,11 +35,14 @@ def pivot_labels(counts: DataFrame) -> DataFrame:
 
 
 def label_shares(index: DataFrame) -> DataFrame:
-    """Add ``total``, ``positive_pct`` and ``negative_pct``; drop the words whose total is zero."""
+    """Add ``total``, ``positive_pct`` and ``negative_pct``; drop the words whose total is zero.
+
+    A total that does not fit 64 bits is null, but its word still gets both percentages.
+    """
     return (
-        index.withColumn("total", F.try_add("positive", "negative"))
-        .where(F.col("total") != 0)
-        .withColumns({f"{label}_pct": percent(label, "total") for label in POLAR_LABELS})
+        index.where(both_counts() != 0)
+        .withColumn("total", F.try_add("positive", "negative"))
+        .withColumns({f"{label}_pct": percent(label, both_counts()) for label in POLAR_LABELS})
     )
 
 
@@ -62,7 +65,7 @@ def lookup_words(requests: DataFrame, shares: LookupTable) -> DataFrame:
     return shares.join(asked, ["word"], "left").select(
         "request_id",
         "word",
-        F.col("total").isNotNull().alias("is_found"),
+        F.col("positive").isNotNull().alias("is_found"),
         "positive",
         "negative",
         "positive_pct",

@@ -106,7 +106,7 @@ FOLDED_COUNTS = f"""(
 SAVED_INDEX = f"""(
     SELECT word, CAST(sum(if(label = 'positive', n, 0)) AS BIGINT) AS positive,
            CAST(sum(if(label = 'negative', n, 0)) AS BIGINT) AS negative
-    FROM {FOLDED_COUNTS} WHERE label IN {POLAR} AND word <> '' GROUP BY word)"""
+    FROM {FOLDED_COUNTS} WHERE word <> '' GROUP BY word)"""
 
 KNOWN_WORDS = f"(SELECT *, positive + negative AS total FROM {SAVED_INDEX} WHERE total <> 0)"
 

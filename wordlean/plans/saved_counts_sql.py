@@ -6,6 +6,7 @@ from wordlean.plans.common_sql import (
     CORPUS_WORDS,
     FOLDED_COUNTS,
     KNOWN_WORDS,
+    POLAR,
     POSITIVE_PCT,
     SAVED_INDEX,
 )
@@ -34,7 +35,10 @@ FROM ({WORD_POLARITY})"""
 
 UPSERT_WORD_INDEX = f"""
 SELECT word, CAST(sum(positive) AS BIGINT) AS positive, CAST(sum(negative) AS BIGINT) AS negative
-FROM ({SAVED_INDEX} UNION ALL {_FRESH_INDEX}) GROUP BY word"""
+FROM ({SAVED_INDEX} UNION ALL {_FRESH_INDEX})
+WHERE word IN (SELECT word FROM {FOLDED_COUNTS} WHERE label IN {POLAR}
+               UNION SELECT word FROM {_FRESH_INDEX})
+GROUP BY word"""
 
 POLARITY_DRIFT = f"""
 SELECT word, saved_pct, fresh_pct,
