@@ -10,7 +10,6 @@ from wordlean.operators.cleaning import clean_lines
 from wordlean.operators.counts import LIST_LENGTH, count_words, top_words
 from wordlean.operators.polarity import index_words, label_shares
 from wordlean.operators.records import split_off_labels
-from wordlean.session import pin
 from wordlean.sources.lines import read_lines, read_numbered_lines, write_lines
 from wordlean.sources.paths import require_apart
 from wordlean.sources.tables import write_table
@@ -39,9 +38,10 @@ def raw_to_top_words(spark: SparkSession, source: str, k: int = LIST_LENGTH) ->
 def load_export_table(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Store raw exports as a typed table, and set the lines that fit no record aside."""
     require_apart(spark, source, output, quarantine)
-    records = pin(export_records.assemble_records(read_numbered_lines(spark, source)))
-    write_table(export_records.rejected_lines(records), quarantine)
-    return write_table(export_records.accepted_tweets(records), output)
+    lines = export_records.assign_records(read_numbered_lines(spark, source))
+    tweets = export_records.accepted_tweets(lines)
+    write_table(export_records.rejected_lines(lines), quarantine)
+    return write_table(tweets, output)
 
 
 def validate_export_layout(spark: SparkSession, source: str) -> DataFrame:

@@ -2,86 +2,144 @@
 
 A line that starts with a group id and a comma opens a record, and other lines continue the latest
 record of their file. That rule, unlike CSV quoting, recovers at once from a stray quote.
+
+Whether a record is accepted is decided line by line, so a rejected one is never gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordlean.functions.csv_fields import QUOTED_FIELD, unquote
 from wordlean.operators.evaluation import evaluate_once
 from wordlean.operators.export_audits import EXPORT_COLUMNS
-from wordlean.operators.joins import join_lookup
+from wordlean.operators.joins import LookupTable, join_lookup
 from wordlean.operators.ranking import even_slices
+from wordlean.session import pin
 
 _HEADER = r"(?i)^\x{feff}?group_id,"
 _OPENING = "^([0-9]{0,18}+),"
 _FIELD = f'({QUOTED_FIELD}|[^,"]*+),'
 _RECORD_START = _OPENING + _FIELD + _FIELD
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+\z'
+_OPEN_FIELD = r'[^,"]*+\z'
+
+# How far the topic and the sentiment have got at a line's end: for each pattern, the shortest text
+# that goes on in the same way. A record that fits none is rejected, which null stands for.
+_ACCEPTED = ",,"
+_STATES = {
+    _FIELD + _FIELD: _ACCEPTED,
+    _FIELD + _OPEN_QUOTE: ',"',
+    _FIELD + _OPEN_FIELD: ",\n",
+    _OPEN_QUOTE: '"',
+    _OPEN_FIELD: "\n",
+}
+_RECORD = ["file_name", "record_id"]
+
+MAX_RECORD_BYTES = 256 << 20
+
 
+def _state_after(text: Column) -> Column:
+    return F.coalesce(*[F.when(text.rlike(f"^{form}"), state) for form, state in _STATES.items()])
 
-def _in_slices(lines: DataFrame) -> DataFrame:
-    """Add ``opening`` (the id of a line that opens a record) and a ``slice`` of whole records.
 
-    Files are cut into even slices by ``line_id``. Lines before the first opening of their slice
-    then move back to the latest slice of the file that has an opening.
+def _with_openings(lines: DataFrame) -> DataFrame:
+    """Add the ``record_id`` and ``state`` of each line's latest opening, and ``is_whole``.
+
+    Files are cut into even slices by ``line_id``, and each slice is told the last opening before
+    it. A line is whole if it opens a record and the next line of its slice does too.
     """
     line = F.col("line")
     content = lines.where((line != "") & ~line.rlike(_HEADER))
-    opening = F.when(line.rlike(_OPENING), F.col("line_id"))
+    state = _state_after(F.substr(line, F.instr(line, ",") + 1)).alias("state")
+    opening = F.when(line.rlike(_OPENING), F.struct(F.col("line_id").alias("record_id"), state))
     slice_of = even_slices(lines, "line_id")
     sliced = evaluate_once(content, opening=opening, slice=slice_of(F.col("line_id")))
     before = Window.partitionBy("file_name").orderBy("slice")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.when(F.col("first_opening").isNotNull(), F.col("slice"))
     slices = (
         sliced.groupBy("file_name", "slice")
-        .agg(F.min("opening").alias("first_opening"))
-        .withColumn("previous", F.max(opened).over(before))
+        .agg(F.max("opening").alias("last"))
+        .select("file_name", "slice", F.max("last").over(before).alias("carried"))
     )
-    own = F.when(F.col("line_id") >= F.col("first_opening"), F.col("slice"))
-    return join_lookup(sliced, slices, ["file_name", "slice"]).select(
-        *lines.columns, "opening", F.coalesce(own, "previous", "slice").alias("slice")
+    in_slice = Window.partitionBy("file_name", "slice").orderBy("line_id")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_whole = F.col("opening").isNotNull() & F.lead("opening").over(in_slice).isNotNull()
+    latest = F.coalesce(F.max("opening").over(so_far), "carried")
+    return (
+        join_lookup(sliced, slices, ["file_name", "slice"])
+        .withColumns({"latest": latest, "is_whole": is_whole})
+        .select(*lines.columns, "latest.*", "is_whole")
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Group numbered lines into records, in one shuffle however large a file is.
+def _accepted_later(placed: DataFrame) -> DataFrame:
+    """The records whose topic or sentiment runs on beyond their first line, and ends well.
+
+    A state only moves forward, so the first two lines that change it decide the record.
+    """
+    line_id, state = F.col("line_id"), F.col("state")
+    undecided = placed.where(state != _ACCEPTED).withColumn("after", F.col("record_id"))
+    changed = _state_after(F.concat(state, "line"))
+    move = F.min(F.struct(line_id.alias("after"), changed.alias("state"))).alias("move")
+
+    def first_moves(rows: DataFrame) -> DataFrame:
+        moving = rows.where((line_id > F.col("after")) & ~changed.eqNullSafe(state))
+        return moving.groupBy(*_RECORD).agg(move).select(*_RECORD, "move.*")
+
+    once = LookupTable.of(first_moves(undecided))
+    twice = first_moves(once.join(undecided.drop("after", "state"), _RECORD))
+    return once.entries.union(twice).where(state == _ACCEPTED).select(*_RECORD, "after")
+
+
+def assign_records(lines: DataFrame) -> DataFrame:
+    """Add to numbered lines their ``record_id``, and whether that record ``is_accepted``.
 
-    A row holds the ``line_id`` and ``file_name`` of the record's first line, its ``parts`` in order
-    and whether it ``is_accepted``. A line before any opening is a rejected record of its own.
-    Only the lines of one record, which make up one tweet, are ever gathered.
+    Empty lines and headers are left out. A line before any opening is rejected.
     """
-    so_far = Window.partitionBy("file_name", "slice").orderBy("line_id")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = pin(_with_openings(lines))
+    is_accepted = F.col("state").eqNullSafe(_ACCEPTED) | F.col("after").isNotNull()
     return (
-        _in_slices(lines)
-        .withColumn("record_id", F.coalesce(F.max("opening").over(so_far), "line_id"))
-        .groupBy("file_name", "slice", "record_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line"))).alias("parts"))
-        .select(F.col("record_id").alias("line_id"), "file_name", "parts")
-        .withColumn("is_accepted", F.array_join("parts.line", "\n").rlike(_RECORD_START))
+        join_lookup(placed, _accepted_later(placed), _RECORD, "left")
+        .withColumn("is_accepted", is_accepted)
+        .drop("state", "after")
     )
 
 
-def accepted_tweets(records: DataFrame) -> DataFrame:
-    """The accepted records as typed columns. Quoted fields are unquoted; empty ones are null."""
+def _records(assigned: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The text of each accepted ``record``. Only those that may have several lines are shuffled."""
+    parts = assigned.where("is_accepted AND NOT is_whole").groupBy(*_RECORD)
+    sizes = parts.agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+    if large := sizes.where(F.col("n_bytes") > max_record_bytes).first():
+        raise ValueError(
+            f"the record at line {large.record_id} of {large.file_name} has {large.n_bytes} bytes, "
+            "too many for one row"
+        )
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    whole = assigned.where("is_accepted AND is_whole").select(*_RECORD, "line")
+    return parts.agg(F.array_join(in_order, "\n").alias("record")).union(whole)
+
+
+def accepted_tweets(assigned: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The accepted records as typed columns. Quoted fields are unquoted; empty ones are null.
+
+    A record that is too large for a row is not cut or dropped, but raises ``ValueError``.
+    """
     leading = [
         F.regexp_extract("record", _RECORD_START, group).alias(name)
         for group, name in enumerate(EXPORT_COLUMNS[:-1], start=1)
     ]
     text = F.regexp_replace("record", _RECORD_START, "").alias("text")
     return (
-        records.where("is_accepted")
-        .withColumn("record", F.array_join("parts.line", "\n"))
-        .select("line_id", "file_name", *leading, text)
+        _records(assigned, max_record_bytes)
+        .select(F.col("record_id").alias("line_id"), "file_name", *leading, text)
         .withColumns({name: unquote(F.col(name)) for name in EXPORT_COLUMNS})
         .withColumns({name: F.nullif(name, F.lit("")) for name in EXPORT_COLUMNS})
         .withColumn("group_id", F.col("group_id").cast("bigint"))
     )
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
+def rejected_lines(assigned: DataFrame) -> DataFrame:
     """The unchanged lines of the rejected records, as ``file_name, line_id, line``."""
-    return records.where(~F.col("is_accepted")).select("file_name", F.inline("parts"))
+    return assigned.where("NOT is_accepted").select("file_name", "line_id", "line")
