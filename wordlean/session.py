@@ -18,7 +18,10 @@ _ROWS_WORTH_A_TASK = 250_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partitions are left to the deployment."""
+    """Start or reuse a session. Master and memory are left to the deployment.
+
+    On a single machine, partitions that nobody has set are sized to whole waves of its cores.
+    """
     defaults = {
         "spark.app.name": "wordlean",
         "spark.ui.enabled": "false",
@@ -27,7 +30,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         # Recording the Python call site of every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if _is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        for name, value in {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.files.minPartitionNum": 2 * cores,
+            "spark.sql.files.openCostInBytes": "512k",
+        }.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wordlean-"))
     return context.getCheckpointDir()
