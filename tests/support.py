@@ -139,8 +139,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Iterable]) -> N
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str | Path, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str | Path, statement: str) -> None:
     """Check the columns and rows of a result against a DuckDB statement."""
     expected = run_sql(folder, statement)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.column_names
     assert_rows(actual, rows_of(expected))

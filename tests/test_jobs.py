@@ -1,11 +1,25 @@
 """The batch jobs on real text files: what they write, replace, set aside and resume."""
 
+import random
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests import examples
-from tests.support import assert_rows, read_text, rows_of, write_text
+from tests.awkward import BOM
+from tests.plain_results import grouped, lines_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    line_frame,
+    read_text,
+    rows_of,
+    statement_of,
+    write_text,
+)
 from wordlean.jobs import corpora, exports, saved_counts, staged, word_index
+from wordlean.operators import export_records
 from wordlean.sources.batch_table import BatchTable
 
 
@@ -28,7 +42,7 @@ def test_clean_count_and_look_up_through_files(spark, tmp_path, raw, configure):
     exports.clean_corpus(spark, raw, str(cleaned))
     assert read_text(cleaned) == examples.CLEANED
 
-    write_text(counts / "part-earlier", ["Positive,stale,1"])
+    write_text(counts / "part-00099", ["Positive,stale,1"])
     report = corpora.word_counts(spark, str(cleaned), str(counts))
     assert len(list(counts.glob("part-*"))) > 1
     assert read_text(counts) == examples.COUNTS
@@ -54,7 +68,7 @@ def test_counting_never_overwrites_its_input(spark, tmp_path):
 
 
 def test_a_missing_input_leaves_earlier_output_alone(spark, tmp_path):
-    write_text(tmp_path / "out/part-earlier", ["kept"])
+    write_text(tmp_path / "out/part-00099", ["kept"])
     for job in (exports.clean_corpus, corpora.word_counts, saved_counts.merge_counts):
         with pytest.raises(FileNotFoundError):
             job(spark, str(tmp_path / "missing.csv"), str(tmp_path / "out"))
@@ -199,6 +213,89 @@ def test_the_index_survives_a_stop_between_its_two_writes(spark, tmp_path, monke
     assert_rows(word_index.upsert_word_index(spark, str(tmp_path / "in"), index), [("good", 1, 1)])
 
 
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    source, index, counts = (str(tmp_path / name) for name in ("in", "index", "counts"))
+    word_index.upsert_word_index(
+        spark, write_text(tmp_path / "in/mar/a.csv", ["Positive,good"]), index
+    )
+    april = write_text(tmp_path / "in/apr/a.csv", ["Negative,good"])
+    for offered in (april, source):
+        assert_rows(word_index.upsert_word_index(spark, offered, index), [("good", 1, 1)])
+    assert_rows(pq.read_table(tmp_path / "index/words/snapshot-1"), [("good", 1, 1)])
+
+    expected = [("mar/a.csv", "Positive", "good", 1, 1), ("apr/a.csv", "Negative", "good", 1, 1)]
+    assert_rows(corpora.word_counts_per_file(spark, source, counts), expected)
+    assert_rows(corpora.word_counts_per_file(spark, april, counts, root=source), expected[1:])
+
+
+def test_a_stray_line_does_not_join_a_record_of_another_folder(spark, tmp_path):
+    write_text(tmp_path / "in/apr/a.csv", ["1,A,Positive,good"])
+    write_text(tmp_path / "in/mar/a.csv", ["stray"])
+    loaded = exports.load_export_table(spark, *(str(tmp_path / name) for name in ("in", "t", "q")))
+    assert_rows(loaded.select("file_name", "text"), [("apr/a.csv", "good")])
+    assert_rows(stored(tmp_path / "q", "file_name", "line"), [("mar/a.csv", "stray")])
+
+
+def test_records_are_judged_line_by_line_as_they_would_be_whole(spark):
+    chance, field = random.Random(0), '("(?:[^"]|"")*"|[^,"]*),'
+
+    def noise():
+        return "".join(chance.choices(['"', '"', ",", "a"], k=chance.randint(0, 3)))
+
+    records = [
+        ["1," + noise(), *(chance.choice('a"') + noise() for _ in range(n % 5))]
+        for n in range(3000)
+    ]
+    verdicts = [bool(re.match(f"1,{field}{field}", "\n".join(own))) for own in records for _ in own]
+    assigned = export_records.assign_records(line_frame(spark, sum(records, [])))
+    assert_rows(assigned.select("line_id", "is_accepted"), enumerate(verdicts, start=1))
+
+
+def test_a_huge_record_is_set_aside_ungathered_if_rejected_and_refused_if_not(spark, tmp_path):
+    def assigned(opening):
+        source = write_text(tmp_path / "e.csv", [opening, *["Positive,1,A,text"] * 200_000])
+        return export_records.assign_records(exports.read_numbered_lines(spark, source))
+
+    rejected = assigned('1,"never closed')
+    assert export_records.rejected_lines(rejected).count() == 200_001
+    assert export_records.accepted_tweets(rejected, max_record_bytes=1000).isEmpty()
+    with pytest.raises(ValueError, match="line 1 of e.csv"):
+        export_records.accepted_tweets(assigned("1,A,Positive,text"), max_record_bytes=1000)
+
+
+def test_a_byte_order_mark_within_a_line_hides_its_label_in_both_ways_of_running(spark, tmp_path):
+    raw = write_text(tmp_path / "raw.csv", [f"1,A,{BOM}Positive,good"])
+    assert_rows(exports.clean_corpus(spark, raw, str(tmp_path / "out")), [(f"{BOM}Positive,good",)])
+    assert staged.staged_run(spark, raw, str(tmp_path / "stages"), ["good"]).isEmpty()
+    assert exports.raw_to_polarity(spark, raw).isEmpty()
+
+
+def test_words_of_other_labels_are_listed_and_a_total_may_exceed_64_bits(spark, tmp_path):
+    lines = ["Neutral,meh,9", f"Positive,big,{2**62}", f"Negative,big,{2**62}"]
+    counts = write_text(tmp_path / "counts.csv", lines)
+    assert_rows(saved_counts.saved_index(spark, counts), [("meh", 0, 0), ("big", 2**62, 2**62)])
+    found = saved_counts.lookup_words(spark, counts, ["big"])
+    assert_rows(found, [(1, "big", True, 2**62, 2**62, "50.00", "50.00")])
+
+
+def test_the_main_jobs_on_the_sample_tables_as_text_files(spark, sample_folder, tmp_path):
+    def unpacked(table):
+        for name, lines in grouped(lines_of(sample_folder, table)).items():
+            write_text(tmp_path / table / name, lines)
+        return str(tmp_path / table)
+
+    results = {
+        "clean_corpus": exports.clean_corpus(spark, unpacked("export_lines"), str(tmp_path / "a")),
+        "word_counts": corpora.word_counts(
+            spark, unpacked("corpus_lines"), str(tmp_path / "b")
+        ).counts,
+        "word_polarity": saved_counts.word_polarity(spark, unpacked("count_lines")),
+        "raw_to_polarity": exports.raw_to_polarity(spark, str(tmp_path / "export_lines")),
+    }
+    for name, found in results.items():
+        assert_matches_sql(found, sample_folder, statement_of(name))
+
+
 def part_names(folder):
     return sorted(part.name for part in folder.glob("part-*"))
 

@@ -1,8 +1,9 @@
-"""Every named query that has a DuckDB statement agrees with it, on ordinary and on odd tables."""
+"""Named queries agree with their DuckDB statements and with plain Python, also on odd tables."""
 
 import pytest
 
-from tests.support import assert_matches_sql, statement_of
+from tests.plain_results import RESULTS
+from tests.support import assert_matches_sql, assert_rows, statement_of
 from wordlean.plans.catalog import QUERIES
 
 EXACT = [name for name in QUERIES if statement_of(name)]
@@ -18,7 +19,14 @@ SIZE_DEPENDENT = """
 
 
 def check(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(name))
+    found = QUERIES[name](spark, folder).toArrow()
+    assert_matches_sql(found, folder, statement_of(name))
+    if name in RESULTS:
+        assert_rows(found, RESULTS[name](folder))
+
+
+def test_every_plain_result_is_compared():
+    assert set(RESULTS) <= set(EXACT)
 
 
 @pytest.mark.parametrize("name", EXACT)
