@@ -59,7 +59,15 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall_at_full_depth():
         nodes, members = paths.descend(nodes.astype(np.uint64), members, signatures)
     together = np.unique(members[np.isin(nodes, nodes[members % 2 == 1]) & (members % 2 == 0)])
     agreement = (signatures[together] == signatures[together + 1]).sum(axis=1)
-    assert (agreement >= paths.least_agreement()).sum() >= 0.98 * n_pairs
+    assert (agreement >= paths.least_agreement).sum() >= 0.98 * n_pairs
+
+
+def test_sketches_pass_all_links_and_few_near_misses():
+    paths, texts = ChosenPaths(), pa.array({text for _, text in hard_families()})
+    pairs = np.triu_indices(len(texts), 1)
+    passed = paths.may_link(pa.RecordBatch.from_struct_array(paths.sketch(texts)), *pairs)
+    linked = paths.exact_links(texts)[pairs]
+    assert passed[linked].all() and passed.sum() < 1.2 * linked.sum()
 
 
 ODD = [

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordlean.llm.batches import Words, blobs_of, bounded_runs, mix, offsets_of, spread, struct_of
+from wordlean.llm.batches import (
+    Words,
+    blobs_of,
+    bounded_runs,
+    joined_bytes,
+    mix,
+    offsets_of,
+    spread,
+    struct_of,
+)
 
 N_HASHES = 128
+PARITY_BITS = 2048
 LEVELS_PER_ROUND = 3
 
 _UNRELATED_SIMILARITY = 0.3
@@ -20,6 +31,11 @@ _SHINGLES_IN_CACHE = 1 << 16
 _MATRIX_CELLS = 1 << 22
 
 
+def signature_matrix(sketches: pa.RecordBatch) -> np.ndarray:
+    """The ``signature`` column with a row per set and a column per hash."""
+    return joined_bytes(sketches["signature"]).view("<u2").reshape(-1, N_HASHES)
+
+
 def _shingle_starts(words: Words, width: int) -> np.ndarray:
     return np.flatnonzero(words.remaining() >= np.minimum(width, words.counts)[words.owners])
 
@@ -37,6 +53,14 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return signatures
 
 
+def _parities(shingles: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
+    """For each set: a bitmap in which every shingle flips one bit."""
+    bits = owners * PARITY_BITS + ((shingles >> 32) % PARITY_BITS).astype(np.int64)
+    bitmaps = np.zeros(n_sets * PARITY_BITS // 8, np.uint8)
+    np.bitwise_xor.at(bitmaps, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    return bitmaps
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """The settings of the join.
@@ -62,6 +86,7 @@ class ChosenPaths:
         p, n = self.percent / 100, N_HASHES
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
+    @cached_property
     def least_agreement(self) -> int:
         """The equal entries that make a pair worth confirming; a tenth of the misses fall short."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10))
@@ -79,30 +104,32 @@ class ChosenPaths:
         for _ in range(n_rounds * LEVELS_PER_ROUND):
             in_one_child = parted + (1 - parted) * lost
             lost = in_one_child**n_children * (1 - one_more + one_more * in_one_child)
-        lost[: self.least_agreement()] = 1
+        lost[: self.least_agreement] = 1
         odds, n_trees = self._agreement_odds(), 1
         while odds @ lost**n_trees > 1 - self.recall:
             n_trees += 1
         return n_trees
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``n_shingles``, a 128-bit ``digest`` of its set, and its ``signature``."""
+        """Each set's ``n_shingles``, 128-bit ``digest``, ``signature`` and ``parity``."""
         words = Words.of(pc.ascii_lower(texts))
         starts = _shingle_starts(words, self.shingle_words)
         shingles, owners = words.window_hashes(self.shingle_words)[starts], words.owners[starts]
         is_new = ~pd.Index(shingles + owners.astype(np.uint64)).duplicated()
-        shingles, sizes = shingles[is_new], np.bincount(owners[is_new], minlength=len(texts))
-        digests, signatures = np.zeros((len(texts), 2), "<u8"), np.zeros(
-            (len(texts), N_HASHES), "<u2"
-        )
+        shingles, owners = shingles[is_new], owners[is_new]
+        sizes = np.bincount(owners, minlength=len(texts))
+        digests = np.zeros((len(texts), 2), "<u8")
+        signatures = np.zeros((len(texts), N_HASHES), "<u2")
         filled = np.flatnonzero(sizes)
         for half, terms in enumerate([shingles, mix(shingles)]):
             digests[filled, half] = np.add.reduceat(terms, offsets_of(sizes)[filled])
         signatures[filled] = _signatures(shingles, sizes[filled])
+        parities = _parities(shingles, owners, len(texts))
         return struct_of(
             n_shingles=sizes,
             digest=blobs_of(digests, np.full(len(texts), 16)),
             signature=blobs_of(signatures, np.full(len(texts), 2 * N_HASHES)),
+            parity=blobs_of(parities, np.full(len(texts), PARITY_BITS // 8)),
         )
 
     def descend(
@@ -121,6 +148,25 @@ class ChosenPaths:
             nodes = mix(picks + signatures[members, picks % N_HASHES])
         return nodes, members
 
+    def may_link(
+        self, sketches: pa.RecordBatch, first: np.ndarray, second: np.ndarray
+    ) -> np.ndarray:
+        """Which pairs of sketches are worth confirming on their full sets.
+
+        Shared shingles flip the same bits, so two sets differ in at least as many shingles as their
+        parities differ in bits. That rules out near misses, which signatures cannot tell from
+        links, and never a link. The signatures rule out unrelated sets that are too large for the
+        bitmap.
+        """
+        sizes, signatures = sketches["n_shingles"].to_numpy(), signature_matrix(sketches)
+        parities = joined_bytes(sketches["parity"]).view("<u8").reshape(len(sketches), -1)
+        apart = np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)
+        both = sizes[first] + sizes[second]
+        close = 100 * (both - apart) >= self.percent * (both + apart)
+        agreement = (signatures[first[close]] == signatures[second[close]]).sum(axis=1)
+        close[close] = agreement >= self.least_agreement
+        return close
+
     def exact_links(self, texts: pa.Array) -> np.ndarray:
         """The matrix of which texts are linked, by their full sets of shingles, without hashing."""
         words = Words.of(pc.ascii_lower(texts))

@@ -28,13 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordlean.llm.batches import joined_bytes, map_texts, run_starts, whole_groups
+from wordlean.llm.batches import map_texts, run_starts, whole_groups
 from wordlean.llm.frames import join_side, with_fields, without_repeats
-from wordlean.llm.minhash import N_HASHES, ChosenPaths
+from wordlean.llm.minhash import ChosenPaths, signature_matrix
 from wordlean.operators.graphs import connected_components
 from wordlean.session import shuffle_partitions, store
 
 _SHINGLES_PER_CELL = 400_000
+_SKETCH = ["n_shingles", "signature", "parity"]
 
 
 def _tagged(docs: DataFrame) -> DataFrame:
@@ -43,10 +44,6 @@ def _tagged(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), "text", F.xxhash64(doc_id, "text").alias("tag"))
 
 
-def _signature_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return joined_bytes(batch["signature"]).view("<u2").reshape(-1, N_HASHES)
-
-
 def _map_groups(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], list[np.ndarray]], names: list[str]
 ) -> DataFrame:
@@ -70,7 +67,7 @@ def _descend(members: DataFrame, paths: ChosenPaths) -> DataFrame:
         for batch in batches:
             nodes = batch["nodes"].flatten().to_numpy().astype(np.uint64)
             rows = pc.list_parent_indices(batch["nodes"]).to_numpy()
-            nodes, rows = paths.descend(nodes, rows, _signature_matrix(batch))
+            nodes, rows = paths.descend(nodes, rows, signature_matrix(batch))
             yield pa.record_batch({"node": nodes.view(np.int64), "tag": batch["tag"].take(rows)})
 
     return members.select("tag", "signature", "nodes").mapInArrow(branch, "node bigint, tag bigint")
@@ -107,7 +104,7 @@ def _accompanied(sets: DataFrame, n_trees: int, paths: ChosenPaths) -> DataFrame
         placed.join(join_side(shared), "node")
         .groupBy("tag")
         .agg(F.collect_list("node").alias("nodes"), F.sum("count").alias("centrality"))
-        .join(sets.select("tag", "n_shingles", "signature"), "tag")
+        .join(sets.select("tag", *_SKETCH), "tag")
     )
 
 
@@ -171,18 +168,16 @@ def _leaves(members: DataFrame, n_rounds: int, paths: ChosenPaths) -> DataFrame:
 
 
 def _suspects(leaves: DataFrame, members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Compare the signatures in each leaf. Close sets of different components meet in a ``group``.
+    """Compare the sketches in each leaf. Close sets of different components meet in a ``group``.
 
     A group stands for two cells, so a set's text travels once per cell that it has partners in.
     """
-    least_agreement = paths.least_agreement()
 
     def close_sets(tile: pa.RecordBatch) -> list[np.ndarray]:
-        signatures = _signature_matrix(tile)
         tags, cells, components = (tile[name].to_numpy() for name in ("tag", "cell", "component"))
         first, second = np.nonzero(components[:, None] < components)
-        agreement = (signatures[first] == signatures[second]).sum(axis=1, dtype=np.uint8)
-        first, second = first[agreement >= least_agreement], second[agreement >= least_agreement]
+        close = paths.may_link(tile, first, second)
+        first, second = first[close], second[close]
         kinds, cell_of = np.unique(cells, return_inverse=True)
         meets = np.zeros((len(tile), len(kinds)), bool)
         meets[first, cell_of[second]] = meets[second, cell_of[first]] = True
@@ -205,7 +200,7 @@ def _suspects(leaves: DataFrame, members: DataFrame, paths: ChosenPaths) -> Data
         .select(
             F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("group"), "tag"
         )
-        .join(join_side(members.select("tag", "component", "cell", "signature")), "tag")
+        .join(join_side(members.select("tag", "component", "cell", *_SKETCH)), "tag")
     )
     return _map_groups(tiles, close_sets, ["group", "tag"])
 
@@ -237,11 +232,13 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     is compared, and a link of any of them links the id. Other columns are dropped.
     """
     texts = _tagged(docs)
-    sketch = map_texts(paths.sketch, "n_shingles bigint, digest binary, signature binary")
+    sketch = map_texts(
+        paths.sketch, "n_shingles bigint, digest binary, signature binary, parity binary"
+    )
     sketches = store(with_fields(texts, sketch).drop("text"))
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = store(
-        comparable.groupBy("digest", "n_shingles", "signature").agg(
+        comparable.groupBy("digest", *_SKETCH).agg(
             F.min("doc_id").alias("root_id"),
             F.min_by("tag", "doc_id").alias("tag"),
             F.count("*").alias("n_rows"),
