@@ -33,7 +33,7 @@ from wordlean.llm.batches import (
     text_slices,
 )
 from wordlean.llm.columns import or_empty
-from wordlean.llm.frames import join_side, with_fields
+from wordlean.llm.frames import with_fields
 from wordlean.llm.hmm import HiddenMarkovModel
 from wordlean.session import store
 
@@ -88,13 +88,33 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": words, "symbol": shared_symbols(words), "n": counts})
 
 
+def _most_frequent(counts: DataFrame, *limits: int) -> tuple[pa.Table, list[int]]:
+    """The end token and the most frequent short words, and how many of those fit each limit.
+
+    Words of equal count fit or not together. The count to beat is read off a histogram, so only
+    words that are wanted leave the executors.
+    """
+    is_end, is_short = F.col("word") == END, F.octet_length("word") <= _LONGEST_COMMON_WORD
+    levels = counts.where(is_short & ~is_end).groupBy("n").count().orderBy(F.desc("n"))
+    levels = levels.take(max(limits))
+    sizes = np.cumsum([1, *(n_words for _, n_words in levels)])
+    n_levels = np.searchsorted(sizes, limits, "right") - 1
+    to_beat = levels[max(n_levels)].n if max(n_levels) < len(levels) else 0
+    found = counts.where(is_end | is_short & (F.col("n") > to_beat)).withColumn("is_end", is_end)
+    table = found.toArrow().sort_by([(name, "descending") for name in ("is_end", "n", "word")])
+    if not len(table):
+        table = pa.Table.from_pylist([{"word": END, "symbol": 0, "n": 0}], table.schema)
+    return table.drop_columns("is_end"), sizes[n_levels].tolist()
+
+
 def count_vocabulary(
     docs: DataFrame, own_symbols: int = 8000, common_words: int = 200_000
 ) -> Vocabulary:
     """Count the tokens of all texts.
 
-    Tasks get a copy of the ``common_words`` most frequent short tokens, so that only rarer ones are
-    looked up by a join, and no frequent word crowds a partition. That changes no score.
+    Up to ``own_symbols`` get a symbol of their own. Tasks get a copy of up to ``common_words``, so
+    that only rarer ones are looked up by a join, and no frequent word crowds a partition. That
+    changes no score.
     """
     if not 0 < own_symbols <= min(common_words, 2**16 - _SHARED_SYMBOLS):
         raise ValueError("own_symbols must be positive, within common_words, and fit into 16 bits")
@@ -102,20 +122,13 @@ def count_vocabulary(
     partial = texts.mapInArrow(_count_tokens, "word string, symbol int, n bigint")
     counts = store(partial.groupBy("word", "symbol").agg(F.sum("n").alias("n")))
     by_symbol = counts.groupBy("symbol").agg(F.sum("n"), F.count("*")).collect()
-    common = (
-        counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        .orderBy(F.col("word") != END, F.desc("n"), "word")
-        .limit(common_words)
-        .toArrow()
-    )
-    if not len(common):
-        common = pa.Table.from_pylist([{"word": END, "symbol": 0, "n": 0}], common.schema)
+    common, (n_own, _) = _most_frequent(counts, own_symbols, common_words)
     shared, symbols = np.ones(_SHARED_SYMBOLS), common["symbol"].to_numpy().copy()
     for symbol, n_tokens, n_distinct in by_symbol:
         shared[symbol] += n_tokens + n_distinct
-    own = common["n"].to_numpy()[:own_symbols] + 1
-    shared -= np.bincount(symbols[: len(own)], own, _SHARED_SYMBOLS)
-    symbols[: len(own)] = _SHARED_SYMBOLS + np.arange(len(own))
+    own = common["n"].to_numpy()[:n_own] + 1
+    shared -= np.bincount(symbols[:n_own], own * (own > 1), _SHARED_SYMBOLS)
+    symbols[:n_own] = _SHARED_SYMBOLS + np.arange(n_own)
     common = common.drop_columns("symbol").append_column("symbol", pa.array(symbols))
     totals = (sum(row[column] for row in by_symbol) for column in (1, 2))
     return Vocabulary(counts, common.combine_chunks(), np.append(shared, own), *totals)
@@ -207,7 +220,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     encoded = store(_encode(docs, vocabulary).withColumn("serial", F.monotonically_increasing_id()))
     looked_up = (
         encoded.select("serial", F.explode("rare").alias("word"))
-        .join(join_side(vocabulary.counts.select("word", "n")), "word")
+        .join(vocabulary.counts.select("word", "n").hint("merge"), "word")
         .groupBy("serial")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
     )
@@ -215,11 +228,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         {"n_rare": F.size("rare"), "of_symbols": F.arrow_udf(forward, "double")("symbols")}
     )
     log_counts = F.col("log_counts") + F.coalesce("log_found", F.lit(0))
+    n_common = F.col("n_tokens") - F.col("n_rare") if vocabulary.n_tokens else F.lit(0)
     log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
     return scored.join(looked_up, "serial", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+        (n_common + F.coalesce("n_found", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         (F.col("of_symbols") + log_counts - F.col("log_masses")).alias("score"),
     )
