@@ -77,7 +77,7 @@ def test_a_unigram_model_gives_the_lists_of_the_package(spark, across_words):
     chance = random.Random(5)
     pieces = ["▁", "a", "b", "c", "▁a", "▁b", "ab", "bc", "ca", "abc", "▁ab", "cc", *across_words]
     model = unigram_model({piece: -chance.uniform(1, 6) for piece in pieces})
-    assert model.splits_words != bool(across_words)
+    assert model.can_cut[ord("b"), ord(" ")] != bool(across_words)
     texts = ["a" + "".join(chance.choices("aabbcc  ", k=40)) for _ in range(40)]
     for text, found in zip(texts, n_best(spark, texts, model, 5)):
         expected = [
@@ -111,6 +111,7 @@ def test_odd_rows(spark, model):
     rows = [
         (None, "hi"), (1, None), (2, "hi"), (2, "hi"), (3, prose(1, 700_000)), (4, "x" * 20_000)
     ]
+    rows.append((5, "漢字仮名交じり文" * 60_000))
     encoded = encode_texts(documents(spark, rows), model)
     expected = [(doc_id, True, text is not None) for doc_id, text in rows]
     assert_rows(encoded.selectExpr("doc_id", "round_trip", "size(ids) > 0"), expected)

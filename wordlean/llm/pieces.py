@@ -4,18 +4,18 @@ The ``sentencepiece`` package only reads the model file and normalises text. Seg
 the piece lattice: a forward Viterbi pass, whose scores are the exact heuristic of a backward A*
 search for the N best paths through the whole text.
 
-No piece reaches across the start of a word, which allows two exact savings. A word's forward pass
-is done once per slice of texts. And the N best paths can differ from the best only within the N - 1
-words whose second-best path loses least, so the search steps over all others.
+The lattice falls apart into words wherever two characters meet that no piece holds side by side, as
+before a space. That allows two exact savings. A word's forward pass is done once per slice of
+texts. And the N best paths can differ from the best only within the N - 1 words whose second-best
+path loses least, so the search steps over all others.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +47,22 @@ _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 _PRIVATE_USE = range(0x10FFFD, 0xFFFFF, -1)
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _IDS_AT_ONCE = 1 << 20
 
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 
 
+def _cut_table(spellings: Iterable[str]) -> np.ndarray:
+    """For two bytes in a row: whether they are of different characters and of different pieces."""
+    can_cut = np.ones((256, 256), bool)
+    can_cut[:, _CONTINUATION_BYTES] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling.encode())}:
+        can_cut[pair] = False
+    return can_cut
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What tasks need of a SentencePiece model. Its size is that of the model's vocabulary."""
@@ -61,7 +71,7 @@ class PieceModel:
     trie: PieceTrie
     surfaces: pa.Array
     byte_ids: list[int]
-    splits_words: bool
+    can_cut: np.ndarray
     adds_space: bool
 
     @classmethod
@@ -93,7 +103,7 @@ class PieceModel:
             PieceTrie.of(spellings, scores, processor.unk_id()),
             pa.array([surfaces.get(i, b"") for i in ids]),
             byte_ids,
-            splits_words=not any(re.search("[^ ] ", spelling) for spelling in spellings.values()),
+            can_cut=_cut_table(spellings.values()),
             adds_space=processor.normalize("a").startswith(_SPACE_MARK),
         )
 
@@ -123,11 +133,11 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
 
 
 def _split_words(texts: pa.Array, model: PieceModel) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The normalised words, each with the spaces before it, and where each text's words start."""
+    """The words of the normalised texts, and where each text's words start."""
     normalised = pa.array(map(model.normalise, python_strings(texts)), pa.string())
     data, bounds = joined_bytes(normalised), offsets_of(byte_lengths(normalised))
-    opens_word, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
-    opens_word[1:-1] = is_space[1:] & ~is_space[:-1] & model.splits_words
+    opens_word = np.zeros(len(data) + 1, bool)
+    opens_word[1:-1] = model.can_cut[data[:-1], data[1:]]
     opens_word[bounds] = True
     cuts = np.flatnonzero(opens_word)
     return pc.dictionary_encode(blobs_of(data, np.diff(cuts))), np.searchsorted(cuts, bounds)
