@@ -25,9 +25,8 @@ LABELS = "doc_id bigint, quality int"
 
 
 def test_the_sample_documents(spark, sample_folder):
-    docs, result = load(sample_folder, "documents", "doc_id", "text"), quality_verdicts(
-        spark, sample_folder
-    )
+    docs = load(sample_folder, "documents", "doc_id", "text")
+    result = quality_verdicts(spark, sample_folder)
     assert_rows(result.select(BASE), [(i, *plain.quality_counts(text)) for i, text in docs])
     assert result.where("kept AND base_failed").isEmpty()
 
@@ -65,7 +64,7 @@ def test_rules_are_right_on_held_out_documents(spark, sample_folder):
         measured, fit_quality_rules(measured, labels.where("doc_id % 3 > 0"))
     )
     held_out = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
-    assert np.mean([(row.rule is None) == row.quality for row in held_out]) > 0.95
+    assert np.mean([row.kept == row.quality for row in held_out]) > 0.95
 
 
 def test_odd_labels_a_bounded_sample_and_empty_tables(spark):

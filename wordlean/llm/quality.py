@@ -91,44 +91,41 @@ def _count(texts: pa.Array) -> pa.Array:
     return struct_of(**{name: counts[name].astype(np.int64) for name in _COUNTS})
 
 
-def measure_quality(docs: DataFrame) -> DataFrame:
-    """Add counts over each whole text, and the ``STATISTICS`` that rules can test.
+def measure_quality(
+    docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20
+) -> DataFrame:
+    """Add counts over each whole text, the ``STATISTICS`` that rules can test, and ``base_failed``.
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols``
     the characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier one,
-    and ``n_repeat_words`` the words within five-word windows that the text holds twice or more.
-    Each row is measured alone, whatever its id. For a null or empty text everything is zero.
+    and ``n_repeat_words`` the words within five-word windows that the text holds twice or more. A
+    text fails the base test if it has too few words, or too many in such windows.
+
+    Each row is measured alone, whatever its id. A null or empty text has only zeros, and fails.
     """
     counted = with_fields(docs, map_texts(_count, ", ".join(f"{name} bigint" for name in _COUNTS)))
-    return counted.withColumns(
-        {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
-    )
+    ratios = {name: F.col(a) / F.greatest(b, F.lit(1)) for name, (a, b) in _RATIOS.items()}
+    n_words = F.col("n_words")
+    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
+    return counted.withColumns(ratios | {"base_failed": failed})
 
 
 def fit_quality_rules(
     measured: DataFrame, labels: DataFrame, max_examples: int = 100_000
 ) -> list[Rule]:
-    """Learn rules that reject the measured documents whose ``quality`` label is 0.
+    """Learn rules that reject the documents that pass the base test but have a ``quality`` of 0.
 
     They are fitted on a sample of up to ``max_examples`` labelled rows. Null and contradicting
     labels are ignored, and repeated rows count once. Without examples of both classes there are no
     rules.
     """
-    labelled = with_labels(measured.select("doc_id", *STATISTICS).distinct(), labels, "quality")
-    sample = bounded_sample(store(labelled), max_examples, "doc_id")
-    examples = sample.toArrow().sort_by("doc_id").to_pandas()
-    return learn_rules(examples[list(STATISTICS)], examples["label"].to_numpy() == 0)
+    open_cases = measured.where("NOT base_failed").select("doc_id", *STATISTICS)
+    labelled = store(with_labels(open_cases, labels, "quality").distinct())
+    examples = bounded_sample(labelled, max_examples, "doc_id").toArrow().sort_by("doc_id")
+    return learn_rules(examples.select(STATISTICS).to_pandas(), examples["label"].to_numpy() == 0)
 
 
-def apply_quality_rules(
-    measured: DataFrame, rules: Sequence[Rule], min_words: int = 10, max_repeat_percent: int = 20
-) -> DataFrame:
-    """Add ``base_failed``, the first learned ``rule`` that rejects the row, and ``kept``.
-
-    A document fails the base test if it has too few words, as null and empty texts have, or too
-    many in repeated windows. It is kept if it passes that test and no rule rejects it.
-    """
-    n_words = F.col("n_words")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    judged = measured.withColumns({"base_failed": failed, "rule": first_rule(rules)})
+def apply_quality_rules(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the first ``rule`` that rejects a row, and ``kept``: no rule does, nor the base test."""
+    judged = measured.withColumn("rule", first_rule(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
