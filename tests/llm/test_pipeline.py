@@ -66,9 +66,7 @@ def executors_lost_after_each_write(spark, monkeypatch):
 
 
 def test_the_sample_tables(spark, sample_folder, executors_lost_after_each_write):
-    result = corpus_pipeline.run(spark, sample_folder).select(
-        "doc_id", "text", "round_trip"
-    ).collect()
+    result = corpus_pipeline.run(spark, sample_folder).drop("ids", "alternatives").collect()
     originals = dict(load(sample_folder, "documents", "doc_id", "text"))
     items = [text for (text,) in load(sample_folder, "benchmark", "text")]
     assert 0.7 * len(originals) < len(result) < 0.9 * len(originals)

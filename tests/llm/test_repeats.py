@@ -22,9 +22,8 @@ from wordlean.llm.repeats import remove_repeats
 from wordlean.llm.suffix_arrays import common_prefixes, first_occurrences, suffix_array
 
 repetitive_bytes = st.lists(
-    st.tuples(
-        st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a\0"]), st.integers(1, 90)
-    ), max_size=8
+    st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a\0"]), st.integers(1, 90)),
+    max_size=8,
 ).map(lambda runs: b"".join(unit * times for unit, times in runs))
 
 

@@ -75,9 +75,7 @@ def test_hits_equal_a_search_for_each_term(spark):
 
 
 def test_words_that_only_accompany_an_insult_get_no_say(spark):
-    toxic = [f"{prose(i, 40)} wretch wretch" for i in range(40)] + [
-        f"{prose(0, 40)} wretch wretch"
-    ] * 30
+    toxic = [f"{prose(i, 40)} wretch wretch" for i in [*range(40), *[0] * 30]]
     texts = toxic + [prose(i, 40) for i in range(100, 500)]
     labels = [(i, int(i < len(toxic))) for i in range(len(texts))] + [
         (0, 1), (1, 0), (2, None), (None, 1)

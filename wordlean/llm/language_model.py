@@ -143,15 +143,13 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         words = Words.of(pc.ascii_lower(texts))
         rank = pc.index_in(words.vocabulary, common["word"]).fill_null(-1).to_numpy()
         symbols = np.where(rank < 0, shared_symbols(words.vocabulary), symbol_of[rank])[words.ids]
-        log_counts, is_rare = np.where(
-            rank < 0, 0, log_count_of[rank]
-        )[words.ids], rank[words.ids] < 0
+        log_counts = np.where(rank < 0, 0, log_count_of[rank])[words.ids]
+        is_rare = rank[words.ids] < 0
+        rare = words.vocabulary.take(words.ids[is_rare])
         ended = np.insert(symbols.astype("<u2"), np.cumsum(words.counts), symbol_of[0])
         return struct_of(
             symbols=blobs_of(ended, 2 * (words.counts + 1)),
-            rare=lists_of(
-                words.vocabulary.take(words.ids[is_rare]), words.total(is_rare).astype(int)
-            ),
+            rare=lists_of(rare, words.total(is_rare).astype(int)),
             n_tokens=words.counts + 1,
             log_counts=words.total(log_counts) + log_count_of[0],
             log_masses=words.total(log_masses[symbols]) + log_masses[symbol_of[0]],

@@ -125,9 +125,8 @@ def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     span = F.struct("start", (F.col("start") + F.col("count")).alias("end"))
     spans = shared.groupBy("tag").agg(F.collect_list(span).alias("spans"))
     regions = store(spans.select("tag", merged_spans(F.col("spans")).alias("regions")))
-    return texts.select("*", _tag()).join(join_side(regions), "tag").mapInArrow(
-        cut_segments, _SEGMENTS
-    )
+    wanted = texts.select("*", _tag()).join(join_side(regions), "tag")
+    return wanted.mapInArrow(cut_segments, _SEGMENTS)
 
 
 def _in_buckets(segments: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -153,8 +152,7 @@ def _match_bucket(bucket: pa.Table, length: int) -> pa.Table:
     """The repeated spans of a bucket, and the first windows of split anchors as ``undecided``."""
     bucket = bucket.sort_by([(name, "ascending") for name in [*IDENTITY, "start"]])
     content = bucket["content"].combine_chunks().cast(pa.binary())
-    # A serial number after each segment ends all matches there, which bounds the refinement's
-    # passes.
+    # A serial number after each segment ends all matches there, which bounds the sorting passes.
     serials = blobs_of(np.arange(len(bucket), dtype="<u4"), np.full(len(bucket), 4))
     text = joined_bytes(pc.binary_join_element_wise(content, serials, b""))
     sizes = byte_lengths(content) + 4
@@ -185,9 +183,8 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     texts = without_repeats(docs.select("doc_id", "text")).select(*identity(), "text")
     texts = texts.where(F.octet_length("text") >= length)
     copies = _later_copies(texts)
-    shared = _shared_runs(
-        texts.join(join_side(copies.select(IDENTITY)), IDENTITY, "left_anti"), length
-    )
+    originals = texts.join(join_side(copies.select(IDENTITY)), IDENTITY, "left_anti")
+    shared = _shared_runs(originals, length)
 
     def match(bucket: pa.Table) -> pa.Table:
         return _match_bucket(bucket, length)
