@@ -86,9 +86,8 @@ def occurrences(folder):
 
 def fields(line):
     parts = line.split('"')
-    return "".join(
-        part.replace(",", " ") if i % 2 else part for i, part in enumerate(parts)
-    ).split(",")
+    flat = "".join(part.replace(",", " ") if i % 2 else part for i, part in enumerate(parts))
+    return flat.split(",")
 
 
 def record(line):
@@ -189,9 +188,8 @@ def format_parity_check(folder):
     for stem in {name[:-4] for name in names}:
         if {f"{stem}.csv", f"{stem}.txt"} <= names:
             csv, txt = counts[f"{stem}.csv"], counts[f"{stem}.txt"]
-            yield stem, csv.total(), txt.total(), sum(
-                csv[k] != txt[k] for k in csv | txt
-            ), csv == txt
+            n_differing = sum(csv[key] != txt[key] for key in csv | txt)
+            yield stem, csv.total(), txt.total(), n_differing, csv == txt
 
 
 @result
@@ -235,9 +233,8 @@ def word_spread(folder):
     for key, own in uses.items():
         tweets, times = zip(*own)
         names = ("tweet_id", "group_id", "topic_name")
-        yield *key, sum(times), *[
-            len({getattr(t, n) for t in tweets} - {None}) for n in names
-        ], max(times)
+        different = [len({getattr(tweet, name) for tweet in tweets} - {None}) for name in names]
+        yield *key, sum(times), *different, max(times)
 
 
 @result
@@ -274,9 +271,8 @@ def phrase_polarity(folder):
 @result
 def lookup_examples(folder):
     wanted = {term.strip().lower() for (term,) in table(folder, "lookup_requests", "term") if term}
-    for key, tweets in grouped(
-        ((w, label), t) for t, label, w in occurrences(folder) if w in wanted
-    ).items():
+    matches = grouped(((w, label), t) for t, label, w in occurrences(folder) if w in wanted)
+    for key, tweets in matches.items():
         in_order = sorted(
             set(tweets), key=lambda t: (bool(t.posted_at), t.posted_at or 0, t.tweet_id)
         )
@@ -317,9 +313,8 @@ def topic_top_words(folder):
 @result
 def topic_word_polarity(folder):
     overall = tallies((word, label) for _, label, word in in_topics(folder))
-    for (topic, word), counts in tallies(
-        ((t, w), label) for t, label, w in in_topics(folder)
-    ).items():
+    by_topic = tallies(((topic, word), label) for topic, label, word in in_topics(folder))
+    for (topic, word), counts in by_topic.items():
         own, elsewhere = split_of(counts), split_of(overall[word] - counts)[2]
         yield topic, word, *own, elsewhere, is_flipped(own[2], elsewhere)
 
@@ -384,9 +379,8 @@ def trending_words(folder):
 
 @result
 def word_associations(folder):
-    for label, rows in grouped(
-        (label, sorted(set(w))) for _, label, w in polar(load_tweets(folder))
-    ).items():
+    contents = grouped((label, sorted(set(w))) for _, label, w in polar(load_tweets(folder)))
+    for label, rows in contents.items():
         alone = Counter(word for row in rows for word in row)
         pairs = Counter(
             pair for row in rows for pair in combinations([w for w in row if alone[w] >= 5], 2)
@@ -427,9 +421,8 @@ def score_tweets_with_index(folder):
 @result
 def stream_index_upsert(folder):
     rows = polar(set(load_tweets(folder)))
-    for word, uses in grouped(
-        (w, (label, t.received_at)) for t, label, words in rows for w in words
-    ).items():
+    by_word = grouped((w, (label, t.received_at)) for t, label, words in rows for w in words)
+    for word, uses in by_word.items():
         labels, times = zip(*uses)
         yield word, *split_of(Counter(labels)), max(times)
 

@@ -34,9 +34,8 @@ def _as_units(vectors: DataFrame) -> DataFrame:
 
 def _sample(vectors: DataFrame, n_rows: int, size: int) -> np.ndarray:
     """The vectors of about ``size`` of the ``n_rows`` words, chosen by a hash."""
-    drawn = vectors.where(
-        F.pmod(F.xxhash64("word"), F.lit(n_rows)) < size
-    ).toArrow().sort_by("word")
+    is_drawn = F.pmod(F.xxhash64("word"), F.lit(n_rows)) < size
+    drawn = vectors.where(is_drawn).toArrow().sort_by("word")
     return drawn["vector"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
 
 
@@ -47,9 +46,8 @@ def fit_cells(
     n_queries, n_words = queries.count(), vectors.count()
     if not n_queries or not n_words:
         return np.zeros((1, 1)), 1
-    asked, words = _sample(queries, n_queries, _SAMPLE_QUERIES), _sample(
-        vectors, n_words, _SAMPLE_WORDS
-    )
+    asked = _sample(queries, n_queries, _SAMPLE_QUERIES)
+    words = _sample(vectors, n_words, _SAMPLE_WORDS)
     n_cells = max(1, min(math.isqrt(n_words), n_words // _LEAST_WORDS_PER_CELL, _MOST_CELLS))
     sums = np.random.default_rng(0).choice(words, n_cells, replace=False)
     parts = np.array_split(words, math.ceil(len(words) / _ROWS_PER_PRODUCT))

@@ -88,9 +88,8 @@ class Route:
         if self.hot_keys is None:
             yield rows
             return
-        dealt = self._salted(rows).repartition(
-            shuffle_partitions(rows.sparkSession), *self.keys, _SALT
-        )
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        dealt = self._salted(rows).repartition(n_partitions, *self.keys, _SALT)
         with cached(dealt.sortWithinPartitions(*self.keys, _SALT)) as ready:
             # The planner sees a cache's layout only once the cache is filled.
             ready.count()

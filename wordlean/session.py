@@ -33,11 +33,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     spark = SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
     if _is_local(spark):
         cores = spark.sparkContext.defaultParallelism
-        for name, value in {
+        sizes = {
             "spark.sql.shuffle.partitions": cores,
             "spark.sql.files.minPartitionNum": 2 * cores,
             "spark.sql.files.openCostInBytes": "512k",
-        }.items():
+        }
+        for name, value in sizes.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
     return spark
