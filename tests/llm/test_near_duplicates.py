@@ -45,7 +45,7 @@ def test_the_sample_documents(spark, sample_folder):
 
 def test_stars_chains_and_forms_with_tiny_leaves(spark, tables_too_large_to_broadcast):
     docs = hard_families()
-    found = find_near_duplicates(documents(spark, docs), ChosenPaths(leaf_size=4))
+    found = find_near_duplicates(documents(spark, docs), ChosenPaths(leaf_size=4, cell_size=4))
     assert_rows(found, plain.near_duplicate_groups(docs))
 
 
@@ -81,9 +81,8 @@ ODD = [
 def test_odd_rows(spark):
     component_of = {5: 4, 11: 10, 12: 10, 13: -5}
     expected = [
-        (
-            i, len(plain.shingles(text)), component_of.get(i, i), i not in component_of
-        ) for i, text in ODD
+        (i, len(plain.shingles(text)), component_of.get(i, i), i not in component_of)
+        for i, text in ODD
     ]
     assert_rows(find_near_duplicates(with_clashing_columns(documents(spark, ODD))), expected)
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -67,30 +66,31 @@ class ChosenPaths:
 
     Sets of ``shingle_words``-word shingles are linked from a Jaccard similarity of ``percent``.
     A pair right at that threshold is found with probability ``recall`` or more, and more similar
-    pairs more surely. Nodes are compared exhaustively once ``leaf_size`` members are left.
+    pairs more surely. Nodes are compared exhaustively once ``leaf_size`` members are left, and
+    full sets are confirmed in blocks of about ``cell_size``.
     """
 
     shingle_words: int = 5
     percent: int = 75
     recall: float = 0.999
-    leaf_size: int = 128
+    leaf_size: int = 256
+    cell_size: int = 64
+    least_agreement: int = field(init=False)
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError("percent must be from 1 to 100, and recall between 0 and 1")
-        if min(self.shingle_words, self.leaf_size) < 1:
-            raise ValueError("shingle_words and leaf_size must be positive")
+        if min(self.shingle_words, self.leaf_size, self.cell_size) < 1:
+            raise ValueError("shingle_words, leaf_size and cell_size must be positive")
+        # A tenth of the allowed misses go to pairs that have too few equal signature entries.
+        least = np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10)
+        object.__setattr__(self, "least_agreement", int(least))
 
     def _agreement_odds(self) -> np.ndarray:
         """For a pair at the threshold: the chance of each number of equal signature entries."""
         p, n = self.percent / 100, N_HASHES
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
-    @cached_property
-    def least_agreement(self) -> int:
-        """The equal entries that make a pair worth confirming; a tenth of the misses fall short."""
-        return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10))
-
     def n_rounds(self, n_sets: int) -> int:
         """The rounds of branching after which loosely related sets fill a leaf at most."""
         depth = math.log(max(n_sets / self.leaf_size, 1), 1 / _UNRELATED_SIMILARITY)

@@ -35,6 +35,7 @@ from wordlean.operators.graphs import connected_components
 from wordlean.session import shuffle_partitions, store
 
 _SHINGLES_PER_CELL = 400_000
+_PAIRS_AT_ONCE = 4096
 _SKETCH = ["n_shingles", "signature", "parity"]
 
 
@@ -60,17 +61,19 @@ def _map_groups(
     return dealt.sortWithinPartitions("group").mapInArrow(over_groups, schema)
 
 
-def _descend(members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """From ``tag, signature, nodes``: a row of ``node, tag`` for each node a round lower."""
+def _descend(members: DataFrame, keys: list[str], paths: ChosenPaths) -> DataFrame:
+    """Move sets down from their ``nodes``: a row of ``keys, node`` for each node a round lower."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch["nodes"].flatten().to_numpy().astype(np.uint64)
             rows = pc.list_parent_indices(batch["nodes"]).to_numpy()
             nodes, rows = paths.descend(nodes, rows, signature_matrix(batch))
-            yield pa.record_batch({"node": nodes.view(np.int64), "tag": batch["tag"].take(rows)})
+            owners = batch.select(keys).take(rows)
+            yield owners.append_column("node", pa.array(nodes.view(np.int64)))
 
-    return members.select("tag", "signature", "nodes").mapInArrow(branch, "node bigint, tag bigint")
+    schema = ", ".join(f"{name} bigint" for name in [*keys, "node"])
+    return members.select(*keys, "signature", "nodes").mapInArrow(branch, schema)
 
 
 def _confirm(groups: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -90,7 +93,7 @@ def _confirm(groups: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFra
 
 def _with_cells(members: DataFrame, keys: list[str], paths: ChosenPaths) -> DataFrame:
     """Add a ``cell``: a part of bounded size of the members that agree in ``keys``."""
-    load = F.greatest(F.count("*") / paths.leaf_size, F.sum("n_shingles") / _SHINGLES_PER_CELL)
+    load = F.greatest(F.count("*") / paths.cell_size, F.sum("n_shingles") / _SHINGLES_PER_CELL)
     crowded = members.groupBy(*keys).agg(F.ceil(load).alias("n_cells")).where("n_cells > 1")
     cell = F.xxhash64(*keys, F.pmod("tag", F.col("n_cells")))
     return members.join(join_side(store(crowded)), keys, "left").withColumn("cell", cell)
@@ -98,7 +101,8 @@ def _with_cells(members: DataFrame, keys: list[str], paths: ChosenPaths) -> Data
 
 def _accompanied(sets: DataFrame, n_trees: int, paths: ChosenPaths) -> DataFrame:
     """The sets that share some ``nodes`` after the first round, and those nodes' total size."""
-    placed = _descend(sets.withColumn("nodes", F.sequence(F.lit(1), F.lit(n_trees))), paths)
+    at_roots = sets.withColumn("nodes", F.sequence(F.lit(1), F.lit(n_trees)))
+    placed = _descend(at_roots, ["tag"], paths)
     shared = store(placed.groupBy("node").count().where("count > 1"))
     return store(
         placed.join(join_side(shared), "node")
@@ -111,9 +115,8 @@ def _accompanied(sets: DataFrame, n_trees: int, paths: ChosenPaths) -> DataFrame
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Each set's ``pivot``: the one that is most often the most central set of its nodes."""
     placed = members.select(F.explode("nodes").alias("node"), "tag", "n_shingles", "centrality")
-    centres = placed.groupBy("node").agg(
-        F.max(F.struct("centrality", "tag"))["tag"].alias("centre")
-    )
+    most_central = F.max(F.struct("centrality", "tag"))["tag"]
+    centres = placed.groupBy("node").agg(most_central.alias("centre"))
     return store(
         placed.join(join_side(store(centres)), "node")
         .groupBy("tag", "n_shingles")
@@ -161,9 +164,8 @@ def _leaves(members: DataFrame, n_rounds: int, paths: ChosenPaths) -> DataFrame:
             break
         leaves.append(frontier.where(is_small))
         going_on = large.groupBy("tag").agg(F.collect_list("node").alias("nodes"))
-        placed = _descend(going_on.join(members.drop("nodes"), "tag"), paths)
-        components = join_side(members.select("tag", "component"))
-        frontier = _in_mixed_nodes(store(placed.join(components, "tag")))
+        going_on = going_on.join(members.drop("nodes"), "tag")
+        frontier = _in_mixed_nodes(store(_descend(going_on, ["tag", "component"], paths)))
     return reduce(DataFrame.union, leaves, frontier)
 
 
@@ -175,12 +177,13 @@ def _suspects(leaves: DataFrame, members: DataFrame, paths: ChosenPaths) -> Data
 
     def close_sets(tile: pa.RecordBatch) -> list[np.ndarray]:
         tags, cells, components = (tile[name].to_numpy() for name in ("tag", "cell", "component"))
-        first, second = np.nonzero(components[:, None] < components)
-        close = paths.may_link(tile, first, second)
-        first, second = first[close], second[close]
         kinds, cell_of = np.unique(cells, return_inverse=True)
         meets = np.zeros((len(tile), len(kinds)), bool)
-        meets[first, cell_of[second]] = meets[second, cell_of[first]] = True
+        apart = np.argwhere(components[:, None] < components)
+        for at in range(0, len(apart), _PAIRS_AT_ONCE):
+            pairs = apart[at : at + _PAIRS_AT_ONCE]
+            first, second = pairs[paths.may_link(tile, *pairs.T)].T
+            meets[first, cell_of[second]] = meets[second, cell_of[first]] = True
         own, other = np.nonzero(meets)
         return [cells[own] + kinds[other], tags[own]]
 
@@ -189,17 +192,12 @@ def _suspects(leaves: DataFrame, members: DataFrame, paths: ChosenPaths) -> Data
     is_inside, own, other = F.col("is_inside"), F.col("own"), F.col("other")
     block = F.when(is_inside, n_outer + F.pmod("tag", n_inner)).otherwise(F.pmod("tag", n_outer))
     n_met = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
+    tile = F.xxhash64("node", F.least(own, other), F.greatest(own, other))
     tiles = (
-        leaves.select(
-            "node",
-            "tag",
-            block.alias("own"),
-            F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"),
-        )
+        leaves.withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .where(own != other)
-        .select(
-            F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("group"), "tag"
-        )
+        .select(tile.alias("group"), "tag")
         .join(join_side(members.select("tag", "component", "cell", *_SKETCH)), "tag")
     )
     return _map_groups(tiles, close_sets, ["group", "tag"])
@@ -260,6 +258,5 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """The rows, unchanged, that ``find_near_duplicates`` keeps; repeated ones only once."""
     dropped = store(find_near_duplicates(docs, paths).where("NOT kept").select("doc_id"))
-    return without_repeats(
-        docs.join(join_side(dropped), docs.doc_id == dropped.doc_id, "left_anti")
-    )
+    kept = docs.join(join_side(dropped), docs.doc_id == dropped.doc_id, "left_anti")
+    return without_repeats(kept)
