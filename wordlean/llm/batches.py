@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from wordlean.llm.columns import or_empty
 
-SLICE_BYTES = 4 << 20
+# A slice's working arrays take up to 70 times its size, beside a JVM that may fill the executor.
+SLICE_BYTES = 1 << 20
+# For steps that keep little per byte, and gain from meeting a word or a passage several times.
+WIDE_SLICE_BYTES = 4 << 20
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -36,20 +39,23 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy().astype(np.int64)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows of batches whose ``text`` column has no nulls, about ``limit`` bytes at a time."""
     for batch in batches:
         for run in bounded_runs(byte_lengths(batch["text"]), limit):
             yield batch[run]
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
+) -> Column:
     """A column of ``compute(texts)`` over slices of the ``text`` column, with nulls as empty."""
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for run in bounded_runs(byte_lengths(texts), SLICE_BYTES):
+            for run in bounded_runs(byte_lengths(texts), limit):
                 yield compute(texts[run])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_slices, result_type)(or_empty("text"))
 

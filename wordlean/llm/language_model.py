@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.llm.batches import (
+    WIDE_SLICE_BYTES,
     Words,
     blobs_of,
     byte_lengths,
@@ -80,7 +81,7 @@ def shared_symbols(words: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 16 << 20):
+    for batch in text_slices(batches, 4 * WIDE_SLICE_BYTES):
         tally = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten())
         words, counts = tally.filter(pc.not_equal(tally.field("values"), "")).flatten()
         words = pa.concat_arrays([words, pa.array([END], words.type)])
@@ -155,7 +156,8 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             log_masses=words.total(log_masses[symbols]) + log_masses[symbol_of[0]],
         )
 
-    return with_fields(docs.select("doc_id", "text"), map_texts(encode, _ENCODED)).drop("text")
+    encoded = map_texts(encode, _ENCODED, WIDE_SLICE_BYTES)
+    return with_fields(docs.select("doc_id", "text"), encoded).drop("text")
 
 
 def _sequences(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wordlean.llm.anchors import SHORTEST_WINDOW, anchored_runs
 from wordlean.llm.batches import (
-    SLICE_BYTES,
+    WIDE_SLICE_BYTES,
     blobs_of,
     bounded_runs,
     byte_lengths,
@@ -78,7 +78,7 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, sizes = joined_bytes(batch["text"]), byte_lengths(batch["text"])
-            for runs in anchored_runs(data, sizes, length, SLICE_BYTES):
+            for runs in anchored_runs(data, sizes, length, WIDE_SLICE_BYTES):
                 # An anchor's first run stands for all in the slice. The others are known to be
                 # shared and get keys of their own, so that no anchor crowds a partition.
                 tags, classes = batch["tag"].to_numpy()[runs.owners], pd.factorize(runs.anchors)[0]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.llm.batches import (
+    SLICE_BYTES,
     Words,
     code_points,
     lists_of,
@@ -140,7 +141,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     folding = standard_folding()
 
     def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 2 * SLICE_BYTES):
             words = Words.of(pa.array(folding.fold(python_strings(batch["text"]))))
             size = len(words.vocabulary)
             owners, ids = np.divmod(pd.unique(words.owners * size + words.ids), size)
