@@ -130,6 +130,28 @@ def _outcome(state: Column, n_accepted: Column) -> Column:
     return F.struct(state.alias("state"), n_accepted.cast("bigint").alias("n_accepted"))
 
 
+def _run(template: ChatTemplate, roles: Column | str, first_state: Column) -> Column:
+    """The outcome of reading an array of roles. States are numbered in the template's order."""
+    states = list(template.transitions)
+
+    def read_role(so_far: Column, role: Column) -> Column:
+        moves = [
+            ((so_far["state"] == states.index(state)) & (role == name), states.index(target))
+            for state, allowed in template.transitions.items()
+            for name, target in allowed.items()
+        ]
+        state = first_true(moves, F.lit(_REJECTED))
+        return _outcome(state, so_far["n_accepted"] + (state != _REJECTED).cast("int"))
+
+    return F.aggregate(roles, _outcome(first_state, F.lit(0)), read_role)
+
+
+def _verdict(template: ChatTemplate, outcome: Column) -> list[Column]:
+    accepting = [n for n, state in enumerate(template.transitions) if state in template.accepting]
+    valid = outcome["state"].isin(accepting)
+    return [outcome["n_accepted"].alias("n_accepted"), valid.alias("valid")]
+
+
 def validate_turns(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_part: int = 4096
 ) -> DataFrame:
@@ -141,60 +163,45 @@ def validate_turns(
     Each part of ``turns_per_part`` turn numbers is run from every state at once, and the parts'
     outcomes are then chained. So a very long conversation is spread over many tasks.
     """
-    states = list(template.transitions)
-
-    def read_role(so_far: Column, role: Column) -> Column:
-        moves = [
-            ((so_far["state"] == states.index(state)) & (role == name), states.index(target))
-            for state, allowed in template.transitions.items()
-            for name, target in allowed.items()
-        ]
-        state = first_true(moves, F.lit(_REJECTED))
-        return _outcome(state, so_far["n_accepted"] + (state != _REJECTED).cast("int"))
 
     def read_part(so_far: Column, outcomes: Column) -> Column:
         own = F.get(outcomes, so_far["state"])
         moved = _outcome(own["state"], so_far["n_accepted"] + own["n_accepted"])
         return F.when(so_far["state"] == _REJECTED, so_far).otherwise(moved)
 
-    def run_from(state: Column) -> Column:
-        return F.aggregate("roles", _outcome(state, F.lit(0)), read_role)
-
-    parts = (
+    every_state = F.lit(list(range(len(template.transitions))))
+    return (
         turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
         .agg(_in_order("turn", or_empty("role").alias("role"))["role"].alias("roles"))
-        .withColumn("outcomes", F.transform(F.lit(list(range(len(states)))), run_from))
-    )
-    accepting = [states.index(state) for state in template.accepting]
-    return (
-        parts.groupBy("conv_id")
+        .withColumn("outcomes", F.transform(every_state, lambda at: _run(template, "roles", at)))
+        .groupBy("conv_id")
         .agg(F.sum(F.size("roles")).alias("n_turns"), _in_order("part", "outcomes").alias("parts"))
         .withColumn("end", F.aggregate("parts.outcomes", _outcome(F.lit(0), F.lit(0)), read_part))
-        .withColumn("valid", F.col("end.state").isin(accepting))
-        .select("conv_id", "n_turns", "end.n_accepted", "valid")
+        .select("conv_id", "n_turns", *_verdict(template, F.col("end")))
     )
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Add each conversation's ``segments`` and formatted ``text`` to ``validate_turns``.
+    """Per conversation: the columns of ``validate_turns``, ``segments`` and the formatted ``text``.
 
     Every row of ``conv_id, turn, role, text`` is a turn, also a repeated one, and invalid
     conversations are formatted like the others. Null turn numbers come last, and equal ones are
     ordered by role and escaped text. A null role or text is empty. The rows with a null ``conv_id``
-    form one conversation. Other columns are dropped.
+    form one conversation. Other columns are dropped, and an empty table gives no rows.
     """
     preamble = F.array(_segment(F.lit(template.preamble), False))
-    emitted = _in_order("turn", or_empty("role"), "segments")["segments"]
-    examples = (
-        emit_segments(turns.select("conv_id", "turn", "role", "text"), template)
-        .groupBy(F.col("conv_id").alias("example_id"))
-        .agg(F.concat(preamble, F.flatten(emitted)).alias("segments"))
-    )
     return (
-        validate_turns(turns, template)
-        .join(examples, F.col("conv_id").eqNullSafe(F.col("example_id")))
+        emit_segments(turns, template)
+        .groupBy("conv_id")
+        .agg(_in_order("turn", or_empty("role").alias("role"), "segments").alias("turns"))
+        .withColumn("end", _run(template, "turns.role", F.lit(0)))
+        .select(
+            "conv_id",
+            F.size("turns").cast("bigint").alias("n_turns"),
+            *_verdict(template, F.col("end")),
+            F.concat(preamble, F.flatten("turns.segments")).alias("segments"),
+        )
         .withColumn("text", F.array_join("segments.text", ""))
-        .drop("example_id")
     )
 
 
