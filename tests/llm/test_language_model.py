@@ -11,6 +11,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.support import documents, load, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
+from wordlean.llm import hmm
 from wordlean.llm.hmm import HiddenMarkovModel
 from wordlean.llm.language_model import count_vocabulary, fit_language_model, score_texts
 from wordlean.llm.queries import text_likelihoods
@@ -18,7 +19,13 @@ from wordlean.llm.queries import text_likelihoods
 BASE = ["doc_id", "n_tokens", "n_known", "base_score"]
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize("span", [1, 2, 3, 2048])
+@pytest.mark.parametrize("tokens_at_once", [3, 100])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(
+    monkeypatch, span, tokens_at_once
+):
+    monkeypatch.setattr(hmm, "_SPAN", span)
+    monkeypatch.setattr(hmm, "_TOKENS_AT_ONCE", tokens_at_once)
     model = HiddenMarkovModel.near(np.array([0.4, 0.3, 0.2, 0.1]), 3)
     sequences = [[2], [0, 3, 3, 1, 0], [1, 1], [3, 0, 2, 2]]
     likelihoods, counts = [], np.zeros((4 + 3 + 1, 3))
@@ -47,6 +54,19 @@ def test_every_token_of_a_long_sequence_is_counted():
     assert counts[:5].sum(axis=1) == pytest.approx([1000] * 5)
 
 
+def test_a_long_sequence_is_one_chain_wherever_it_is_cut(monkeypatch):
+    model = HiddenMarkovModel.near(np.full(900, 1 / 900), 4)
+    lengths = np.array([2048, 6000, 0, 4096])
+    symbols = np.random.default_rng(2).integers(900, size=lengths.sum())
+    counts, _ = model.expected_counts(symbols, lengths)
+    likelihoods = model.log10_likelihoods(symbols, lengths)
+    assert counts[-1].sum() == pytest.approx(3)
+    assert counts[900:-1].sum() == pytest.approx(len(symbols) - 3)
+    monkeypatch.setattr(hmm, "_SPAN", 6000)
+    assert counts == pytest.approx(model.expected_counts(symbols, lengths)[0])
+    assert likelihoods == pytest.approx(model.log10_likelihoods(symbols, lengths), rel=1e-12)
+
+
 def test_the_sample_documents(spark, sample_folder):
     docs = dict(load(sample_folder, "documents", "doc_id", "text"))
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in docs}

@@ -2,6 +2,10 @@
 
 Sequences come as one array of symbols and an array of lengths. They are rearranged by time step,
 the longest first, so that a step is one matrix product over all sequences that have not ended.
+
+A long sequence is cut into spans that run side by side. The product of a span's step matrices says
+how it moves any state distribution, so chaining those products gives each span what the rest of its
+sequence implies. The results are those of the uncut sequence, in a bounded number of steps.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ import numpy as np
 
 from wordlean.llm.batches import bounded_runs, offsets_of, spread
 
-_TOKENS_AT_ONCE = 1 << 18
-_TRAINING_SPAN = 512
+_TOKENS_AT_ONCE = 1 << 19
+_SPAN = 2048
 _PRIOR_TOKENS_PER_SYMBOL = 0.1
 
 
@@ -30,6 +34,23 @@ def _by_time(starts: np.ndarray, lengths: np.ndarray, limit: int) -> Iterator[tu
         yield starts[group][lane] + time, group[lane], steps
 
 
+@dataclass(frozen=True)
+class _Spans:
+    """Consecutive stretches of the sequences ``owners``.
+
+    ``priors`` is the distribution of a span's first state, given all earlier symbols. ``futures``
+    is the chance of all later symbols by the state after the span, divided by their overall chance.
+    """
+
+    owners: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    is_first: np.ndarray
+    goes_on: np.ndarray
+    priors: np.ndarray
+    futures: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """``start[state]``, ``transitions[state, next]`` and ``emissions[symbol, state]``."""
@@ -46,7 +67,45 @@ class HiddenMarkovModel:
         transitions = 0.8 * np.eye(n_states) + 0.2 * chance.dirichlet(np.ones(n_states), n_states)
         return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple]:
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per span, scaled: the chance of its symbols and of each next state, by first state."""
+        n_states = len(self.start)
+        transfers, ones = np.empty((len(starts), n_states, n_states)), np.ones(n_states)
+        for at, lanes, steps in _by_time(starts, sizes, _TOKENS_AT_ONCE):
+            seen, group = symbols[at], lanes[steps[0]]
+            products = np.repeat(np.eye(n_states)[:, None], len(group), axis=1)
+            for step in steps:
+                emitted = self.emissions.take(seen[step], axis=0)
+                unfinished = products[:, : len(emitted)]
+                emitted /= (unfinished[0] @ ones)[:, None]
+                np.matmul(unfinished * emitted, self.transitions, out=unfinished)
+            transfers[group] = products.swapaxes(0, 1)
+        return transfers
+
+    def _spans(self, symbols: np.ndarray, lengths: np.ndarray) -> _Spans:
+        """Cut sequences into spans, and carry both recursions across the cuts."""
+        n_spans = -(-lengths // _SPAN)
+        owners, numbers = spread(n_spans)
+        starts = offsets_of(lengths)[owners] + numbers * _SPAN
+        sizes = np.minimum(lengths[owners] - numbers * _SPAN, _SPAN)
+        priors = np.tile(self.start, (len(owners), 1))
+        futures = np.ones_like(priors)
+
+        cut = np.flatnonzero(n_spans[owners] > 1)
+        transfers = dict(zip(cut, self._transfers(symbols, starts[cut], sizes[cut])))
+        continuations = np.flatnonzero(numbers)
+        for span in continuations:
+            reached = priors[span - 1] @ transfers[span - 1]
+            priors[span] = reached / reached.sum()
+        for span in continuations[::-1]:
+            remaining = transfers[span] @ futures[span]
+            futures[span - 1] = remaining / (priors[span] @ remaining)
+        goes_on = numbers < n_spans[owners] - 1
+        return _Spans(owners, starts, sizes, numbers == 0, goes_on, priors, futures)
+
+    def _forward(
+        self, symbols: np.ndarray, steps: list[slice], priors: np.ndarray
+    ) -> Iterator[tuple]:
         """Each step's state distribution, and the chance of its symbol given the earlier ones.
 
         Scaling the distribution to a sum of one keeps long sequences from underflowing.
@@ -54,46 +113,45 @@ class HiddenMarkovModel:
         belief, ones = None, np.ones(len(self.start))
         for step in steps:
             joint = self.emissions.take(symbols[step], axis=0)
-            joint *= self.start if belief is None else belief[: len(joint)] @ self.transitions
+            joint *= priors if belief is None else belief[: len(joint)] @ self.transitions
             scale = joint @ ones
             belief = joint / scale[:, None]
             yield belief, scale
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log-probability of each whole sequence."""
-        totals = np.zeros(len(lengths))
-        for at, owners, steps in _by_time(offsets_of(lengths), lengths, 4 * _TOKENS_AT_ONCE):
-            scales = np.empty(len(at))
-            for step, (_, scale) in zip(steps, self._forward(symbols[at], steps)):
-                scales[step] = scale
-            totals += np.bincount(owners, np.log10(scales), len(lengths))
+        spans, totals = self._spans(symbols, lengths), np.zeros(len(lengths))
+        for at, lanes, steps in _by_time(spans.starts, spans.sizes, _TOKENS_AT_ONCE):
+            forward = self._forward(symbols[at], steps, spans.priors[lanes[steps[0]]])
+            scales = np.concatenate([scale for _, scale in forward])
+            totals += np.bincount(spans.owners[lanes], np.log10(scales), len(lengths))
         return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, float]:
-        """The E-step: counts with a column per state, and the log10-likelihood.
+        """The exact E-step on whole sequences: counts by state, and the log10-likelihood.
 
-        The rows are those of ``emissions``, then those of ``transitions``, then ``start``. To bound
-        memory, the chain starts afresh every 512 tokens of a sequence; every token is counted.
+        The rows are those of ``emissions``, then those of ``transitions``, then ``start``.
         """
         n_symbols, n_states = self.emissions.shape
         counts, likelihood = np.zeros((n_symbols + n_states + 1, n_states)), 0.0
-        owner, number = spread(-(-lengths // _TRAINING_SPAN))
-        starts = offsets_of(lengths)[owner] + number * _TRAINING_SPAN
-        spans = np.minimum(lengths[owner] - number * _TRAINING_SPAN, _TRAINING_SPAN)
-        for at, _, steps in _by_time(starts, spans, _TOKENS_AT_ONCE):
-            seen = symbols[at].astype(np.intp)
-            forward = list(self._forward(seen, steps))
-            posterior, ahead = np.empty((n_states, len(at))), np.empty((0, n_states))
+        spans, moves = self._spans(symbols, lengths), np.zeros_like(self.transitions)
+        for at, lanes, steps in _by_time(spans.starts, spans.sizes, _TOKENS_AT_ONCE):
+            seen, group, longest = symbols[at].astype(np.intp), lanes[steps[0]], lanes[steps[-1]]
+            forward = list(self._forward(seen, steps, spans.priors[group]))
+            posterior, ahead = np.empty((n_states, len(at))), spans.futures[longest]
+            moving = np.flatnonzero(spans.goes_on[longest])
             for step, (belief, scale) in zip(reversed(steps), reversed(forward)):
                 backward = np.ones_like(belief)
                 backward[: len(ahead)] = ahead @ self.transitions.T
-                counts[n_symbols:-1] += belief[: len(ahead)].T @ ahead * self.transitions
+                moves += belief[moving].T @ ahead[moving]
                 posterior[:, step] = (belief * backward).T
                 ahead = self.emissions.take(seen[step], axis=0) * backward / scale[:, None]
+                moving = slice(len(ahead))
                 likelihood += np.log10(scale).sum()
-            counts[-1] += posterior[:, steps[0]].sum(axis=1)
+            counts[-1] += posterior[:, steps[0]] @ spans.is_first[group]
             for state in range(n_states):
                 counts[:n_symbols, state] += np.bincount(seen, posterior[state], n_symbols)
+        counts[n_symbols:-1] = moves * self.transitions
         return counts, likelihood
 
     @classmethod
