@@ -1,6 +1,7 @@
 """Certain spans equal the plain patterns, and weak supervision adds the right ones."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from wordlean.llm.pii import find_pii, fit_pii_model, redact_pii
 from wordlean.llm.queries import personal_data
 from wordlean.llm.weak_labels import estimate_reliabilities, train_span_classifier
 
-# Every name, number and address in this file is made up, or is a published test value.
+# Every name, number, key and address in this file is made up, or is a published test value.
 REDACTED = {
     "😀 write to jo.e+1@mail.example.com.": "😀 write to [EMAIL].",
     "from 203.0.113.7\ufeff, not 203.0.113.256": "from [IP]\ufeff, not 203.0.113.256",
@@ -28,11 +29,14 @@ REDACTED = {
     "Dear John Smith, ship to 12 Maple Street": "Dear [NAME], ship to [ADDRESS]",
     "SSN 321-54-9876, IBAN GB82 WEST 1234 5698 7654 32.": "SSN [SSN], IBAN [IBAN].",
     "mail joe [at] example [dot] org": "mail [SPELLED_EMAIL]",
+    'API_KEY = "0123456789abcdef0123456789abcdef"': 'API_KEY = "[CREDENTIAL]"',
+    "pushed with ghp_MadeUp0MadeUp1MadeUp2MadeUp3": "pushed with [CREDENTIAL]",
 }
 CLEAN = [
     "under the Apache License, Version 2.0",
     "order 1234 5678 9012 3456 of 2024 has 12 Large Boxes",
     "part 000-12-3456 and invoice 100-200-3000",
+    "commit 0123456789abcdef0123456789abcdef01234567 of the-10-best-ways-to-bake-bread",
     "",
     None,
 ]
@@ -58,7 +62,11 @@ def test_the_sample_documents(spark, sample_folder):
         spans = plain.certain_pii(text)
         counts = [sum(span[0] == kind for span in spans) for kind in plain.PII_PATTERNS]
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, plain.sha256(listed), listed))
+        tokens = re.finditer(r"(?i)token\W+([0-9a-f]{40})", text)
+        added = [f"credential:{token.start(1)}:{token.end(1)}" for token in tokens]
+        every_span = ",".join(filter(None, [listed, *added]))
+        expected.append((doc_id, *counts, plain.sha256(listed), every_span))
+    assert any("credential" in row[-1] for row in expected)
     assert_rows(personal_data(spark, sample_folder), expected)
 
 

@@ -23,6 +23,7 @@ _DIALLING_CODES = "1|7|2[07]|3[0-469]|35[1-9]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0
 _FREE_CALL_CODES = "800|833|844|855|866|877|888"
 _IBAN_COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|IE|IT|LU|NL|NO|PL|PT|SE"
 _SPECIMEN_SSNS = "078-05-1120|123-45-6789|219-09-9999"
+_TOKEN_PREFIXES = "AIza|AKIA|gh[opsu]_|github_pat_|glpat-|hf_|[rs]k_live_|xox[bp]-"
 _STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Way"
 _INSTITUTIONS = "Bank|Company|Foundation|Inc|Institute|License|Ltd|School|University"
 _PERSONAL_NAMES = (
@@ -37,6 +38,9 @@ _PERSONAL_NAMES = (
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _FILLER = r"\W*(?:(?:address|at|is|me|no|number|on|to|us)\b\W*){0,3}\z"
+# A bare key looks like any checksum, so only one with its issuer's prefix speaks for itself.
+_PREFIXED_KEY = r"^(?:[A-Z]{4}[A-Z0-9]{16}\z|[a-z]{2,6}[_-](?=[^A-Z]*+[A-Z]).{20})"
+_CREDENTIAL_CUE = rf"(?i)(?:(?:access|api|secret)[ _-]?key|bearer|password|secret|token){_FILLER}"
 
 
 @dataclass(frozen=True)
@@ -165,6 +169,14 @@ KINDS = (
         gazetteer=lambda value: value.rlike(rf"\p{{L}} (?:{_STREET_TYPES})\b"),
         context=cued_by("address|deliver|lives?|resides|ship", "chapter|page|version"),
     ),
+    Kind(
+        "credential",
+        trigger="[0-9]",
+        pattern=r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+[0-9][\w-]*+",
+        regex=matching(yes=_PREFIXED_KEY, no=r"^[0-9_-]++\z|(.)\1{7}"),
+        gazetteer=matching(yes=f"^(?:{_TOKEN_PREFIXES})", no="(?i)example|placeholder|your"),
+        context=lambda before: before.rlike(_CREDENTIAL_CUE),
+    ),
     Kind(
         "spelled_email",
         trigger=r"[\[(]at[\])]",
