@@ -6,6 +6,7 @@ import pytest
 
 from wordlean.analytics import networks
 from wordlean.analytics.sketches import CountMin
+from wordlean.models.naive_bayes import train_four_labels
 from wordlean.operators.cleaning import clean_lines
 from wordlean.operators.tweets import labelled
 from wordlean.plans.catalog import QUERIES
@@ -65,6 +66,13 @@ def test_the_preview_does_not_sort_the_table(plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_copies_are_dropped_without_sorting_texts_where_only_words_are_counted(
+    spark, awkward_folder, plan_of
+):
+    assert "Sort" not in plan_of("sampled_word_polarity")
+    assert "Sort" not in plan_of(train_four_labels(read_tweets(spark, awkward_folder)))
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "ReadSchema: struct<sentiment:string,text:string>" in plan_of("top_words")
     plan = plan_of("daily_topic_sentiment")

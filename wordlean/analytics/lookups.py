@@ -12,7 +12,7 @@ from wordlean.operators.joins import LookupTable, broadcast_limit, join_lookup
 from wordlean.operators.polarity import asked_words, label_shares, wanted_words
 from wordlean.operators.ranking import even_slices, top_k
 from wordlean.operators.tokens import explode_words
-from wordlean.operators.tweets import each_once, labelled
+from wordlean.operators.tweets import distinct_tweets, each_once, labelled
 from wordlean.session import pin
 
 _BYTES_PER_FILTER_ROW = 32
@@ -24,7 +24,8 @@ def lookup_examples(tweets: DataFrame, requests: DataFrame, k: int = 3) -> DataF
 
     Matches are ranked without their text, which is fetched for the winners alone.
     """
-    contained = explode_words(each_once(labelled(tweets)), distinct=True)
+    once = distinct_tweets(labelled(tweets), "label", "posted_at", "text")
+    contained = explode_words(once, distinct=True)
     wanted = LookupTable.of(wanted_words(requests))
     # The first words of the feed itself tell the hot ones, without waiting for the shuffle by id.
     route = wanted.route(explode_words(tweets), ["word"])

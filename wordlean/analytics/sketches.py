@@ -13,7 +13,7 @@ from wordlean.functions.shares import positive_percent
 from wordlean.functions.text import TOKEN, is_stop_word, words
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tokens import explode_words
-from wordlean.operators.tweets import each_once, having, labelled
+from wordlean.operators.tweets import distinct_tweets, having, labelled
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -79,7 +79,7 @@ def sampled_word_polarity(tweets: DataFrame, fraction: float = 0.1, seed: int =
     before they are shuffled or tokenized.
     """
     draw = F.xxhash64(F.lit(seed), "tweet_id") / 2.0**64 + 0.5
-    sample = each_once(labelled(tweets.where(draw < fraction)))
+    sample = distinct_tweets(labelled(tweets.where(draw < fraction)), "label", "text")
     return (
         explode_words(sample, distinct=True)
         .groupBy("word")

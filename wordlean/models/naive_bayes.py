@@ -16,7 +16,7 @@ from wordlean.functions.labels import ALL_LABELS, NEGATIVE, POLAR_LABELS, POSITI
 from wordlean.functions.text import fold_key
 from wordlean.operators.joins import LookupTable, join_lookup
 from wordlean.operators.tokens import explode_words_with_marker
-from wordlean.operators.tweets import each_once, having, labelled, with_label
+from wordlean.operators.tweets import distinct_tweets, each_once, having, labelled, with_label
 from wordlean.session import pin
 
 _TIE_MARGIN = 1e-9
@@ -84,8 +84,8 @@ def naive_bayes_sentiment(tweets: DataFrame) -> DataFrame:
     There are no rows unless both labels have a training tweet.
     """
     tweets = with_label(tweets)
-    training = explode_words_with_marker(each_once(tweets.where(is_for_training(POLAR_LABELS))))
-    model = NaiveBayes(pin(count_features(training, POLAR_LABELS)))
+    training = distinct_tweets(tweets.where(is_for_training(POLAR_LABELS)), "label", "text")
+    model = NaiveBayes(pin(count_features(explode_words_with_marker(training), POLAR_LABELS)))
     others = each_once(tweets.where(~is_for_training(POLAR_LABELS)))
     if len(model.labels) < len(POLAR_LABELS):
         scored = others.limit(0).withColumn(POSITIVE, F.lit(0.0))
@@ -99,13 +99,14 @@ def naive_bayes_sentiment(tweets: DataFrame) -> DataFrame:
 
 def _words_and_topic(tweets: DataFrame) -> DataFrame:
     topic = F.concat_ws("", F.lit("topic:"), fold_key("topic_name"))
-    return explode_words_with_marker(each_once(tweets), topic)
+    return explode_words_with_marker(tweets, topic)
 
 
 def train_four_labels(tweets: DataFrame) -> DataFrame:
     """The counts of a model of all four labels, whose features are a tweet's words and topic."""
     training = with_label(tweets).where(is_for_training(ALL_LABELS))
-    return count_features(_words_and_topic(training), ALL_LABELS)
+    once = distinct_tweets(training, "label", "topic_name", "text")
+    return count_features(_words_and_topic(once), ALL_LABELS)
 
 
 def not_trained_on(tweets: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def predict_four_labels(tweets: DataFrame, model: NaiveBayes) -> DataFrame:
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
     winner = F.element_at(F.lit(model.labels), F.array_position("scores", best).cast("int"))
     return (
-        model.log_odds(_words_and_topic(tweets), keys)
+        model.log_odds(_words_and_topic(each_once(tweets)), keys)
         .withColumn("scores", scores)
         .select(*keys, winner.alias("predicted"), (1 / odds).alias("confidence"))
     )

@@ -37,6 +37,14 @@ def each_once(tweets: DataFrame) -> DataFrame:
     return tweets.dropDuplicates(["tweet_id"])
 
 
+def distinct_tweets(tweets: DataFrame, *columns: str) -> DataFrame:
+    """Like ``each_once``, for ``tweet_id`` and ``columns`` alone, which are hashed and not sorted.
+
+    Where a step by ``tweet_id`` follows, ``each_once`` is better: that step reuses its shuffle.
+    """
+    return tweets.select("tweet_id", *columns).distinct()
+
+
 def count_copies(tweets: DataFrame) -> DataFrame:
     """One row per ``tweet_id``, with the number of its deliveries in ``copies``."""
     rest = [F.first(name).alias(name) for name in tweets.columns if name != "tweet_id"]
