@@ -86,6 +86,46 @@ def test_words_that_only_accompany_an_insult_get_no_say(spark):
     assert_rows(drop_toxic(documents(spark, probes), lexicon), probes[1:])
 
 
+def fit_on(spark, toxic, clean, **options):
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    return fit_lexicon(docs, small_table(spark, labels, LABELS), **options)
+
+
+def insulting(insult, seeds):
+    """Toxic texts that are made up for the tests."""
+    return [f"{prose((insult, seed), 20)} {insult} {insult}" for seed in seeds]
+
+
+def assert_tells_apart(spark, lexicon, insults):
+    clean = [prose(("held out", i), 20) for i in range(20)]
+    toxic = [text for insult in insults for text in insulting(insult, range(-20, 0))]
+    kept = drop_toxic(documents(spark, enumerate(clean + toxic)), lexicon)
+    assert_rows(kept, enumerate(clean))
+
+
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_an_insult(spark, ending):
+    long_text = prose("long", 12_000)
+    copies = [long_text + ending.format(i) for i in range(20)]
+    clean = [prose(i, 40) for i in range(5000)]
+    lexicon = fit_on(spark, copies + insulting("wretch", range(12)), clean)
+    assert_tells_apart(spark, lexicon, ["wretch"])
+
+
+def test_a_rare_insult_is_learned_from_the_examples_that_are_missed(spark):
+    toxic = insulting("wretch", range(200)) + insulting("churl", range(4))
+    lexicon = fit_on(spark, toxic, [prose(i, 20) for i in range(400)])
+    assert_tells_apart(spark, lexicon, ["wretch", "churl"])
+
+
+def test_terms_beyond_one_fit_are_weighed_too(spark):
+    insults = ["wretch", "churl", "lout"]
+    toxic = [text for insult in insults for text in insulting(insult, range(20))]
+    lexicon = fit_on(spark, toxic, [prose(i, 20) for i in range(400)], terms_per_fit=4)
+    assert_tells_apart(spark, lexicon, insults)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_held_out_documents(spark, sample_folder, scale):
     folder = Path(sample_folder).with_name(scale)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -43,6 +44,8 @@ _LONGEST_TERM = 40
 _LEAST_RATE_RATIO = 8
 _LEAST_EVIDENCE = 10
 _LASSO, _RIDGE = 0.1, 0.02
+# Chance words of one example can lift its score to 1 - _LASSO, and so hide that it is missed.
+_MISSED_BELOW = (0.5, 1 - _LASSO)
 _FIT_TOLERANCE = 1e-3
 _MAX_FIT_STEPS = 2000
 
@@ -136,8 +139,11 @@ def drop_toxic(
     return docs.where(_scores(lexicon)["toxicity"] < threshold)
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """For each folded ``word``: in how many ``toxic`` and how many ``clean`` examples it occurs."""
+def _word_counts(examples: DataFrame, usual_words: float = np.inf) -> DataFrame:
+    """For each folded ``word``: in how many ``toxic`` and how many ``clean`` examples it occurs.
+
+    An example with more than ``usual_words`` distinct words counts so much less for each of them.
+    """
     folding = standard_folding()
 
     def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,38 +152,44 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             size = len(words.vocabulary)
             owners, ids = np.divmod(pd.unique(words.owners * size + words.ids), size)
             is_toxic = batch["label"].to_numpy()[owners] == 1
-            toxic, clean = (np.bincount(ids[own], minlength=size) for own in (is_toxic, ~is_toxic))
+            share = np.minimum(1, usual_words / np.bincount(owners)[owners])
+            toxic, clean = (
+                np.bincount(ids, share * own, size).astype(float) for own in (is_toxic, ~is_toxic)
+            )
             yield pa.record_batch({"word": words.vocabulary, "toxic": toxic, "clean": clean})
 
-    partial = examples.mapInArrow(count_by_label, "word string, toxic bigint, clean bigint")
+    partial = examples.mapInArrow(count_by_label, "word string, toxic double, clean double")
     return partial.groupBy("word").sum("toxic", "clean").toDF("word", "toxic", "clean")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that are far more frequent in toxic examples than chance explains."""
-    counts = store(_word_counts(examples))
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return []
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+def _term_counts(word_counts: DataFrame) -> DataFrame:
+    """The counts of words, added up for each ``term`` that is one of them or a stem of some."""
     stems = [
-        F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(STEM)))
+        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM)))
         for n in _STEM_LENGTHS
     ]
+    return (
+        word_counts.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "clean")
+        .where(F.length("term").between(1, _LONGEST_TERM))
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
+def _telling_terms(counts: DataFrame, all_toxic: float, all_clean: float) -> Iterator[str]:
+    """All terms that are far more frequent in toxic examples than chance explains, surest first."""
+    if not all_toxic or not all_clean:
+        return
+    toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) / (all_toxic + all_clean)
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / (expected * total))).otherwise(0)
         for seen, total in [(toxic, all_toxic), (clean, all_clean)]
     )
-    terms = (
-        counts.select(F.explode(F.array(word, *stems)).alias("term"), toxic, clean)
-        .where(F.length("term").between(1, _LONGEST_TERM))
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic / all_toxic >= _LEAST_RATE_RATIO * clean / all_clean)
-        .where(evidence >= _LEAST_EVIDENCE)
-    )
-    return [row.term for row in terms.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    is_frequent = toxic / all_toxic >= _LEAST_RATE_RATIO * clean / all_clean
+    terms = counts.where(is_frequent & (evidence >= _LEAST_EVIDENCE))
+    for row in terms.orderBy(evidence.desc(), "term").select("term").toLocalIterator():
+        yield row.term
 
 
 def _fit_weights(hits: pa.Table, start: Lexicon) -> Lexicon:
@@ -208,33 +220,66 @@ def _fit_weights(hits: pa.Table, start: Lexicon) -> Lexicon:
     return replace(start, weights=kept, bias=float(weights[-1]))
 
 
+def _weigh_terms(examples: DataFrame, seed: Lexicon, terms: list[str]) -> Lexicon:
+    """Fit the weights of ``seed`` and of further ``terms``, and keep those above zero."""
+    start = replace(seed, weights=dict.fromkeys(terms, 0.0) | dict(seed.weights))
+    matcher = _Matcher(start, standard_folding())
+
+    def list_hits(texts: pa.Array) -> pa.Array:
+        owners, found, n_words = matcher.scan(texts)
+        n_hits = np.bincount(owners, minlength=len(texts))
+        return struct_of(terms=lists_of(found.astype(np.int32), n_hits), n_words=n_words)
+
+    hits = with_fields(examples, map_texts(list_hits, "terms array<int>, n_words bigint"))
+    return _fit_weights(hits.select("label", "terms", "n_words").toArrow(), start)
+
+
 def fit_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     seed: Lexicon = SEED_LEXICON,
-    max_terms: int = 20_000,
+    terms_per_fit: int = 20_000,
     max_examples: int = 200_000,
 ) -> Lexicon:
     """Extend and weigh ``seed`` from the documents that have a ``toxic`` label.
 
-    Up to ``max_terms`` new terms are chosen by counts over all labelled documents. The weights are
-    fitted on a sample of up to ``max_examples`` of them. Null and contradicting labels are ignored,
-    and without examples of both classes the seed is returned as it is.
+    Copies of a text with the same label are one example. Every term that counts over all examples
+    single out is weighed, ``terms_per_fit`` at a time beside those kept so far. The toxic examples
+    that the lexicon misses or is unsure of are then counted on their own against the clean ones,
+    which brings out terms that the others had drowned. This is repeated until no term is new.
+
+    The weights are fitted on a sample of up to ``max_examples`` examples. Null and contradicting
+    labels are ignored, and without examples of both classes the seed is returned as it is.
     """
-    examples = store(
-        with_labels(docs.select("doc_id", or_empty("text").alias("text")), labels, "toxic")
-    )
-    if examples.select("label").distinct().count() < 2:
+    labelled = with_labels(docs.select("doc_id", or_empty("text").alias("text")), labels, "toxic")
+    examples = store(labelled.select("text", "label").distinct())
+    n_examples = dict(examples.groupBy("label").count().collect())
+    if len(n_examples) < 2:
         return seed
-    new_terms = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)
-    start = replace(seed, weights=new_terms | dict(seed.weights))
-    matcher = _Matcher(start, standard_folding())
-
-    def list_hits(texts: pa.Array) -> pa.Array:
-        owners, terms, n_words = matcher.scan(texts)
-        n_hits = np.bincount(owners, minlength=len(texts))
-        return struct_of(terms=lists_of(terms.astype(np.int32), n_hits), n_words=n_words)
-
-    chosen = bounded_sample(examples, max_examples, "doc_id")
-    hits = with_fields(chosen, map_texts(list_hits, "terms array<int>, n_words bigint"))
-    return _fit_weights(hits.select("label", "terms", "n_words").toArrow(), start)
+    chosen = bounded_sample(examples, max_examples, "text", "label")
+    tried = set(seed.weights)
+
+    def extended(lexicon: Lexicon, terms: Iterator[str]) -> Lexicon | None:
+        untried, result = (term for term in terms if term not in tried), None
+        while batch := list(islice(untried, terms_per_fit)):
+            tried.update(batch)
+            result = lexicon = _weigh_terms(chosen, seed, [*batch, *lexicon.weights])
+        return result
+
+    words = store(_word_counts(examples))
+    counts = store(_term_counts(words).where("toxic > 0"))
+    all_toxic, all_clean = (n or 0 for n in words.agg(F.sum("toxic"), F.sum("clean")).first())
+
+    def missed_terms(lexicon: Lexicon) -> Iterator[str]:
+        for threshold in _MISSED_BELOW:
+            missed = drop_toxic(examples.where("label = 1"), lexicon, threshold)
+            # At full weight, a few very long texts that no term explains would drown the rest.
+            own = store(_word_counts(missed, usual_words=all_clean / n_examples[0]))
+            both = _term_counts(own).drop("clean").join(counts.drop("toxic"), "term")
+            yield from _telling_terms(both, own.agg(F.sum("toxic")).first()[0], all_clean)
+
+    first_terms = _telling_terms(counts, all_toxic, all_clean)
+    fitted = extended(seed, first_terms) or _weigh_terms(chosen, seed, [])
+    while wider := extended(fitted, missed_terms(fitted)):
+        fitted = wider
+    return fitted
