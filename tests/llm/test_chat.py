@@ -17,6 +17,7 @@ from wordlean.llm.chat import (
     RoleFormat,
     emit_segments,
     format_chats,
+    format_parts,
     parse_chat,
     validate_turns,
 )
@@ -125,6 +126,33 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert_other_columns_kept(emit_segments(table), "segments")
 
 
+@pytest.mark.parametrize("number", [int, lambda i: i % 4, lambda i: None])
+def test_a_long_conversation_is_formatted_in_small_parts(spark, number):
+    rows = [(None, number(i), "user", f"{i} said") for i in range(300)]
+    parts = format_parts(turns(spark, rows), turns_per_part=10)
+    sizes = [row[0] for row in parts.select(F.size(parse_chat(F.col("text")))).collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 10
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3, 4096])
+def test_digests_of_parts_equal_those_of_whole_conversations(spark, turns_per_part):
+    pick = random.Random(3).choice
+    roles = ["user", "assistant", "tool", None]
+    texts = [None, "", "<s>", "<a", "[INST]", "[J", "\\", "é😀", "same start", "same start too"]
+    rows = [
+        (pick([None, 1]), pick([None, *range(-4, 5)]), pick(roles), pick(texts)) for _ in range(400)
+    ]
+    rows += [(2, i, roles[i % 2], pick(texts)) for i in range(20)]
+    chats = format_chats(turns(spark, rows)).withColumn("read", parse_chat(F.col("text")))
+    expected = []
+    for chat in chats.collect():
+        listed = "".join(f"{role}\n{text}\n" for role, text in chat.read)
+        loss = "".join(text for role, text in chat.read if role == "assistant")
+        digests = plain.sha256(listed), len(loss), plain.sha256(loss)
+        expected.append((chat.conv_id, chat.n_turns, *digests, len(chat.text), chat.valid))
+    assert_rows(chat_digests(turns(spark, rows), turns_per_part), expected)
+
+
 def test_a_long_text_a_long_conversation_and_none(spark):
     many = [(2, i, ["user", "assistant"][i % 2], str(i)) for i in range(20_000)]
     assert_read_back(spark, [(1, 0, "assistant", "</s>\\é " * 200_000), *many])

@@ -5,7 +5,7 @@ moves it to another state and emits three segments: the role's opening, the turn
 role's closing, each flagged as under the training loss or not. Control strings within a text are
 escaped, so a text cannot forge a turn, and ``parse_chat`` gets the turns back exactly.
 
-``emit_segments`` and ``validate_turns`` never gather a conversation, however long it is.
+``emit_segments``, ``validate_turns`` and ``format_parts`` spread a long conversation over tasks.
 ``format_chats`` makes one training example of each, which therefore has to fit into a row.
 """
 
@@ -20,10 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.llm.columns import first_true, or_empty
+from wordlean.llm.frames import join_side
+from wordlean.session import store
 
 ROLE_NAME = "{role}"
+TURNS_PER_PART = 4096
 
 _REJECTED = -1
+_PARTING_CHARS = 8
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,9 @@ def _verdict(template: ChatTemplate, outcome: Column) -> list[Column]:
 
 
 def validate_turns(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_part: int = 4096
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Run the machine: ``conv_id, n_turns, n_accepted, valid`` for each conversation.
 
@@ -205,6 +211,36 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     )
 
 
+def format_parts(
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Format conversations in parts of whole turns: ``conv_id, part, segments, text``.
+
+    The preamble and then the parts, sorted by ``part``, make up the result of ``format_chats``.
+    A part spans ``turns_per_part`` turn numbers. If repeated or null numbers put more turns than
+    that into it, it is split further by number, role and the first characters of the text.
+    """
+    block = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("number"))
+    keyed = turns.select("conv_id", "turn", "role", "text", block.alias("block"))
+    crowded = store(keyed.groupBy("block").count().where(F.col("count") > turns_per_part))
+    role = or_empty("role").alias("role")
+    start = F.substring(F.col("segments")[1]["text"], 1, _PARTING_CHARS).alias("start")
+    part = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("block.number"),
+        F.when(F.col("count").isNotNull(), F.struct("turn", role, start)).alias("within"),
+    )
+    return (
+        emit_segments(keyed.join(join_side(crowded), "block", "left"), template)
+        .withColumn("part", part)
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(_in_order("turn", role, "segments")["segments"]).alias("segments"))
+        .withColumn("text", F.array_join("segments.text", ""))
+    )
+
+
 def parse_chat(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
     """Read the array of ``role, text`` turns back from a formatted conversation."""
 

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordlean.llm.chat import format_chats, loss_text, parse_chat
+from wordlean.llm.chat import (
+    INSTRUCTION_TEMPLATE,
+    TURNS_PER_PART,
+    format_parts,
+    loss_text,
+    parse_chat,
+    validate_turns,
+)
 from wordlean.llm.columns import in_fold, or_empty
 from wordlean.llm.decontamination import find_contamination
 from wordlean.llm.language_model import fit_language_model, score_texts
@@ -52,23 +59,41 @@ def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "canonical_url", "listed")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format each conversation, read its turns and its loss text back, and digest those."""
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format each conversation, read its turns and its loss text back, and digest those.
+
+    The work is done part by part. Only the two strings to digest are gathered per conversation.
+    """
 
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read_back = {"turns": parse_chat(F.col("text")), "loss": loss_text(F.col("segments"))}
-    chats = format_chats(turns).withColumns(read_back)
-    return chats.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", listed), ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
-        "valid",
+    def digest(text: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", text)))
+        return F.sha2(F.array_join(in_order[text], ""), 256)
+
+    parts = (
+        format_parts(turns, turns_per_part=turns_per_part)
+        .withColumn("turns", parse_chat(F.col("text")))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").alias("n_turns"),
+            F.array_join(F.transform("turns", listed), "").alias("listed"),
+            loss_text(F.col("segments")).alias("loss"),
+            F.length("text").alias("n_chars"),
+        )
+    )
+    digests = parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("listed").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        (F.sum("n_chars") + len(INSTRUCTION_TEMPLATE.preamble)).alias("formatted_chars"),
     )
+    verdicts = validate_turns(turns, turns_per_part=turns_per_part)
+    verdicts = verdicts.select(F.col("conv_id").alias("judged"), "valid").hint("merge")
+    return digests.join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged"))).drop("judged")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
