@@ -11,7 +11,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.support import documents, load, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
-from wordlean.llm import hmm
+from wordlean.llm import hmm, language_model
 from wordlean.llm.hmm import HiddenMarkovModel
 from wordlean.llm.language_model import count_vocabulary, fit_language_model, score_texts
 from wordlean.llm.queries import text_likelihoods
@@ -67,6 +67,38 @@ def test_a_long_sequence_is_one_chain_wherever_it_is_cut(monkeypatch):
     assert likelihoods == pytest.approx(model.log10_likelihoods(symbols, lengths), rel=1e-12)
 
 
+@pytest.mark.parametrize("stay, n_walked", [(0.5, 0), (1 - 1e-9, 3)])
+def test_a_span_is_walked_whole_only_if_its_ends_remember(monkeypatch, stay, n_walked):
+    transitions = np.array([[stay, 1 - stay], [0.6 * (1 - stay), 1 - 0.6 * (1 - stay)]])
+    model = HiddenMarkovModel(np.full(2, 0.5), transitions, np.array([[0.5, 0.51], [0.5, 0.49]]))
+    packed = np.random.default_rng(3).integers(2, size=6144), np.array([6144])
+    products, walked = HiddenMarkovModel._products, []
+
+    def noting_sizes(self, symbols, starts, sizes):
+        walked.extend(sizes)
+        return products(self, symbols, starts, sizes)
+
+    monkeypatch.setattr(HiddenMarkovModel, "_products", noting_sizes)
+    counts, likelihood = model.expected_counts(*packed)
+    assert walked.count(2048) == n_walked
+    monkeypatch.setattr(hmm, "_SPAN", 6144)
+    uncut_counts, uncut_likelihood = model.expected_counts(*packed)
+    assert counts == pytest.approx(uncut_counts, rel=1e-9)
+    assert likelihood == pytest.approx(uncut_likelihood, rel=1e-12)
+
+
+def test_texts_are_tokenized_once_for_training_and_scoring(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 20)) for i in range(30)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    model = fit_language_model(docs.where("crc32(string(doc_id)) % 7 != 2"))
+    expected, passes, map_texts = score_texts(docs, model).collect(), [], language_model.map_texts
+    monkeypatch.setattr(language_model, "map_texts", lambda *a: passes.append(a) or map_texts(*a))
+    assert_rows(text_likelihoods(spark, str(tmp_path)).select(*BASE, "score"), expected)
+    assert len(passes) == 1
+    with pytest.raises(ValueError, match="another vocabulary"):
+        score_texts(language_model.tokenize_texts(docs, count_vocabulary(docs)), model)
+
+
 def test_the_sample_documents(spark, sample_folder):
     docs = dict(load(sample_folder, "documents", "doc_id", "text"))
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in docs}

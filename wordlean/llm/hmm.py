@@ -5,7 +5,8 @@ the longest first, so that a step is one matrix product over all sequences that
 
 A long sequence is cut into spans that run side by side. The product of a span's step matrices says
 how it moves any state distribution, so chaining those products gives each span what the rest of its
-sequence implies. The results are those of the uncut sequence, in a bounded number of steps.
+sequence implies. The results are those of the uncut sequence, in a bounded number of steps. Where
+both ends of a span forget the state before them, to within rounding, they alone give its product.
 """
 
 from __future__ import annotations
@@ -16,22 +17,46 @@ from itertools import pairwise
 
 import numpy as np
 
-from wordlean.llm.batches import bounded_runs, offsets_of, spread
+from wordlean.llm.batches import bounded_runs, offsets_of, run_starts, spread
 
 _TOKENS_AT_ONCE = 1 << 19
 _SPAN = 2048
+_SPAN_END = 96
+_ROUNDING = 1e-13
+_STEPS_PER_SCALING = 8
+_TOKENS_PER_TALLY = 1 << 12
 _PRIOR_TOKENS_PER_SYMBOL = 0.1
 
 
-def _by_time(starts: np.ndarray, lengths: np.ndarray, limit: int) -> Iterator[tuple]:
-    """For groups of sequences: each token's position and sequence, and each step's slice."""
+def _by_time(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    """For groups of sequences: their symbols by step, the sequences, and each step's slice."""
     by_length = np.argsort(-lengths, kind="stable")
-    for run in bounded_runs(lengths[by_length], limit):
+    for run in bounded_runs(lengths[by_length], _TOKENS_AT_ONCE):
         group = by_length[run]
         widths = len(group) - np.cumsum(np.bincount(lengths[group]))[:-1]
-        time, lane = spread(widths)
+        firsts, changes = starts[group], [*run_starts(widths).tolist(), len(widths)]
+        seen = [
+            symbols.take(np.add.outer(np.arange(time, until), firsts[: widths[time]]).ravel())
+            for time, until in pairwise(changes)
+        ]
         steps = [slice(*bounds) for bounds in pairwise(offsets_of(widths).tolist())]
-        yield starts[group][lane] + time, group[lane], steps
+        yield np.concatenate(seen, dtype=np.intp), group, steps
+
+
+def _forgets(products: np.ndarray) -> np.ndarray:
+    """Whether each matrix leads from every state to the same distribution."""
+    reached = products / products.sum(axis=2, keepdims=True).clip(np.finfo(float).tiny)
+    return np.isclose(reached, reached[:, :1], rtol=_ROUNDING, atol=0).all(axis=(1, 2))
+
+
+def _tally(sums: np.ndarray, seen: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its symbol's. As complex numbers, two columns are added at a time."""
+    if rows.shape[1] % 2 == 0:
+        sums, rows = sums.view(complex), rows.view(complex)
+    for first in range(0, len(seen), _TOKENS_PER_TALLY):
+        part = slice(first, min(first + _TOKENS_PER_TALLY, len(seen)))
+        for column in range(rows.shape[1]):
+            np.add.at(sums[:, column], seen[part], rows[part, column])
 
 
 @dataclass(frozen=True)
@@ -67,19 +92,28 @@ class HiddenMarkovModel:
         transitions = 0.8 * np.eye(n_states) + 0.2 * chance.dirichlet(np.ones(n_states), n_states)
         return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
-    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Per span, scaled: the chance of its symbols and of each next state, by first state."""
+    def _products(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per stretch, scaled: the chance of its symbols and of each next state, by first state."""
         n_states = len(self.start)
-        transfers, ones = np.empty((len(starts), n_states, n_states)), np.ones(n_states)
-        for at, lanes, steps in _by_time(starts, sizes, _TOKENS_AT_ONCE):
-            seen, group = symbols[at], lanes[steps[0]]
+        found, ones = np.empty((len(starts), n_states, n_states)), np.ones(n_states)
+        for seen, group, steps in _by_time(symbols, starts, sizes):
             products = np.repeat(np.eye(n_states)[:, None], len(group), axis=1)
-            for step in steps:
+            for time, step in enumerate(steps):
                 emitted = self.emissions.take(seen[step], axis=0)
                 unfinished = products[:, : len(emitted)]
-                emitted /= (unfinished[0] @ ones)[:, None]
+                if time % _STEPS_PER_SCALING == 0:
+                    emitted /= (unfinished[0] @ ones)[:, None]
                 np.matmul(unfinished * emitted, self.transitions, out=unfinished)
-            transfers[group] = products.swapaxes(0, 1)
+            found[group] = products.swapaxes(0, 1)
+        return found / found.sum(axis=(1, 2), keepdims=True)
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Like ``_products``. Between two ends that forget, the middle only changes the scale."""
+        ends = np.minimum(sizes // 2, _SPAN_END).clip(1)
+        heads = self._products(symbols, starts, ends)
+        tails = self._products(symbols, starts + sizes - ends, ends)
+        transfers, remembers = heads @ tails, ~(_forgets(heads) & _forgets(tails))
+        transfers[remembers] = self._products(symbols, starts[remembers], sizes[remembers])
         return transfers
 
     def _spans(self, symbols: np.ndarray, lengths: np.ndarray) -> _Spans:
@@ -103,28 +137,34 @@ class HiddenMarkovModel:
         goes_on = numbers < n_spans[owners] - 1
         return _Spans(owners, starts, sizes, numbers == 0, goes_on, priors, futures)
 
-    def _forward(
-        self, symbols: np.ndarray, steps: list[slice], priors: np.ndarray
-    ) -> Iterator[tuple]:
-        """Each step's state distribution, and the chance of its symbol given the earlier ones.
+    def _forward(self, symbols: np.ndarray, spans: _Spans) -> Iterator[tuple]:
+        """Add to each group of ``_by_time``: beliefs, last tokens, scalings, log10-likelihoods.
 
-        Scaling the distribution to a sum of one keeps long sequences from underflowing.
+        A belief is the chance of a state and of the symbols so far. Every few steps they are scaled
+        to a sum of one, which keeps them from underflowing. The next group overwrites them.
         """
-        belief, ones = None, np.ones(len(self.start))
-        for step in steps:
-            joint = self.emissions.take(symbols[step], axis=0)
-            joint *= priors if belief is None else belief[: len(joint)] @ self.transitions
-            scale = joint @ ones
-            belief = joint / scale[:, None]
-            yield belief, scale
+        ones = np.ones(len(self.start))
+        room = np.empty((min(len(symbols), max(_TOKENS_AT_ONCE, _SPAN)), len(ones)))
+        for seen, group, steps in _by_time(symbols, spans.starts, spans.sizes):
+            prior, scalings, logs = spans.priors[group], {}, np.zeros(len(group))
+            for time, step in enumerate(steps):
+                emitted = self.emissions.take(seen[step], axis=0)
+                belief = np.multiply(emitted, prior[: len(emitted)], out=room[step])
+                if time % _STEPS_PER_SCALING == 0:
+                    scale = belief @ ones
+                    scalings[step.start] = 1 / scale[:, None]
+                    belief *= scalings[step.start]
+                    logs[: len(scale)] += np.log10(scale)
+                prior = belief @ self.transitions
+            lasts = np.array([step.start for step in steps])[spans.sizes[group] - 1]
+            lasts += np.arange(len(group))
+            yield seen, group, steps, room, lasts, scalings, logs + np.log10(room[lasts] @ ones)
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log-probability of each whole sequence."""
         spans, totals = self._spans(symbols, lengths), np.zeros(len(lengths))
-        for at, lanes, steps in _by_time(spans.starts, spans.sizes, _TOKENS_AT_ONCE):
-            forward = self._forward(symbols[at], steps, spans.priors[lanes[steps[0]]])
-            scales = np.concatenate([scale for _, scale in forward])
-            totals += np.bincount(spans.owners[lanes], np.log10(scales), len(lengths))
+        for _, group, *_, likelihoods in self._forward(symbols, spans):
+            np.add.at(totals, spans.owners[group], likelihoods)
         return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, float]:
@@ -135,22 +175,25 @@ class HiddenMarkovModel:
         n_symbols, n_states = self.emissions.shape
         counts, likelihood = np.zeros((n_symbols + n_states + 1, n_states)), 0.0
         spans, moves = self._spans(symbols, lengths), np.zeros_like(self.transitions)
-        for at, lanes, steps in _by_time(spans.starts, spans.sizes, _TOKENS_AT_ONCE):
-            seen, group, longest = symbols[at].astype(np.intp), lanes[steps[0]], lanes[steps[-1]]
-            forward = list(self._forward(seen, steps, spans.priors[group]))
-            posterior, ahead = np.empty((n_states, len(at))), spans.futures[longest]
-            moving = np.flatnonzero(spans.goes_on[longest])
-            for step, (belief, scale) in zip(reversed(steps), reversed(forward)):
-                backward = np.ones_like(belief)
-                backward[: len(ahead)] = ahead @ self.transitions.T
-                moves += belief[moving].T @ ahead[moving]
-                posterior[:, step] = (belief * backward).T
-                ahead = self.emissions.take(seen[step], axis=0) * backward / scale[:, None]
-                moving = slice(len(ahead))
-                likelihood += np.log10(scale).sum()
-            counts[-1] += posterior[:, steps[0]] @ spans.is_first[group]
-            for state in range(n_states):
-                counts[:n_symbols, state] += np.bincount(seen, posterior[state], n_symbols)
+        back = self.transitions.T.copy()
+        for seen, group, steps, beliefs, lasts, scalings, logs in self._forward(symbols, spans):
+            futures, goes_on = spans.futures[group], spans.goes_on[group]
+            futures /= (futures @ back * beliefs[lasts]).sum(axis=1, keepdims=True)
+            moves += beliefs[lasts[goes_on]].T @ futures[goes_on]
+            backward, ahead = futures @ back, futures[:0]
+            # Each step turns its beliefs into the chances of the states given the whole sequence.
+            for step in reversed(steps):
+                belief = beliefs[step]
+                np.matmul(ahead, back, out=backward[: len(ahead)])
+                moves += belief[: len(ahead)].T @ ahead
+                ahead, later = self.emissions.take(seen[step], axis=0), backward[: len(belief)]
+                belief *= later
+                ahead *= later
+                if step.start in scalings:
+                    ahead *= scalings[step.start]
+            _tally(counts, seen, beliefs)
+            counts[-1] += spans.is_first[group] @ beliefs[steps[0]]
+            likelihood += logs.sum()
         counts[n_symbols:-1] = moves * self.transitions
         return counts, likelihood
 

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.llm.batches import (
@@ -62,6 +62,18 @@ class Vocabulary:
     n_distinct: int
 
 
+@dataclass(frozen=True)
+class TokenizedTexts:
+    """Texts stored as the symbols of a vocabulary, to be trained on and scored alike."""
+
+    rows: DataFrame
+    vocabulary: Vocabulary
+
+    def where(self, condition: Column | str) -> TokenizedTexts:
+        """The texts whose ``doc_id`` meets a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The vocabulary, the hidden states, and the mean log10-likelihood of a token in each pass."""
@@ -135,29 +147,35 @@ def count_vocabulary(
     return Vocabulary(counts, common.combine_chunks(), np.append(shared, own), *totals)
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text's symbols, its words that are not common, and the sums that need no lookup."""
+def tokenize_texts(docs: DataFrame | TokenizedTexts, vocabulary: Vocabulary) -> TokenizedTexts:
+    """Store each text's symbols, its words that are not common, and sums that need no lookup."""
+    if isinstance(docs, TokenizedTexts):
+        if docs.vocabulary is not vocabulary:
+            raise ValueError("the texts were tokenized with another vocabulary")
+        return docs
     common, log_masses = vocabulary.common, np.log10(vocabulary.masses)
 
     def encode(texts: pa.Array) -> pa.Array:
         symbol_of, log_count_of = common["symbol"].to_numpy(), np.log10(common["n"].to_numpy() + 1)
         words = Words.of(pc.ascii_lower(texts))
         rank = pc.index_in(words.vocabulary, common["word"]).fill_null(-1).to_numpy()
-        symbols = np.where(rank < 0, shared_symbols(words.vocabulary), symbol_of[rank])[words.ids]
-        log_counts = np.where(rank < 0, 0, log_count_of[rank])[words.ids]
-        is_rare = rank[words.ids] < 0
-        rare = words.vocabulary.take(words.ids[is_rare])
-        ended = np.insert(symbols.astype("<u2"), np.cumsum(words.counts), symbol_of[0])
+        symbols = np.where(rank < 0, shared_symbols(words.vocabulary), symbol_of[rank])
+        log_counts, ids = np.where(rank < 0, 0, log_count_of[rank]), words.ids.astype(np.intp)
+        rare_at = np.flatnonzero((rank < 0)[ids])
+        n_rare = np.bincount(words.owners[rare_at], minlength=len(texts))
+        ended = np.insert(symbols.astype("<u2")[ids], np.cumsum(words.counts), symbol_of[0])
         return struct_of(
             symbols=blobs_of(ended, 2 * (words.counts + 1)),
-            rare=lists_of(rare, words.total(is_rare).astype(int)),
+            rare=lists_of(words.vocabulary.take(ids[rare_at]), n_rare),
             n_tokens=words.counts + 1,
-            log_counts=words.total(log_counts) + log_count_of[0],
-            log_masses=words.total(log_masses[symbols]) + log_masses[symbol_of[0]],
+            log_counts=words.total(log_counts[ids]) + log_count_of[0],
+            log_masses=words.total(log_masses[symbols][ids]) + log_masses[symbol_of[0]],
         )
 
     encoded = map_texts(encode, _ENCODED, WIDE_SLICE_BYTES)
-    return with_fields(docs.select("doc_id", "text"), encoded).drop("text")
+    rows = with_fields(docs.select("doc_id", "text"), encoded).drop("text")
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    return TokenizedTexts(store(numbered.withColumn("n_rare", F.size("rare"))), vocabulary)
 
 
 def _sequences(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,15 +205,19 @@ def _expected_counts(sequences: DataFrame, states: HiddenMarkovModel) -> tuple[n
 
 
 def fit_language_model(
-    docs: DataFrame, n_states: int = 8, n_passes: int = 6, vocabulary: Vocabulary | None = None
+    docs: DataFrame | TokenizedTexts,
+    n_states: int = 8,
+    n_passes: int = 6,
+    vocabulary: Vocabulary | None = None,
 ) -> LanguageModel:
     """Train on every token of every row, by ``n_passes`` passes of Baum-Welch.
 
     A repeated row counts each time, and a null text counts as an empty one, which is an end token
     alone. An empty table gives a model that finds all symbols equally likely.
     """
-    vocabulary = vocabulary or count_vocabulary(docs)
-    sequences = store(_encode(docs, vocabulary).select("symbols"))
+    if vocabulary is None:
+        vocabulary = docs.vocabulary if isinstance(docs, TokenizedTexts) else count_vocabulary(docs)
+    sequences = tokenize_texts(docs, vocabulary).rows.select("symbols")
     unigram = vocabulary.masses / vocabulary.masses.sum()
     states, history = HiddenMarkovModel.near(unigram, n_states), []
     for _ in range(n_passes):
@@ -205,7 +227,7 @@ def fit_language_model(
     return LanguageModel(vocabulary, states, tuple(history))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame | TokenizedTexts, model: LanguageModel) -> DataFrame:
     """One row of ``doc_id, n_tokens, n_known, base_score, score`` per input row, whatever its id.
 
     ``score`` is the model's log10-probability of the whole text. ``base_score`` is that of a
@@ -217,16 +239,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def forward(symbols: pa.Array) -> pa.Array:
         return pa.array(states.log10_likelihoods(*_sequences(symbols)))
 
-    encoded = store(_encode(docs, vocabulary).withColumn("serial", F.monotonically_increasing_id()))
+    encoded = tokenize_texts(docs, vocabulary).rows
+    known = vocabulary.counts.select(F.col("word").alias("known"), "n")
+    # A lone number sorts much faster than text, so the words are compared without being a key.
+    is_same = F.col("word").between(F.col("known"), F.col("known"))
     looked_up = (
         encoded.select("serial", F.explode("rare").alias("word"))
-        .join(vocabulary.counts.select("word", "n").hint("merge"), "word")
+        .join(known.hint("merge"), (F.hash("word") == F.hash("known")) & is_same)
         .groupBy("serial")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
     )
-    scored = encoded.withColumns(
-        {"n_rare": F.size("rare"), "of_symbols": F.arrow_udf(forward, "double")("symbols")}
-    )
+    scored = encoded.withColumn("of_symbols", F.arrow_udf(forward, "double")("symbols"))
     log_counts = F.col("log_counts") + F.coalesce("log_found", F.lit(0))
     n_common = F.col("n_tokens") - F.col("n_rare") if vocabulary.n_tokens else F.lit(0)
     log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)

@@ -20,7 +20,12 @@ from wordlean.llm.chat import (
 )
 from wordlean.llm.columns import in_fold, or_empty
 from wordlean.llm.decontamination import find_contamination
-from wordlean.llm.language_model import fit_language_model, score_texts
+from wordlean.llm.language_model import (
+    count_vocabulary,
+    fit_language_model,
+    score_texts,
+    tokenize_texts,
+)
 from wordlean.llm.near_duplicates import find_near_duplicates
 from wordlean.llm.pieces import encode_texts, load_piece_model
 from wordlean.llm.pii import find_pii, fit_pii_model
@@ -141,10 +146,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log-probability under a model of all documents outside the test fold."""
     docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(*LIKELIHOOD_TEST_FOLD)
-    model = fit_language_model(docs.where(~held_out))
+    texts = tokenize_texts(docs, count_vocabulary(docs.where(~held_out)))
+    model = fit_language_model(texts.where(~held_out))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
     scores = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *scores)
+    return score_texts(texts, model).select("doc_id", held_out.alias("held_out"), *scores)
 
 
 def lexicon_from_labels(docs: DataFrame, sf_dir: str) -> Lexicon:
