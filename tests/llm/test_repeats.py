@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_rows
+from wordlean.llm import repeats
 from wordlean.llm.queries import repeated_passages
 from wordlean.llm.repeats import remove_repeats
 from wordlean.llm.suffix_arrays import common_prefixes, first_occurrences, suffix_array
@@ -53,6 +55,23 @@ def test_merged_shards_keep_the_first_of_each_window():
     assert found.tolist() == [firsts[window] for window in sorted(firsts)]
 
 
+def test_equal_segments_enter_the_suffix_arrays_once(monkeypatch):
+    contents = [b"abcdefghij"] * 50 + [b"xbcdefghij", b"0123456789", b"0123456789"]
+    fixed = {"version": 0, "start": np.int32(0), "recurs": False, "is_split": False}
+    rows = [{"id": i, "anchor": own[5], "content": own, **fixed} for i, own in enumerate(contents)]
+    n_windows = []
+
+    def counting(text, is_window, *rest):
+        n_windows.append(is_window.sum())
+        return first_occurrences(text, is_window, *rest)
+
+    monkeypatch.setattr(repeats, "first_occurrences", counting)
+    found = repeats._match_bucket(pa.Table.from_pylist(rows[::-1]), 8)
+    expected = [(i, 0, 10) for i in range(1, 50)] + [(50, 1, 10), (52, 0, 10)]
+    assert_rows(found.select(["id", "start", "end"]), expected)
+    assert n_windows == [6]
+
+
 def test_the_sample_documents(spark, sample_folder):
     docs = load(sample_folder, "documents", "doc_id", "text")
     sizes = {doc_id: len(text.encode()) for doc_id, text in docs}

@@ -34,9 +34,18 @@ class Runs:
     recurs: np.ndarray
 
 
+def _stretch(length: int) -> int:
+    return max(1, length // 24) * 8
+
+
+def windows_per_run(length: int) -> float:
+    """How many windows a run has on average, in text that does not repeat itself."""
+    return min((length - _stretch(length)) / 2 + 1, MOST_WINDOWS_IN_A_RUN)
+
+
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's anchor, and whether its last stretch has that hash."""
-    stretch = max(1, length // 24) * 8
+    stretch = _stretch(length)
     eights = at_every_byte(data, "<u8").copy()
     hashes = np.full(len(data) - stretch + 1, stretch, np.uint64)
     for shift in range(0, stretch, 8):

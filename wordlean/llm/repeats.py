@@ -7,9 +7,9 @@ text is first dealt out by content:
 1. Equal texts are counted as one; all but the first go as a whole.
 2. Each run of windows gets an anchor, which equal windows share. A run whose anchor occurs once in
    the corpus can equal nothing, so its bytes are never shuffled.
-3. The other runs go to buckets by anchor. A bucket is cut into shards in corpus order. Each shard
-   gets a suffix array and its common prefixes, and is merged into the earlier shards by binary
-   search.
+3. The other runs go to buckets by anchor. There equal runs are counted as one too, which leaves
+   more anchors single. The rest is cut into shards in corpus order. Each shard gets a suffix array
+   and its common prefixes, and is merged into the earlier shards by binary search.
 4. An anchor that is too frequent for one bucket is split over several. The windows that come first
    in their part are then compared across the parts.
 
@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordlean.llm.anchors import SHORTEST_WINDOW, anchored_runs
+from wordlean.llm.anchors import SHORTEST_WINDOW, anchored_runs, windows_per_run
 from wordlean.llm.batches import (
     WIDE_SLICE_BYTES,
     blobs_of,
@@ -48,8 +48,12 @@ _SHARD_BYTES = 1 << 17
 _BUCKET_BYTES = 2 << 20
 _BUCKETS_PER_PARTITION = 8
 _RUNS_PER_PART = (500, 50_000)
+_RUNS_PER_GROUP = 1 << 19
 
-_SEGMENTS = "anchor bigint, id bigint, version bigint, start int, content binary"
+_RUN = np.dtype(
+    [("anchor", "<i8"), ("tag", "<i8"), ("weight", "<i4"), ("start", "<i4"), ("count", "<i4")]
+)
+_SEGMENTS = "anchor bigint, recurs boolean, id bigint, version bigint, start int, content binary"
 _MATCHED = "id bigint, version bigint, start int, end int, undecided binary"
 
 
@@ -58,10 +62,14 @@ def _tag() -> Column:
     return F.xxhash64(*IDENTITY).alias("tag")
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """The documents whose text equals that of an earlier one, each as one span."""
+def _digests(texts: DataFrame) -> DataFrame:
+    """Each text's ``digest``, and where it has its ``end``."""
     digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
-    digests = store(texts.select(*IDENTITY, digest.alias("digest"), size.alias("end")))
+    return store(texts.select(*IDENTITY, digest.alias("digest"), size.alias("end")))
+
+
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The documents whose text equals that of an earlier one, each as one span."""
     firsts = digests.groupBy("digest").agg(
         F.min(F.struct(*IDENTITY)).alias("first"), F.count("*").alias("n")
     )
@@ -72,8 +80,16 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     )
 
 
-def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs whose anchor occurs more than once. Some row of each anchor has its ``total``."""
+def _shared_runs(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
+    """The runs whose anchor occurs more than once. Some row of each anchor has its ``total``.
+
+    Anchors are counted in groups of bounded size. A slice sends each group its runs as one row.
+    """
+    n_partitions = shuffle_partitions(texts.sparkSession)
+    n_groups = max(
+        n_partitions * _BUCKETS_PER_PARTITION,
+        math.ceil(n_bytes / windows_per_run(length) / _RUNS_PER_GROUP),
+    )
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,17 +101,27 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
                 is_later = pd.Index(classes).duplicated()
                 own_keys = mix((tags + runs.starts).view(np.uint64)).view(np.int64)
                 weights = np.where(is_later, 2, np.bincount(classes)[classes] + runs.recurs)
-                columns = [weights, runs.starts, runs.counts]
-                yield pa.record_batch(
-                    [np.where(is_later, own_keys, runs.anchors), tags, *np.int32(columns)],
-                    ["anchor", "tag", "weight", "start", "count"],
-                )
-
-    schema = "anchor bigint, tag bigint, weight int, start int, count int"
-    runs = texts.select(_tag(), "text").mapInArrow(list_runs, schema)
-    totalled = runs.withColumn("total", F.sum("weight").over(Window.partitionBy("anchor")))
-    if_frequent = F.when(F.col("total") > _RUNS_PER_PART[0], F.col("anchor")).alias("anchor")
-    return store(totalled.where("total > 1").select("tag", "start", "count", if_frequent, "total"))
+                keys = np.where(is_later, own_keys, runs.anchors)
+                listed = np.rec.fromarrays([keys, tags, weights, runs.starts, runs.counts], _RUN)
+                groups = (keys % n_groups).astype(np.min_scalar_type(n_groups))
+                listed, n_runs = listed.take(groups.argsort(kind="stable")), np.bincount(groups)
+                used = np.flatnonzero(n_runs)
+                packed = blobs_of(listed.view(np.uint8), n_runs[used] * _RUN.itemsize)
+                yield pa.record_batch({"group": used, "runs": packed})
+
+    def keep_shared(group: pa.Table) -> pa.Table:
+        runs = joined_bytes(group["runs"].combine_chunks()).view(_RUN)
+        classes = pd.factorize(runs["anchor"].copy())[0]
+        totals = np.bincount(classes, runs["weight"]).astype(np.int64)[classes]
+        runs, totals = runs[totals > 1], totals[totals > 1]
+        if_frequent = pa.array(runs["anchor"].copy(), mask=totals <= _RUNS_PER_PART[0])
+        places = {name: runs[name].copy() for name in ("tag", "start", "count")}
+        return pa.table({**places, "anchor": if_frequent, "total": totals})
+
+    listed = texts.select(_tag(), "text").mapInArrow(list_runs, "group bigint, runs binary")
+    groups = listed.repartition(n_partitions, "group").groupBy("group")
+    schema = "tag bigint, start int, count int, anchor bigint, total bigint"
+    return store(groups.applyInArrow(keep_shared, schema))
 
 
 def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -116,6 +142,7 @@ def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "anchor": runs.anchors,
+                        "recurs": runs.recurs,
                         **{name: batch[name].take(owners) for name in IDENTITY},
                         "start": np.int32(firsts[runs.owners] + runs.starts),
                         "content": blobs_of(content, widths),
@@ -130,7 +157,7 @@ def _segments(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
 
 def _in_buckets(segments: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """Replace each segment's anchor by a ``bucket`` of bounded size, and mark the split ones."""
+    """Give each segment a ``bucket`` of bounded size by its anchor, and mark the split ones."""
     n_partitions = shuffle_partitions(shared.sparkSession)
     n_runs, n_windows = shared.agg(F.count("*"), F.sum("count")).first()
     n_bytes = (n_windows or 0) + n_runs * (length - 1)
@@ -142,6 +169,8 @@ def _in_buckets(segments: DataFrame, shared: DataFrame, length: int) -> DataFram
     return segments.join(join_side(hot), "anchor", "left").select(
         F.pmod(F.xxhash64("anchor", part), F.lit(n_buckets)).alias("bucket"),
         F.col("n_parts").isNotNull().alias("is_split"),
+        "anchor",
+        "recurs",
         *IDENTITY,
         "start",
         "content",
@@ -150,7 +179,24 @@ def _in_buckets(segments: DataFrame, shared: DataFrame, length: int) -> DataFram
 
 def _match_bucket(bucket: pa.Table, length: int) -> pa.Table:
     """The repeated spans of a bucket, and the first windows of split anchors as ``undecided``."""
-    bucket = bucket.sort_by([(name, "ascending") for name in [*IDENTITY, "start"]])
+    bucket = bucket.combine_chunks().sort_by([(name, "ascending") for name in [*IDENTITY, "start"]])
+    classes = pc.dictionary_encode(bucket["content"].combine_chunks()).indices
+    is_copy = pd.Index(classes.to_numpy()).duplicated()
+    copies, different = bucket.filter(is_copy), bucket.filter(~is_copy)
+    found = (
+        copies.select([*IDENTITY, "start"])
+        .append_column("end", pc.add(copies["start"], np.int32(byte_lengths(copies["content"]))))
+        .append_column("undecided", pa.nulls(len(copies), pa.binary()))
+    )
+    may_match = pd.Index(different["anchor"].to_numpy()).duplicated(keep=False)
+    may_match |= different["recurs"].to_numpy() | different["is_split"].to_numpy()
+    if not may_match.any():
+        return found
+    return pa.concat_tables([found, _match_windows(different.filter(may_match), length)])
+
+
+def _match_windows(bucket: pa.Table, length: int) -> pa.Table:
+    """Like ``_match_bucket``, window by window, for segments that are in corpus order."""
     content = bucket["content"].combine_chunks().cast(pa.binary())
     # A serial number after each segment ends all matches there, which bounds the sorting passes.
     serials = blobs_of(np.arange(len(bucket), dtype="<u4"), np.full(len(bucket), 4))
@@ -182,9 +228,10 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """For each document that has some: its maximal ``repeats``."""
     texts = without_repeats(docs.select("doc_id", "text")).select(*identity(), "text")
     texts = texts.where(F.octet_length("text") >= length)
-    copies = _later_copies(texts)
+    digests = _digests(texts)
+    copies = _later_copies(digests)
     originals = texts.join(join_side(copies.select(IDENTITY)), IDENTITY, "left_anti")
-    shared = _shared_runs(originals, length)
+    shared = _shared_runs(originals, digests.agg(F.sum("end")).first()[0] or 0, length)
 
     def match(bucket: pa.Table) -> pa.Table:
         return _match_bucket(bucket, length)
