@@ -25,6 +25,8 @@ def spark():
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
+            # Keeps the count of shuffled bytes current after every task.
+            "spark.ui.liveUpdate.period": "0",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,12 +5,14 @@ The links are laid out once and cached. Each iteration moves only the scores, an
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import NEGATIVE, POLAR_LABELS, POSITIVE, by_label, sum_by_label
 from wordlean.functions.text import words
-from wordlean.operators.bags import frequent_words, per_word, word_bags, word_join
+from wordlean.operators.bags import frequent_words, word_bags
+from wordlean.operators.blocks import Chunk, word_blocks
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled, with_label
 from wordlean.session import cache_partitions, cached, pin
@@ -71,6 +73,11 @@ def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.
     )
 
 
+def _tweet_means(tweets: Chunk, scores: np.ndarray) -> np.ndarray:
+    """Per word, the sum of its tweets' mean scores."""
+    return tweets.per_word(tweets.per_bag(scores)[:, 0] / tweets.sizes)
+
+
 def polarity_propagation(tweets: DataFrame, iterations: int = 10) -> DataFrame:
     """Score every word from 0 to 1 by spreading labels through the words that tweets share.
 
@@ -85,17 +92,13 @@ def polarity_propagation(tweets: DataFrame, iterations: int = 10) -> DataFrame:
     with word_bags(with_label(tweets), fixed) as bags:
         vocabulary = frequent_words(bags, 1, *of_fixed)
         free, movable = bags.where(F.col("fixed").isNull()), vocabulary.where(n_free > 0)
-        # The fixed tweets of a word act as one bag that holds just that word, and weighs as all.
-        anchors = movable.entries.select(
-            F.array("word").alias("words"), "value", F.col("n_labelled").alias("weight")
-        )
         scores = movable.entries.select("word", first_score.alias("score"))
-        with word_join(free, movable) as join:
+        renewed = ((F.col("value") + F.col("sums")[0]) / F.col("n_tweets")).alias("score")
+        with word_blocks(free.select("words"), movable, 1) as blocks:
             for _ in range(iterations - 1):
-                valued = join.per_tweet(scores, F.avg("score").alias("value"))
-                weighted = anchors.union(valued.select("words", "value", F.lit(1)))
-                means = per_word(weighted, (F.sum("value") / F.sum("weight")).alias("score"))
-                scores = pin(means.select("word", "score"))
+                table = scores.withColumn("vector", F.array("score"))
+                sums = blocks.per_word(table, _tweet_means, 1)
+                scores = pin(sums.join(movable.entries, "word").select("word", renewed))
     return vocabulary.entries.join(scores, "word", "left").select(
         "word", "n_tweets", "n_labelled", F.coalesce("score", first_score).alias("score")
     )

@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import POSITIVE
 from wordlean.models.convergence import NotConverged
-from wordlean.operators.bags import WordJoin, per_word, word_bags, word_join
+from wordlean.operators.bags import per_word, word_bags
+from wordlean.operators.blocks import Chunk, WordBlocks, word_blocks
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled
 from wordlean.session import pin, small_table
@@ -55,24 +57,28 @@ def _sums_at_start(counts: DataFrame, rate: float) -> DataFrame:
     )
 
 
-def _sums_after(join: WordJoin, point: _Point, step: float) -> DataFrame:
+def _misfit(tweets: Chunk, weights: np.ndarray) -> np.ndarray:
+    """Per word, the sums of the error, the variance and the loss of its tweets."""
+    margin, target = tweets.per_bag(weights)[:, 0], tweets.columns["target"].to_numpy()
+    probability = np.exp(-np.logaddexp(0, -margin))
+    variance = (probability * (1 - probability)).clip(1e-12)
+    loss = np.logaddexp(0, margin) - target * margin
+    return tweets.per_word(probability - target, variance, loss)
+
+
+def _sums_after(blocks: WordBlocks, point: _Point, step: float) -> DataFrame:
     """Move the weights, then sum the ``error``, ``variance`` and ``loss`` of each word's tweets."""
     move = step * F.col("direction")
     moved = point.table.select(
         "word",
+        "n_tweets",
         (F.col("weight") + move).alias("weight"),
         move.alias("move"),
         F.col("gradient").alias("last_gradient"),
     )
-    margin, target = F.col("margin"), F.col("target")
-    probability = 1 / (1 + F.exp(-margin))
-    terms = {
-        "error": probability - target,
-        "variance": F.greatest(probability * (1 - probability), F.lit(1e-12)),
-        "loss": F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin,
-    }
-    fitted = join.per_tweet(moved, F.sum("weight").alias("margin")).withColumns(terms)
-    return pin(per_word(fitted, *[F.sum(name).alias(name) for name in terms]).join(moved, "word"))
+    sums = blocks.per_word(moved.withColumn("vector", F.array("weight")), _misfit, 3)
+    named = {name: F.col("sums")[at] for at, name in enumerate(["error", "variance", "loss"])}
+    return pin(sums.withColumns(named).drop("sums").join(moved, "word"))
 
 
 def _assess(sums: DataFrame, penalty: float) -> _Point:
@@ -116,11 +122,11 @@ def _minimize(
 ) -> DataFrame:
     base_rate = counts.totals.n_positive / counts.totals.n_tweets
     point, step, n_passes = _assess(_sums_at_start(counts.entries, base_rate), penalty), 1.0, 0
-    with word_join(bags, counts) as join:
+    with word_blocks(bags.select("target", "words"), counts, 1) as blocks:
         while point.excess > tolerance * (point.objective - point.excess):
             if (n_passes := n_passes + 1) > max_passes:
                 raise NotConverged(f"the word weights had not converged after {max_passes} passes")
-            trial = _assess(_sums_after(join, point, step), penalty)
+            trial = _assess(_sums_after(blocks, point, step), penalty)
             point, step = (trial, 1.0) if trial.objective < point.objective else (point, step / 3)
     return point.table
 

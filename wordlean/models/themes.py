@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from wordlean.functions.shares import positive_percent
 from wordlean.functions.vectors import constant_vector, vector_length, vector_of
 from wordlean.models.convergence import NotConverged
 from wordlean.models.embeddings import word_vectors
-from wordlean.operators.bags import WordJoin, frequent_words, word_bags, word_join
+from wordlean.operators.bags import frequent_words, word_bags
+from wordlean.operators.blocks import Chunk, WordBlocks, word_blocks
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.ranking import top_k
 from wordlean.operators.tweets import with_label
@@ -29,7 +31,7 @@ _PRIOR_TWEETS = 5
 
 
 def _seed_evidence(bags: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
-    """Each word's first ``evidence`` for the themes: its cosines to ``k`` well separated words.
+    """Each word's first ``vector`` of evidence: its cosines to ``k`` well separated words.
 
     Each seed is the word, among all, whose vector is longest and farthest from the earlier seeds.
     """
@@ -46,33 +48,37 @@ def _seed_evidence(bags: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
         cosines.append(cosine([x / seed.length for x in seed.vector]) if seed else F.lit(0.0))
     trust = F.col("n_tweets") / (F.col("n_tweets") + _PRIOR_TWEETS)
     evidence = F.array(*[trust * value for value in cosines])
-    return vectors.select("word", "n_tweets", evidence.alias("evidence"))
+    return vectors.select("word", "n_tweets", evidence.alias("vector"))
 
 
-def _mixtures(join: WordJoin, model: DataFrame, k: int) -> DataFrame:
-    """Add each bag's ``mixture`` of themes, and its log-likelihood ``gain`` over having none."""
-    scores = vector_of(k, "sum(evidence[{i}])").alias("scores")
-    return (
-        join.per_tweet(model.select("word", "evidence"), scores)
-        .withColumn("scores", F.coalesce("scores", constant_vector([0] * k)))
-        .withColumn("best", F.array_max("scores"))
-        .withColumn("odds", vector_of(k, "exp(scores[{i}] - best)"))
-        .withColumn("total", F.expr(" + ".join(f"odds[{theme}]" for theme in range(k))))
-        .withColumn("mixture", vector_of(k, "odds[{i}] / total"))
-        .withColumn("gain", F.col("best") + F.log(F.col("total") / k))
-    )
+def _mixtures(tweets: Chunk, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each tweet's mixture of themes, and its log-likelihood gain over having none."""
+    scores = tweets.per_bag(evidence)
+    best = scores.max(axis=1)
+    odds = np.exp(scores - best[:, None])
+    total = odds.sum(axis=1)
+    return odds / total[:, None], best + np.log(total / scores.shape[1])
+
+
+def _expected_counts(tweets: Chunk, evidence: np.ndarray) -> np.ndarray:
+    """Per word: its expected tweets in each theme, its part of the gain, and all its tweets."""
+    mixtures, gains = _mixtures(tweets, evidence)
+    return np.column_stack([tweets.per_word(*mixtures.T, gains / tweets.sizes), tweets.mentions()])
 
 
-def _refit(mixtures: DataFrame, k: int) -> tuple[DataFrame, float]:
+def _refit(blocks: WordBlocks, last: DataFrame, k: int) -> tuple[DataFrame, float]:
     """The next model, and the last one's mean log-likelihood gain per word.
 
-    A model holds, per word and theme: expected ``counts``, their ``lifts`` and ``evidence``.
+    A model holds, per word and theme: expected ``counts``, ``lifts`` and a ``vector`` of evidence.
     """
-    table = frequent_words(
-        mixtures.withColumn("gain", F.col("gain") / F.size("words")),
-        1,
-        vector_of(k, "sum(mixture[{i}])").alias("counts"),
-        F.sum("gain").alias("gain"),
+    sums = F.col("sums")
+    table = LookupTable.of(
+        blocks.per_word(last, _expected_counts, k + 2).select(
+            "word",
+            F.slice(sums, 1, k).alias("counts"),
+            sums[k].alias("gain"),
+            sums[k + 1].cast("bigint").alias("n_tweets"),
+        ),
         shares=vector_of(k, "greatest(sum(counts[{i}]) / sum(n_tweets), 1e-12)"),
         gain=F.sum("gain") / F.sum("n_tweets"),
     )
@@ -80,18 +86,18 @@ def _refit(mixtures: DataFrame, k: int) -> tuple[DataFrame, float]:
     model = (
         table.entries.withColumn("shares", constant_vector(table.totals.shares))
         .withColumn("lifts", vector_of(k, lift))
-        .withColumn("evidence", vector_of(k, "ln((1 + lifts[{i}]) / 2)"))
+        .withColumn("vector", vector_of(k, "ln((1 + lifts[{i}]) / 2)"))
     )
     return model, table.totals.gain or 0.0
 
 
 def _fit(
-    join: WordJoin, start: DataFrame, k: int, tolerance: float, max_iterations: int
+    blocks: WordBlocks, start: DataFrame, k: int, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    model, likelihood = _refit(_mixtures(join, start, k), k)[0], -math.inf
+    model, likelihood = _refit(blocks, start, k)[0], -math.inf
     for _ in range(max_iterations):
         before = likelihood
-        model, likelihood = _refit(_mixtures(join, model, k), k)
+        model, likelihood = _refit(blocks, model, k)
         if likelihood - before <= tolerance * abs(likelihood):
             return model
     raise NotConverged(f"the themes were still improving after {max_iterations} iterations")
@@ -124,11 +130,11 @@ def sentiment_themes(
     """
     with word_bags(with_label(tweets), "label") as bags:
         start = LookupTable.of(_seed_evidence(bags, frequent_words(bags, 1).entries, k))
-        with word_join(bags.where(F.size("words") > 0), start) as join:
-            model = _fit(join, start.entries, k, tolerance, max_iterations)
+        with word_blocks(bags.select("label", "words"), start, k) as blocks:
+            model = _fit(blocks, start.entries, k, tolerance, max_iterations)
             sizes = pin(
-                _mixtures(join, model, k)
-                .select("label", F.posexplode_outer("mixture").alias("theme_id", "share"))
+                blocks.per_bag(model, lambda *given: _mixtures(*given)[0], "label")
+                .select("label", F.posexplode_outer("values").alias("theme_id", "share"))
                 .groupBy("theme_id")
                 .agg(F.sum("share").alias("n_tweets"), *sum_by_label(F.col("share")))
             )
