@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tests.support import Tweet, frame
-from wordlean.models import themes
+from wordlean.models import clusters, themes
 from wordlean.models.convergence import NotConverged
 from wordlean.operators import blocks
 from wordlean.operators.bags import frequent_words, word_bags
@@ -64,3 +64,11 @@ def test_a_pass_over_themes_shuffles_no_tweets(spark, tweets):
             themes.sentiment_themes(tweets, k=3, tolerance=-1e9, max_iterations=n_passes)
 
     assert shuffled_by_a_pass(spark, run) < 300 * len(WORDS)
+
+
+def test_a_pass_over_clusters_shuffles_no_distances(spark, tweets):
+    def run(n_passes):
+        with pytest.raises(NotConverged):
+            clusters.complaint_clusters(tweets, tolerance=-1, max_iterations=n_passes)
+
+    assert shuffled_by_a_pass(spark, run) < 160 * N_TWEETS

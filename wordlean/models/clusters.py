@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.labels import NEGATIVE
 from wordlean.functions.vectors import constant_vector, vector_of
 from wordlean.models.convergence import NotConverged
-from wordlean.operators.joins import LookupTable, Route, join_lookup
+from wordlean.operators.blocks import Chunk, WordBlocks, word_blocks
+from wordlean.operators.joins import LookupTable
 from wordlean.operators.tokens import explode_token_counts, remove_stop_words
 from wordlean.operators.tweets import each_once, labelled
 from wordlean.session import cache_partitions, cached, pin, store
@@ -86,25 +88,39 @@ def _first_centres(terms: DataFrame, k: int) -> LookupTable:
     return LookupTable.stored(counts.withColumn("place", place).select("word", "count", means))
 
 
+def _cluster_sums(vectors: DataFrame, members: DataFrame, amount: Column) -> DataFrame:
+    """Per word, the ``sums`` of ``amount`` over its tweets, as a map by cluster."""
+    placed = vectors.join(members.select("vector_id", "cluster_id"), "vector_id")
+    return (
+        _terms(placed, "cluster_id", "copies")
+        .groupBy("word", "cluster_id")
+        .agg(F.sum(amount * F.col("copies")).alias("amount"))
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", "amount"))).alias("sums"))
+    )
+
+
 def _means(vectors: DataFrame, members: DataFrame, census: _Census) -> DataFrame:
     """Each word's mean weight in every cluster. One that splits another gets a copy."""
     k, splits = len(census.n_tweets), census.splits()
     sources = [splits.get(cluster, cluster) for cluster in range(k)]
     means = [f"sums[{source}] div {max(census.n_tweets[source], 1)}" for source in sources]
-    amount = F.rint(F.col("weight") * _UNIT).cast("decimal(10,0)") * F.col("copies")
-    placed = vectors.join(members.select("vector_id", "cluster_id"), "vector_id")
+    sums = _cluster_sums(vectors, members, F.rint(F.col("weight") * _UNIT).cast("decimal(10,0)"))
     return store(
-        _terms(placed, "cluster_id", "copies")
-        .groupBy("word", "cluster_id")
-        .agg(F.sum(amount).alias("amount"))
-        .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", "amount"))).alias("sums"))
-        .select("word", F.array(*[F.zeroifnull(F.expr(mean)) for mean in means]).alias("means"))
+        sums.select("word", F.array(*[F.zeroifnull(F.expr(mean)) for mean in means]).alias("means"))
     )
 
 
-def _assign(terms: DataFrame, route: Route, centres: DataFrame, k: int, salt: int) -> DataFrame:
-    """Each vector's nearest ``cluster_id``, and its squared ``distances`` to all, less a constant.
+def _dots(chunk: Chunk, centres: np.ndarray) -> np.ndarray:
+    """Each vector's product with every centre, in whole units if the centres are given so."""
+    weights = chunk.columns["weights"].flatten().to_numpy()
+    if np.issubdtype(centres.dtype, np.integer):
+        weights = np.rint(weights * _UNIT).astype(np.int64)
+    return chunk.per_bag(centres, weights)
+
+
+def _assign(blocks: WordBlocks, centres: DataFrame, k: int, salt: int) -> DataFrame:
+    """Each vector's nearest ``cluster_id``, and whether each centre ``is_nearest`` or tied.
 
     A hash of the vector breaks ties, so two equal centres divide a cluster between them.
     """
@@ -113,56 +129,49 @@ def _assign(terms: DataFrame, route: Route, centres: DataFrame, k: int, salt: in
         k, f"struct(distances[{{i}}], xxhash64(vector_id, {salt}, {{i}}), {{i}} AS id)"
     )
     return (
-        route.join(terms, centres.select("word", "means"))
-        .withColumn("amount", F.rint(F.col("weight") * _UNIT).cast("bigint"))
-        .groupBy("vector_id", "copies")
-        .agg(vector_of(k, "sum(amount * means[{i}])").alias("dots"))
+        blocks.per_bag(centres.withColumnRenamed("means", "vector"), _dots, "vector_id", "copies")
+        .withColumnRenamed("values", "dots")
         .withColumn("halves", constant_vector([square // 2 for square in squares], "bigint"))
         .select("vector_id", "copies", vector_of(k, "halves[{i}] - dots[{i}]").alias("distances"))
         .withColumn("cluster_id", F.array_min(ranked)["id"])
+        .withColumn("is_nearest", vector_of(k, "distances[{i}] = distances[cluster_id]"))
+        .drop("distances")
     )
 
 
-def _fit(vectors: DataFrame, k: int, tolerance: float, max_iterations: int) -> DataFrame:
+def _fit(
+    vectors: DataFrame, blocks: WordBlocks, start: DataFrame, tolerance: float, max_iterations: int
+) -> DataFrame:
     """A balanced assignment in which at most ``tolerance`` of the tweets have a nearer mean."""
-    start = _first_centres(_terms(vectors), k)
-    route = start.route_by(F.col("count"), ["word"])
-    has_nearer = F.array_min("distances") < F.get("distances", "last_id")
-    with route.laid_out(_terms(vectors, "vector_id", "copies")) as terms:
-        members = store(_assign(terms, route, start.entries, k, salt=0).drop("distances"))
-        for iteration in range(1, max_iterations + 1):
-            census = _Census.of(members, k)
-            moved = store(
-                _assign(terms, route, _means(vectors, members, census), k, iteration)
-                .join(
-                    members.select("vector_id", F.col("cluster_id").alias("last_id")), "vector_id"
-                )
-                .select(*members.columns[:3], has_nearer.alias("was_misplaced"))
-            )
-            [(n_misplaced,)] = moved.where("was_misplaced").agg(F.sum("copies")).collect()
-            if not census.splits() and (n_misplaced or 0) <= tolerance * sum(census.n_tweets):
-                return members.select("vector_id", "copies", "cluster_id")
-            members = moved
+    k, has_nearer = blocks.width, ~F.get("is_nearest", "last_id")
+    members = store(_assign(blocks, start, k, salt=0).drop("is_nearest"))
+    for iteration in range(1, max_iterations + 1):
+        census = _Census.of(members, k)
+        moved = store(
+            _assign(blocks, _means(vectors, members, census), k, iteration)
+            .join(members.select("vector_id", F.col("cluster_id").alias("last_id")), "vector_id")
+            .select(*members.columns[:3], has_nearer.alias("was_misplaced"))
+        )
+        [(n_misplaced,)] = moved.where("was_misplaced").agg(F.sum("copies")).collect()
+        if not census.splits() and (n_misplaced or 0) <= tolerance * sum(census.n_tweets):
+            return members.select("vector_id", "copies", "cluster_id")
+        members = moved
     raise NotConverged(f"k-means had not settled after {max_iterations} iterations")
 
 
-def _distances_to_means(members: DataFrame, k: int) -> DataFrame:
-    """The exact squared distance from each member's vector to the mean of its cluster."""
-    keys = ["tweet_id", "n_words", "cluster_id"]
-    terms = _terms(members, *keys)
-    per_word = [F.sum("weight").alias("sum"), F.count("*").alias("n_tweets")]
-    sums = LookupTable.of(terms.groupBy("cluster_id", "word").agg(*per_word))
-    sizes = dict(members.groupBy("cluster_id").count().collect())
-    squares = dict(sums.entries.groupBy("cluster_id").agg(F.sum(F.col("sum") ** 2)).collect())
-    size, square = (
-        F.lit([float(by_cluster.get(cluster, 1)) for cluster in range(k)])[F.col("cluster_id")]
-        for by_cluster in (sizes, squares)
-    )
-    distance = 1 - 2 * F.sum(F.col("weight") * F.col("sum")) / size + square / (size * size)
+def _distances_to_means(vectors: DataFrame, blocks: WordBlocks, members: DataFrame) -> DataFrame:
+    """Add the exact squared ``distance`` from each member's vector to the mean of its cluster."""
+    k, own = blocks.width, F.col("cluster_id")
+    sizes = constant_vector(max(size, 1) for size in _Census.of(members, k).n_tweets)
+    means = vector_of(k, "coalesce(sums[{i}], 0) / sizes[{i}]").alias("vector")
+    sums = _cluster_sums(vectors, members, F.col("weight")).withColumn("sizes", sizes)
+    centres = store(sums.select("word", means))
+    squared = vector_of(k, "coalesce(sum(vector[{i}] * vector[{i}]), 0)")
+    distance = 1 - 2 * F.col("values")[own] + constant_vector(centres.agg(squared).first()[0])[own]
     return (
-        sums.join(terms, ["cluster_id", "word"], key_rows="n_tweets")
-        .groupBy(*keys)
-        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
+        blocks.per_bag(centres, _dots, "vector_id")
+        .join(members, "vector_id")
+        .select(*members.columns, F.greatest(distance, F.lit(0.0)).alias("distance"))
     )
 
 
@@ -174,9 +183,13 @@ def complaint_clusters(
     At most the share ``tolerance`` of the tweets is nearer to the mean of another cluster than to
     that of its own, or ``NotConverged`` is raised.
     """
-    vectors = pin(_unit_vectors(each_once(labelled(tweets, [NEGATIVE]))))
+    vectors = store(_unit_vectors(each_once(labelled(tweets, [NEGATIVE]))))
     contents = [F.first(name).alias(name) for name in ("words", "weights")]
     different = vectors.groupBy("vector_id").agg(F.count("*").alias("copies"), *contents)
     with cached(different.repartition(cache_partitions(vectors), "vector_id")) as different:
-        members = _fit(different, k, tolerance, max_iterations)
-    return _distances_to_means(join_lookup(vectors, members, ["vector_id"], key_rows="copies"), k)
+        start = _first_centres(_terms(different), k)
+        with word_blocks(different, start, k) as blocks:
+            members = _fit(different, blocks, start.entries, tolerance, max_iterations)
+            placed = LookupTable.of(_distances_to_means(different, blocks, members))
+    found = placed.join(vectors.drop("words", "weights"), ["vector_id"], key_rows="copies")
+    return found.select("tweet_id", "n_words", "cluster_id", "distance")
