@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tests.support import Tweet, frame
-from wordlean.models import clusters, themes
+from wordlean.models import clusters, embeddings, themes
 from wordlean.models.convergence import NotConverged
 from wordlean.operators import blocks
 from wordlean.operators.bags import frequent_words, word_bags
@@ -72,3 +72,11 @@ def test_a_pass_over_clusters_shuffles_no_distances(spark, tweets):
             clusters.complaint_clusters(tweets, tolerance=-1, max_iterations=n_passes)
 
     assert shuffled_by_a_pass(spark, run) < 160 * N_TWEETS
+
+
+def test_a_pass_over_word_vectors_shuffles_no_tweets(spark, tweets):
+    def run(n_passes):
+        with word_bags(tweets) as bags:
+            embeddings.word_vectors(bags, frequent_words(bags, 1).entries, 8, n_passes)
+
+    assert shuffled_by_a_pass(spark, run) < 500 * len(WORDS)

@@ -7,6 +7,7 @@ with. Unlike with Spark ML's Word2Vec, no machine ever holds the whole vocabular
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from wordlean.functions.labels import sum_by_label
 from wordlean.functions.shares import positive_percent
 from wordlean.functions.vectors import constant_vector, vector_length, vector_of
 from wordlean.models.neighbours import nearest_words
-from wordlean.operators.bags import frequent_words, per_word, word_bags, word_join
+from wordlean.operators.bags import frequent_words, word_bags
+from wordlean.operators.blocks import Chunk, word_blocks
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.polarity import wanted_words
 from wordlean.operators.tweets import with_label
@@ -33,26 +35,27 @@ def _centred(vectors: DataFrame, size: int) -> LookupTable:
     return table.select("word", "n_tweets", centred.alias("vector"))
 
 
+def _company(tweets: Chunk, vectors: np.ndarray) -> np.ndarray:
+    """Per known word: the sum of its tweets' means, less its own part in them, and their number."""
+    shares = 1 / tweets.per_bag(tweets.known[:, None].astype(float)).clip(1)
+    totals = tweets.per_word(*(tweets.per_bag(vectors) * shares).T)
+    own = tweets.per_word(*shares.T) * vectors
+    return np.column_stack([totals - own, tweets.mentions() * tweets.known])
+
+
 def word_vectors(
     bags: DataFrame, vocabulary: DataFrame, dimensions: int = 32, iterations: int = 3
 ) -> DataFrame:
     """A ``vector`` for each word of ``vocabulary``. The more telling its company, the longer."""
     signs = vector_of(dimensions, "signum(xxhash64(word, {i}))").alias("vector")
     vectors = _centred(vocabulary.select("word", "n_tweets", signs), dimensions)
-    of_tweet = [
-        vector_of(dimensions, "sum(vector[{i}]) / count(*)").alias("mean"),
-        (1 / F.count("*")).alias("share"),
-    ]
-    of_word = [vector_of(dimensions, "sum(mean[{i}])").alias("total"), F.sum("share").alias("own")]
-    # What a word contributes to the means of its own tweets is taken out again.
-    company = f"(total[{{i}}] - own * vector[{{i}}]) / (n_tweets + {_PRIOR_TWEETS})"
-    with word_join(bags, vectors) as join:
+    n_tweets = F.col("sums")[dimensions].cast("bigint")
+    company = vector_of(dimensions, f"sums[{{i}}] / (n_tweets + {_PRIOR_TWEETS})").alias("vector")
+    with word_blocks(bags.select("words"), vectors, dimensions) as blocks:
         for _ in range(iterations):
-            sums = per_word(join.per_tweet(vectors.entries, *of_tweet), *of_word)
-            renewed = sums.join(vectors.entries.drop("n_tweets"), "word").select(
-                "word", "n_tweets", vector_of(dimensions, company).alias("vector")
-            )
-            vectors = _centred(renewed, dimensions)
+            sums = blocks.per_word(vectors.entries, _company, dimensions + 1)
+            known = sums.withColumn("n_tweets", n_tweets).where("n_tweets > 0")
+            vectors = _centred(known.select("word", "n_tweets", company), dimensions)
     return vectors.entries
 
 

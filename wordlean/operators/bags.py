@@ -1,63 +1,28 @@
-"""Passing values back and forth between words and the tweets that contain them.
-
-Iterative models alternate two sums: over the words of each tweet, and over the tweets of each word.
-The tweets are cached as bags of words, partitioned by id, so the first sum needs no shuffle while
-the words' values are broadcast, and the second shuffles one partial sum per word and task. If the
-values are too many to broadcast, the mentions of words are laid out by word once, for all
-iterations.
-"""
+"""Tweets as bags of their different words, and sums over the bags that hold a word."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlean.functions.text import words
-from wordlean.operators.joins import LookupTable, Route
+from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import each_once
 from wordlean.session import cache_partitions, cached
 
 
 def word_bags(tweets: DataFrame, *columns: Column | str) -> AbstractContextManager[DataFrame]:
     """Cache each tweet once, as its ``tweet_id``, the ``columns`` and its different ``words``."""
-    once = each_once(tweets.select("tweet_id", *columns, "text"))
-    once = once.repartition(cache_partitions(tweets), "tweet_id").sortWithinPartitions("tweet_id")
+    once = each_once(tweets.select("tweet_id", *columns, "text")).coalesce(cache_partitions(tweets))
     return cached(once.withColumn("words", F.array_distinct(words("text"))).drop("text"))
 
 
-def _mentions(bags: DataFrame) -> DataFrame:
-    return bags.withColumn("word", F.explode("words")).drop("words")
-
-
-@dataclass(frozen=True)
-class WordJoin:
-    """Bags that are ready to be joined to one table of words after another."""
-
-    bags: DataFrame
-    mentions: DataFrame
-    route: Route
-
-    def per_tweet(self, table: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add to each bag the aggregates over those of its words that ``table`` has; else null."""
-        totals = self.route.join(self.mentions, table).groupBy("tweet_id").agg(*aggregates)
-        return self.bags.join(totals.hint("merge"), "tweet_id", "left")
-
-
-@contextmanager
-def word_join(bags: DataFrame, table: LookupTable) -> Iterator[WordJoin]:
-    """Prepare bags for a table of ``word, n_tweets`` and more, and for later tables of its size."""
-    route = table.route_by(F.col("n_tweets"), ["word"])
-    with route.laid_out(_mentions(bags.select("tweet_id", "words"))) as mentions:
-        yield WordJoin(bags, mentions, route)
-
-
 def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:
     """For each ``word``: ``n_tweets``, and the aggregates over the bags that hold it."""
-    return _mentions(bags).groupBy("word").agg(F.count("*").alias("n_tweets"), *aggregates)
+    mentions = bags.withColumn("word", F.explode("words")).drop("words")
+    return mentions.groupBy("word").agg(F.count("*").alias("n_tweets"), *aggregates)
 
 
 def frequent_words(
