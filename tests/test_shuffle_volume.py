@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from tests.support import Tweet, frame
+from wordlean.analytics import networks
 from wordlean.models import clusters, embeddings, themes
 from wordlean.models.convergence import NotConverged
 from wordlean.operators import blocks
@@ -80,3 +81,9 @@ def test_a_pass_over_word_vectors_shuffles_no_tweets(spark, tweets):
             embeddings.word_vectors(bags, frequent_words(bags, 1).entries, 8, n_passes)
 
     assert shuffled_by_a_pass(spark, run) < 500 * len(WORDS)
+
+
+def test_a_round_of_centrality_does_not_shuffle_more_with_more_partitions(spark, tweets, configure):
+    configure("spark.sql.shuffle.partitions", "40")
+    per_round = shuffled_by_a_pass(spark, lambda n: networks.word_centrality(tweets, n))
+    assert per_round < 400 * len(WORDS)

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from wordlean.functions.labels import NEGATIVE, POLAR_LABELS, POSITIVE, by_label, sum_by_label
 from wordlean.functions.text import words
-from wordlean.operators.bags import frequent_words, word_bags
+from wordlean.operators.bags import frequent_words, per_word, word_bags
 from wordlean.operators.blocks import Chunk, word_blocks
 from wordlean.operators.joins import LookupTable
 from wordlean.operators.tweets import labelled, with_label
-from wordlean.session import cache_partitions, cached, pin
+from wordlean.session import pin, store
 
 
 def _neighbour_links(tweets: DataFrame) -> DataFrame:
-    """Per label, how often (``weight``) ``word`` stands next to ``neighbour``, listed both ways."""
+    """How often (``weight``) two ``words`` stand side by side. Each is given as "label word"."""
     neighbour = F.get("words", F.col("position") + 1)
     pair = [F.least("word", neighbour).alias("a"), F.greatest("word", neighbour).alias("b")]
     adjacent = (
@@ -30,46 +30,42 @@ def _neighbour_links(tweets: DataFrame) -> DataFrame:
         .groupBy("label", *pair)
         .agg(F.count("*").alias("weight"))
     )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour")
-    return pin(adjacent).select("label", both_ways, "weight")
+    ends = F.array(*[F.concat_ws(" ", "label", end) for end in "ab"])
+    return store(adjacent).select(ends.alias("words"), "weight")
+
+
+def _inflows(links: Chunk, offers: np.ndarray) -> np.ndarray:
+    """Per word: what the other ends of its links offer, times their weights, and its strength."""
+    ends, weights = links.ids.reshape(-1, 2), links.columns["weight"].to_numpy()
+    received = offers[ends[:, ::-1], 0] * weights[:, None]
+    return np.column_stack([np.bincount(links.ids, received.ravel()), links.per_word(weights)])
 
 
 def word_centrality(tweets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank of each word in its label's network of neighbouring words."""
-    keys = ["label", "word"]
-    links = _neighbour_links(tweets)
+    links, label = _neighbour_links(tweets), F.substring_index("word", " ", 1)
     nodes = LookupTable.of(
-        links.groupBy(*keys)
-        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        per_word(links, F.sum("weight").alias("strength")).withColumn("label", label),
         **dict(zip(POLAR_LABELS, sum_by_label())),
     )
-    targets = nodes.select(
-        "label", F.col("word").alias("neighbour"), F.col("id").alias("target"), "degree"
-    )
-    with_sources = nodes.join(links, keys, key_rows="degree")
-    edges = targets.join(with_sources, ["label", "neighbour"], key_rows="degree").select(
-        "id", "target", (F.col("weight") / F.col("strength")).alias("share")
-    )
-    # While the nodes fit a broadcast, so do the edges into any one of them, and grouping edges by
-    # target saves each step its shuffle. In a larger network they wait where the scores arrive.
-    route = nodes.route_by(F.col("degree"), ["id"])
-    if nodes.fits_broadcast:
-        layout = cached(edges.repartition(cache_partitions(links), "target"))
-    else:
-        layout = route.laid_out(edges)
 
     # Scores are kept at N times their size, so that a step need not know the label's N.
-    scores = nodes.entries.select("id", F.lit(1.0).alias("score"))
-    renewed = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
-    with layout as edges:
+    scores = nodes.entries.select("word", "strength", F.lit(1.0).alias("score"))
+    renewed = [
+        F.col("sums")[1].cast("bigint").alias("strength"),
+        (1 - damping + damping * F.col("sums")[0]).alias("score"),
+    ]
+    with word_blocks(links, nodes, 1) as blocks:
         for _ in range(iterations):
-            scores = pin(route.join(edges, scores).groupBy("target").agg(renewed))
-            scores = scores.toDF("id", "score")
+            offers = scores.withColumn("vector", F.array(F.col("score") / F.col("strength")))
+            scores = pin(blocks.per_word(offers, _inflows, 2).select("word", *renewed))
 
-    n_nodes = by_label({label: nodes.totals[label] or 1 for label in POLAR_LABELS})
-    return nodes.entries.join(scores, "id").select(
-        *keys, "strength", (F.col("score") / n_nodes).alias("score")
+    n_nodes = by_label({name: nodes.totals[name] or 1 for name in POLAR_LABELS})
+    return scores.withColumn("label", label).select(
+        "label",
+        F.substring_index("word", " ", -1).alias("word"),
+        "strength",
+        (F.col("score") / n_nodes).alias("score"),
     )
 
 
